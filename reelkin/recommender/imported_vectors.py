@@ -1,0 +1,34 @@
+"""User vectors that were computed elsewhere and stored as Spark ML vectors."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelkin.functions.ml_vectors import is_usable, nonzero_cells
+from reelkin.operators.vectors import Vectors
+from reelkin.sources.scratch import materialize_measured
+
+
+def vectors_to_entries(
+    vectors: DataFrame, owner: str = "user_id", column: str = "features"
+) -> DataFrame:
+    """``(owner, feature_index, weight)`` of each non-zero value of a sparse or dense vector.
+
+    The column is an ML vector or a struct of the same layout. Malformed vectors give no rows.
+    """
+    is_ml_vector = isinstance(vectors.schema[column].dataType, VectorUDT)
+    vector = F.unwrap_udt(column) if is_ml_vector else F.col(column)
+    cells = F.inline(nonzero_cells(vector)).alias("feature_index", "weight")
+    return vectors.where(is_usable(vector)).select(owner, cells)
+
+
+def unit_vectors(vectors: DataFrame, owner: str = "user_id", column: str = "features") -> Vectors:
+    """The usable, non-zero vectors at unit length."""
+    entries, measured = materialize_measured(
+        vectors_to_entries(vectors, owner, column),
+        dimension=F.approx_count_distinct("feature_index"),
+    )
+    # Dividing by the largest value first keeps the squares of extreme values finite and non-zero.
+    peak = F.max(F.abs("weight")).over(Window.partitionBy(owner))
+    scaled = entries.withColumn("weight", F.col("weight") / peak)
+    return Vectors.pack(scaled, measured["dimension"], unit=True)
