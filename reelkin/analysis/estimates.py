@@ -10,8 +10,8 @@ from reelkin.functions.hashing import bucket_of, lot_of
 from reelkin.functions.terms import smoothed_idf
 from reelkin.functions.utc import month_label, month_of
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import counted_watches, timed_watches
-from reelkin.recommender.model import Model
 from reelkin.sources.scratch import materialize
 
 # 2^13 registers: a standard error of about 1.2%, in at most 8 KB per sketch.
@@ -76,13 +76,13 @@ def basket_size_quantiles(watches: DataFrame, percentiles: Sequence[int]) -> Dat
     )
 
 
-def cosine_distribution(model: Model, level_percents: Sequence[int], seed: int = 42) -> DataFrame:
+def cosine_distribution(users: Vectors, level_percents: Sequence[int], seed: int = 42) -> DataFrame:
     """``(level_percent, pair_share)``: the share of all user pairs with a cosine above each level.
 
     All users are dealt at random into small groups. The pairs that fall within a group are a
     uniform sample of all pairs, and their number grows only linearly with the audience.
     """
-    user_count, users = model.matrix.user_count, model.user_vectors
+    user_count = users.row_count // users.parts
     groups = max(1, min(user_count**2 // (2 * SAMPLED_PAIRS), math.ceil(user_count / SAMPLE_GROUP)))
     dealt = users.with_rows(users.rows.withColumn("group", F.floor(lot_of("id", seed) * groups)))
     members = dealt.rows.groupBy("group").agg(F.count_distinct("id").alias("size"))
@@ -93,8 +93,7 @@ def cosine_distribution(model: Model, level_percents: Sequence[int], seed: int =
         return F.struct(F.lit(percent), F.try_divide(exceeding, F.lit(pairs)))
 
     return (
-        DotProducts(dealt, dealt)
-        .once_per_pair()
+        DotProducts(dealt)
         .above(min(level_percents) / 100)
         .agg(F.array(*map(share, level_percents)).alias("levels"))
         .select(F.inline("levels").alias("level_percent", "pair_share"))

@@ -3,26 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"[^ \t\n\x0B\f\r]+"
-_INTEGER = r"\A[+-]?[0-9]++\z"
+# In Java's patterns, white space and digits are the ASCII ones unless a flag says otherwise.
+_BLANK = r"\A\s*+\z"
+_TWO_TOKENS = r"\A\s*+(\S++)\s++(\S++)\s*+\z"
+_TWO_INTEGERS = r"\A\s*+[+-]?\d++\s++[+-]?\d++\s*+\z"
+# Up to 18 digits always fit, which settles nearly every line with a single match.
+_TWO_SHORT_INTEGERS = r"\A\s*+[+-]?\d{1,18}+\s++[+-]?\d{1,18}+\s*+\z"
 
 
-def tokens_of(line: str) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
+def ids_of(line: str) -> tuple[Column, Column]:
+    """The user id and the movie id of a valid line."""
+    user, movie = (F.regexp_extract(line, _TWO_TOKENS, group).try_cast("long") for group in (1, 2))
+    return user, movie
 
 
-def id_at(tokens: Column, position: int) -> Column:
-    """One token as a 64-bit integer, or null if it is missing or does not fit."""
-    return F.get(tokens, position).try_cast("long")
-
-
-def fault_of(tokens: Column) -> Column:
+def fault_of(line: str) -> Column:
     """The first reason why a line is not a pair of ids, or null for a valid line."""
-    integers = F.get(tokens, 0).rlike(_INTEGER) & F.get(tokens, 1).rlike(_INTEGER)
+    text, (user, movie) = F.col(line), ids_of(line)
     return (
-        F.when(F.size(tokens) == 0, "blank")
-        .when(F.size(tokens) != 2, "token_count")
-        .when(~integers, "not_integer")
-        .when(id_at(tokens, 0).isNull() | id_at(tokens, 1).isNull(), "out_of_range")
+        F.when(text.rlike(_TWO_SHORT_INTEGERS), None)
+        .when(text.rlike(_BLANK), "blank")
+        .when(~text.rlike(_TWO_TOKENS), "token_count")
+        .when(~text.rlike(_TWO_INTEGERS), "not_integer")
+        .when(user.isNull() | movie.isNull(), "out_of_range")
     )

@@ -62,8 +62,7 @@ def with_watch_next(embeddings: DataFrame, rank: int, k: int) -> DataFrame:
     vectors = dense_vectors(embeddings, rank)
     closest = F.sort_array(F.collect_list(F.struct("rank", "right_id")))["right_id"]
     lists = (
-        DotProducts(vectors, vectors)
-        .without_self()
+        DotProducts(vectors)
         .best(k)
         .groupBy(F.col("left_id").alias("movie_id"))
         .agg(closest.alias("watch_next"))

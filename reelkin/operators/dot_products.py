@@ -3,37 +3,27 @@
 Joining two tables of entries on their index shuffles one row for every two vectors that share an
 index, and a popular index puts most of those rows on one key. Here whole vectors are hashed by id
 into blocks of bounded size instead. Spark brings two blocks together in a task, which multiplies
-them and hands back only what was asked for: the best few, those above a bound, or a count. Tiles
-are of equal size whatever the popularity of an index or the number of equal vectors.
+the entries with equal indices and hands back only what was asked for: the best few, those above a
+bound, or a count. Tiles are of equal size whatever the popularity of an index or the number of
+equal vectors.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelkin.functions.hashing import shard_of
 from reelkin.functions.ordering import PLACES, best_first, score_key
 from reelkin.operators import tiles
+from reelkin.operators.grid import Grid
 from reelkin.operators.ranking import rank_rows, top_per_group
-from reelkin.operators.tiles import Columns, IdRule, PairRule, Tile
+from reelkin.operators.tiles import PairRule, Reducer, Rules
 from reelkin.operators.vectors import Vectors
 
-# The planned size of one side of a tile, in entries (64 MB) and in vectors.
-BLOCK_ENTRIES = 1 << 22
-BLOCK_VECTORS = 1 << 15
-# Beyond this many tiles, a task works through several in turn.
-MAX_TASKS = 100_000
-
-_TILE_KEY = ("task", "group", "part", "left_block", "right_block")
 _PAIRS = "left_id bigint, right_id bigint, dot double"
 
 
@@ -41,46 +31,49 @@ _PAIRS = "left_id bigint, right_id bigint, dot double"
 class DotProducts:
     """The dot products of left and right vectors, to be narrowed and then reduced.
 
-    If both sides have a ``group`` column, only vectors of the same group meet, each group is tiled
+    Without a right side, the left vectors are compared with one another, each pair once.
+
+    If the vectors have a ``group`` column, only those of the same group meet, each group is tiled
     according to its own size, and results are reported per group.
     """
 
     left: Vectors
-    right: Vectors
-    id_rule: IdRule = "any"
+    right: Vectors | None = None
     pairs: DataFrame | None = None
-    pair_rule: PairRule = "skip"
+    rules: Rules = Rules()
 
     def __post_init__(self) -> None:
-        if self.left.parts != self.right.parts:
+        if self.right is not None and self.left.parts != self.right.parts:
             raise ValueError("left and right vectors must belong to the same space")
+        if self.pairs is not None and (self.right is None or self._group):
+            raise ValueError("pairs can be listed only between two ungrouped sides")
 
     def without_self(self) -> "DotProducts":
         """Leave out pairs of equal ids."""
-        return replace(self, id_rule="different")
+        return replace(self, rules=self.rules._replace(skip_self=True))
 
-    def once_per_pair(self) -> "DotProducts":
-        """Compare two different ids in only one order. Both sides must hold the same ids."""
-        return replace(self, id_rule="ascending")
+    def first_meeting_only(self) -> "DotProducts":
+        """Subtract 1 for each value that two vectors' ``met`` columns have in common."""
+        return replace(self, rules=self.rules._replace(penalize_met=True))
 
     def skipping(self, pairs: DataFrame) -> "DotProducts":
         """Leave out the pairs listed in two columns (left id, right id)."""
-        return replace(self, pairs=pairs.select("*", F.lit(0.0)), pair_rule="skip")
+        return self._listing(pairs.select("*", F.lit(0.0)), "skip")
 
     def only(self, pairs: DataFrame) -> "DotProducts":
         """Leave out all but the pairs listed in two columns (left id, right id)."""
-        return replace(self, pairs=pairs.select("*", F.lit(0.0)), pair_rule="only")
+        return self._listing(pairs.select("*", F.lit(0.0)), "only")
 
     def discounting(self, shares: DataFrame) -> "DotProducts":
         """Take each left vector's own share out of right vectors that are sums containing it.
 
         ``shares`` has three columns (left id, right id, weight in the sum).
         """
-        return replace(self, pairs=shares, pair_rule="discount")
+        return self._listing(shares, "discount")
 
     def above(self, bound: float = 0.0) -> DataFrame:
         """``(left_id, right_id, dot)`` of all pairs whose dot product exceeds the bound."""
-        if self.left.parts == 1:
+        if self._whole:
             return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS)
         shares = tiles.nonzero_pairs if bound >= 0 else partial(tiles.pairs_above, bound=-math.inf)
         return (
@@ -92,14 +85,18 @@ class DotProducts:
 
     def shortlist(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """Unranked pairs above the bound, among which are the ``k`` best of each left vector."""
-        if self.left.parts > 1:
-            return self.above(bound)
-        return self._reduce(partial(tiles.best_per_left, k=k, bound=bound, places=places), _PAIRS)
+        if self._whole:
+            reducer = tiles.best_of_both if self.right is None else tiles.best_per_left
+            return self._reduce(partial(reducer, k=k, bound=bound, places=places), _PAIRS)
+        if self.right is None:
+            both_ways = "stack(2, left_id, right_id, right_id, left_id) as (left_id, right_id)"
+            return self.above(bound).selectExpr(*self._group, both_ways, "dot")
+        return self.above(bound)
 
     def best(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """``(left_id, right_id, dot, rank)`` of each left vector's ``k`` best pairs.
 
-        ``k`` is a number, or the name of a column of the left vectors.
+        Between two sides, ``k`` may be the name of a column of the left vectors.
         """
         shortlist = self.shortlist(k, bound, places)
         owner, order = [*self._group, "left_id"], best_first("dot", "right_id", places)
@@ -114,11 +111,8 @@ class DotProducts:
 
     def best_per_right(self, k: int) -> DataFrame:
         """``(left_id, right_id, dot, rank)`` of each right vector's ``k`` best positive pairs."""
-        if self.left.parts > 1:
-            shortlist = self.above()
-        else:
-            reducer = partial(tiles.best_per_right, k=k, bound=0.0, places=PLACES)
-            shortlist = self._reduce(reducer, _PAIRS)
+        reducer = partial(tiles.best_per_right, k=k, bound=0.0, places=PLACES)
+        shortlist = self._reduce(reducer, _PAIRS) if self._whole else self.above()
         return top_per_group(shortlist, [*self._group, "right_id"], best_first("dot", "left_id"), k)
 
     def tally(self) -> DataFrame:
@@ -128,9 +122,9 @@ class DotProducts:
         of such a dot product and right id are counted. Vectors without any match may be absent.
         """
         owner = [*self._group, "left_id"]
-        if self.left.parts == 1:
-            schema = "left_id bigint, matches bigint, dot double"
-            counted = self._reduce(partial(tiles.tally, places=PLACES), schema)
+        if self._whole:
+            columns = "left_id bigint, matches bigint, dot double"
+            counted = self._reduce(partial(tiles.tally, places=PLACES), columns)
         else:
             counted = self.above().withColumn("matches", F.lit(1))
             if "mark" in self.left.rows.columns:
@@ -147,129 +141,30 @@ class DotProducts:
         Each tile reports a spanning forest, so a crowd of near-equal vectors costs one link per
         vector and tile rather than one per pair.
         """
-        if self.left.parts > 1:
-            return self.above(bound).drop("dot")
-        reducer = partial(tiles.spanning_links, bound=bound)
-        return self._reduce(reducer, "left_id bigint, right_id bigint")
+        if self._whole:
+            reducer = partial(tiles.spanning_links, bound=bound)
+            return self._reduce(reducer, "left_id bigint, right_id bigint")
+        return self.above(bound).drop("dot")
+
+    @property
+    def _whole(self) -> bool:
+        """Whether a tile sees whole vectors. If not, Spark adds up the parts before it reduces."""
+        return self.left.parts == 1
 
     @property
     def _group(self) -> list[str]:
         return ["group"] if "group" in self.left.rows.columns else []
 
-    @property
-    def _slots(self) -> int:
-        return self.left.rows.sparkSession.sparkContext.defaultParallelism
+    def _listing(self, pairs: DataFrame, rule: PairRule) -> "DotProducts":
+        listed = pairs.toDF("id", "partner", "weight")
+        return replace(self, pairs=listed, rules=self.rules._replace(listed=rule))
 
     def _left_columns(self, *names: str) -> DataFrame:
         return self.left.rows.select(*self._group, F.col("id").alias("left_id"), *names).distinct()
 
-    def _reduce(self, reducer: Callable[[Tile], Columns], columns: str) -> DataFrame:
-        """Send every vector to the tiles of its block and run the reducer on each tile."""
-        add_grid, tasks = self._grid_per_group() if self._group else self._single_grid()
-        left_block, right_block = F.col("left_block"), F.col("right_block")
-        triangular = self.id_rule == "ascending"
-        first_right = left_block if triangular else F.lit(0)
-        last_left = right_block if triangular else F.col("left_blocks") - 1
-
-        left = (
-            add_grid(self.left.rows)
-            .withColumn("left_block", shard_of("id", F.col("left_blocks")))
-            .withColumn("right_block", _each(first_right, F.col("right_blocks") - 1))
-        )
-        right = (
-            add_grid(self.right.rows.select(*self._group, "id", "part", "indices", "values"))
-            .withColumn("right_block", shard_of("id", F.col("right_blocks")))
-            .withColumn("left_block", _each(F.lit(0), last_left))
-        )
-        if self.pairs is not None:
-            typed = StructType.fromDDL("id bigint, partner bigint, weight double")
-            pairs = (
-                add_grid(self.pairs.toDF(*typed.names).to(typed))
-                .withColumn("left_block", shard_of("id", F.col("left_blocks")))
-                .withColumn("right_block", shard_of("partner", F.col("right_blocks")))
-                .withColumn("part", _each(F.lit(0), F.lit(self.left.parts - 1)))
-            )
-            left = left.unionByName(pairs, allowMissingColumns=True)
-
+    def _reduce(self, reducer: Reducer, columns: str) -> DataFrame:
+        grid = (Grid.per_group if self._group else Grid.single)(self.left, self.right)
         schema = StructType.fromDDL(f"group bigint, {columns}")
-        work = _tile_function(reducer, self.pair_rule, self.id_rule, to_arrow_schema(schema))
-        reduced = _by_tile(left, tasks).cogroup(_by_tile(right, tasks)).applyInArrow(work, schema)
+        work = tiles.tile_function(reducer, self.rules, self.right is None, to_arrow_schema(schema))
+        reduced = grid.tiles(self.left, self.right, self.pairs).applyInArrow(work, schema)
         return reduced if self._group else reduced.drop("group")
-
-    def _single_grid(self) -> tuple[Callable[[DataFrame], DataFrame], int]:
-        """The fewest blocks that fit in memory and still give every core a tile."""
-        left, right, parts = _block_count(self.left), _block_count(self.right), self.left.parts
-        if self.id_rule == "ascending":
-            left = right = max(left, math.ceil(math.sqrt(2 * self._slots / parts)))
-        while left * right * parts < self._slots:
-            if self.left.entry_count / left > self.right.entry_count / right:
-                left *= 2
-            else:
-                right *= 2
-        grid = {
-            "group": F.lit(0).cast("long"),
-            "left_blocks": F.lit(left),
-            "right_blocks": F.lit(right),
-        }
-        return (lambda rows: rows.withColumns(grid)), min(left * right * parts, MAX_TASKS)
-
-    def _grid_per_group(self) -> tuple[Callable[[DataFrame], DataFrame], int]:
-        """Block counts by the size of each group, so that a hot group becomes many tiles."""
-        if self.pairs is not None:
-            raise ValueError("listed pairs cannot be combined with groups")
-
-        def blocks(vectors: Vectors, name: str) -> DataFrame:
-            load = F.greatest(F.sum(F.size("indices")) / BLOCK_ENTRIES, F.count("*") / BLOCK_VECTORS)
-            return vectors.rows.groupBy("group").agg(F.ceil(load).cast("int").alias(name))
-
-        grid = blocks(self.left, "left_blocks")
-        if self.id_rule == "ascending" or self.right is self.left:
-            grid = grid.withColumn("right_blocks", F.col("left_blocks"))
-        else:
-            grid = grid.join(blocks(self.right, "right_blocks"), "group")
-        tasks = max(self._slots, 4 * (_block_count(self.left) + _block_count(self.right)))
-        return (lambda rows: rows.join(grid, "group")), min(tasks, MAX_TASKS)
-
-
-def _block_count(vectors: Vectors) -> int:
-    load = max(vectors.entry_count / BLOCK_ENTRIES, vectors.row_count / BLOCK_VECTORS)
-    return max(1, math.ceil(load / vectors.parts))
-
-
-def _each(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))
-
-
-def _by_tile(rows: DataFrame, tasks: int) -> GroupedData:
-    """Deal tiles out to tasks in turn. Hashing so few keys would leave some tasks idle."""
-    row = F.col("part").cast("long") * F.col("left_blocks") + F.col("left_block")
-    number = row * F.col("right_blocks") + F.col("right_block")
-    task = F.pmod(shard_of("group", tasks) + number, F.lit(tasks)).cast("int")
-    placed = rows.withColumn("task", task).drop("left_blocks", "right_blocks")
-    # Renaming gives the columns an identity of their own when both sides come from one table.
-    return placed.toDF(*placed.columns).repartitionById(tasks, "task").groupBy(*_TILE_KEY)
-
-
-def _tile_function(
-    reducer: Callable[[Tile], Columns], pair_rule: PairRule, id_rule: IdRule, schema: pa.Schema
-) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    no_ids = np.empty(0, np.int64)
-    no_pairs = pa.table({"id": no_ids, "partner": no_ids, "weight": np.empty(0)})
-
-    def reduce_tile(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        _, group, _, left_block, right_block = (value.as_py() for value in key)
-        pairs = no_pairs
-        if "partner" in left.column_names:
-            listed = left["partner"].is_valid()
-            pairs, left = left.filter(listed), left.filter(pc.invert(listed))
-        if pair_rule == "only":
-            left = left.filter(pc.is_in(left["id"], pairs["id"]))
-        if not len(left) or not len(right):
-            return schema.empty_table()
-        # Two different blocks meet only once, so all of their pairs count.
-        ids = "any" if id_rule == "ascending" and left_block != right_block else id_rule
-        tile = Tile(left.sort_by("id"), right.sort_by("id"), pairs, pair_rule, ids)
-        columns = [np.concatenate(pieces) for pieces in zip(*reducer(tile))]
-        return pa.table([np.full(len(columns[0]), group), *columns], schema=schema)
-
-    return reduce_tile

@@ -1,12 +1,13 @@
 """What one task does with one tile of dot products: compute it in slabs and keep very little."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelkin.operators.blocks import (
     Block,
@@ -22,8 +23,8 @@ from reelkin.operators.blocks import (
 from reelkin.operators.components import unite
 
 PairRule = Literal["skip", "only", "discount"]
-IdRule = Literal["any", "different", "ascending"]
 Columns = Iterator[tuple[np.ndarray, ...]]
+Reducer = Callable[["Tile"], Columns]
 
 # Marks a pair that is left out. It fails every "greater than" test.
 LEFT_OUT = -np.inf
@@ -31,53 +32,71 @@ LEFT_OUT = -np.inf
 _CANCELLATION = 1e-9
 
 
+class Rules(NamedTuple):
+    """Which pairs of a tile count, and what becomes of those that are listed."""
+
+    listed: PairRule | None = None
+    skip_self: bool = False
+    penalize_met: bool = False
+
+
 @dataclass
 class Tile:
     """Some left and some right vectors, both sorted by id, and the listed pairs among them."""
 
     left: pa.Table
     right: pa.Table
-    pairs: pa.Table
-    pair_rule: PairRule
-    id_rule: IdRule
+    pairs: pa.Table | None
+    rules: Rules
+
+    @property
+    def mirrored(self) -> bool:
+        """Whether a block is compared with itself, so that every pair appears twice."""
+        return self.right is self.left
 
-    def slabs(self) -> Iterator[Slab]:
+    def slabs(self, both_orders: bool = False) -> Iterator[Slab]:
         """The dot products of the tile, with ``LEFT_OUT`` for pairs that the rules exclude."""
-        listed = self._listed_pairs()
-        starts = listed.row_starts()
-        for slab in multiply(self._left_block, self._right_block.transposed()):
-            here = listed.take(slice(starts[slab.span.start], starts[slab.span.stop]))
-            cells = here.rows - slab.first, here.cols
-            if self.pair_rule == "skip":
-                slab.values[cells] = LEFT_OUT
-            elif self.pair_rule == "discount":
-                slab.values[cells] = self._discounted(slab.values[cells], here)
-            else:
-                wanted = slab.values[cells]
-                slab.values.fill(LEFT_OUT)
-                slab.values[cells] = wanted
-
-            if self.id_rule == "different":
+        left, right = self._left_block, self._right_block
+        if self.rules.penalize_met:
+            left, right = _with_markers(left, self.left, 1), _with_markers(right, self.right, -1)
+        for slab in multiply(left, right.transposed()):
+            if self.rules.listed:
+                self._apply_listed(slab)
+            if self.mirrored and not both_orders:
+                slab.values[slab.row_ids[:, None] >= slab.col_ids] = LEFT_OUT
+            elif self.mirrored or self.rules.skip_self:
                 own = locate(slab.col_ids, slab.row_ids)
                 slab.values[np.flatnonzero(own >= 0), own[own >= 0]] = LEFT_OUT
-            elif self.id_rule == "ascending":
-                slab.values[slab.row_ids[:, None] >= slab.col_ids] = LEFT_OUT
             yield slab
 
+    def _apply_listed(self, slab: Slab) -> None:
+        bounds = np.searchsorted(self._listed.rows, [slab.span.start, slab.span.stop])
+        listed = self._listed.take(slice(*bounds))
+        cells = listed.rows - slab.first, listed.cols
+        dots = slab.values[cells]
+        if self.rules.listed == "skip":
+            dots = LEFT_OUT
+        elif self.rules.listed == "discount":
+            dots = self._discounted(dots, listed)
+        else:
+            slab.values.fill(LEFT_OUT)
+        slab.values[cells] = dots
+
     @cached_property
     def _left_block(self) -> Block:
         return _block(self.left)
 
     @cached_property
     def _right_block(self) -> Block:
-        return _block(self.right)
+        return self._left_block if self.mirrored else _block(self.right)
 
     @cached_property
     def _left_squares(self) -> np.ndarray:
         left = self._left_block
         return np.bincount(left.rows, left.values**2, len(left.row_ids))
 
-    def _listed_pairs(self) -> Block:
+    @cached_property
+    def _listed(self) -> Block:
         left_ids, right_ids = self._left_block.row_ids, self._right_block.row_ids
         rows = locate(left_ids, self.pairs["id"].to_numpy())
         cols = locate(right_ids, self.pairs["partner"].to_numpy())
@@ -99,11 +118,48 @@ class Tile:
         return rest
 
 
+def tile_function(
+    reducer: Reducer, rules: Rules, one_sided: bool, schema: pa.Schema
+) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """The function that Spark calls with the rows of each tile."""
+
+    def reduce_tile(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        _, group, _, left_block, right_block = (value.as_py() for value in key)
+        pairs = None
+        if rules.listed:
+            is_pair = left["partner"].is_valid()
+            pairs, left = left.filter(is_pair), left.filter(pc.invert(is_pair))
+        if rules.listed == "only":
+            left = left.filter(pc.is_in(left["id"], pairs["id"]))
+        left = left.sort_by("id")
+        right = left if one_sided and left_block == right_block else right.sort_by("id")
+        if not len(left) or not len(right):
+            return schema.empty_table()
+        columns = [np.concatenate(pieces) for pieces in zip(*reducer(Tile(left, right, pairs, rules)))]
+        return pa.table([np.full(len(columns[0]), group), *columns], schema=schema)
+
+    return reduce_tile
+
+
 def _block(vectors: pa.Table) -> Block:
     lists = (vectors[name].combine_chunks() for name in ("indices", "values"))
     return block_of(vectors["id"].to_numpy(), *lists)
 
 
+def _with_markers(block: Block, vectors: pa.Table, sign: int) -> Block:
+    """The block with ``sign`` at a negative index for each value in the ``met`` column."""
+    met = vectors["met"].combine_chunks()
+    markers = block_of(block.row_ids, met, met)
+    count = len(markers.col_ids)
+    return Block(
+        block.row_ids,
+        np.append(-1 - markers.col_ids[::-1], block.col_ids),
+        np.append(markers.rows, block.rows),
+        np.append(count - 1 - markers.cols, count + block.cols),
+        np.append(np.full(len(markers.rows), sign), block.values),
+    ).sorted_by_row()
+
+
 def _vector(vectors: pa.Table, row: int) -> list[np.ndarray]:
     return [vectors[name][row].values.to_numpy() for name in ("indices", "values")]
 
@@ -133,18 +189,49 @@ def best_per_left(tile: Tile, k: int | str, bound: float, places: int) -> Column
 
 def best_per_right(tile: Tile, k: int, bound: float, places: int) -> Columns:
     """The ``k`` best pairs of each right vector."""
-    wanted, floors = np.full(len(tile.right), k), np.full(len(tile.right), bound)
-    left_ids, cols, dots = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    columns = _ColumnLeaders(tile, k, bound, places)
     for slab in tile.slabs():
-        new_rows, new_cols = cells_where(slab.values > floors)
-        left_ids = np.append(left_ids, slab.row_ids[new_rows])
-        cols, dots = np.append(cols, new_cols), np.append(dots, slab.values[new_rows, new_cols])
-        kept = leaders(cols, dots, wanted, places)
+        columns.offer(slab)
+    yield columns.pairs()
+
+
+def best_of_both(tile: Tile, k: int, bound: float, places: int) -> Columns:
+    """The ``k`` best pairs of each vector of either side, with that vector's id first."""
+    columns = _ColumnLeaders(tile, k, bound, places)
+    for slab in tile.slabs(both_orders=True):
+        yield _cells(slab, *best_cells(slab.values, np.full(len(slab.row_ids), k), bound, places))
+        if not tile.mirrored:
+            columns.offer(slab)
+    left_ids, right_ids, dots = columns.pairs()
+    yield right_ids, left_ids, dots
+
+
+class _ColumnLeaders:
+    """The ``k`` best values of each column of a tile, gathered slab by slab."""
+
+    def __init__(self, tile: Tile, k: int, bound: float, places: int):
+        self.ids, self.k, self.places = tile.right["id"].to_numpy(), k, places
+        self.floors = np.full(len(self.ids), bound)
+        self.found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.untrimmed = 0
+
+    def offer(self, slab: Slab) -> None:
+        rows, cols = cells_where(slab.values > self.floors)
+        self.found.append((slab.row_ids[rows], cols, slab.values[rows, cols]))
+        self.untrimmed += len(rows)
+        if self.untrimmed > 2 * self.k * len(self.ids):
+            self.pairs()
+
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """Left id, right id and dot product of the leaders so far. All others are forgotten."""
+        left_ids, cols, dots = map(np.concatenate, zip(*self.found))
+        kept = leaders(cols, dots, np.full(len(self.ids), self.k), self.places)
         left_ids, cols, dots = left_ids[kept], cols[kept], dots[kept]
+        self.found, self.untrimmed = [(left_ids, cols, dots)], 0
         # Later slabs have higher ids and lose ties, so they must beat the last of a full list.
-        last = np.arange(len(cols)) - np.searchsorted(cols, cols) == k - 1
-        floors[cols[last]] = dots[last]
-    yield left_ids, tile.right["id"].to_numpy()[cols], dots
+        last = np.arange(len(cols)) - np.searchsorted(cols, cols) == self.k - 1
+        self.floors[cols[last]] = dots[last]
+        return left_ids, self.ids[cols], dots
 
 
 def tally(tile: Tile, places: int) -> Columns:

@@ -59,7 +59,9 @@ def sum_vectors(
     use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
     uses = (
         weights.toDF("target", "id", "weight")
-        .groupBy("id", shard_of("target", blocks).alias("block"))
+        .withColumn("block", shard_of("target", blocks))
+        .repartition("id", "block")
+        .groupBy("id", "block")
         .agg(F.collect_list(use).alias("uses"))
     )
     terms = uses.join(vectors.rows, "id").withColumns(

@@ -47,23 +47,26 @@ class Vectors:
         all other vectors are scaled to length 1.
         """
         parts = _part_count(dimension)
-        value = F.col("value").cast("double")
-        cell = F.struct(F.col("index").cast("long").alias("index"), value.alias("value"))
+        typed = entries.toDF("id", "index", "value").selectExpr(
+            "bigint(id) as id", "bigint(index) as index", "double(value) as value"
+        )
+        # Lists do not shrink by being gathered before the shuffle, so the entries move as they are.
         packed = (
-            entries.toDF("id", "index", "value")
-            .groupBy(F.col("id").cast("long").alias("id"), shard_of("index", parts).alias("part"))
+            typed.withColumn("part", shard_of("index", parts))
+            .repartition("id", "part")
+            .groupBy("id", "part")
             .agg(
-                F.sort_array(F.collect_list(F.when(value != 0, cell))).alias("cells"),
-                F.sum(value * value).alias("square"),
+                F.expr("sort_array(collect_list(if(value != 0, (index, value), null))) as cells"),
+                F.expr("sum(value * value) as square"),
             )
         )
-        values = F.col("cells.value")
+        values = "cells.value"
         if unit:
             if parts > 1:
                 packed = packed.withColumn("square", F.sum("square").over(Window.partitionBy("id")))
-            values = F.transform(values, lambda entry: entry / F.sqrt("square"))
-        indices = F.col("cells.index").alias("indices")
-        return cls.from_rows(packed.select("id", "part", indices, values.alias("values")), dimension)
+            values = "transform(cells.value, entry -> entry / sqrt(square))"
+        rows = packed.selectExpr("id", "part", "cells.index as indices", f"{values} as values")
+        return cls.from_rows(rows, dimension)
 
     @property
     def parts(self) -> int:

@@ -5,7 +5,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.recommender.matrix import WatchedMatrix, matrix_cells
+from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
+from reelkin.operators.vectors import Vectors
+from reelkin.recommender.features import Idf, fit_features, term_frequencies
+from reelkin.recommender.matrix import WatchedMatrix, matrix_cells, watch_entries
 from reelkin.recommender.model import Model
 from reelkin.recommender.store import save_model
 from reelkin.sources.scratch import scratch_folder
@@ -33,6 +36,17 @@ class Inputs:
     def matrix(self) -> WatchedMatrix:
         return WatchedMatrix.from_cells(self.cells())
 
+    def term_frequencies(self) -> DataFrame:
+        return term_frequencies(watch_entries(self.table("watches")))
+
+    def features(self) -> tuple[Idf, DataFrame]:
+        """The IDF and features straight from the watches, for queries that need no matrix."""
+        return fit_features(self.term_frequencies(), DEFAULT_FEATURE_COUNT)
+
+    def user_vectors(self) -> Vectors:
+        idf, features = self.features()
+        return idf.unit_vectors(features)
+
     def model(self) -> Model:
         return Model.train(self.table("watches"))
 

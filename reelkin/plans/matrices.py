@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
 from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import Inputs
 from reelkin.recommender import features, matrix
@@ -82,7 +83,7 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's watches per hash bucket."""
-    return features.term_frequencies(matrix.watch_entries(Inputs(spark, data_dir).table("watches")))
+    return Inputs(spark, data_dir).term_frequencies()
 
 
 HASHED_TERM_FREQUENCIES_SQL = f"WITH {sql.model()} FROM tf"
@@ -90,7 +91,7 @@ HASHED_TERM_FREQUENCIES_SQL = f"WITH {sql.model()} FROM tf"
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the IDF of every bucket, store it with its feature count and read it back."""
-    idf = Inputs(spark, data_dir).model().idf
+    idf = features.Idf.fit(Inputs(spark, data_dir).term_frequencies(), DEFAULT_FEATURE_COUNT)
     return store_parquet(idf.every_bucket(), scratch_folder(spark, "idf")).drop("feature_count")
 
 
@@ -103,7 +104,8 @@ FROM (SELECT bucket, coalesce(doc_freq, 0) AS held
 
 def unit_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every user's TF-IDF vector to unit length."""
-    return features.with_unit_weights(Inputs(spark, data_dir).model().features.drop("tf"))
+    _, weighted = Inputs(spark, data_dir).features()
+    return features.with_unit_weights(weighted.drop("tf"))
 
 
 UNIT_USER_FEATURES_SQL = f"""
@@ -115,8 +117,8 @@ FROM (SELECT user_id, bucket, weight,
 
 def store_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's TF and TF-IDF as sparse vectors in one row, and read them back."""
-    model = Inputs(spark, data_dir).model()
-    vectors = features.feature_vectors(model.features, model.feature_count)
+    idf, weighted = Inputs(spark, data_dir).features()
+    vectors = features.feature_vectors(weighted, idf.feature_count)
     return store_parquet(vectors, scratch_folder(spark, "vectors"), features.VECTORS_SCHEMA)
 
 

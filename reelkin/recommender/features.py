@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT, bucket_of
 from reelkin.functions.terms import smoothed_idf
-from reelkin.sources.scratch import materialize
+from reelkin.operators.vectors import Vectors
+from reelkin.sources.scratch import materialize, materialize_measured
 
 # Tables with one row per bucket are broadcast up to this feature count, and shuffled beyond it.
 BROADCAST_BUCKETS = 1_000_000
@@ -38,21 +39,33 @@ class Idf:
 
     feature_count: int
     user_count: int
+    used_buckets: int
     buckets: DataFrame
 
     @classmethod
-    def fit(cls, tf: DataFrame, feature_count: int, user_count: int) -> "Idf":
-        buckets = (
-            tf.groupBy("bucket")
+    def fit(cls, tf: DataFrame, feature_count: int) -> "Idf":
+        """Count the holders of every bucket, and all users, in one pass over term frequencies."""
+        is_user = F.isnull("bucket")
+        counts, measured = materialize_measured(
+            tf.groupingSets([["bucket"], ["user_id"]], "bucket", "user_id")
             .agg(F.count("*").alias("doc_freq"))
-            .withColumn("idf", smoothed_idf(user_count, F.col("doc_freq")))
+            .drop("user_id"),
+            keep=~is_user,
+            user_count=F.count_if(is_user),
+            used_buckets=F.count("bucket"),
         )
-        return cls(feature_count, user_count, materialize(buckets))
+        idf = smoothed_idf(measured["user_count"], F.col("doc_freq"))
+        return cls(feature_count, **measured, buckets=counts.withColumn("idf", idf))
 
     def weigh(self, tf: DataFrame) -> DataFrame:
         """Add ``weight = tf * idf``. A bucket unseen in training gets the highest IDF there is."""
         return self._look_up(tf).select(*tf.columns, (F.col("tf") * F.col("idf")).alias("weight"))
 
+    def unit_vectors(self, features: DataFrame, owner: str = "user_id") -> Vectors:
+        """Weighted features as vectors of unit length, whose dot products are cosines."""
+        entries = features.select(owner, "bucket", "weight")
+        return Vectors.pack(entries, self.used_buckets, unit=True)
+
     def every_bucket(self) -> DataFrame:
         """``(bucket, doc_freq, user_count, idf, feature_count)`` of used and unused buckets."""
         numbers = self.buckets.sparkSession.range(self.feature_count)
@@ -71,6 +84,13 @@ class Idf:
         )
 
 
+def fit_features(tf: DataFrame, feature_count: int) -> tuple[Idf, DataFrame]:
+    """The IDF of the users' term frequencies, and their ``(user_id, bucket, tf, weight)``."""
+    tf = materialize(tf)
+    idf = Idf.fit(tf, feature_count)
+    return idf, idf.weigh(tf)
+
+
 def with_unit_weights(features: DataFrame, owner: str = "user_id") -> DataFrame:
     """Add each vector's ``norm`` and its ``unit_weight``, which is 0 throughout a zero vector.
 

@@ -47,10 +47,6 @@ class WatchedMatrix:
     user_count: int
     movie_count: int
 
-    @classmethod
-    def from_watches(cls, watches: DataFrame) -> "WatchedMatrix":
-        return cls.from_cells(matrix_cells(watches))
-
     @classmethod
     def from_cells(cls, cells: DataFrame) -> "WatchedMatrix":
         return cls.over(materialize(cells))

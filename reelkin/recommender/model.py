@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.features import Idf, term_frequencies
-from reelkin.recommender.matrix import WatchedMatrix, basket_entries
+from reelkin.recommender.features import Idf, fit_features, term_frequencies
+from reelkin.recommender.matrix import WatchedMatrix, basket_entries, matrix_cells
+from reelkin.session import run_together
 from reelkin.sources.scratch import materialize
 
 
@@ -31,22 +32,25 @@ class Model:
     @classmethod
     def train(cls, watches: DataFrame, feature_count: int = DEFAULT_FEATURE_COUNT) -> "Model":
         """Train on all rows that have a ``user_id`` and a ``movie_id``. Repeats count each time."""
-        return cls.from_matrix(WatchedMatrix.from_watches(watches), feature_count)
+        cells = materialize(matrix_cells(watches))
+        return cls.from_counts(cells, term_frequencies(cells, feature_count), feature_count)
+
+    @classmethod
+    def from_counts(cls, cells: DataFrame, tf: DataFrame, feature_count: int) -> "Model":
+        """The model of materialized matrix cells and the term frequencies that go with them."""
+        matrix, fitted = run_together(
+            cells.sparkSession,
+            lambda: WatchedMatrix.over(cells),
+            lambda: fit_features(tf, feature_count),
+        )
+        return cls(matrix, *fitted)
 
     @classmethod
     def from_matrix(
         cls, matrix: WatchedMatrix, feature_count: int = DEFAULT_FEATURE_COUNT
     ) -> "Model":
         tf = term_frequencies(matrix.cells, feature_count)
-        return cls.from_term_frequencies(matrix, tf, feature_count)
-
-    @classmethod
-    def from_term_frequencies(
-        cls, matrix: WatchedMatrix, tf: DataFrame, feature_count: int
-    ) -> "Model":
-        tf = materialize(tf)
-        idf = Idf.fit(tf, feature_count, matrix.user_count)
-        return cls(matrix, idf, idf.weigh(tf))
+        return cls(matrix, *fit_features(tf, feature_count))
 
     @property
     def spark(self) -> SparkSession:
@@ -59,7 +63,7 @@ class Model:
     @cached_property
     def user_vectors(self) -> Vectors:
         """Every user's TF-IDF vector at unit length, so that a dot product is a cosine."""
-        return self._unit_vectors(self.features.select("user_id", "bucket", "weight"))
+        return self.idf.unit_vectors(self.features)
 
     @cached_property
     def movie_profiles(self) -> Vectors:
@@ -89,7 +93,4 @@ class Model:
 
     def basket_vectors(self, baskets: DataFrame) -> Vectors:
         """The unit vectors of ``(basket_id, movie_ids)`` rows."""
-        return self._unit_vectors(self.encode(baskets).select("basket_id", "bucket", "weight"))
-
-    def _unit_vectors(self, entries: DataFrame) -> Vectors:
-        return Vectors.pack(entries, min(self.feature_count, self.matrix.movie_count), unit=True)
+        return self.idf.unit_vectors(self.encode(baskets), "basket_id")

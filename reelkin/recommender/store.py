@@ -90,6 +90,7 @@ def _publish(model: Model, folder: str, staging: str | None) -> Model:
         "feature_count": model.feature_count,
         "user_count": model.matrix.user_count,
         "movie_count": model.matrix.movie_count,
+        "used_buckets": model.idf.used_buckets,
         "staging": staging,
         "artifacts": {
             name: {"location": name, "files": _fingerprint(table)} for name, table in tables.items()
@@ -100,9 +101,10 @@ def _publish(model: Model, folder: str, staging: str | None) -> Model:
 
 
 def _assemble(manifest: dict, tables: dict[str, DataFrame]) -> Model:
+    user_count = manifest["user_count"]
     return Model(
-        WatchedMatrix(tables["matrix"], manifest["user_count"], manifest["movie_count"]),
-        Idf(manifest["feature_count"], manifest["user_count"], tables["idf"]),
+        WatchedMatrix(tables["matrix"], user_count, manifest["movie_count"]),
+        Idf(manifest["feature_count"], user_count, manifest["used_buckets"], tables["idf"]),
         tables["features"],
         manifest["version"],
         tuple(manifest["batches"]),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ranking import top_per_group
 from reelkin.recommender.features import term_frequencies
-from reelkin.recommender.matrix import WatchedMatrix, basket_entries, matrix_cells
+from reelkin.recommender.matrix import basket_entries, matrix_cells
 from reelkin.recommender.model import Model
 from reelkin.recommender.store import finish_save, save_model
 from reelkin.sources.scratch import materialize
@@ -59,5 +59,5 @@ def _added(stored: DataFrame, new: DataFrame, amount: str) -> DataFrame:
 
 
 def _refit(model: Model, cells: DataFrame, tf: DataFrame, folder: str) -> Model:
-    fitted = Model.from_term_frequencies(WatchedMatrix.from_cells(cells), tf, model.feature_count)
+    fitted = Model.from_counts(materialize(cells), tf, model.feature_count)
     return save_model(replace(fitted, batches=model.batches), folder)

@@ -34,14 +34,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize a frame and evaluate aggregates over it in the same pass.
+def materialize_measured(
+    frame: DataFrame, keep: Column | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Materialize a frame, or just its rows to ``keep``, and aggregate all of it in the same pass.
 
-    An aggregate over no rows is reported as 0.
+    The aggregates run in the job's final stage, where Spark counts a task once however often it
+    is retried. An aggregate over no rows is reported as 0.
     """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(frame.observe(observation, *named))
+    watched = frame.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    stored = materialize(watched if keep is None else watched.where(keep))
     observed = observation.get
     return stored, {name: observed.get(name) or 0 for name in measures}
 

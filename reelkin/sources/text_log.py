@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.log_lines import fault_of, id_at, tokens_of
+from reelkin.functions.log_lines import fault_of, ids_of
 from reelkin.sources import files
 from reelkin.sources.parquet import store_parquet
 
@@ -31,15 +31,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``user_id`` and ``movie_id`` to valid lines, and a ``reason`` to all others."""
-    tokens, valid = F.col("tokens"), F.col("reason").isNull()
-    return (
-        lines.withColumn("tokens", tokens_of("line"))
-        .withColumn("reason", fault_of(tokens))
-        .withColumn("user_id", F.when(valid, id_at(tokens, 0)))
-        .withColumn("movie_id", F.when(valid, id_at(tokens, 1)))
-        .drop("tokens")
-    )
+    """Add the ``reason`` why a line is bad, and the ``user_id`` and ``movie_id`` if it has none."""
+    user_id, movie_id = ids_of("line")
+    return lines.withColumns({"reason": fault_of("line"), "user_id": user_id, "movie_id": movie_id})
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
