@@ -1,10 +1,11 @@
-"""Expressions over the stored layout of a Spark ML vector: (type, size, indices, values)."""
+"""Expressions over the stored layout of a Spark ML vector."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LAYOUT = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 SPARSE, DENSE = 0, 1
 
 
@@ -30,3 +31,8 @@ def nonzero_cells(vector: Column) -> Column:
         return F.struct(index.alias("index"), value.alias("value"))
 
     return F.filter(F.transform(vector["values"], cell), lambda entry: entry["value"] != 0)
+
+
+def sparse_layout(size: str, indices: str, values: str) -> Column:
+    """A struct that is stored exactly as a sparse ML vector is."""
+    return F.struct(F.lit(SPARSE), size, indices, values).cast(LAYOUT)

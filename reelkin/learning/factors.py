@@ -12,7 +12,7 @@ from reelkin.operators.ranking import rank_rows
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import WatchedMatrix
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists
-from reelkin.session import run_together
+from reelkin.session import full_waves, run_together
 from reelkin.sources.parquet import read_parquet, store_parquet
 from reelkin.sources.scratch import materialize, materialize_counted
 
@@ -54,7 +54,7 @@ class Factorization:
         if not count:
             nothing = spark.createDataFrame([], "id bigint, factors array<double>")
             return nothing, nothing
-        blocks = max(spark.sparkContext.defaultParallelism, math.ceil(count / BLOCK_CELLS))
+        blocks = full_waves(spark, count / BLOCK_CELLS)
         fitted = ALS(
             rank=self.rank,
             alpha=self.confidence,

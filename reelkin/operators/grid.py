@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelkin.operators.vectors import Vectors
+from reelkin.session import full_waves
 from reelkin.sources.scratch import materialize_measured
 
 # The planned size of one side of a tile, in entries (64 MB) and in vectors.
 BLOCK_ENTRIES = 1 << 22
-BLOCK_VECTORS = 1 << 15
+BLOCK_VECTORS = 1 << 16
 # Vectors of one group overlap far more than others do, so their blocks are smaller.
 GROUP_BLOCK_VECTORS = 1 << 11
+HOT_TILES_PER_TASK = 32
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
 # The block counts of hot groups are broadcast up to this many groups, and shuffled beyond.
@@ -32,20 +34,21 @@ class Grid:
     @classmethod
     def single(cls, left: Vectors, right: Vectors | None) -> "Grid":
         """The fewest blocks that fit in memory and still keep every core busy."""
-        slots, parts = _slots(left), left.parts
-        rows = _block_count(left)
+        spark, parts, rows = left.rows.sparkSession, left.parts, _block_count(left)
         if right is None:
-            tasks = slots * math.ceil(math.comb(rows + 1, 2) * parts / slots)
-            # The largest triangle of tiles that gives no core more than two.
-            rows = columns = max(rows, (math.isqrt(1 + 16 * slots // parts) - 1) // 2)
+            tasks = full_waves(spark, math.comb(rows + 1, 2) * parts)
+            # A small triangle of tiles fills two waves more evenly than one.
+            while math.comb(rows + 2, 2) * parts <= 2 * full_waves(spark, 1):
+                rows += 1
+            columns = rows
         else:
             columns = _block_count(right)
-            while rows * columns * parts < slots:
-                if left.entry_count / rows > right.entry_count / columns:
-                    rows *= 2
-                else:
-                    columns *= 2
-            tasks = rows * columns * parts
+            tasks = full_waves(spark, rows * columns * parts)
+            # Spare tasks go to the side with the larger blocks, so the lighter side is copied more.
+            if left.entry_count / rows > right.entry_count / columns:
+                rows = tasks // (columns * parts)
+            else:
+                columns = tasks // (rows * parts)
         counts = ["0L as group", f"{rows} as left_blocks", f"{columns} as right_blocks"]
         return cls(lambda frame: frame.selectExpr("*", *counts), min(tasks, MAX_TASKS))
 
@@ -68,7 +71,8 @@ class Grid:
             return frame.join(hot, "group", "left").fillna(1, ["left_blocks", "right_blocks"])
 
         ordinary = sum(_block_count(side) * side.parts for side in (left, right) if side)
-        return cls(annotate, min(max(_slots(left), ordinary + measured["tiles"]), MAX_TASKS))
+        tasks = full_waves(left.rows.sparkSession, ordinary + measured["tiles"] / HOT_TILES_PER_TASK)
+        return cls(annotate, min(tasks, MAX_TASKS))
 
     def tiles(
         self, left: Vectors, right: Vectors | None, pairs: DataFrame | None
@@ -115,10 +119,6 @@ class Grid:
         return placed.groupBy("task", "group", "part", "left_block", "right_block")
 
 
-def _slots(vectors: Vectors) -> int:
-    return vectors.rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _block_count(vectors: Vectors) -> int:
     load = max(vectors.entry_count / BLOCK_ENTRIES, vectors.row_count / BLOCK_VECTORS)
     return max(1, math.ceil(load / vectors.parts))

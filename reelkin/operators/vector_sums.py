@@ -21,6 +21,7 @@ from reelkin.operators.blocks import (
     steps,
 )
 from reelkin.operators.vectors import Vectors
+from reelkin.session import full_waves
 
 # The size of the running sums that one task holds (128 MB).
 SUM_CELLS = 1 << 24
@@ -49,11 +50,11 @@ def sum_vectors(
     A finished sum keeps its non-zero entries, or only its ``top`` positive ones, or only those
     ``above`` a bound.
     """
-    parts = vectors.parts
-    slots = weights.sparkSession.sparkContext.defaultParallelism
+    spark, parts = weights.sparkSession, vectors.parts
     width = min(vectors.dimension / parts, vectors.entry_count)
     shards = max(1, math.ceil(vectors.entry_count / parts / SHARD_ENTRIES))
-    blocks = max(math.ceil(target_count * width / SUM_CELLS), math.ceil(slots / shards / parts))
+    fewest_blocks = max(1, math.ceil(target_count * width / SUM_CELLS))
+    blocks = full_waves(spark, fewest_blocks * shards * parts) // (shards * parts)
     keep = partial(_select, top=top, above=above)
 
     use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
@@ -74,7 +75,7 @@ def sum_vectors(
     partial_sums = _sum_by_task(terms, task, blocks * shards, parts, _select).withColumns(
         {"targets": F.array("id"), "weights": F.array(F.lit(1.0))}
     )
-    mergers = max(blocks, slots, math.ceil(target_count * width * shards / SHARD_ENTRIES))
+    mergers = full_waves(spark, max(blocks, target_count * width * shards / SHARD_ENTRIES))
     merged = _sum_by_task(partial_sums, shard_of("id", mergers), mergers, parts, keep)
     return vectors.with_rows(merged)
 

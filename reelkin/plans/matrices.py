@@ -6,7 +6,7 @@ from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
 from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import Inputs
 from reelkin.recommender import features, matrix
-from reelkin.recommender.imported_vectors import vectors_to_entries
+from reelkin.recommender.ml_exchange import export_features, vectors_to_entries
 from reelkin.recommender.store import load_model
 from reelkin.sources.parquet import store_parquet
 from reelkin.sources.scratch import scratch_folder
@@ -129,6 +129,17 @@ SELECT user_id, 10000 AS vector_size, list(bucket ORDER BY bucket) AS buckets,
 FROM features GROUP BY 1"""
 
 
+def export_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the features over as Spark ML vectors, and return the entries that ML would see."""
+    idf, weighted = Inputs(spark, data_dir).features()
+    exported = export_features(weighted, idf.feature_count, scratch_folder(spark, "ml-features"))
+    return vectors_to_entries(exported)
+
+
+EXPORT_ML_FEATURES_SQL = f"""
+WITH {sql.model()} SELECT user_id, bucket AS feature_index, weight FROM units"""
+
+
 def encode_new_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the new baskets with the hashing settings and IDF of a stored model."""
     inputs = Inputs(spark, data_dir)

@@ -9,7 +9,7 @@ from reelkin.streaming.baskets import RecentBaskets, SessionBaskets
 from reelkin.streaming.follow_ups import FollowUps, as_events
 from reelkin.streaming.ingest import LogIngestion
 from reelkin.streaming.model import MatrixUpkeep, ModelRefresh
-from reelkin.streaming.replay import replay
+from reelkin.streaming.replay import backfill, replay
 from reelkin.streaming.serving import BasketScoring, RequestAnswering
 from reelkin.streaming.trending import TrendingChart
 
@@ -17,7 +17,7 @@ from reelkin.streaming.trending import TrendingChart
 def stream_ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log lines into a typed table as they arrive, exactly once, quarantining bad ones."""
     job = LogIngestion(spark, scratch_folder(spark, "log-ingestion"))
-    return job.catch_up(replay(spark, data_dir, "watch_lines"))
+    return backfill(job, data_dir, "watch_lines")
 
 
 STREAM_INGEST_WATCH_LOG_SQL = f"""
@@ -27,7 +27,7 @@ WITH {sql.PARSED_LINES} SELECT line_id, user_id, movie_id FROM valid_lines"""
 def stream_watched_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the watched matrix current, counting rewatches but not redeliveries."""
     job = MatrixUpkeep(spark, scratch_folder(spark, "matrix-upkeep"))
-    return job.catch_up(replay(spark, data_dir, "watches"))
+    return backfill(job, data_dir, "watches")
 
 
 STREAM_WATCHED_MATRIX_SQL = f"""
@@ -38,7 +38,7 @@ FROM {sql.COUNTED} GROUP BY ALL"""
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep term frequencies and the IDF current as watches arrive, and return the IDF."""
     job = ModelRefresh(spark, scratch_folder(spark, "model-refresh"))
-    return job.catch_up(replay(spark, data_dir, "watches"))
+    return backfill(job, data_dir, "watches")
 
 
 STREAM_MODEL_REFRESH_SQL = f"""
@@ -52,7 +52,7 @@ def stream_recommend_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new baskets against a frozen stored model as they arrive."""
     model_folder = Inputs(spark, data_dir).model_folder()
     job = BasketScoring(spark, scratch_folder(spark, "basket-scoring"), model_folder)
-    return job.catch_up(replay(spark, data_dir, "new_baskets"))
+    return backfill(job, data_dir, "new_baskets")
 
 
 STREAM_RECOMMEND_BASKETS_SQL = f"WITH {sql.BASKET_SCORES} FROM {sql.ranked(owner='basket_id')}"
@@ -62,7 +62,7 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a serving table with the answer to each stored user's latest request."""
     model_folder = Inputs(spark, data_dir).model_folder()
     job = RequestAnswering(spark, scratch_folder(spark, "request-answering"), model_folder)
-    return job.catch_up(replay(spark, data_dir, "rec_requests"))
+    return backfill(job, data_dir, "rec_requests")
 
 
 STREAM_ANSWER_REQUESTS_SQL = f"""
@@ -77,7 +77,7 @@ FROM latest JOIN {sql.ranked(k=None)} USING (user_id) WHERE rank <= coalesce(max
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five most widely watched movies of every sliding week."""
     job = TrendingChart(spark, scratch_folder(spark, "trending"))
-    return job.catch_up(replay(spark, data_dir, "watches"))
+    return backfill(job, data_dir, "watches")
 
 
 STREAM_TRENDING_MOVIES_SQL = f"""
@@ -91,7 +91,7 @@ FROM {sql.ranked("counts", "window_start", "viewers")}"""
 def stream_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the watch stream into sessions that end after more than two idle hours."""
     job = SessionBaskets(spark, scratch_folder(spark, "sessions"))
-    return job.catch_up(replay(spark, data_dir, "watches"))
+    return backfill(job, data_dir, "watches")
 
 
 STREAM_SESSION_BASKETS_SQL = f"""
@@ -109,7 +109,7 @@ FROM numbered GROUP BY user_id, number"""
 def stream_recent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's twenty most recently watched movies as a rolling basket."""
     job = RecentBaskets(spark, scratch_folder(spark, "recent"))
-    return job.catch_up(replay(spark, data_dir, "watches"))
+    return backfill(job, data_dir, "watches")
 
 
 STREAM_RECENT_BASKETS_SQL = f"""

@@ -1,5 +1,7 @@
 """Session set-up for the command line, and helpers for running jobs on any session."""
 
+import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +17,7 @@ DEFAULT_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_OPTIONS_LOCK = threading.RLock()
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,6 +26,12 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reelkin").config(map=settings).getOrCreate()
 
 
+def full_waves(spark: SparkSession, tasks: float) -> int:
+    """A task count raised to a multiple of the cores, so that none idles in the last wave."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(tasks / cores))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)
@@ -34,14 +43,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime options for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _OPTIONS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in options}
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

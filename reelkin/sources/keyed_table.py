@@ -53,6 +53,11 @@ class KeyedTable:
             rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
         return rows.select(self._columns)
 
+    def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Add the stored columns to rows that have all key columns, as nulls for a new key."""
+        key = list(self.key)
+        return rows.join(self.read(before, matching=rows.select(key)), key, "left")
+
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert rows, or update the stored rows that have their keys."""
         self._write(version, rows.select(*self._columns, F.lit(False).alias("_deleted")))

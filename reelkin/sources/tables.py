@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.functions import ml_vectors
 from reelkin.sources.parquet import read_parquet
 
 SCHEMAS = {
@@ -15,10 +16,7 @@ SCHEMAS = {
     "basket_changes": (
         "change_id bigint, user_id bigint, movie_ids array<bigint>, changed_at timestamp"
     ),
-    "user_vectors": (
-        "user_id bigint, "
-        "features struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-    ),
+    "user_vectors": f"user_id bigint, features {ml_vectors.LAYOUT}",
     "movies": "movie_id bigint, title string, synopsis string",
 }
 

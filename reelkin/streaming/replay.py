@@ -4,9 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.sources import files
+from reelkin.session import full_waves
 from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.tables import SCHEMAS, read_table
+from reelkin.streaming.job import StreamJob
+
+# The number of input rows whose state one partition is planned to hold.
+STATE_PARTITION_ROWS = 20_000_000
 
 
 def read_stream(
@@ -20,9 +24,15 @@ def read_stream(
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches, for a backfill."""
+    """All rows of a stored table as a stream of so many batches, in ranges of its first column."""
     rows, folder = read_table(spark, data_dir, table), scratch_folder(spark, f"landed-{table}")
-    rows_per_batch = max(1, math.ceil(rows.count() / batches))
-    rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    landed = len(files.matching(spark, f"{folder}/*.parquet"))
-    return read_stream(spark, folder, table, math.ceil(landed / batches))
+    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
+    rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(folder)
+    return read_stream(spark, folder, table, files_per_batch)
+
+
+def backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    """Run a job through a replay of a stored table, with its state sized to fit."""
+    rows = read_table(job.spark, data_dir, table).count()
+    state_partitions = full_waves(job.spark, rows / STATE_PARTITION_ROWS)
+    return job.catch_up(replay(job.spark, data_dir, table), state_partitions)

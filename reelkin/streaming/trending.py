@@ -1,18 +1,31 @@
 """The most widely watched movies of every sliding week."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.utc import micros, slot_of
 from reelkin.operators.ranking import top_per_group
 from reelkin.recommender.matrix import timed_watches
+from reelkin.session import run_together
+from reelkin.sources.keyed_table import KeyedTable
+from reelkin.sources.scratch import materialize
 from reelkin.streaming.job import UpsertJob
 
+_DAY = timedelta(days=1)
+# The number of consecutive windows that share one row of state.
+_SPAN = 32
+_SEEN_SCHEMA = "movie_id bigint, span bigint, user_id bigint, windows bigint"
+_COUNTS_SCHEMA = "movie_id bigint, span bigint, viewers array<bigint>"
+
 
 class TrendingChart(UpsertJob):
     """Keeps the ``k`` movies with the most distinct viewers in windows that start each UTC day.
 
-    Viewer counts only rise. A window's new chart is therefore among its old chart and the movies
-    whose count a batch changed, however late the batch's rows are.
+    A bitmap per movie and user records the windows in which that user has been counted, so state
+    does not multiply with the overlap of windows. Counts only rise, so a window's new chart is
+    among its old chart and the movies whose count a batch changed, however late its rows are.
     """
 
     table_name = "chart"
@@ -23,25 +36,44 @@ class TrendingChart(UpsertJob):
         super().__init__(spark, folder)
         self.days = days
         self.k = k
+        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_SCHEMA, ["movie_id", "span", "user_id"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, ["movie_id", "span"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        window = F.window("watched_at", f"{self.days} days", "1 day")
+    def condense(self, batch: DataFrame) -> DataFrame:
+        day = slot_of(F.unix_micros("watched_at"), _DAY)
         return (
-            timed_watches(stream)
-            .select(window["start"].alias("window_start"), "movie_id", "user_id")
-            .dropDuplicates()
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("viewers"))
+            timed_watches(batch)
+            .withColumn("first_day", F.explode(F.sequence(day - self.days + 1, day)))
+            .groupBy("movie_id", F.floor(F.col("first_day") / _SPAN).alias("span"), "user_id")
+            .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(first_day, {_SPAN})))) as arrived"))
         )
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return self._chart(batch)
-
     def merge(self, batch: DataFrame, version: int) -> None:
-        old = self.table.read(before=version, matching=batch.select("window_start"))
-        counts = old.unionByName(batch).groupBy(*self.key).agg(F.max("viewers").alias("viewers"))
-        self.table.replace(version, old, self._chart(counts))
+        sightings = materialize(
+            self.seen.look_up(batch, before=version)
+            .withColumn("fresh", F.expr("arrived & ~zeroifnull(windows)"))
+            .withColumn("windows", F.expr("arrived | zeroifnull(windows)"))
+            .where(F.col("fresh") != 0)
+        )
+        per_window = ", ".join(f"sum(bit_get(fresh, {bit}))" for bit in range(_SPAN))
+        gains = sightings.groupBy("movie_id", "span").agg(F.expr(f"array({per_window}) as gains"))
+        raised = F.expr("transform(gains, (gain, offset) -> gain + zeroifnull(viewers[offset]))")
+        counts = materialize(self.counts.look_up(gains, before=version).withColumn("viewers", raised))
+        run_together(
+            self.spark,
+            lambda: self.seen.upsert(version, sightings),
+            lambda: self.counts.upsert(version, counts),
+            lambda: self._revise_chart(counts, version),
+        )
 
-    def _chart(self, counts: DataFrame) -> DataFrame:
+    def _revise_chart(self, counts: DataFrame, version: int) -> None:
+        first_day = F.col("span") * _SPAN + F.col("offset")
+        risen = (
+            counts.select("*", F.posexplode("gains").alias("offset", "gain"))
+            .where(F.col("gain") > 0)
+            .select(F.timestamp_micros(first_day * micros(_DAY)), "movie_id", F.get("viewers", "offset"))
+        )
+        old = self.table.read(before=version)
+        latest = old.drop("rank").union(risen).groupBy(*self.key).agg(F.max("viewers").alias("viewers"))
         order = [F.desc("viewers"), F.col("movie_id")]
-        return top_per_group(counts, ["window_start"], order, self.k)
+        self.table.replace(version, old, top_per_group(latest, ["window_start"], order, self.k))
