@@ -12,7 +12,7 @@ from reelkin.learning.factors import Factorization, dense_vectors
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.ranking import rank_rows
 from reelkin.recommender.matrix import timed_watches
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, materialize_counted
 
 EMBEDDING_METHOD = Factorization(rank=24, confidence=20.0, regularization=0.5, passes=5)
 
@@ -37,14 +37,16 @@ def context_counts(first_watches: DataFrame, reach: int, movie_count: int) -> Da
 def learn_embeddings(
     watches: DataFrame, method: Factorization = EMBEDDING_METHOD, reach: int = 3
 ) -> DataFrame:
-    """``(movie_id, embedding)`` at unit length, for every movie watched along with another."""
+    """``(movie_id, embedding)`` at unit length, for every movie with a timed watch."""
     first_watches = materialize(
         timed_watches(watches)
         .groupBy("user_id", "movie_id")
         .agg(F.min("watched_at").alias("first_watched_at"))
     )
-    movie_count = first_watches.select("movie_id").distinct().count()
-    counts = materialize(context_counts(first_watches, reach, movie_count))
+    watched, movie_count = materialize_counted(first_watches.select("movie_id").distinct())
+    # A movie is its own context too, so that one never watched with another still gets a vector.
+    own_context = watched.select("movie_id", "movie_id", F.lit(1.0))
+    counts = materialize(context_counts(first_watches, reach, movie_count).union(own_context))
     movies, _ = method.fit(counts, movie_count)
     embedding = F.aggregate(
         "factors",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.ranking import rank_rows
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.matrix import WatchedMatrix
+from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists
 from reelkin.session import full_waves, run_together
 from reelkin.sources.parquet import read_parquet, store_parquet
@@ -30,7 +30,7 @@ class Factorization:
     rank: int = 16
     confidence: float = 10.0
     regularization: float = 0.01
-    passes: int = 8
+    passes: int = 6
     seed: int = 42
 
     def fit(self, cells: DataFrame, most_ids: int) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +76,7 @@ class Factorization:
 
 def learn_factors(matrix: WatchedMatrix, method: Factorization) -> DataFrame:
     """``(side, entity_id, factors)`` of every user and movie."""
-    users, movies = method.fit(matrix.cells, max(matrix.user_count, matrix.movie_count))
+    users, movies = method.fit(matrix.cells.select(CELL), max(matrix.user_count, matrix.movie_count))
     sides = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
     return sides.toDF("side", "entity_id", "factors")
 
@@ -104,5 +104,5 @@ def recommend_by_factors(
         dense_vectors(factors.where(F.col("side") == side).drop("side"), rank)
         for side in ("user", "movie")
     )
-    preferences = DotProducts(users, movies).skipping(cells.drop("weight"))
+    preferences = DotProducts(users, movies).skipping(cells.select(PAIR))
     return as_lists(preferences.best(k, bound=-math.inf, places=_PLACES))

@@ -69,13 +69,14 @@ def running_totals(
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals]
+    piece = F.struct(*group, "_range").alias("_piece")
     offsets = (
         ranges.groupBy(*group, "_range")
         .agg(*[F.sum(step).alias(name) for name, step in totals.items()])
-        .select(*group, "_range", F.struct(*carried).alias("_carried"))
+        .select(piece, F.struct(*carried).alias("_carried"))
     )
     return (
-        summed(ranges.join(offsets, [*group, "_range"]), *group, "_range")
+        summed(ranges.select("*", piece).join(offsets, "_piece"), "_piece")
         .withColumns({name: F.col(name) + F.col("_carried")[name] for name in totals})
         .select(*frame.columns, *totals)
     )

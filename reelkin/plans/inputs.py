@@ -57,7 +57,7 @@ class Inputs:
         return folder
 
     def log_folder(self) -> str:
-        """Lay ``watch_lines`` out in a new folder as the text files that they came from."""
+        """Lay ``watch_lines`` out as headerless text files in a new folder."""
         folder = scratch_folder(self.spark, "log")
         write_lines(self.table("watch_lines"), folder)
         return folder

@@ -12,7 +12,7 @@ from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.matrix import WatchedMatrix, activity, audiences
+from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix, activity, audiences
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists, top_movies
 from reelkin.session import run_together
 from reelkin.sources.scratch import materialize, materialize_counted
@@ -25,7 +25,7 @@ def similar_by_audience(matrix: WatchedMatrix, k: int) -> DataFrame:
     """``(movie_id, similar_id, shared_users, cosine, rank)`` of each movie's ``k`` closest."""
     sizes = materialize(audiences(matrix.cells).select("movie_id", "viewers"))
     scaled = matrix.cells.join(sizes, "movie_id").withColumn("weight", 1 / F.sqrt("viewers"))
-    histories = Vectors.pack(scaled.select("user_id", "movie_id", "weight"), matrix.movie_count)
+    histories = Vectors.pack(scaled.select(CELL), matrix.movie_count)
     # One more is kept than is wanted, because a movie matches itself.
     closest = sum_vectors(
         scaled.select("movie_id", "user_id", "weight"), histories, matrix.movie_count, top=k + 1
@@ -53,7 +53,7 @@ def shared_audiences(matrix: WatchedMatrix, needed: Column) -> DataFrame:
     sizes = audiences(matrix.cells).select("movie_id", "viewers", needed.alias("needed"))
     sizes, movie_count = materialize_counted(sizes.where(F.col("viewers") >= F.col("needed")))
     cells = matrix.cells.join(sizes, "movie_id")
-    histories = Vectors.pack(cells.select("user_id", "movie_id", F.lit(1.0)), movie_count)
+    histories = Vectors.pack(cells.select(*PAIR, F.lit(1.0)), movie_count)
     # Counting in units of just under what a movie needs gives all movies the same bound of 1.
     unit = F.col("needed") - 0.5
     weights = cells.select("movie_id", "user_id", 1 / unit)
@@ -88,7 +88,7 @@ def recommend_from_similar(cells: DataFrame, similar: DataFrame, k: int = LIST_L
         .groupBy("user_id", F.col("similar_id").alias("movie_id"))
         .agg(F.sum("cosine").alias("score"))
     )
-    return top_movies(scores.join(cells, ["user_id", "movie_id"], "left_anti"), k)
+    return top_movies(scores.join(cells, PAIR, "left_anti"), k)
 
 
 def recommend_by_walk(matrix: WatchedMatrix, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -102,12 +102,12 @@ def recommend_by_walk(matrix: WatchedMatrix, users: DataFrame, k: int = LIST_LEN
     def departures() -> Vectors:
         first = steps.join(users, "user_id", "left_semi").join(audiences(cells), "movie_id")
         chance = F.col("weight") / F.col("viewers")
-        return Vectors.pack(first.select("user_id", "movie_id", chance), movie_count)
+        return Vectors.pack(first.select(*PAIR, chance), movie_count)
 
     def arrivals() -> Vectors:
-        histories = Vectors.pack(cells.withColumn("weight", F.lit(1.0)), movie_count)
+        histories = Vectors.pack(cells.select(*PAIR, F.lit(1.0)), movie_count)
         return sum_vectors(steps.select("movie_id", "user_id", "weight"), histories, movie_count)
 
     walks = DotProducts(*run_together(cells.sparkSession, departures, arrivals))
-    unwatched = walks.skipping(matrix.cells_of(users).drop("weight"))
+    unwatched = walks.skipping(matrix.cells_of(users).select(PAIR))
     return as_lists(unwatched.best(k, places=WALK_PLACES))

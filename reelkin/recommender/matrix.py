@@ -15,6 +15,8 @@ from reelkin.functions.hashing import lot_of
 from reelkin.sources.scratch import materialize
 
 CELLS_SCHEMA = "user_id bigint, movie_id bigint, weight double"
+PAIR = ["user_id", "movie_id"]
+CELL = [*PAIR, "weight"]
 
 
 def counted_watches(watches: DataFrame) -> DataFrame:
@@ -29,14 +31,13 @@ def timed_watches(watches: DataFrame) -> DataFrame:
 
 def watch_entries(watches: DataFrame) -> DataFrame:
     """``(user_id, movie_id, weight)`` with weight 1 for each watch that names both."""
-    ids = [F.col(name).cast("long") for name in ("user_id", "movie_id")]
+    ids = [F.col(name).cast("long") for name in PAIR]
     return counted_watches(watches).select(*ids, F.lit(1.0).alias("weight"))
 
 
 def matrix_cells(watches: DataFrame) -> DataFrame:
     """``(user_id, movie_id, weight)``, where the weight counts the pair's rows."""
-    entries = watch_entries(watches)
-    return entries.groupBy("user_id", "movie_id").agg(F.sum("weight").alias("weight"))
+    return watch_entries(watches).groupBy(PAIR).agg(F.sum("weight").alias("weight"))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.recommender.matrix import PAIR
 from reelkin.recommender.model import Model
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists, user_scores
 from reelkin.sources import files
@@ -50,7 +51,7 @@ def _score_batch(model: Model, number: int, count: int, k: int) -> DataFrame:
 
 def published_lists(spark: SparkSession, folder: str) -> KeyedTable:
     """The serving table that :func:`merge_lists` maintains."""
-    return KeyedTable(spark, folder, LISTS_SCHEMA, ["user_id", "movie_id"])
+    return KeyedTable(spark, folder, LISTS_SCHEMA, PAIR)
 
 
 def merge_lists(table: KeyedTable, lists: DataFrame) -> DataFrame:
@@ -67,8 +68,8 @@ def merge_lists(table: KeyedTable, lists: DataFrame) -> DataFrame:
         .when(old_rank == new_rank, "kept")
         .otherwise("moved")
     )
-    compared = old.toDF(*table.key, "old_score", "old_rank").join(
-        new.toDF(*table.key, "new_score", "new_rank"), list(table.key), "full"
+    compared = old.withColumnsRenamed({"score": "old_score", "rank": "old_rank"}).join(
+        new.withColumnsRenamed({"score": "new_score", "rank": "new_rank"}), PAIR, "full"
     )
     changed = (F.col("status") != "kept") | (F.col("old_score") != F.col("new_score"))
     report, measured = materialize_measured(

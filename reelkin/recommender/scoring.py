@@ -11,7 +11,7 @@ from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.ranking import rank_rows, top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.matrix import WatchedMatrix, audiences
+from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix, audiences
 from reelkin.recommender.model import Model
 from reelkin.recommender.neighbours import audience_cosines
 from reelkin.session import run_together
@@ -37,7 +37,7 @@ def score_movies(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     """``(user_id, movie_id, score)`` from ``(user_id, neighbour_id, cosine)`` and the matrix."""
     return (
         neighbours.join(cells.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id")
-        .groupBy("user_id", "movie_id")
+        .groupBy(PAIR)
         .agg(F.sum(F.col("cosine") * F.col("weight")).alias("score"))
     )
 
@@ -68,8 +68,8 @@ def recommend_niche_users(model: Model, users: DataFrame, k: int = LIST_LENGTH)
     from_others = F.col("total") - F.col("unit") * F.zeroifnull("weight")
     scores = (
         own.join(profile_cells, "bucket")
-        .join(cells, ["user_id", "movie_id"], "left")
-        .groupBy("user_id", "movie_id")
+        .join(cells, PAIR, "left")
+        .groupBy(PAIR)
         .agg(F.sum(F.col("unit") * from_others).alias("score"))
     )
     return top_movies(scores.where(F.col("score") > 0), k)
@@ -77,12 +77,12 @@ def recommend_niche_users(model: Model, users: DataFrame, k: int = LIST_LENGTH)
 
 def user_scores(model: Model, targets: Vectors, own_cells: DataFrame) -> DotProducts:
     """The scores of stored users, none of whom counts as their own neighbour."""
-    return DotProducts(targets, model.movie_profiles).discounting(own_cells)
+    return DotProducts(targets, model.movie_profiles).discounting(own_cells.select(CELL))
 
 
 def unseen_scores(model: Model, targets: Vectors, own_cells: DataFrame) -> DotProducts:
     """The scores of stored users for the movies that they have not watched."""
-    return DotProducts(targets, model.movie_profiles).skipping(own_cells.drop("weight"))
+    return DotProducts(targets, model.movie_profiles).skipping(own_cells.select(PAIR))
 
 
 def recommend_users(
@@ -106,7 +106,7 @@ def recommend_from_catalogue(
 ) -> DataFrame:
     """The users' ``k`` best unwatched movies among those in a catalogue, with their ``title``."""
     listed = model.matrix.cells.join(movies, "movie_id", "left_semi")
-    watched = model.matrix.cells_of(users).drop("weight")
+    watched = model.matrix.cells_of(users).select(PAIR)
     scores = DotProducts(model.vectors_of(users), model.profiles_from(listed)).skipping(watched)
     titled = as_lists(scores.best(k)).join(movies, "movie_id")
     return titled.select("user_id", "movie_id", "title", "score", "rank")
@@ -175,7 +175,7 @@ def recommend_from_neighbours(
     matrix: WatchedMatrix, neighbours: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Lists scored from the given ``(user_id, neighbour_id, cosine)`` rows alone."""
-    histories = Vectors.pack(matrix.cells, matrix.movie_count)
+    histories = Vectors.pack(matrix.cells.select(CELL), matrix.movie_count)
     cosines = neighbours.select("user_id", "neighbour_id", "cosine")
     best = sum_vectors(cosines, histories, matrix.user_count, top=k)
     return top_movies(best.entries().toDF("user_id", "movie_id", "score"), k)
@@ -202,7 +202,7 @@ def explain_lists(model: Model, lists: DataFrame, k: int) -> DataFrame:
         .best(k)
         .toDF("movie_id", "user_id", "neighbour_id", "contribution", "neighbour_rank")
     )
-    return contributions.join(lists, ["user_id", "movie_id"]).select(
+    return contributions.join(lists, PAIR).select(
         "user_id",
         "movie_id",
         "neighbour_id",

@@ -17,17 +17,16 @@ class BadLineError(ValueError):
 
 def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """The ``file_name`` and ``line`` of every line in a text file, folder or glob pattern."""
-    if not files.exists(spark, path):
+    text = spark.read.text(path, recursiveFileLookup=True) if files.exists(spark, path) else None
+    if text is None or not text.inputFiles():
         raise FileNotFoundError(f"no viewing log at {path}")
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    lines = text.select("_metadata.file_path", "value").toDF("file_name", "line")
     return lines if partitions is None else lines.repartition(partitions)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Lay a table of ``file_name`` and ``line`` out as text files in a new folder."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    """Lay the ``line`` column of a table out as text files in a new folder."""
+    lines.select("line").write.text(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,12 +50,12 @@ def read_log(
 ) -> DataFrame:
     """The ``(user_id, movie_id)`` pair of every valid line, repeats included.
 
-    Bad lines are written to the ``quarantine`` table. A strict read writes nothing and raises
-    :class:`BadLineError`, quoting a bad line, if there is any.
+    The bad lines replace the ``quarantine`` table. If there is any, a strict read raises a
+    :class:`BadLineError` that quotes one instead.
     """
     lines = read_lines(spark, path, partitions)
-    if not strict:
-        store_parquet(bad_lines(lines), quarantine, QUARANTINE_SCHEMA)
-    elif bad := bad_lines(lines).first():
+    rejected = bad_lines(lines)
+    if strict and (bad := rejected.first()):
         raise BadLineError(f"bad line ({bad.reason}) in {bad.file_name}: {bad.line!r}")
+    store_parquet(rejected.limit(0) if strict else rejected, quarantine, QUARANTINE_SCHEMA)
     return parse_lines(lines).where(F.col("reason").isNull()).select("user_id", "movie_id")
