@@ -5,7 +5,7 @@ those counts plays the part of skip-gram training (Levy and Goldberg, 2014), but
 distributed and the log is read only once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.learning.factors import Factorization, dense_vectors
@@ -47,16 +47,18 @@ def learn_embeddings(
     # A movie is its own context too, so that one never watched with another still gets a vector.
     own_context = watched.select("movie_id", "movie_id", F.lit(1.0))
     counts = materialize(context_counts(first_watches, reach, movie_count).union(own_context))
-    movies, _ = method.fit(counts, movie_count)
-    embedding = F.aggregate(
-        "factors",
-        F.lit(0.0),
-        lambda square, value: square + value * value,
-        lambda square: F.transform(
-            "factors", lambda value: F.zeroifnull(F.try_divide(value, F.sqrt(square)))
-        ),
-    )
-    return movies.select(F.col("id").alias("movie_id"), embedding.alias("embedding"))
+    as_movie, as_context = method.fit(counts, movie_count)
+    # The counts are symmetric, so both factors estimate the same thing and their sum is steadier.
+    both = F.zip_with(_at_unit_length("factors"), _at_unit_length("context"), lambda a, b: a + b)
+    sides = as_movie.join(as_context.withColumnRenamed("factors", "context"), "id")
+    return sides.select(F.col("id").alias("movie_id"), _at_unit_length(both).alias("embedding"))
+
+
+def _at_unit_length(vector: Column | str) -> Column:
+    def scaled(square: Column) -> Column:
+        return F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, F.sqrt(square))))
+
+    return F.aggregate(vector, F.lit(0.0), lambda square, value: square + value * value, scaled)
 
 
 def with_watch_next(embeddings: DataFrame, rank: int, k: int) -> DataFrame:

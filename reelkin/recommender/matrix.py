@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import lot_of
+from reelkin.operators.vectors import Vectors
 from reelkin.sources.scratch import materialize
 
 CELLS_SCHEMA = "user_id bigint, movie_id bigint, weight double"
@@ -62,6 +63,10 @@ class WatchedMatrix:
         """The cells of the users named in a ``user_id`` column, or of everybody."""
         return self.cells if users is None else self.cells.join(users, "user_id", "left_semi")
 
+    def histories(self, users: DataFrame | None = None) -> Vectors:
+        """The matrix rows of some users or of everybody, as vectors indexed by movie id."""
+        return Vectors.pack(self.cells_of(users).select(CELL), self.movie_count)
+
 
 def audiences(cells: DataFrame) -> DataFrame:
     """``(movie_id, viewers, watch_count)``: each movie's distinct users and its rows in the log."""

@@ -175,9 +175,8 @@ def recommend_from_neighbours(
     matrix: WatchedMatrix, neighbours: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Lists scored from the given ``(user_id, neighbour_id, cosine)`` rows alone."""
-    histories = Vectors.pack(matrix.cells.select(CELL), matrix.movie_count)
     cosines = neighbours.select("user_id", "neighbour_id", "cosine")
-    best = sum_vectors(cosines, histories, matrix.user_count, top=k)
+    best = sum_vectors(cosines, matrix.histories(), matrix.user_count, top=k)
     return top_movies(best.entries().toDF("user_id", "movie_id", "score"), k)
 
 
