@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.recommender.co_watching import shared_audiences
 from reelkin.recommender.matrix import WatchedMatrix, audiences
 from reelkin.session import run_together
@@ -30,7 +31,7 @@ def frequent_sets(matrix: WatchedMatrix, min_support: int, max_size: int) -> Dat
         )
 
     bitmaps, (level, found) = run_together(
-        singles.sparkSession, lambda: _viewer_bitmaps(matrix.cells, singles), pairs
+        singles.sparkSession, lambda: _viewer_bitmaps(matrix, singles), pairs
     )
     levels = [singles, level]
     while found and len(levels) < max_size:
@@ -50,12 +51,12 @@ def _members(size: int) -> list[str]:
     return [f"movie_{position}" for position in range(1, size + 1)]
 
 
-def _viewer_bitmaps(cells: DataFrame, singles: DataFrame) -> DataFrame:
+def _viewer_bitmaps(matrix: WatchedMatrix, singles: DataFrame) -> DataFrame:
     """``(movie_id, word, bits)``: which of the 64 users of a word watched a frequent movie."""
-    numbered = cells.select("user_id").distinct()
+    numbered = matrix.cells.select("user_id").distinct()
     numbered = materialize(numbered.withColumn("number", F.monotonically_increasing_id()))
     return materialize(
-        cells.join(singles.withColumnRenamed("movie_1", "movie_id"), "movie_id", "left_semi")
+        matrix.with_movie_columns(singles.withColumnRenamed("movie_1", "movie_id"))
         .join(numbered, "user_id")
         .groupBy("movie_id", F.shiftright("number", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits"))
@@ -69,17 +70,21 @@ def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
     grown = sets.join(pairs.drop("support").toDF(kept[-1], added), kept[-1])
     for others in combinations(kept, len(kept) - 1):
         grown = grown.join(sets.toDF(*others, added), [*others, added], "left_semi")
-    return materialize(grown.select(*kept, added))
+    return grown.select(*kept, added)
 
 
 def _supports(candidates: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    first, *others = candidates.columns
-    common = candidates.join(bitmaps.toDF(first, "word", "common"), first)
-    for member in others:
+    """Intersect the members' bitmaps, once for each beginning that candidates have in common."""
+    candidates, count = materialize_counted(candidates)
+    members = candidates.columns
+    common = bitmaps.toDF(members[0], "word", "common")
+    for size, member in enumerate(members[1:], start=1):
+        beginnings = candidates.select(members[: size + 1]).distinct()
         common = (
-            common.join(bitmaps.toDF(member, "word", "bits"), [member, "word"])
+            common.join(broadcast_if_small(beginnings, count), members[:size])
+            .join(bitmaps.toDF(member, "word", "bits"), [member, "word"])
             .withColumn("common", F.col("common").bitwiseAND(F.col("bits")))
             .where(F.col("common") != 0)
             .drop("bits")
         )
-    return common.groupBy(candidates.columns).agg(F.sum(F.bit_count("common")).alias("support"))
+    return common.groupBy(members).agg(F.sum(F.bit_count("common")).alias("support"))

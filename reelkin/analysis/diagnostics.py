@@ -10,13 +10,14 @@ from reelkin.functions.hashing import bucket_of
 from reelkin.functions.terms import smoothed_idf
 from reelkin.functions.utc import month_label, month_of
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import running_totals
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.features import join_by_bucket
 from reelkin.recommender.matrix import audiences, timed_watches
 from reelkin.recommender.model import Model
 from reelkin.session import run_together
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, materialize_counted
 
 
 def collision_report(cells: DataFrame, feature_counts: Sequence[int]) -> DataFrame:
@@ -24,13 +25,14 @@ def collision_report(cells: DataFrame, feature_counts: Sequence[int]) -> DataFra
     cells = materialize(cells.select("user_id", "movie_id"))
     slot = ["feature_count", "bucket"]
     hashed = [F.struct(F.lit(count), bucket_of("movie_id", count)) for count in feature_counts]
-    placed = materialize(
+    placed, placements = materialize_counted(
         cells.select("movie_id").distinct().select("*", F.inline(F.array(*hashed)).alias(*slot))
     )
     loads = placed.groupBy(slot).agg(F.count("*").alias("movies"))
     crowded = F.col("movies") > 1
+    colliding = placed.join(loads.where(crowded), slot, "left_semi")
     merges = (
-        cells.join(placed.join(loads.where(crowded), slot, "left_semi"), "movie_id")
+        cells.join(broadcast_if_small(colliding, placements), "movie_id")
         .groupBy(*slot, "user_id")
         .agg((F.count("*") - 1).alias("merged"))
     )
@@ -59,7 +61,7 @@ def hashing_effect(model: Model, users: DataFrame) -> DataFrame:
     matrix = model.matrix
     targets = materialize(users.select(F.col("user_id").alias("id")).distinct())
     raw_weight = F.col("weight") * smoothed_idf(matrix.user_count, F.col("viewers"))
-    raw_features = matrix.cells.join(audiences(matrix.cells), "movie_id").select(
+    raw_features = matrix.with_movie_columns(audiences(matrix.cells)).select(
         "user_id", "movie_id", raw_weight.alias("weight")
     )
 

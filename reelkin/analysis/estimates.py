@@ -87,15 +87,8 @@ def cosine_distribution(users: Vectors, level_percents: Sequence[int], seed: int
     dealt = users.with_rows(users.rows.withColumn("group", F.floor(lot_of("id", seed) * groups)))
     members = dealt.rows.groupBy("group").agg(F.count_distinct("id").alias("size"))
     pairs = members.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0.0
-
-    def share(percent: int) -> Column:
-        exceeding = F.count_if(F.col("dot") > percent / 100)
-        return F.struct(F.lit(percent), F.try_divide(exceeding, F.lit(pairs)))
-
-    return (
-        DotProducts(dealt)
-        .above(min(level_percents) / 100)
-        .agg(F.array(*map(share, level_percents)).alias("levels"))
-        .select(F.inline("levels").alias("level_percent", "pair_share"))
-        .dropna()
-    )
+    counts = DotProducts(dealt).count_above([percent / 100 for percent in level_percents])
+    return counts.select(
+        F.get(F.lit(list(level_percents)), F.col("position").cast("int")).alias("level_percent"),
+        F.try_divide("pairs", F.lit(pairs)).alias("pair_share"),
+    ).dropna()

@@ -7,7 +7,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.ordering import score_key
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix
@@ -19,8 +21,8 @@ from reelkin.sources.scratch import materialize, materialize_counted
 FACTORS_SCHEMA = "side string, entity_id bigint, factors array<double>"
 # The number of observed cells in one of the blocks that ALS solves together.
 BLOCK_CELLS = 5_000_000
-# Preferences come from short fixed-order sums, so they are compared at nearly full precision.
-_PLACES = 15
+# Preferences are small numbers, so they are compared and reported with more places than scores.
+_PLACES = 12
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class Factorization:
 
         def numbered(key: str, number: str) -> DataFrame:
             ranked = rank_rows(cells.select(key).distinct(), [], [F.col(key)], number, most_ids)
-            return materialize(ranked.withColumn(number, F.col(number).cast("int")))
+            numbers = ranked.withColumn(number, F.col(number).cast("int"))
+            return broadcast_if_small(*materialize_counted(numbers))
 
         rows, columns = run_together(
             spark, lambda: numbered("row", "user"), lambda: numbered("column", "item")
@@ -105,4 +108,5 @@ def recommend_by_factors(
         for side in ("user", "movie")
     )
     preferences = DotProducts(users, movies).skipping(cells.select(PAIR))
-    return as_lists(preferences.best(k, bound=-math.inf, places=_PLACES))
+    lists = as_lists(preferences.best(k, bound=-math.inf, places=_PLACES))
+    return lists.withColumn("score", score_key("score", _PLACES) / 10.0**_PLACES)

@@ -9,6 +9,7 @@ equal vectors.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -135,6 +136,15 @@ class DotProducts:
             F.sum("matches").alias("matches"), F.sum("dot").alias("total")
         )
 
+    def count_above(self, bounds: Sequence[float]) -> DataFrame:
+        """``(position, pairs)``: how many pairs exceed each of some bounds, none of them negative."""
+        if self._whole:
+            reducer = partial(tiles.count_above, bounds=bounds)
+            counts = self._reduce(reducer, "position bigint, pairs bigint")
+            return counts.groupBy("position").agg(F.sum("pairs").alias("pairs"))
+        counts = F.array(*[F.count_if(F.col("dot") > bound) for bound in bounds])
+        return self.above().select(F.posexplode(counts).alias("position", "pairs"))
+
     def links(self, bound: float) -> DataFrame:
         """``(left_id, right_id)`` links that connect the same ids as all pairs above the bound.
 

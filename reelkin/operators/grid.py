@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
 from reelkin.session import full_waves
 from reelkin.sources.scratch import materialize_measured
@@ -20,8 +21,6 @@ GROUP_BLOCK_VECTORS = 1 << 11
 HOT_TILES_PER_TASK = 32
 # Beyond this many tiles, a task works through several in turn.
 MAX_TASKS = 100_000
-# The block counts of hot groups are broadcast up to this many groups, and shuffled beyond.
-BROADCAST_GROUPS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,7 @@ class Grid:
         hot, measured = materialize_measured(
             counts.where(tile_count > 1), groups=F.count("*"), tiles=F.sum(tile_count)
         )
-        if measured["groups"] <= BROADCAST_GROUPS:
-            hot = F.broadcast(hot)
+        hot = broadcast_if_small(hot, measured["groups"])
 
         def annotate(frame: DataFrame) -> DataFrame:
             return frame.join(hot, "group", "left").fillna(1, ["left_blocks", "right_blocks"])

@@ -1,6 +1,6 @@
 """What one task does with one tile of dot products: compute it in slabs and keep very little."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal, NamedTuple
@@ -246,6 +246,12 @@ def tally(tile: Tile, places: int) -> Columns:
         yield slab.row_ids, counted.sum(axis=1), np.where(counted, slab.values, 0).sum(axis=1)
 
 
+def count_above(tile: Tile, bounds: Sequence[float]) -> Columns:
+    """For each bound, by position, the number of pairs that exceed it."""
+    for slab in tile.slabs():
+        yield np.arange(len(bounds)), np.array([(slab.values > bound).sum() for bound in bounds])
+
+
 def spanning_links(tile: Tile, bound: float) -> Columns:
     """At most one link per id, connecting the same ids as all pairs that exceed a bound."""
     left_ids, right_ids = tile.left["id"].to_numpy(), tile.right["id"].to_numpy()

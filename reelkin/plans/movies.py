@@ -9,7 +9,6 @@ from reelkin.analysis.bundles import frequent_sets
 from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import Inputs
 from reelkin.recommender import co_watching, content
-from reelkin.sources.scratch import materialize
 
 _OVERLAPS = f"""{sql.cells()}, {sql.AUDIENCES},
 shared AS (
@@ -56,7 +55,7 @@ FROM sized, corpus WHERE shared_users >= 3 AND 5 * shared_users >= viewers"""
 def recommend_by_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every user the five unwatched movies closest to those that they have watched."""
     matrix = Inputs(spark, data_dir).matrix()
-    similar = materialize(co_watching.similar_by_audience(matrix, k=10))
+    similar = co_watching.similar_by_audience(matrix, k=10)
     return co_watching.recommend_from_similar(matrix.cells, similar)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.ordering import best_first
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
@@ -24,7 +25,7 @@ WALK_PLACES = 12
 def similar_by_audience(matrix: WatchedMatrix, k: int) -> DataFrame:
     """``(movie_id, similar_id, shared_users, cosine, rank)`` of each movie's ``k`` closest."""
     sizes = materialize(audiences(matrix.cells).select("movie_id", "viewers"))
-    scaled = matrix.cells.join(sizes, "movie_id").withColumn("weight", 1 / F.sqrt("viewers"))
+    scaled = matrix.with_movie_columns(sizes).withColumn("weight", 1 / F.sqrt("viewers"))
     histories = Vectors.pack(scaled.select(CELL), matrix.movie_count)
     # One more is kept than is wanted, because a movie matches itself.
     closest = sum_vectors(
@@ -52,7 +53,7 @@ def shared_audiences(matrix: WatchedMatrix, needed: Column) -> DataFrame:
     """
     sizes = audiences(matrix.cells).select("movie_id", "viewers", needed.alias("needed"))
     sizes, movie_count = materialize_counted(sizes.where(F.col("viewers") >= F.col("needed")))
-    cells = matrix.cells.join(sizes, "movie_id")
+    cells = matrix.with_movie_columns(sizes)
     histories = Vectors.pack(cells.select(*PAIR, F.lit(1.0)), movie_count)
     # Counting in units of just under what a movie needs gives all movies the same bound of 1.
     unit = F.col("needed") - 0.5
@@ -83,12 +84,19 @@ def also_watched_rules(
 
 def recommend_from_similar(cells: DataFrame, similar: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's best unwatched movies by summed similarity to those they have watched."""
+    # A movie also offers itself, without a cosine, which marks it as watched.
+    own = audiences(cells).select("movie_id", F.col("movie_id").alias("similar_id"))
+    offers, offer_count = materialize_counted(
+        similar.select(*own.columns, "cosine").unionByName(own, allowMissingColumns=True)
+    )
+    # With each user's cells brought together first, their far more numerous offers stay in place.
     scores = (
-        cells.join(similar, "movie_id")
+        cells.repartition("user_id")
+        .join(broadcast_if_small(offers, offer_count), "movie_id")
         .groupBy("user_id", F.col("similar_id").alias("movie_id"))
-        .agg(F.sum("cosine").alias("score"))
+        .agg(F.sum("cosine").alias("score"), F.every(F.isnotnull("cosine")).alias("unwatched"))
     )
-    return top_movies(scores.join(cells, PAIR, "left_anti"), k)
+    return top_movies(scores.where("unwatched").drop("unwatched"), k)
 
 
 def recommend_by_walk(matrix: WatchedMatrix, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -97,7 +105,7 @@ def recommend_by_walk(matrix: WatchedMatrix, users: DataFrame, k: int = LIST_LEN
     The last two steps do not depend on who set out, so they are summed once per pair of movies.
     """
     cells, movie_count = matrix.cells, matrix.movie_count
-    steps = cells.join(activity(cells), "user_id").withColumn("weight", 1 / F.col("movie_count"))
+    steps = matrix.with_user_columns(activity(cells)).withColumn("weight", 1 / F.col("movie_count"))
 
     def departures() -> Vectors:
         first = steps.join(users, "user_id", "left_semi").join(audiences(cells), "movie_id")

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT, bucket_of
 from reelkin.functions.terms import smoothed_idf
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
 from reelkin.sources.scratch import materialize, materialize_measured
 
-# Tables with one row per bucket are broadcast up to this feature count, and shuffled beyond it.
-BROADCAST_BUCKETS = 1_000_000
-
 VECTORS_SCHEMA = (
     "user_id bigint, vector_size int, buckets array<int>, tfs array<bigint>, weights array<double>"
 )
@@ -29,8 +27,7 @@ def term_frequencies(
 
 def join_by_bucket(rows: DataFrame, per_bucket: DataFrame, feature_count: int) -> DataFrame:
     """Left-join a table that has at most one row per bucket."""
-    small = feature_count <= BROADCAST_BUCKETS
-    return rows.join(F.broadcast(per_bucket) if small else per_bucket, "bucket", "left")
+    return rows.join(broadcast_if_small(per_bucket, feature_count), "bucket", "left")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import lot_of
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
 from reelkin.sources.scratch import materialize
 
@@ -63,6 +64,14 @@ class WatchedMatrix:
         """The cells of the users named in a ``user_id`` column, or of everybody."""
         return self.cells if users is None else self.cells.join(users, "user_id", "left_semi")
 
+    def with_movie_columns(self, per_movie: DataFrame) -> DataFrame:
+        """The cells joined to a table that has at most one row per watched movie."""
+        return self.cells.join(broadcast_if_small(per_movie, self.movie_count), "movie_id")
+
+    def with_user_columns(self, per_user: DataFrame) -> DataFrame:
+        """The cells joined to a table that has at most one row per stored user."""
+        return self.cells.join(broadcast_if_small(per_user, self.user_count), "user_id")
+
     def histories(self, users: DataFrame | None = None) -> Vectors:
         """The matrix rows of some users or of everybody, as vectors indexed by movie id."""
         return Vectors.pack(self.cells_of(users).select(CELL), self.movie_count)

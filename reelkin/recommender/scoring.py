@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.hashing import shard_of
 from reelkin.functions.ordering import best_first
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows, top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
@@ -59,8 +60,9 @@ def recommend_niche_users(model: Model, users: DataFrame, k: int = LIST_LENGTH)
     cells = model.matrix.cells
     units = model.user_vectors.entries().toDF("user_id", "bucket", "unit")
     own = materialize(units.join(users, "user_id", "left_semi"))
+    buckets = broadcast_if_small(own.select("bucket").distinct(), model.feature_count)
     profile_cells = (
-        units.join(own.select("bucket").distinct(), "bucket")
+        units.join(buckets, "bucket")
         .join(cells, "user_id")
         .groupBy("bucket", "movie_id")
         .agg(F.sum(F.col("unit") * F.col("weight")).alias("total"))
@@ -188,7 +190,7 @@ def explain_lists(model: Model, lists: DataFrame, k: int) -> DataFrame:
     users = model.user_vectors
     lists = materialize(lists.withColumnRenamed("rank", "movie_rank"))
     by_movie = [F.col("user_id").alias("id"), F.col("movie_id").alias("group")]
-    watches = model.matrix.cells.join(lists.select("movie_id").distinct(), "movie_id")
+    watches = model.matrix.with_movie_columns(lists.select("movie_id").distinct())
     weighted = users.rows.join(watches.select(*by_movie, "weight"), "id").withColumn(
         "values", F.transform("values", lambda value: value * F.col("weight"))
     )

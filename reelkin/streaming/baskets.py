@@ -45,7 +45,13 @@ class SessionBaskets(UpsertJob):
         )
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        old = materialize(self.table.read(before=version, matching=batch.select("user_id")))
+        arrivals = batch.groupBy("user_id").agg(F.min("session_start").alias("earliest"))
+        old = materialize(
+            self.table.read(before=version, matching=arrivals.select("user_id"))
+            .join(arrivals, "user_id")
+            .where(F.unix_micros("earliest") - F.unix_micros("session_end") <= micros(self.gap))
+            .drop("earliest")
+        )
         in_order = Window.partitionBy("user_id").orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("session_start") - F.unix_micros(reached)

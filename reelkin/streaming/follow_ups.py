@@ -43,7 +43,7 @@ class FollowUps(UpsertJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         store_parquet(batch, f"{self.folder}/events/batch={version}", _EVENTS_SCHEMA)
-        history = read_parquet(self.spark, f"{self.folder}/events", _EVENTS_SCHEMA)
+        history = self._events_around(batch)
         touched = self._requests(batch).select(_SLOT).union(self._watches(batch).select(_SLOT))
         requests = materialize(self._requests(history).join(touched.distinct(), _SLOT))
         watches = self._watches(history).join(requests.select(_SLOT).distinct(), _SLOT)
@@ -51,6 +51,13 @@ class FollowUps(UpsertJob):
         outcomes = self._outcomes(requests, watches)
         self.table.upsert(version, outcomes.unionByName(anonymous, allowMissingColumns=True))
 
+    def _events_around(self, batch: DataFrame) -> DataFrame:
+        """The kept events near enough in time to matter. Parquet statistics skip the others."""
+        first, last = batch.agg(F.min("at"), F.max("at")).fillna(0).first()
+        margin = 2 * micros(self.horizon)
+        events = read_parquet(self.spark, f"{self.folder}/events", _EVENTS_SCHEMA)
+        return events.where(F.col("at").between(first - margin, last + margin))
+
     def _requests(self, events: DataFrame) -> DataFrame:
         slot = slot_of(F.col("at"), self.horizon)
         return events.where(F.isnotnull("request_id")).select(
@@ -69,7 +76,8 @@ class FollowUps(UpsertJob):
         """Sweep each user's slot backwards in time, instead of pairing its requests and watches.
 
         A play enters the running count at its own time and leaves it a horizon earlier, or where
-        another delivery of the same play takes over.
+        another delivery of the same play takes over. Equal instants are aggregated beforehand, so
+        the length of a sweep is bounded by the clock, however busy the user is.
         """
         at = F.col("at")
         deliveries = Window.partitionBy(*_SLOT, "watch_id").orderBy("at")
@@ -84,17 +92,18 @@ class FollowUps(UpsertJob):
             .withColumn("watch", F.when(F.col("change") == 1, F.struct("at", "movie_id")))
             .select(*_SLOT, "time", "change", "watch")
         )
+        requests = requests.withColumnRenamed("at", "time")
         from_here_on = Window.partitionBy(_SLOT).orderBy(F.desc("time"))
-        first = F.when(F.col("plays") > 0, F.col("next"))
-        return (
-            edges.unionByName(requests.withColumnRenamed("at", "time"), allowMissingColumns=True)
-            .select(
-                "request_id",
-                F.zeroifnull(F.sum("change").over(from_here_on)).alias("plays"),
-                F.min("watch").over(from_here_on).alias("next"),
-            )
-            .where(F.isnotnull("request_id"))
-            .withColumn("first_watched_at", F.timestamp_micros(first["at"]))
-            .withColumn("first_movie_id", first["movie_id"])
-            .drop("next")
+        sweep = (
+            edges.unionByName(requests.drop("request_id"), allowMissingColumns=True)
+            .groupBy(*_SLOT, "time")
+            .agg(F.zeroifnull(F.sum("change")).alias("change"), F.min("watch").alias("watch"))
+            .withColumn("plays", F.sum("change").over(from_here_on))
+            .withColumn("first", F.when(F.col("plays") > 0, F.min("watch").over(from_here_on)))
+        )
+        return requests.join(sweep, [*_SLOT, "time"]).select(
+            "request_id",
+            "plays",
+            F.timestamp_micros("first.at").alias("first_watched_at"),
+            F.col("first.movie_id").alias("first_movie_id"),
         )

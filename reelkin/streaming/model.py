@@ -49,7 +49,7 @@ class ModelRefresh(UpsertJob):
     ):
         super().__init__(spark, folder)
         self.feature_count = feature_count
-        self.idf = KeyedTable(spark, f"{folder}/idf", self.idf_schema, ["bucket"], snapshot_every=1)
+        self.idf = KeyedTable(spark, f"{folder}/idf", self.idf_schema, ["bucket"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
         counts = term_frequencies(watch_entries(batch), self.feature_count)
@@ -77,7 +77,7 @@ class ModelRefresh(UpsertJob):
             .withColumn("user_count", F.lit(user_count))
             .withColumn("idf", smoothed_idf(user_count, F.col("doc_freq")))
         )
-        self.idf.upsert(version, materialize(buckets))
+        self.idf.upsert(version, buckets)
 
     def result(self) -> DataFrame:
         return self.idf.read()

@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from reelkin.operators import components, grid, ranking, vector_sums, vectors
-from reelkin.recommender import features
+from reelkin.operators import components, grid, joins, ranking, vector_sums, vectors
 from reelkin.session import build_session
 from tests import datasets
 
@@ -46,13 +45,12 @@ def tiny_limits():
         (grid, "BLOCK_ENTRIES", 100),
         (grid, "BLOCK_VECTORS", 12),
         (grid, "GROUP_BLOCK_VECTORS", 5),
-        (grid, "BROADCAST_GROUPS", 0),
         (grid, "MAX_TASKS", 4),
         (vector_sums, "SUM_CELLS", 1000),
         (vector_sums, "SHARD_ENTRIES", 150),
         (ranking, "TASK_ROWS", 3),
         (components, "TASK_EDGES", 2),
-        (features, "BROADCAST_BUCKETS", 1),
+        (joins, "BROADCAST_ROWS", 0),
     ]
     with pytest.MonkeyPatch.context() as patch:
         for module, name, limit in limits:

@@ -123,6 +123,14 @@ class TestBeyondTheLimits:
         assert rows_of(roots) == expected + [(node, 1000) for node in range(1001, 1100)]
 
 
+@pytest.mark.usefixtures("split_vectors")
+class TestSeveralParts:
+    def test_counts_above_bounds(self, spark):
+        matrix = random_matrix(40, 30, 0.3, 7)
+        dots, products = np.triu(matrix @ matrix.T, 1), DotProducts(vectors_of(spark, matrix))
+        assert rows_of(products.count_above([0, 5])) == [(0, (dots > 0).sum()), (1, (dots > 5).sum())]
+
+
 def test_a_crowd_of_equal_vectors_gives_few_links(spark):
     crowd = vectors_of(spark, np.ones((600, 3)), unit=True)
     links = DotProducts(crowd).links(0.5)
