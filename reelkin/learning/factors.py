@@ -16,7 +16,7 @@ from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists
 from reelkin.session import full_waves, run_together
 from reelkin.sources.parquet import read_parquet, store_parquet
-from reelkin.sources.scratch import materialize, materialize_counted
+from reelkin.sources.scratch import materialize_counted
 
 FACTORS_SCHEMA = "side string, entity_id bigint, factors array<double>"
 # The number of observed cells in one of the blocks that ALS solves together.
@@ -79,7 +79,8 @@ class Factorization:
 
 def learn_factors(matrix: WatchedMatrix, method: Factorization) -> DataFrame:
     """``(side, entity_id, factors)`` of every user and movie."""
-    users, movies = method.fit(matrix.cells.select(CELL), max(matrix.user_count, matrix.movie_count))
+    most_ids = max(matrix.user_count, matrix.movie_count)
+    users, movies = method.fit(matrix.cells.select(CELL), most_ids)
     sides = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
     return sides.toDF("side", "entity_id", "factors")
 

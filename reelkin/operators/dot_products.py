@@ -137,7 +137,7 @@ class DotProducts:
         )
 
     def count_above(self, bounds: Sequence[float]) -> DataFrame:
-        """``(position, pairs)``: how many pairs exceed each of some bounds, none of them negative."""
+        """``(position, pairs)``: how many pairs exceed each of some non-negative bounds."""
         if self._whole:
             reducer = partial(tiles.count_above, bounds=bounds)
             counts = self._reduce(reducer, "position bigint, pairs bigint")

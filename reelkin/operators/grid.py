@@ -10,7 +10,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
-from reelkin.session import full_waves
+from reelkin.session import MAX_TASKS, full_waves
 from reelkin.sources.scratch import materialize_measured
 
 # The planned size of one side of a tile, in entries (64 MB) and in vectors.
@@ -19,8 +19,8 @@ BLOCK_VECTORS = 1 << 16
 # Vectors of one group overlap far more than others do, so their blocks are smaller.
 GROUP_BLOCK_VECTORS = 1 << 11
 HOT_TILES_PER_TASK = 32
-# Beyond this many tiles, a task works through several in turn.
-MAX_TASKS = 100_000
+# The most blocks that one task is asked to write when it copies vectors to their tiles.
+COPIES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,8 @@ class Grid:
 
     annotate: Callable[[DataFrame], DataFrame]
     tasks: int
+    left_copies: int = 1
+    right_copies: int = 1
 
     @classmethod
     def single(cls, left: Vectors, right: Vectors | None) -> "Grid":
@@ -49,7 +51,8 @@ class Grid:
             else:
                 columns = tasks // (rows * parts)
         counts = ["0L as group", f"{rows} as left_blocks", f"{columns} as right_blocks"]
-        return cls(lambda frame: frame.selectExpr("*", *counts), min(tasks, MAX_TASKS))
+        tasks = min(tasks, MAX_TASKS)
+        return cls(lambda frame: frame.selectExpr("*", *counts), tasks, columns, rows)
 
     @classmethod
     def per_group(cls, left: Vectors, right: Vectors | None) -> "Grid":
@@ -58,7 +61,8 @@ class Grid:
         if right is None:
             counts = counts.withColumn("right_blocks", F.col("left_blocks"))
         else:
-            counts = counts.join(_blocks_per_group(right, "right_blocks"), "group", "full").fillna(1)
+            right_counts = _blocks_per_group(right, "right_blocks")
+            counts = counts.join(right_counts, "group", "full").fillna(1)
         tile_count = F.expr("bigint(left_blocks) * right_blocks")
         hot, measured = materialize_measured(
             counts.where(tile_count > 1), groups=F.count("*"), tiles=F.sum(tile_count)
@@ -69,8 +73,8 @@ class Grid:
             return frame.join(hot, "group", "left").fillna(1, ["left_blocks", "right_blocks"])
 
         ordinary = sum(_block_count(side) * side.parts for side in (left, right) if side)
-        tasks = full_waves(left.rows.sparkSession, ordinary + measured["tiles"] / HOT_TILES_PER_TASK)
-        return cls(annotate, min(tasks, MAX_TASKS))
+        tasks = ordinary + measured["tiles"] / HOT_TILES_PER_TASK
+        return cls(annotate, min(full_waves(hot.sparkSession, tasks), MAX_TASKS))
 
     def tiles(
         self, left: Vectors, right: Vectors | None, pairs: DataFrame | None
@@ -83,12 +87,12 @@ class Grid:
         own_left, own_right = _block_of("id", "left"), _block_of("id", "right")
         first_right = own_left if right is None else 0
         left_count = own_right if right is None else "left_blocks"
-        left_rows = self.annotate(left.rows).selectExpr(
+        left_rows = self.annotate(_spread(left, self.left_copies)).selectExpr(
             "*",
             f"{own_left} as left_block",
             f"explode(sequence({first_right}, right_blocks - 1)) as right_block",
         )
-        right_rows = self.annotate((right or left).rows).selectExpr(
+        right_rows = self.annotate(_spread(right or left, self.right_copies)).selectExpr(
             "*",
             f"explode(slice(sequence(0, {left_count}), 1, {left_count})) as left_block",
             f"{own_right} as right_block",
@@ -117,6 +121,14 @@ class Grid:
         return placed.groupBy("task", "group", "part", "left_block", "right_block")
 
 
+def _spread(vectors: Vectors, copies: int) -> DataFrame:
+    """The rows in enough partitions that no task has to write too many of their copies."""
+    if copies <= COPIES_PER_TASK:
+        return vectors.rows
+    writers = math.ceil(_block_count(vectors) * vectors.parts * copies / COPIES_PER_TASK)
+    return vectors.rows.repartition(min(writers, MAX_TASKS), "id")
+
+
 def _block_count(vectors: Vectors) -> int:
     load = max(vectors.entry_count / BLOCK_ENTRIES, vectors.row_count / BLOCK_VECTORS)
     return max(1, math.ceil(load / vectors.parts))

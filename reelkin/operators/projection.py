@@ -82,9 +82,10 @@ def _projections(
 
 
 def _times(block: Block, dense: np.ndarray) -> np.ndarray:
-    product = np.empty((len(block.row_ids), dense.shape[1]))
+    height = len(block.row_ids)
+    product = np.empty((height, dense.shape[1]))
     for number, column in enumerate(np.ascontiguousarray(dense.T)):
-        product[:, number] = np.bincount(block.rows, block.values * column[block.cols], len(product))
+        product[:, number] = np.bincount(block.rows, block.values * column[block.cols], height)
     return product
 
 

@@ -135,7 +135,8 @@ def tile_function(
         right = left if one_sided and left_block == right_block else right.sort_by("id")
         if not len(left) or not len(right):
             return schema.empty_table()
-        columns = [np.concatenate(pieces) for pieces in zip(*reducer(Tile(left, right, pairs, rules)))]
+        kept = reducer(Tile(left, right, pairs, rules))
+        columns = [np.concatenate(pieces) for pieces in zip(*kept)]
         return pa.table([np.full(len(columns[0]), group), *columns], schema=schema)
 
     return reduce_tile

@@ -21,7 +21,8 @@ from reelkin.operators.blocks import (
     steps,
 )
 from reelkin.operators.vectors import Vectors
-from reelkin.session import full_waves
+from reelkin.session import MAX_TASKS, full_waves
+from reelkin.sources.scratch import materialize
 
 # The size of the running sums that one task holds (128 MB).
 SUM_CELLS = 1 << 24
@@ -51,10 +52,8 @@ def sum_vectors(
     ``above`` a bound.
     """
     spark, parts = weights.sparkSession, vectors.parts
-    width = min(vectors.dimension / parts, vectors.entry_count)
-    shards = max(1, math.ceil(vectors.entry_count / parts / SHARD_ENTRIES))
-    fewest_blocks = max(1, math.ceil(target_count * width / SUM_CELLS))
-    blocks = full_waves(spark, fewest_blocks * shards * parts) // (shards * parts)
+    cells = target_count * min(vectors.dimension / parts, vectors.entry_count)
+    blocks = full_waves(spark, max(1, math.ceil(cells / SUM_CELLS)) * parts) // parts
     keep = partial(_select, top=top, above=above)
 
     use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
@@ -64,29 +63,40 @@ def sum_vectors(
         .repartition("id", "block")
         .groupBy("id", "block")
         .agg(F.collect_list(use).alias("uses"))
+        .selectExpr("id", "block", "uses.target as targets", "uses.weight as weights")
     )
-    terms = uses.join(vectors.rows, "id").withColumns(
-        {"targets": F.col("uses.target"), "weights": F.col("uses.weight")}
-    )
-    task = F.col("block") * shards + shard_of("id", shards)
+    shards = 1
+    if vectors.entry_count > SHARD_ENTRIES:
+        uses = materialize(uses)
+        most_ids = uses.groupBy("block").count().agg(F.max("count")).first()[0] or 1
+        shards = math.ceil(most_ids * vectors.entry_count / vectors.row_count / SHARD_ENTRIES)
+    terms = uses.join(vectors.rows, "id")
     if shards == 1:
-        return vectors.with_rows(_sum_by_task(terms, task, blocks, parts, keep))
+        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, parts, keep))
 
-    partial_sums = _sum_by_task(terms, task, blocks * shards, parts, _select).withColumns(
-        {"targets": F.array("id"), "weights": F.array(F.lit(1.0))}
+    tile = F.col("block").cast("long") * shards + shard_of("id", shards)
+    partial_sums = _sum_tiles(terms, tile, blocks * shards, parts, _select).selectExpr(
+        "*", "array(id) as targets", "array(1d) as weights"
     )
-    mergers = full_waves(spark, max(blocks, target_count * width * shards / SHARD_ENTRIES))
-    merged = _sum_by_task(partial_sums, shard_of("id", mergers), mergers, parts, keep)
+    mergers = full_waves(spark, max(blocks, cells * shards / SHARD_ENTRIES))
+    merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, parts, keep)
     return vectors.with_rows(merged)
 
 
-def _sum_by_task(
-    terms: DataFrame, task: Column, tasks: int, parts: int, keep: _Selector
+def _sum_tiles(
+    terms: DataFrame, tile: Column, tiles: int, parts: int, keep: _Selector
 ) -> DataFrame:
+    def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _accumulate(batches, keep)
+
+    tasks = min(tiles * parts, MAX_TASKS)
+    number = tile.cast("long") * parts + F.col("part")
     return (
-        terms.repartitionById(tasks * parts, task * parts + F.col("part"))
-        .select("part", "targets", "weights", "indices", "values")
-        .mapInArrow(partial(_accumulate, keep=keep), _SCHEMA)
+        terms.select(number.alias("tile"), "part", "targets", "weights", "indices", "values")
+        .selectExpr("*", f"int(tile % {tasks}) as task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
+        .applyInArrow(sum_tile, _SCHEMA)
     )
 
 

@@ -36,7 +36,8 @@ entries AS (
 
 AUDIENCES = """
 audiences AS (
-    SELECT movie_id, count(*) AS viewers, sum(plays)::BIGINT AS watch_count FROM cells GROUP BY 1)"""
+    SELECT movie_id, count(*) AS viewers, sum(plays)::BIGINT AS watch_count
+    FROM cells GROUP BY 1)"""
 
 
 def cells(watches: str = COUNTED) -> str:

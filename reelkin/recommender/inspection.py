@@ -35,7 +35,9 @@ def check_model(model: Model) -> DataFrame:
         "'matrix', 'idf' and 'features' disagree on the number of users": len(users) == 1,
         "'matrix' and 'features' disagree on the total": matrix.watch_count == features.watch_count,
         "'matrix' and 'features' disagree on users": matrix.by_user == features.by_user,
-        "'hashing' and 'features' disagree on the feature count": matrix.by_cell == features.by_cell,
+        "'hashing' and 'features' disagree on the feature count": (
+            matrix.by_cell == features.by_cell
+        ),
         "'idf' and 'features' disagree on who holds a bucket": idf.by_bucket == features.by_bucket,
         "'idf' disagrees with its own document frequencies": idf.wrong_values == 0,
         "'idf' and 'features' disagree on weights": math.isclose(
@@ -54,7 +56,7 @@ def check_model(model: Model) -> DataFrame:
         "feature_cells": features.cells,
         "zero_vector_users": features.zero_vectors,
     }
-    return model.spark.range(0, 1, 1, 1).select(
+    return model.spark.range(1, numPartitions=1).select(
         F.lit(model.feature_count).alias("feature_count"),
         *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
         F.lit(features.weight_sum).alias("weight_sum"),

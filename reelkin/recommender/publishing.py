@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.ordering import score_key
 from reelkin.recommender.matrix import PAIR
 from reelkin.recommender.model import Model
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists, user_scores
@@ -71,7 +72,7 @@ def merge_lists(table: KeyedTable, lists: DataFrame) -> DataFrame:
     compared = old.withColumnsRenamed({"score": "old_score", "rank": "old_rank"}).join(
         new.withColumnsRenamed({"score": "new_score", "rank": "new_rank"}), PAIR, "full"
     )
-    changed = (F.col("status") != "kept") | (F.col("old_score") != F.col("new_score"))
+    changed = (F.col("status") != "kept") | (score_key("old_score") != score_key("new_score"))
     report, measured = materialize_measured(
         compared.withColumn("status", status), changes=F.count_if(changed)
     )

@@ -115,7 +115,7 @@ def recommend_from_catalogue(
 
 
 def best_audiences(model: Model, k: int) -> DataFrame:
-    """``(movie_id, user_id, score, rank)`` of each movie's ``k`` best users who have not seen it."""
+    """``(movie_id, user_id, score, rank)`` of each movie's ``k`` best users yet to see it."""
     best = unseen_scores(model, model.user_vectors, model.matrix.cells).best_per_right(k)
     return as_lists(best).select("movie_id", "user_id", "score", "rank")
 

@@ -12,7 +12,6 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from reelkin.recommender.features import Idf
 from reelkin.recommender.matrix import CELLS_SCHEMA, WatchedMatrix
@@ -74,7 +73,7 @@ def _publish(model: Model, folder: str, staging: str | None) -> Model:
     spark = model.spark
     frames = {
         "matrix": model.matrix.cells,
-        "hashing": spark.range(0, 1, 1, 1).select(F.lit(model.feature_count).alias("feature_count")),
+        "hashing": spark.sql("SELECT ? AS feature_count", [model.feature_count]),
         "idf": model.idf.buckets,
         "features": model.features,
     }

@@ -19,6 +19,9 @@ DEFAULT_OPTIONS = {
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Where there are more pieces of work than this, a task takes several in turn.
+MAX_TASKS = 100_000
+
 _OPTIONS_LOCK = threading.RLock()
 
 

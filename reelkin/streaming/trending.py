@@ -16,6 +16,7 @@ from reelkin.streaming.job import UpsertJob
 _DAY = timedelta(days=1)
 # The number of consecutive windows that share one row of state.
 _SPAN = 32
+_SPAN_KEY = ["movie_id", "span"]
 _SEEN_SCHEMA = "movie_id bigint, span bigint, user_id bigint, windows bigint"
 _COUNTS_SCHEMA = "movie_id bigint, span bigint, viewers array<bigint>"
 
@@ -36,8 +37,8 @@ class TrendingChart(UpsertJob):
         super().__init__(spark, folder)
         self.days = days
         self.k = k
-        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_SCHEMA, ["movie_id", "span", "user_id"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, ["movie_id", "span"])
+        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_SCHEMA, [*_SPAN_KEY, "user_id"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, _SPAN_KEY)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         day = slot_of(F.unix_micros("watched_at"), _DAY)
@@ -56,9 +57,10 @@ class TrendingChart(UpsertJob):
             .where(F.col("fresh") != 0)
         )
         per_window = ", ".join(f"sum(bit_get(fresh, {bit}))" for bit in range(_SPAN))
-        gains = sightings.groupBy("movie_id", "span").agg(F.expr(f"array({per_window}) as gains"))
+        gains = sightings.groupBy(_SPAN_KEY).agg(F.expr(f"array({per_window}) as gains"))
         raised = F.expr("transform(gains, (gain, offset) -> gain + zeroifnull(viewers[offset]))")
-        counts = materialize(self.counts.look_up(gains, before=version).withColumn("viewers", raised))
+        earlier = self.counts.look_up(gains, before=version)
+        counts = materialize(earlier.withColumn("viewers", raised))
         run_together(
             self.spark,
             lambda: self.seen.upsert(version, sightings),
@@ -67,13 +69,14 @@ class TrendingChart(UpsertJob):
         )
 
     def _revise_chart(self, counts: DataFrame, version: int) -> None:
-        first_day = F.col("span") * _SPAN + F.col("offset")
+        window_start = F.timestamp_micros((F.col("span") * _SPAN + F.col("offset")) * micros(_DAY))
         risen = (
             counts.select("*", F.posexplode("gains").alias("offset", "gain"))
             .where(F.col("gain") > 0)
-            .select(F.timestamp_micros(first_day * micros(_DAY)), "movie_id", F.get("viewers", "offset"))
+            .select(window_start, "movie_id", F.get("viewers", "offset"))
         )
         old = self.table.read(before=version)
-        latest = old.drop("rank").union(risen).groupBy(*self.key).agg(F.max("viewers").alias("viewers"))
+        contenders = old.drop("rank").union(risen)
+        latest = contenders.groupBy(*self.key).agg(F.max("viewers").alias("viewers"))
         order = [F.desc("viewers"), F.col("movie_id")]
         self.table.replace(version, old, top_per_group(latest, ["window_start"], order, self.k))

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -45,9 +44,11 @@ def tiny_limits():
         (grid, "BLOCK_ENTRIES", 100),
         (grid, "BLOCK_VECTORS", 12),
         (grid, "GROUP_BLOCK_VECTORS", 5),
+        (grid, "COPIES_PER_TASK", 2),
         (grid, "MAX_TASKS", 4),
+        (vector_sums, "MAX_TASKS", 4),
         (vector_sums, "SUM_CELLS", 1000),
-        (vector_sums, "SHARD_ENTRIES", 150),
+        (vector_sums, "SHARD_ENTRIES", 60),
         (ranking, "TASK_ROWS", 3),
         (components, "TASK_EDGES", 2),
         (joins, "BROADCAST_ROWS", 0),

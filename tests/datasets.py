@@ -198,4 +198,5 @@ def _movies() -> list[tuple]:
     words = [f"{start}{end}" for start in ("ba", "ké", "Ke", "жо", "lu") for end in "mnprs"]
     texts = [f"the {' '.join(chance.choices(words, k=chance.randint(1, 6)))}" for _ in range(16)]
     texts += [None, "", "12 - 34", "THE", texts[0].upper(), "the bam7bam,\nЖОМ_lum", texts[1]]
-    return [(number, f"Film {number}" if number % 5 else None, text) for number, text in enumerate(texts)]
+    titles = [f"Film {number}" if number % 5 else None for number in range(len(texts))]
+    return list(zip(range(len(texts)), titles, texts))

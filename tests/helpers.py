@@ -71,6 +71,6 @@ def selected_cases(request: pytest.FixtureRequest, *parameters: str) -> list[tup
 
 
 def run_side_by_side(work: Callable, cases: Iterable[tuple]) -> dict[tuple, Future]:
-    """Finish ``work(*case)`` for all cases, several at a time since small Spark jobs mostly wait."""
+    """Finish ``work(*case)`` for all cases, several at a time as small Spark jobs mostly wait."""
     with ThreadPoolExecutor(5) as pool:
         return {case: pool.submit(work, *case) for case in dict.fromkeys(cases)}

@@ -31,5 +31,6 @@ def test_a_version_without_its_marker_is_invisible(spark, tmp_path):
 
 
 def test_versions_cannot_be_skipped(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     with pytest.raises(ValueError, match="expects version 0"):
-        KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert(2, spark.createDataFrame([], SCHEMA))
+        table.upsert(2, spark.createDataFrame([], SCHEMA))

@@ -24,7 +24,8 @@ from tests.helpers import rows_of
 def random_matrix(rows: int, columns: int, density: float, seed: int) -> np.ndarray:
     """Small whole numbers, so that products are exact and ties are many."""
     chance = np.random.default_rng(seed)
-    return chance.integers(-1, 4, (rows, columns)) * (chance.random((rows, columns)) < density) * 1.0
+    filled = chance.random((rows, columns)) < density
+    return np.where(filled, chance.integers(-1, 4, filled.shape), 0.0)
 
 
 def entries_of(spark, matrix: np.ndarray):
@@ -60,7 +61,8 @@ def short_steps(monkeypatch):
 class TestProducts:
     def test_between_two_sides(self, spark, density):
         left, right = random_matrix(150, 30, density, 1), random_matrix(170, 30, density, 2)
-        products, dots = DotProducts(vectors_of(spark, left), vectors_of(spark, right)), left @ right.T
+        products = DotProducts(vectors_of(spark, left), vectors_of(spark, right))
+        dots = left @ right.T
         assert rows_of(products.above(2)) == cells_of(dots, dots > 2)
         assert products.above(-math.inf).count() == dots.size
         assert rows_of(products.best(3)) == best_of(dots, 3)
@@ -117,7 +119,8 @@ class TestBeyondTheLimits:
 
     def test_components_of_a_long_chain_and_a_hub(self, spark):
         chain = random.Random(2).sample(range(-50, 150), 200)
-        links = [*zip(chain, chain[1:]), *[(1050, leaf) for leaf in range(1000, 1100)], (5000, 5000)]
+        spokes = [(1050, leaf) for leaf in range(1000, 1100)]
+        links = [*zip(chain, chain[1:]), *spokes, (5000, 5000)]
         roots = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
         expected = [(node, -50) for node in range(-49, 150)]
         assert rows_of(roots) == expected + [(node, 1000) for node in range(1001, 1100)]
@@ -128,7 +131,8 @@ class TestSeveralParts:
     def test_counts_above_bounds(self, spark):
         matrix = random_matrix(40, 30, 0.3, 7)
         dots, products = np.triu(matrix @ matrix.T, 1), DotProducts(vectors_of(spark, matrix))
-        assert rows_of(products.count_above([0, 5])) == [(0, (dots > 0).sum()), (1, (dots > 5).sum())]
+        expected = [(0, (dots > 0).sum()), (1, (dots > 5).sum())]
+        assert rows_of(products.count_above([0, 5])) == expected
 
 
 def test_a_crowd_of_equal_vectors_gives_few_links(spark):

@@ -78,7 +78,8 @@ def approx_user_neighbours(rows, data_dir):
     assert_ranked(rows, by="cosine")
     assert rows["rank"].max() <= 10 and not rows.duplicated(["user_id", "neighbour_id"]).any()
     assert (rows.cosine > 0).all()
-    np.testing.assert_allclose(rows.cosine, dense.cosines[users, dense.user_rows(rows.neighbour_id)])
+    truths = dense.cosines[users, dense.user_rows(rows.neighbour_id)]
+    np.testing.assert_allclose(rows.cosine, truths)
     found, best = np.bincount(users, rows.cosine, len(dense.users)), best_sums(dense.cosines, 10)
     assert np.mean(found[best > 0] / best[best > 0]) >= 0.95
 

@@ -1,7 +1,5 @@
 """Hand-checked values on a few baskets, and agreement with Spark's own ML library."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.ml.feature import IDF, HashingTF

@@ -1,4 +1,4 @@
-"""A job that fails in the middle of a batch, and gets more input later, ends with the right rows."""
+"""A job that fails within a batch, and gets more input later, ends with the right rows."""
 
 from dataclasses import dataclass
 
