@@ -75,10 +75,10 @@ class DotProducts:
     def above(self, bound: float = 0.0) -> DataFrame:
         """``(left_id, right_id, dot)`` of all pairs whose dot product exceeds the bound."""
         if self._whole:
-            return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS)
+            return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS, lists_pairs=True)
         shares = tiles.nonzero_pairs if bound >= 0 else partial(tiles.pairs_above, bound=-math.inf)
         return (
-            self._reduce(shares, _PAIRS)
+            self._reduce(shares, _PAIRS, lists_pairs=True)
             .groupBy(*self._group, "left_id", "right_id")
             .agg(F.sum("dot").alias("dot"))
             .where(F.col("dot") > bound)
@@ -172,8 +172,8 @@ class DotProducts:
     def _left_columns(self, *names: str) -> DataFrame:
         return self.left.rows.select(*self._group, F.col("id").alias("left_id"), *names).distinct()
 
-    def _reduce(self, reducer: Reducer, columns: str) -> DataFrame:
-        grid = (Grid.per_group if self._group else Grid.single)(self.left, self.right)
+    def _reduce(self, reducer: Reducer, columns: str, lists_pairs: bool = False) -> DataFrame:
+        grid = Grid.plan(self.left, self.right, lists_pairs and self.rules.listed != "only")
         schema = StructType.fromDDL(f"group bigint, {columns}")
         work = tiles.tile_function(reducer, self.rules, self.right is None, to_arrow_schema(schema))
         reduced = grid.tiles(self.left, self.right, self.pairs).applyInArrow(work, schema)

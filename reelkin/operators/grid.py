@@ -16,6 +16,8 @@ from reelkin.sources.scratch import materialize_measured
 # The planned size of one side of a tile, in entries (64 MB) and in vectors.
 BLOCK_ENTRIES = 1 << 22
 BLOCK_VECTORS = 1 << 16
+# The most pairs that one tile is planned to hand back (256 MB).
+LISTED_PAIRS = 1 << 23
 # Vectors of one group overlap far more than others do, so their blocks are smaller.
 GROUP_BLOCK_VECTORS = 1 << 11
 HOT_TILES_PER_TASK = 32
@@ -33,29 +35,27 @@ class Grid:
     right_copies: int = 1
 
     @classmethod
-    def single(cls, left: Vectors, right: Vectors | None) -> "Grid":
-        """The fewest blocks that fit in memory and still keep every core busy."""
-        spark, parts, rows = left.rows.sparkSession, left.parts, _block_count(left)
+    def plan(cls, left: Vectors, right: Vectors | None, lists_pairs: bool = False) -> "Grid":
+        """The fewest blocks that fit in memory and still keep every core busy.
+
+        If a tile may list all of its pairs, those have to fit as well.
+        """
+        if "group" in left.rows.columns:
+            return cls._per_group(left, right)
+        most_pairs = LISTED_PAIRS if lists_pairs else math.inf
         if right is None:
-            tasks = full_waves(spark, math.comb(rows + 1, 2) * parts)
-            # A small triangle of tiles fills two waves more evenly than one.
-            while math.comb(rows + 2, 2) * parts <= 2 * full_waves(spark, 1):
-                rows += 1
-            columns = rows
+            rows = columns = _triangle_side(left, most_pairs)
+            # A triangle of few tiles is cut to fill two waves, which it does more evenly than one.
+            tasks = math.comb(rows + 1, 2) * left.parts / 2
         else:
-            columns = _block_count(right)
-            tasks = full_waves(spark, rows * columns * parts)
-            # Spare tasks go to the side with the larger blocks, so the lighter side is copied more.
-            if left.entry_count / rows > right.entry_count / columns:
-                rows = tasks // (columns * parts)
-            else:
-                columns = tasks // (rows * parts)
+            rows, columns = _rectangle_sides(left, right, most_pairs)
+            tasks = rows * columns * left.parts
         counts = ["0L as group", f"{rows} as left_blocks", f"{columns} as right_blocks"]
-        tasks = min(tasks, MAX_TASKS)
+        tasks = min(full_waves(left.rows.sparkSession, tasks), MAX_TASKS)
         return cls(lambda frame: frame.selectExpr("*", *counts), tasks, columns, rows)
 
     @classmethod
-    def per_group(cls, left: Vectors, right: Vectors | None) -> "Grid":
+    def _per_group(cls, left: Vectors, right: Vectors | None) -> "Grid":
         """One tile for an ordinary group, and as many as it takes for a hot one."""
         counts = _blocks_per_group(left, "left_blocks")
         if right is None:
@@ -121,6 +121,26 @@ class Grid:
         return placed.groupBy("task", "group", "part", "left_block", "right_block")
 
 
+def _triangle_side(vectors: Vectors, most_pairs: float) -> int:
+    cores = full_waves(vectors.rows.sparkSession, 1)
+    for_cores = (math.isqrt(1 + 16 * cores // vectors.parts) - 1) // 2
+    for_output = math.ceil(vectors.row_count / vectors.parts / math.sqrt(most_pairs))
+    return max(_block_count(vectors), for_cores, for_output)
+
+
+def _rectangle_sides(left: Vectors, right: Vectors, most_pairs: float) -> tuple[int, int]:
+    """Further cuts go to the side with the larger blocks, so the lighter side is copied more."""
+    rows, columns, parts = _block_count(left), _block_count(right), left.parts
+
+    def left_is_larger() -> bool:
+        return left.entry_count / rows > right.entry_count / columns
+
+    while left.row_count * right.row_count > rows * columns * parts**2 * most_pairs:
+        rows, columns = (rows + 1, columns) if left_is_larger() else (rows, columns + 1)
+    tiles = full_waves(left.rows.sparkSession, rows * columns * parts) // parts
+    return (tiles // columns, columns) if left_is_larger() else (rows, tiles // rows)
+
+
 def _spread(vectors: Vectors, copies: int) -> DataFrame:
     """The rows in enough partitions that no task has to write too many of their copies."""
     if copies <= COPIES_PER_TASK:

@@ -3,7 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from reelkin.operators import components, grid, joins, ranking, vector_sums, vectors
+from reelkin.operators import (
+    components,
+    grid,
+    joins,
+    ranking,
+    similarity_join,
+    vector_sums,
+    vectors,
+)
 from reelkin.session import build_session
 from tests import datasets
 
@@ -44,11 +52,13 @@ def tiny_limits():
         (grid, "BLOCK_ENTRIES", 100),
         (grid, "BLOCK_VECTORS", 12),
         (grid, "GROUP_BLOCK_VECTORS", 5),
+        (grid, "LISTED_PAIRS", 60),
         (grid, "COPIES_PER_TASK", 2),
         (grid, "MAX_TASKS", 4),
         (vector_sums, "MAX_TASKS", 4),
         (vector_sums, "SUM_CELLS", 1000),
         (vector_sums, "SHARD_ENTRIES", 60),
+        (similarity_join, "BUNDLE_VECTORS", 2),
         (ranking, "TASK_ROWS", 3),
         (components, "TASK_EDGES", 2),
         (joins, "BROADCAST_ROWS", 0),

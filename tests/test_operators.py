@@ -97,10 +97,16 @@ class TestBeyondTheLimits:
     def test_a_hot_group_is_split_into_tiles_of_bounded_size(self, spark):
         vectors = vectors_of(spark, np.ones((90, 2)))
         grouped = vectors.with_rows(vectors.rows.selectExpr("*", "if(id < 60, 0, id) as group"))
-        tiles = grid.Grid.per_group(grouped, None).tiles(grouped, None, None)
+        tiles = grid.Grid.plan(grouped, None).tiles(grouped, None, None)
         sizes = tiles.applyInPandas(lambda left, right: pd.DataFrame([len(left)]), "size int")
         assert sizes.agg(F.max("size")).first()[0] <= 3 * grid.GROUP_BLOCK_VECTORS
 
+    def test_tiles_that_list_their_pairs_are_planned_smaller(self, spark):
+        vectors = vectors_of(spark, np.ones((90, 2)))
+        for right in (vectors, None):
+            planned = grid.Grid.plan(vectors, right, lists_pairs=True)
+            assert 90 * 90 / (planned.left_copies * planned.right_copies) <= grid.LISTED_PAIRS
+
     def test_running_totals_of_a_hot_group_and_of_null_keys(self, spark):
         rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, null, id % 5) as owner")
         totals = {"rank": F.lit(1), "so_far": F.col("id")}

@@ -1,3 +1,5 @@
+"""Reading the text log. All lines, good and corrupted, are made up for the tests."""
+
 import pytest
 
 from reelkin.recommender import jobs
