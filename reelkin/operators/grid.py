@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -84,34 +84,37 @@ class Grid:
         Without a right side, only the tiles on and above the diagonal are formed, and a block is
         sent to its own tile just once, as the left side.
         """
-        own_left, own_right = _block_of("id", "left"), _block_of("id", "right")
-        first_right = own_left if right is None else 0
-        left_count = own_right if right is None else "left_blocks"
-        left_rows = self.annotate(_spread(left, self.left_copies)).selectExpr(
-            "*",
-            f"{own_left} as left_block",
-            f"explode(sequence({first_right}, right_blocks - 1)) as right_block",
-        )
-        right_rows = self.annotate(_spread(right or left, self.right_copies)).selectExpr(
-            "*",
-            f"explode(slice(sequence(0, {left_count}), 1, {left_count})) as left_block",
-            f"{own_right} as right_block",
-        )
+        if right is None:
+            right_blocks, left_blocks = ("left_block", "right_blocks"), (0, "right_block")
+            tiles_before = "bigint(right_block) * (right_block + 1) div 2"
+        else:
+            right_blocks, left_blocks = (0, "right_blocks"), (0, "left_blocks")
+            tiles_before = "bigint(right_block) * left_blocks"
+
+        left_rows = self._in_blocks(_spread(left, self.left_copies), left="id")
+        left_rows = left_rows.withColumn("right_block", _each_in_range(*right_blocks))
+        right_rows = self._in_blocks(_spread(right or left, self.right_copies), right="id")
+        right_rows = right_rows.withColumn("left_block", _each_in_range(*left_blocks))
         if pairs is not None:
             # The arrays are empty rather than null: Arrow is very slow to write runs of null lists.
-            listed = self.annotate(pairs).selectExpr(
-                "*",
-                "array() as indices",
-                "array() as values",
-                f"{own_left} as left_block",
-                f"{_block_of('partner', 'right')} as right_block",
-                f"explode(sequence(0, {left.parts - 1})) as part",
+            listed = (
+                self._in_blocks(pairs, left="id", right="partner")
+                .selectExpr("*", "array() as indices", "array() as values")
+                .withColumn("part", _each_in_range(0, left.parts))
             )
             left_rows = left_rows.unionByName(listed, allowMissingColumns=True)
-        tiles_before = "(right_block + 1) div 2" if right is None else "left_blocks"
-        number = f"(bigint(right_block) * {tiles_before} + left_block) * {left.parts} + part"
+
+        number = f"({tiles_before} + left_block) * {left.parts} + part"
         return self._by_tile(left_rows, number).cogroup(self._by_tile(right_rows, number))
 
+    def _in_blocks(self, rows: DataFrame, **id_columns: str) -> DataFrame:
+        """Add ``left_block``, ``right_block`` or both, by a hash of the column named for it."""
+        blocks = [
+            f"int(pmod(xxhash64(bigint({column})), {side}_blocks)) as {side}_block"
+            for side, column in id_columns.items()
+        ]
+        return self.annotate(rows).selectExpr("*", *blocks)
+
     def _by_tile(self, rows: DataFrame, number: str) -> GroupedData:
         """Deal tiles out to tasks in turn. Hashing so few keys would leave some tasks idle."""
         task = f"int(pmod(hash(group) + {number}, {self.tasks})) as task"
@@ -159,5 +162,5 @@ def _blocks_per_group(vectors: Vectors, name: str) -> DataFrame:
     return vectors.rows.groupBy("group").agg(F.expr(f"int(ceil({load})) as {name}"))
 
 
-def _block_of(column: str, side: str) -> str:
-    return f"int(pmod(xxhash64(bigint({column})), {side}_blocks))"
+def _each_in_range(start: int | str, stop: int | str) -> Column:
+    return F.expr(f"explode(if({start} < {stop}, sequence({start}, {stop} - 1), null))")

@@ -20,7 +20,7 @@ from tests import datasets
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "8g",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelkin.operators import blocks, grid
@@ -17,7 +18,7 @@ from reelkin.operators.similarity_join import pairs_in_groups, prefix_groups
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
 from reelkin.session import session_options
-from reelkin.sources.scratch import shared_folder
+from reelkin.sources.scratch import materialize_counted, shared_folder
 from tests.helpers import rows_of
 
 
@@ -148,6 +149,16 @@ def test_a_crowd_of_equal_vectors_gives_few_links(spark):
     assert rows_of(connected_components(links)) == [(node, 0) for node in range(1, 600)]
 
 
+def test_a_task_that_is_lost_halfway_is_counted_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up failure")
+
+    stored, count = materialize_counted(spark.range(50_000).mapInArrow(fail_at_first, "id bigint"))
+    assert count == stored.count() == 50_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

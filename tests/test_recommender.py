@@ -8,6 +8,7 @@ from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import bucket_of, lot_of
+from reelkin.plans.inputs import Inputs
 from reelkin.recommender import matrix, ml_exchange, neighbours, scoring
 from reelkin.recommender.inspection import describe_users
 from reelkin.recommender.model import Model
@@ -99,6 +100,22 @@ def test_a_new_basket_counts_unseen_movies_and_may_share_its_id_with_a_user(spar
     assert rows_of(scoring.recommend_baskets(model, baskets)) == as_rows({-1: scores, 3: scores})
 
 
+def test_any_table_of_pairs_can_be_the_log(spark, data_dirs):
+    orders = spark.read.parquet(f"{data_dirs['sf0.01']}/orders.parquet")
+    items = spark.read.parquet(f"{data_dirs['sf0.01']}/lineitem.parquet")
+    purchases = orders.join(items, orders.o_orderkey == items.l_orderkey)
+    model = Model.train(purchases.selectExpr("o_custkey as user_id", "l_partkey as movie_id"))
+    expected = {547: 2.097264, 1291: 2.005330, 1172: 1.762162, 1643: 1.694608, 1437: 1.694420}
+    assert rows_of(scoring.recommend_one_user(model, 0)) == as_rows({0: expected})
+
+
+def test_only_the_two_ids_are_read_from_the_log(spark, data_dirs, capsys):
+    Inputs(spark, data_dirs["sf0.001"]).cells().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id)]" in plan
+
+
 def test_draws_ignore_repeats_and_layout(spark):
     users = spark.range(100).toDF("user_id")
     repeated = users.union(users.where("user_id < 5")).repartition(7)
