@@ -12,6 +12,7 @@ from reelkin.functions.hashing import lot_of
 from reelkin.operators.blocks import locate
 from reelkin.operators.projection import Projector
 from reelkin.operators.vectors import Vectors
+from reelkin.sources.parquet import store_parquet
 
 # Passes that assign users by angle, before assignment by distance takes over.
 _WARM_UP_PASSES = 3
@@ -70,6 +71,10 @@ class Segments:
         }
         return self.projector.rows.sparkSession.createDataFrame(pa.table(entries))
 
+    def save(self, path: str) -> None:
+        """Write the centres in place of any earlier output."""
+        store_parquet(self.centre_entries(), path)
+
 
 def _drawn_vectors(projector: Projector, count: int, seed: int) -> np.ndarray:
     """Different users' vectors as columns. Long ones are favoured, as they overlap with more."""

@@ -78,6 +78,13 @@ class Vectors:
         cells = F.inline(F.arrays_zip("indices", "values")).alias("index", "value")
         return self.rows.select("id", cells)
 
+    def at_unit_length(self) -> "Vectors":
+        """The same vectors scaled to length 1. Empty ones stay as they are."""
+        square = "aggregate(values, 0d, (total, entry) -> total + entry * entry)"
+        scaled = F.expr("transform(values, entry -> entry / sqrt(square))")
+        measured = self.rows.selectExpr("*", f"sum({square}) over (partition by id) as square")
+        return self.with_rows(measured.withColumn("values", scaled).drop("square"))
+
     def pick(self, chosen: DataFrame) -> "Vectors":
         """One copy of a vector for each row of ``chosen`` with its ``id``, plus those columns."""
         return self.with_rows(self.rows.join(chosen, "id"))

@@ -8,7 +8,6 @@ from reelkin.plans.inputs import Inputs
 from reelkin.recommender import features, matrix
 from reelkin.recommender.ml_exchange import export_features, vectors_to_entries
 from reelkin.recommender.store import load_model
-from reelkin.sources.parquet import store_parquet
 from reelkin.sources.scratch import scratch_folder
 
 
@@ -34,8 +33,9 @@ WHERE movie_id IS NOT NULL"""
 
 def store_watched_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the users by movies matrix, store it and read it back."""
-    cells = Inputs(spark, data_dir).cells()
-    return store_parquet(cells, scratch_folder(spark, "matrix"), matrix.CELLS_SCHEMA)
+    folder = scratch_folder(spark, "matrix")
+    matrix.write_matrix(Inputs(spark, data_dir).cells(), folder)
+    return matrix.read_matrix(spark, folder)
 
 
 STORE_WATCHED_MATRIX_SQL = f"""
@@ -92,7 +92,7 @@ HASHED_TERM_FREQUENCIES_SQL = f"WITH {sql.model()} FROM tf"
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the IDF of every bucket, store it with its feature count and read it back."""
     idf = features.Idf.fit(Inputs(spark, data_dir).term_frequencies(), DEFAULT_FEATURE_COUNT)
-    return store_parquet(idf.every_bucket(), scratch_folder(spark, "idf")).drop("feature_count")
+    return idf.store(scratch_folder(spark, "idf")).drop("feature_count")
 
 
 FIT_IDF_SQL = f"""
@@ -118,8 +118,9 @@ FROM (SELECT user_id, bucket, weight,
 def store_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's TF and TF-IDF as sparse vectors in one row, and read them back."""
     idf, weighted = Inputs(spark, data_dir).features()
-    vectors = features.feature_vectors(weighted, idf.feature_count)
-    return store_parquet(vectors, scratch_folder(spark, "vectors"), features.VECTORS_SCHEMA)
+    folder = scratch_folder(spark, "vectors")
+    features.write_features(weighted, idf.feature_count, folder)
+    return features.read_features(spark, folder)
 
 
 STORE_FEATURE_VECTORS_SQL = f"""

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT, bucket_of
 from reelkin.functions.terms import smoothed_idf
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
+from reelkin.sources.parquet import read_parquet, store_parquet
 from reelkin.sources.scratch import materialize, materialize_measured
 
+IDF_SCHEMA = "bucket int, doc_freq bigint, user_count bigint, idf double, feature_count int"
 VECTORS_SCHEMA = (
     "user_id bigint, vector_size int, buckets array<int>, tfs array<bigint>, weights array<double>"
 )
@@ -63,16 +65,14 @@ class Idf:
         entries = features.select(owner, "bucket", "weight")
         return Vectors.pack(entries, self.used_buckets, unit=True)
 
-    def every_bucket(self) -> DataFrame:
-        """``(bucket, doc_freq, user_count, idf, feature_count)`` of used and unused buckets."""
-        numbers = self.buckets.sparkSession.range(self.feature_count)
-        return self._look_up(numbers.select(F.col("id").cast("int").alias("bucket"))).select(
-            "bucket",
-            "doc_freq",
-            F.lit(self.user_count).cast("long").alias("user_count"),
-            "idf",
+    def store(self, path: str) -> DataFrame:
+        """Write a row for every bucket, used or not, over any earlier output and read them back."""
+        every_bucket = self.buckets.sparkSession.range(self.feature_count).select(
+            F.col("id").cast("int").alias("bucket"),
+            F.lit(self.user_count).alias("user_count"),
             F.lit(self.feature_count).alias("feature_count"),
         )
+        return store_parquet(self._look_up(every_bucket), path, IDF_SCHEMA)
 
     def _look_up(self, rows: DataFrame) -> DataFrame:
         unseen = smoothed_idf(self.user_count, 0)
@@ -113,3 +113,13 @@ def feature_vectors(features: DataFrame, feature_count: int) -> DataFrame:
             F.col("cells.weight").alias("weights"),
         )
     )
+
+
+def write_features(features: DataFrame, feature_count: int, path: str) -> None:
+    """Store features as one row of sparse vectors per user, in place of any earlier output."""
+    store_parquet(feature_vectors(features, feature_count), path, VECTORS_SCHEMA)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`write_features` stored. Fails if the path is missing."""
+    return read_parquet(spark, path, VECTORS_SCHEMA)

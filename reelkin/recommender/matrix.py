@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.hashing import lot_of
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.vectors import Vectors
+from reelkin.sources.parquet import read_parquet, store_parquet
 from reelkin.sources.scratch import materialize
 
 CELLS_SCHEMA = "user_id bigint, movie_id bigint, weight double"
@@ -42,6 +43,16 @@ def matrix_cells(watches: DataFrame) -> DataFrame:
     return watch_entries(watches).groupBy(PAIR).agg(F.sum("weight").alias("weight"))
 
 
+def write_matrix(cells: DataFrame, path: str) -> None:
+    """Store matrix cells as Parquet in place of any earlier output."""
+    store_parquet(cells, path, CELLS_SCHEMA)
+
+
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Stored matrix cells. Fails if the path is missing."""
+    return read_parquet(spark, path, CELLS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class WatchedMatrix:
     """Matrix cells that are cheap to read again, with the number of users and movies in them."""

@@ -40,7 +40,8 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The folders of the given tables by scale, and of the ones that the tests make up."""
     given = Path(os.environ["TEST_DATA_DIR"])
     folders = {scale: str(given / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
-    for name, tables in (("awkward", datasets.awkward_tables()), ("empty", {})):
+    made_up = dict(awkward=datasets.awkward_tables(), lonely=datasets.lonely_tables(), empty={})
+    for name, tables in made_up.items():
         folders[name] = datasets.write_tables(tmp_path_factory.mktemp(name), tables)
     return folders
 

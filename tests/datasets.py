@@ -98,6 +98,19 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
 
 
+def lonely_tables() -> dict[str, list[tuple]]:
+    """One row in each table, which makes every IDF 0."""
+    return {
+        "watches": [(1, 1, 1, START, START)],
+        "watch_lines": [(1, "only", "1 1")],
+        "rec_requests": [(1, 1, None, START)],
+        "new_baskets": [(1, 1, [1, 2], START)],
+        "basket_changes": [(1, 1, None, START)],
+        "user_vectors": [(1, (1, None, None, [1.0]))],
+        "movies": [(1, "Film", "word")],
+    }
+
+
 def _watches() -> list[tuple]:
     """A hot user, a crowd of copies, a bucket that everybody holds, extreme ids and odd times."""
     chance = random.Random(7)

@@ -7,7 +7,7 @@ from tests.helpers import QUERIES, assert_same_table, run_side_by_side, run_sql,
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 # Between them, these use every way of tiling, summing and ranking.
-SIZE_SENSITIVE = [
+REPRESENTATIVE = [
     "adhoc_basket_similarities",
     "all_pairs_user_cosine",
     "best_audience_per_movie",
@@ -51,10 +51,17 @@ class TestUsualLimits:
         check(name, data)
 
 
+@pytest.mark.parametrize("data", ["lonely"])
+class TestNothingButZeroVectors:
+    @pytest.mark.parametrize("name", REPRESENTATIVE)
+    def test_rows(self, check, name, data):
+        check(name, data)
+
+
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("data", ["awkward"])
 class TestDataBeyondEveryLimit:
-    @pytest.mark.parametrize("name", SIZE_SENSITIVE)
+    @pytest.mark.parametrize("name", REPRESENTATIVE)
     def test_rows(self, check, name, data):
         check(name, data)
 
@@ -62,6 +69,6 @@ class TestDataBeyondEveryLimit:
 @pytest.mark.usefixtures("split_vectors")
 @pytest.mark.parametrize("data", ["awkward"])
 class TestVectorsInSeveralParts:
-    @pytest.mark.parametrize("name", SIZE_SENSITIVE)
+    @pytest.mark.parametrize("name", REPRESENTATIVE)
     def test_rows(self, check, name, data):
         check(name, data)

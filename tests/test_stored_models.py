@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.recommender import publishing, scoring
+from reelkin.recommender.features import read_features, write_features
 from reelkin.recommender.inspection import check_model
+from reelkin.recommender.matrix import read_matrix, write_matrix
 from reelkin.recommender.model import Model
 from reelkin.recommender.store import ARTIFACT_SCHEMAS, ModelError, load_model, save_model
 from reelkin.recommender.updates import merge_watches, replace_baskets
 from reelkin.sources import files
-from reelkin.sources.parquet import read_parquet, store_parquet
 from tests.datasets import START, as_table
 from tests.helpers import rows_of, watches_of
 
@@ -73,12 +74,18 @@ def test_a_reloaded_model_is_the_same_also_after_being_copied(spark, old, folder
     assert rows_of(scoring.recommend_users(loaded)) == rows_of(scoring.recommend_users(old))
 
 
-def test_plain_tables_are_replaced_and_must_exist(spark, tmp_path):
-    path = str(tmp_path / "table")
-    with pytest.raises(FileNotFoundError):
-        read_parquet(spark, path, "id bigint")
-    store_parquet(spark.range(5), path)
-    assert rows_of(store_parquet(spark.range(1), path)) == [(0,)]
+def test_single_tables_must_exist_and_are_replaced_in_full(spark, old, new, tmp_path):
+    matrix, vectors, idf = (str(tmp_path / name) for name in ("matrix", "vectors", "idf"))
+    for read, path in ((read_matrix, matrix), (read_features, vectors)):
+        with pytest.raises(FileNotFoundError):
+            read(spark, path)
+    for model in (old, new):
+        write_matrix(model.matrix.cells, matrix)
+        write_features(model.features, model.feature_count, vectors)
+        assert model.idf.store(idf).count() == model.feature_count
+    assert rows_of(read_matrix(spark, matrix)) == rows_of(new.matrix.cells)
+    sizes = read_features(spark, vectors).select("user_id", "vector_size")
+    assert rows_of(sizes) == [(user, 50) for user in NEW]
 
 
 @pytest.mark.parametrize("artifact", ARTIFACT_SCHEMAS)
