@@ -72,25 +72,28 @@ def sum_vectors(
         shards = math.ceil(most_ids * vectors.entry_count / vectors.row_count / SHARD_ENTRIES)
     terms = uses.join(vectors.rows, "id")
     if shards == 1:
-        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, parts, keep))
+        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, vectors, keep))
 
     tile = F.col("block").cast("long") * shards + shard_of("id", shards)
-    partial_sums = _sum_tiles(terms, tile, blocks * shards, parts, _select).selectExpr(
+    partial_sums = _sum_tiles(terms, tile, blocks * shards, vectors, _select).selectExpr(
         "*", "array(id) as targets", "array(1d) as weights"
     )
     mergers = full_waves(spark, max(blocks, cells * shards / SHARD_ENTRIES))
-    merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, parts, keep)
+    merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, vectors, keep)
     return vectors.with_rows(merged)
 
 
 def _sum_tiles(
-    terms: DataFrame, tile: Column, tiles: int, parts: int, keep: _Selector
+    terms: DataFrame, tile: Column, tiles: int, vectors: Vectors, keep: _Selector
 ) -> DataFrame:
+    """Sum the terms of each tile. A task takes several tiles if they are sure to be light."""
+
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _accumulate(batches, keep)
 
-    tasks = min(tiles * parts, MAX_TASKS)
-    number = tile.cast("long") * parts + F.col("part")
+    load = tiles * vectors.parts * min(1, vectors.entry_count / SHARD_ENTRIES)
+    tasks = min(full_waves(terms.sparkSession, load), MAX_TASKS)
+    number = tile.cast("long") * vectors.parts + F.col("part")
     return (
         terms.select(number.alias("tile"), "part", "targets", "weights", "indices", "values")
         .selectExpr("*", f"int(tile % {tasks}) as task")
