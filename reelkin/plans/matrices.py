@@ -12,7 +12,10 @@ from reelkin.sources.scratch import scratch_folder
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the log into one sorted basket of movies per user, repeats included."""
+    """Each user's movies in one ascending array, a rewatched one as often as it was played.
+
+    This is the input shape of tools that treat a user as a document.
+    """
     return matrix.group_baskets(Inputs(spark, data_dir).cells())
 
 
@@ -22,7 +25,10 @@ FROM {sql.COUNTED} GROUP BY 1"""
 
 
 def basket_matrix_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the new baskets into matrix entries, one per occurrence of a movie."""
+    """One entry of weight 1 for each movie mentioned in a new basket.
+
+    In this form baskets can be hashed and weighted just as watches are.
+    """
     return matrix.basket_entries(Inputs(spark, data_dir).table("new_baskets"))
 
 
@@ -32,7 +38,10 @@ WHERE movie_id IS NOT NULL"""
 
 
 def store_watched_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the users by movies matrix, store it and read it back."""
+    """How often each user played each movie, as read back from Parquet.
+
+    Scores are sums over these cells, so they keep raw movie ids.
+    """
     folder = scratch_folder(spark, "matrix")
     matrix.write_matrix(Inputs(spark, data_dir).cells(), folder)
     return matrix.read_matrix(spark, folder)
@@ -43,7 +52,10 @@ SELECT user_id, movie_id, count(*)::DOUBLE AS weight FROM {sql.COUNTED} GROUP BY
 
 
 def transpose_watched_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transpose the watched matrix into one sparse row of viewers per movie."""
+    """Each movie's viewers in ascending order, next to how often each of them played it.
+
+    It suits consumers that look the matrix up by movie.
+    """
     return matrix.transpose(Inputs(spark, data_dir).cells())
 
 
@@ -54,7 +66,10 @@ FROM cells GROUP BY 1"""
 
 
 def watched_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the extent of the watched matrix and how full it is."""
+    """The dimensions that the ids imply, against the users, movies and cells really present.
+
+    The gap shows how wasteful a layout indexed by id would be.
+    """
     return matrix.matrix_shape(Inputs(spark, data_dir).cells())
 
 
@@ -68,7 +83,10 @@ FROM cells"""
 
 
 def vector_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View a stored column of sparse and dense vectors as matrix entries."""
+    """The non-zero values of the imported user vectors, one row each.
+
+    Sparse and dense vectors come out alike, and malformed ones are skipped.
+    """
     return vectors_to_entries(Inputs(spark, data_dir).table("user_vectors"))
 
 
@@ -76,13 +94,19 @@ VECTOR_ENTRIES_SQL = f"WITH {sql.VECTOR_ENTRIES} FROM entries"
 
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw ten stored users at random, the same ones each time."""
+    """Ten stored users picked by a seeded lottery, in which activity gives no advantage.
+
+    They make a stable panel for looking over recommendations by hand.
+    """
     watches = matrix.counted_watches(Inputs(spark, data_dir).table("watches"))
     return matrix.draw_users(watches, count=10, seed=42)
 
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's watches per hash bucket."""
+    """How many of each user's watches fall into each bucket.
+
+    Hashing fixes the width of the model however many movies there are.
+    """
     return Inputs(spark, data_dir).term_frequencies()
 
 
@@ -90,7 +114,10 @@ HASHED_TERM_FREQUENCIES_SQL = f"WITH {sql.model()} FROM tf"
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the IDF of every bucket, store it with its feature count and read it back."""
+    """The rarity weight of all buckets, unused ones too, as read back from Parquet.
+
+    It makes a shared obscure movie count for more than a shared hit.
+    """
     idf = features.Idf.fit(Inputs(spark, data_dir).term_frequencies(), DEFAULT_FEATURE_COUNT)
     return idf.store(scratch_folder(spark, "idf")).drop("feature_count")
 
@@ -103,7 +130,10 @@ FROM (SELECT bucket, coalesce(doc_freq, 0) AS held
 
 
 def unit_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every user's TF-IDF vector to unit length."""
+    """The features together with each user's norm and the weights divided by it.
+
+    With those, a cosine is a plain sum of products.
+    """
     _, weighted = Inputs(spark, data_dir).features()
     return features.with_unit_weights(weighted.drop("tf"))
 
@@ -116,7 +146,10 @@ FROM (SELECT user_id, bucket, weight,
 
 
 def store_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each user's TF and TF-IDF as sparse vectors in one row, and read them back."""
+    """Parallel arrays of buckets, counts and weights per user, as read back from Parquet.
+
+    A serving system can then fetch a whole profile in one row.
+    """
     idf, weighted = Inputs(spark, data_dir).features()
     folder = scratch_folder(spark, "vectors")
     features.write_features(weighted, idf.feature_count, folder)
@@ -131,7 +164,10 @@ FROM features GROUP BY 1"""
 
 
 def export_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the features over as Spark ML vectors, and return the entries that ML would see."""
+    """The entries of the features after being stored and reloaded as Spark ML vectors.
+
+    In that form any Spark ML estimator can take them as input.
+    """
     idf, weighted = Inputs(spark, data_dir).features()
     exported = export_features(weighted, idf.feature_count, scratch_folder(spark, "ml-features"))
     return vectors_to_entries(exported)
@@ -142,7 +178,10 @@ WITH {sql.model()} SELECT user_id, bucket AS feature_index, weight FROM units"""
 
 
 def encode_new_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the new baskets with the hashing settings and IDF of a stored model."""
+    """The new baskets as features in the space of a saved model, which stays frozen.
+
+    A bucket that training never saw gets the highest weight there is.
+    """
     inputs = Inputs(spark, data_dir)
     return load_model(spark, inputs.model_folder()).encode(inputs.table("new_baskets"))
 

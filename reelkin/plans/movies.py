@@ -32,7 +32,10 @@ synopses AS {sql.unit_length("weighted", "movie_id")}"""
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every movie the ten with the most similar audience."""
+    """Per movie, the ten others whose viewers overlap most with its own, relative to size.
+
+    They fill the "more like this" shelf.
+    """
     return co_watching.similar_by_audience(Inputs(spark, data_dir).matrix(), k=10)
 
 
@@ -41,7 +44,10 @@ WITH {_OVERLAPS} SELECT movie_id, similar_id, shared_users, cosine, rank FROM sh
 
 
 def co_watch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive 'viewers of this also watched that' rules with their confidence and lift."""
+    """Ordered pairs of movies where three viewers of the first, and a fifth, saw the second.
+
+    Lift separates a real affinity from the second movie merely being a hit.
+    """
     return co_watching.also_watched_rules(Inputs(spark, data_dir).matrix())
 
 
@@ -53,7 +59,10 @@ FROM sized, corpus WHERE shared_users >= 3 AND 5 * shared_users >= viewers"""
 
 
 def recommend_by_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer every user the five unwatched movies closest to those that they have watched."""
+    """Five new movies per user, gathered from the ten most similar to each one they watched.
+
+    Movie similarities change slowly, and such a list is easy to explain.
+    """
     matrix = Inputs(spark, data_dir).matrix()
     similar = co_watching.similar_by_audience(matrix, k=10)
     return co_watching.recommend_from_similar(matrix.cells, similar)
@@ -68,7 +77,10 @@ FROM {sql.ranked(sql.UNSEEN)}"""
 
 
 def recommend_by_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each requested user where a three-step walk through the watch graph ends."""
+    """For the users who made requests, the five new movies likeliest to end a three-step walk.
+
+    Every step divides by activity, which damps both hits and heavy users.
+    """
     inputs = Inputs(spark, data_dir)
     return co_watching.recommend_by_walk(inputs.matrix(), inputs.requested_users())
 
@@ -88,7 +100,10 @@ FROM {sql.ranked(sql.UNSEEN, places=12)}"""
 
 
 def similar_movies_by_synopsis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every movie the five whose synopses are closest by TF-IDF cosine."""
+    """Per catalogue movie, the five that are described in the most similar words.
+
+    No viewing is needed, so it works from the day of release.
+    """
     synopses = content.synopsis_vectors(Inputs(spark, data_dir).table("movies"))
     return content.similar_by_synopsis(synopses, k=5)
 
@@ -102,7 +117,10 @@ FROM {sql.ranked("cosines", "movie_id", "cosine", "similar_id")}"""
 
 
 def recommend_by_synopsis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each requested user's watched synopses against the catalogue, new movies included."""
+    """For the users who made requests, five new movies described like those they have watched.
+
+    Unlike neighbour scores, this can surface a movie that has no viewers yet.
+    """
     inputs = Inputs(spark, data_dir)
     cells = inputs.cells().join(inputs.requested_users(), "user_id", "left_semi")
     return content.recommend_by_content(content.synopsis_vectors(inputs.table("movies")), cells)
@@ -120,7 +138,10 @@ FROM {sql.ranked(sql.UNSEEN)}"""
 
 
 def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bundles of up to four movies that five users, and one in 200, have all watched."""
+    """Sets of one to four movies common to at least five users and half a percent of all.
+
+    They are the candidates for collections and package offers.
+    """
     matrix = Inputs(spark, data_dir).matrix()
     min_support = max(5, math.ceil(matrix.user_count / 200))
     return frequent_sets(matrix, min_support, max_size=4).select(

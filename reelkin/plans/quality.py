@@ -25,7 +25,10 @@ WHERE user_id IN (SELECT user_id FROM cells) GROUP BY 1)"""
 
 
 def holdout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure precision, recall and NDCG of the top five against watches after the cut-off."""
+    """Per user, how well a list made at the cut-off foretold the new movies they then watched.
+
+    Averaged, its precision, recall and NDCG are the model's offline grade.
+    """
     holdout = Holdout.at(Inputs(spark, data_dir).table("watches"), CUTOFF)
     return evaluation.holdout_quality(holdout, DEFAULT_FEATURE_COUNT)
 
@@ -38,7 +41,10 @@ FROM {_holdout_hits(DEFAULT_FEATURE_COUNT)}"""
 
 
 def tune_feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the hit rates of several feature counts on watches after the cut-off."""
+    """For three feature counts, the share of users who later watched something on their list.
+
+    It shows how few buckets are enough.
+    """
     holdout = Holdout.at(Inputs(spark, data_dir).table("watches"), CUTOFF)
     return evaluation.hit_rates(holdout, _TRIED_FEATURE_COUNTS)
 
@@ -53,7 +59,10 @@ FROM {_holdout_hits(count)}"""
 
 
 def leave_last_out_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hide each user's latest movie, train on the rest, and report where that movie ranks."""
+    """The score and rank that each user's latest movie gets from a model trained without it.
+
+    It tests everybody with two movies, not only those active after some date.
+    """
     watches = Inputs(spark, data_dir).table("watches")
     return evaluation.hidden_movie_ranks(watches, DEFAULT_FEATURE_COUNT)
 
@@ -69,7 +78,10 @@ FROM hidden LEFT JOIN {sql.ranked(sql.UNSEEN, k=None)} USING (user_id, movie_id)
 
 
 def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often each movie is recommended with how often it is watched."""
+    """Per movie, its viewers next to the users to whom it is offered, and to how many it is new.
+
+    It shows how far lists crowd onto hits and which titles never appear.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.model()
     return evaluation.exposure(recommend_users(model), model.matrix.cells, inputs.table("movies"))
@@ -86,7 +98,10 @@ LEFT JOIN audiences USING (movie_id) LEFT JOIN offers USING (movie_id) GROUP BY
 
 
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the movies and user features that hashing merges at several feature counts."""
+    """For four feature counts, how many movies share a bucket and how many cells that merges.
+
+    It gives the price of a feature count without training anything.
+    """
     return diagnostics.collision_report(Inputs(spark, data_dir).cells(), _REPORTED_FEATURE_COUNTS)
 
 
@@ -105,7 +120,10 @@ FROM loads)"""
 
 
 def hashing_effect_on_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far hash collisions distort each requested user's similarities."""
+    """For the users who made requests, their neighbours with and without hashing.
+
+    A false neighbour is somebody linked to them by a collision alone.
+    """
     inputs = Inputs(spark, data_dir)
     return diagnostics.hashing_effect(inputs.model(), inputs.requested_users())
 
@@ -128,7 +146,10 @@ GROUP BY 1"""
 
 
 def idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each bucket's IDF from month to month, to see when a frozen model goes stale."""
+    """Each bucket's IDF in each month, beside its value a month earlier.
+
+    Large moves are the sign that it is time to retrain.
+    """
     return diagnostics.monthly_idf(Inputs(spark, data_dir).table("watches"), DEFAULT_FEATURE_COUNT)
 
 

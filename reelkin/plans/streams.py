@@ -15,7 +15,10 @@ from reelkin.streaming.trending import TrendingChart
 
 
 def stream_ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse log lines into a typed table as they arrive, exactly once, quarantining bad ones."""
+    """The typed pairs appended from a stream of log lines.
+
+    Each line lands once, here or in the quarantine, and a bad one never halts the job.
+    """
     job = LogIngestion(spark, scratch_folder(spark, "log-ingestion"))
     return backfill(job, data_dir, "watch_lines")
 
@@ -25,7 +28,10 @@ WITH {sql.PARSED_LINES} SELECT line_id, user_id, movie_id FROM valid_lines"""
 
 
 def stream_watched_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the watched matrix current, counting rewatches but not redeliveries."""
+    """Distinct plays and the latest time per user and movie, as upserted from the watch stream.
+
+    An event that the collector sends twice is still one play.
+    """
     job = MatrixUpkeep(spark, scratch_folder(spark, "matrix-upkeep"))
     return backfill(job, data_dir, "watches")
 
@@ -36,7 +42,10 @@ FROM {sql.COUNTED} GROUP BY ALL"""
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep term frequencies and the IDF current as watches arrive, and return the IDF."""
+    """The IDF as published after the last batch of the watch stream.
+
+    It matches batch training at every step, so the features never go stale.
+    """
     job = ModelRefresh(spark, scratch_folder(spark, "model-refresh"))
     return backfill(job, data_dir, "watches")
 
@@ -49,7 +58,10 @@ FROM features, corpus GROUP BY bucket, m"""
 
 
 def stream_recommend_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score new baskets against a frozen stored model as they arrive."""
+    """The lists appended for a stream of new baskets.
+
+    The saved model is only read, so a list does not depend on when its basket came.
+    """
     model_folder = Inputs(spark, data_dir).model_folder()
     job = BasketScoring(spark, scratch_folder(spark, "basket-scoring"), model_folder)
     return backfill(job, data_dir, "new_baskets")
@@ -59,7 +71,10 @@ STREAM_RECOMMEND_BASKETS_SQL = f"WITH {sql.BASKET_SCORES} FROM {sql.ranked(owner
 
 
 def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a serving table with the answer to each stored user's latest request."""
+    """The serving table left by a stream of requests: one list per user, for their latest.
+
+    A request that arrives out of order cannot displace a newer answer.
+    """
     model_folder = Inputs(spark, data_dir).model_folder()
     job = RequestAnswering(spark, scratch_folder(spark, "request-answering"), model_folder)
     return backfill(job, data_dir, "rec_requests")
@@ -75,7 +90,10 @@ FROM latest JOIN {sql.ranked(k=None)} USING (user_id) WHERE rank <= coalesce(max
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the five most widely watched movies of every sliding week."""
+    """The top five by distinct viewers for the seven days from each midnight.
+
+    It gives newcomers something current, and late rows correct earlier charts.
+    """
     job = TrendingChart(spark, scratch_folder(spark, "trending"))
     return backfill(job, data_dir, "watches")
 
@@ -89,7 +107,10 @@ FROM {sql.ranked("counts", "window_start", "viewers")}"""
 
 
 def stream_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the watch stream into sessions that end after more than two idle hours."""
+    """Runs of a user's watches with no pause of more than two hours, from the watch stream.
+
+    A session is a short basket that reflects one mood or one person on a shared account.
+    """
     job = SessionBaskets(spark, scratch_folder(spark, "sessions"))
     return backfill(job, data_dir, "watches")
 
@@ -107,7 +128,10 @@ FROM numbered GROUP BY user_id, number"""
 
 
 def stream_recent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's twenty most recently watched movies as a rolling basket."""
+    """The last twenty different movies of each user, as upserted from the watch stream.
+
+    Scored as a new basket, they follow a change of taste without retraining.
+    """
     job = RecentBaskets(spark, scratch_folder(spark, "recent"))
     return backfill(job, data_dir, "watches")
 
@@ -120,7 +144,10 @@ FROM {sql.TIMED} GROUP BY user_id, movie_id QUALIFY recency <= 20"""
 
 
 def stream_request_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the request stream with the watch stream to find plays within an hour of a request."""
+    """Per request, the plays that its user began within the hour, and the first of them.
+
+    It is the online measure of whether recommendations lead to viewing.
+    """
     events = as_events(replay(spark, data_dir, "rec_requests"), replay(spark, data_dir, "watches"))
     return FollowUps(spark, scratch_folder(spark, "follow-ups")).catch_up(events)
 

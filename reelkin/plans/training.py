@@ -16,7 +16,10 @@ from reelkin.sources.text_log import bad_lines
 
 
 def ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the text log into a stored table of typed pairs, setting bad lines aside."""
+    """The user and movie of every well-formed line of the text log, stored as Parquet.
+
+    Parsing once spares later jobs the text. Malformed lines end up in a quarantine table.
+    """
     return jobs.ingest(spark, Inputs(spark, data_dir).log_folder(), scratch_folder(spark, "ingest"))
 
 
@@ -24,7 +27,10 @@ INGEST_WATCH_LOG_SQL = f"WITH {sql.PARSED_LINES} SELECT user_id, movie_id FROM v
 
 
 def validate_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every log line that would stop strict training, with its file and the reason."""
+    """The malformed lines of the text log, each with where it is and what is wrong with it.
+
+    Run this to repair an export that strict training refuses.
+    """
     return bad_lines(Inputs(spark, data_dir).table("watch_lines"))
 
 
@@ -34,7 +40,10 @@ SELECT line_id, file_name, line, reason FROM parsed WHERE reason IS NOT NULL"""
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the text log, store the model, and return the stored TF-IDF features."""
+    """The TF-IDF features of a model that was trained on the text log and saved.
+
+    This is the job behind all scoring. Weights are left unnormalised, and zeros stay.
+    """
     log_folder = Inputs(spark, data_dir).log_folder()
     return jobs.train(spark, log_folder, scratch_folder(spark, "model")).features
 
@@ -43,13 +52,19 @@ TRAIN_MODEL_SQL = f"WITH {sql.PARSED_LINES}, {sql.model('valid_lines')} FROM fea
 
 
 def train_and_recommend_random_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain, from the text log to the top five of one randomly drawn user."""
+    """One arbitrary user's list, by way of every stage from raw text to a reloaded model.
+
+    It serves as a smoke test of a whole deployment.
+    """
     settings = Settings(Inputs(spark, data_dir).log_folder(), scratch_folder(spark, "model"))
     return jobs.train_and_score(spark, settings).select("rank", "user_id", "movie_id", "score")
 
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a model of the text log by one of the watches, and describe its users."""
+    """Per-user totals of a model of the watches that took the place of one of the text log.
+
+    They show that nothing of the predecessor is left in the folder.
+    """
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "model")
     jobs.train(spark, inputs.log_folder(), folder)
     save_model(inputs.model(), folder)
@@ -65,7 +80,10 @@ JOIN (SELECT user_id, count(*) AS bucket_count, sqrt(sum(weight * weight)) AS no
 
 
 def check_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload a stored model, verify that its artifacts belong together, and summarise it."""
+    """One row of totals for a saved model, provided that its artifacts agree with each other.
+
+    It is the gate to pass before a model goes into service.
+    """
     return check_model(load_model(spark, Inputs(spark, data_dir).model_folder()))
 
 
@@ -83,7 +101,10 @@ FROM corpus"""
 
 
 def merge_new_watches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the watches received since the cut-off into a stored model of the earlier ones."""
+    """The features of a saved model after watches received since the cut-off were added to it.
+
+    They equal those of a full training, yet the older log is not read again.
+    """
     watches, folder = Inputs(spark, data_dir).table("watches"), scratch_folder(spark, "model")
     earlier = F.col("received_at") < CUTOFF
     save_model(Model.train(watches.where(earlier)), folder)
@@ -94,7 +115,10 @@ MERGE_NEW_WATCHES_SQL = f"WITH {sql.model()} FROM features"
 
 
 def apply_basket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace and erase users of a stored model by a change feed, and return its features."""
+    """The features of a saved model after each user's latest change replaced or erased them.
+
+    This is how corrections and deletion requests reach the model.
+    """
     inputs = Inputs(spark, data_dir)
     return replace_baskets(inputs.model_folder(), inputs.table("basket_changes")).features
 
