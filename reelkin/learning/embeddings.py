@@ -8,9 +8,10 @@ distributed and the log is read only once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.learning.factors import Factorization, dense_vectors
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.factorization import Factorization
 from reelkin.operators.ranking import rank_rows
+from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import timed_watches
 from reelkin.sources.scratch import materialize, materialize_counted
 
@@ -47,7 +48,7 @@ def learn_embeddings(
     # A movie is its own context too, so that one never watched with another still gets a vector.
     own_context = watched.select("movie_id", "movie_id", F.lit(1.0))
     counts = materialize(context_counts(first_watches, reach, movie_count).union(own_context))
-    as_movie, as_context = method.fit(counts, movie_count)
+    as_movie, as_context = method.fit(counts)
     # The counts are symmetric, so both factors estimate the same thing and their sum is steadier.
     both = F.zip_with(_at_unit_length("factors"), _at_unit_length("context"), lambda a, b: a + b)
     sides = as_movie.join(as_context.withColumnRenamed("factors", "context"), "id")
@@ -63,7 +64,7 @@ def _at_unit_length(vector: Column | str) -> Column:
 
 def with_watch_next(embeddings: DataFrame, rank: int, k: int) -> DataFrame:
     """Add ``watch_next``: the ``k`` movies with the closest embeddings, closest first."""
-    vectors = dense_vectors(embeddings, rank)
+    vectors = Vectors.dense(embeddings, rank)
     closest = F.sort_array(F.collect_list(F.struct("rank", "right_id")))["right_id"]
     lists = (
         DotProducts(vectors)

@@ -1,86 +1,26 @@
-"""Latent factors from implicit feedback (Hu, Koren and Volinsky, 2008), fitted by Spark's ALS."""
+"""Latent taste factors of users and movies, and recommendations from them."""
 
 import math
-from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.ordering import score_key
 from reelkin.operators.dot_products import DotProducts
-from reelkin.operators.joins import broadcast_if_small
-from reelkin.operators.ranking import rank_rows
+from reelkin.operators.factorization import Factorization
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix
+from reelkin.recommender.matrix import CELL, PAIR
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists
-from reelkin.session import full_waves, run_together
 from reelkin.sources.parquet import read_parquet, store_parquet
-from reelkin.sources.scratch import materialize_counted
 
 FACTORS_SCHEMA = "side string, entity_id bigint, factors array<double>"
-# The number of observed cells in one of the blocks that ALS solves together.
-BLOCK_CELLS = 5_000_000
 # Preferences are small numbers, so they are compared and reported with more places than scores.
 _PLACES = 12
 
 
-@dataclass(frozen=True)
-class Factorization:
-    """An observed cell counts ``1 + confidence * weight`` times as much as an empty one."""
-
-    rank: int = 16
-    confidence: float = 10.0
-    regularization: float = 0.01
-    passes: int = 6
-    seed: int = 42
-
-    def fit(self, cells: DataFrame, most_ids: int) -> tuple[DataFrame, DataFrame]:
-        """``(id, factors)`` of the rows and of the columns of (row, column, weight) cells.
-
-        ``most_ids`` bounds the number of rows and of columns. ALS takes only 32-bit ids, so both
-        are numbered first.
-        """
-        spark, cells = cells.sparkSession, cells.toDF("row", "column", "rating")
-
-        def numbered(key: str, number: str) -> DataFrame:
-            ranked = rank_rows(cells.select(key).distinct(), [], [F.col(key)], number, most_ids)
-            numbers = ranked.withColumn(number, F.col(number).cast("int"))
-            return broadcast_if_small(*materialize_counted(numbers))
-
-        rows, columns = run_together(
-            spark, lambda: numbered("row", "user"), lambda: numbered("column", "item")
-        )
-        ratings, count = materialize_counted(
-            cells.join(rows, "row").join(columns, "column").select("user", "item", "rating")
-        )
-        if not count:
-            nothing = spark.createDataFrame([], "id bigint, factors array<double>")
-            return nothing, nothing
-        blocks = full_waves(spark, count / BLOCK_CELLS)
-        fitted = ALS(
-            rank=self.rank,
-            alpha=self.confidence,
-            regParam=self.regularization,
-            maxIter=self.passes,
-            seed=self.seed,
-            implicitPrefs=True,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=4,
-        ).fit(ratings)
-
-        def named(factors: DataFrame, numbers: DataFrame) -> DataFrame:
-            joined = numbers.toDF("id", "number").join(factors.toDF("number", "factors"), "number")
-            return joined.select("id", F.col("factors").cast("array<double>"))
-
-        return named(fitted.userFactors, rows), named(fitted.itemFactors, columns)
-
-
-def learn_factors(matrix: WatchedMatrix, method: Factorization) -> DataFrame:
-    """``(side, entity_id, factors)`` of every user and movie."""
-    most_ids = max(matrix.user_count, matrix.movie_count)
-    users, movies = method.fit(matrix.cells.select(CELL), most_ids)
+def learn_factors(cells: DataFrame, method: Factorization) -> DataFrame:
+    """``(side, entity_id, factors)`` of every user and movie in materialized matrix cells."""
+    users, movies = method.fit(cells.select(CELL))
     sides = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
     return sides.toDF("side", "entity_id", "factors")
 
@@ -94,18 +34,12 @@ def load_factors(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, folder, FACTORS_SCHEMA)
 
 
-def dense_vectors(factors: DataFrame, rank: int) -> Vectors:
-    """Two columns (id, array of ``rank`` numbers) as vectors."""
-    layout = {"part": F.lit(0), "indices": F.lit(list(range(rank))).cast("array<bigint>")}
-    return Vectors.from_rows(factors.toDF("id", "values").withColumns(layout), rank)
-
-
 def recommend_by_factors(
     factors: DataFrame, rank: int, cells: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Each user's ``k`` most preferred movies outside their matrix cells."""
     users, movies = (
-        dense_vectors(factors.where(F.col("side") == side).drop("side"), rank)
+        Vectors.dense(factors.where(F.col("side") == side).drop("side"), rank)
         for side in ("user", "movie")
     )
     preferences = DotProducts(users, movies).skipping(cells.select(PAIR))

@@ -39,6 +39,12 @@ class Vectors:
         )
         return cls(stored, dimension, **sizes)
 
+    @classmethod
+    def dense(cls, arrays: DataFrame, length: int) -> "Vectors":
+        """Two columns (id, short array of the given length) as vectors."""
+        layout = "0 as part", f"sequence(0L, {length - 1}L) as indices"
+        return cls.from_rows(arrays.toDF("id", "values").selectExpr("*", *layout), length)
+
     @classmethod
     def pack(cls, entries: DataFrame, dimension: int, unit: bool = False) -> "Vectors":
         """Gather three columns (id, index, value), unique in id and index, into vectors.
@@ -78,6 +84,13 @@ class Vectors:
         cells = F.inline(F.arrays_zip("indices", "values")).alias("index", "value")
         return self.rows.select("id", cells)
 
+    def as_arrays(self) -> DataFrame:
+        """The inverse of :meth:`dense`: ``(id, values)`` with the zeros filled in."""
+        value = "zeroifnull(get(values, int(array_position(indices, index)) - 1))"
+        filled = f"transform(sequence(0L, {self.dimension - 1}L), index -> {value})"
+        complete = f"size(indices) = {self.dimension}"
+        return self.rows.selectExpr("id", f"if({complete}, values, {filled}) as values")
+
     def at_unit_length(self) -> "Vectors":
         """The same vectors scaled to length 1. Empty ones stay as they are."""
         square = "aggregate(values, 0d, (total, entry) -> total + entry * entry)"

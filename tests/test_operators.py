@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelkin.operators import blocks, grid
+from reelkin.operators import blocks, factorization, grid
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.ranking import running_totals, top_per_group
@@ -142,6 +142,25 @@ class TestSeveralParts:
         assert rows_of(products.count_above([0, 5])) == expected
 
 
+def test_factors_of_ids_too_hot_for_one_task_solve_the_same_problem(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "BLOCK_CELLS", 10)
+    weights = np.abs(random_matrix(30, 12, 0.4, 8))
+    weights[:, 0] = 1
+    method = factorization.Factorization(rank=3, confidence=4.0, regularization=0.1, passes=2)
+    fitted = method.fit(entries_of(spark, weights).where("v > 0"))
+    rows, columns = (np.array([row.factors for row in sorted(side.collect())]) for side in fitted)
+
+    errors = (1 + 4 * weights) * ((weights > 0) - rows @ columns.T)
+    penalties = 0.1 * (weights > 0).sum(axis=0)[:, None] * columns
+    np.testing.assert_allclose(errors.T @ rows, penalties, atol=1e-9)
+    assert (rows @ columns.T)[weights > 0].mean() > (rows @ columns.T)[weights == 0].mean()
+
+
+def test_dense_arrays_get_their_zeros_back(spark):
+    vectors = vectors_of(spark, np.array([[0.0, 2.0, 0.0], [1.0, 2.0, 3.0]]))
+    assert rows_of(vectors.as_arrays()) == [(0, [0.0, 2.0, 0.0]), (1, [1.0, 2.0, 3.0])]
+
+
 def test_a_crowd_of_equal_vectors_gives_few_links(spark):
     crowd = vectors_of(spark, np.ones((600, 3)), unit=True)
     links = DotProducts(crowd).links(0.5)
