@@ -1,16 +1,10 @@
 """Connected components of an undirected graph."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.sources.scratch import materialize, materialize_counted
-
-# The most edges that one task is asked to resolve in memory.
-TASK_EDGES = 2_000_000
+from reelkin.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,12 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    links, count = materialize_counted(links.where(F.col("node") != F.col("root")).distinct())
-    while count > TASK_EDGES:
-        if _is_flat(links):
-            return links
-        links, count = materialize_counted(_small_star(_large_star(links)))
-    return materialize(links.repartition(1).mapInArrow(_resolve, "node bigint, root bigint"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    while not _is_flat(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,11 +56,3 @@ def _is_flat(links: DataFrame) -> bool:
     """Whether every node has a single link, and that to a node without any."""
     mentions = links.select("node").union(links.select("root").distinct())
     return mentions.groupBy("node").count().where(F.col("count") > 1).isEmpty()
-
-
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
-    if ends:
-        ids, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
-        roots = ids[unite(np.arange(len(ids)), left, right)]
-        yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from reelkin.operators import (
-    components,
     grid,
     joins,
     ranking,
@@ -61,7 +60,6 @@ def tiny_limits():
         (vector_sums, "SHARD_ENTRIES", 60),
         (similarity_join, "BUNDLE_VECTORS", 2),
         (ranking, "TASK_ROWS", 3),
-        (components, "TASK_EDGES", 2),
         (joins, "BROADCAST_ROWS", 0),
     ]
     with pytest.MonkeyPatch.context() as patch:
