@@ -10,6 +10,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.sources.parquet import read_parquet
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may go without naming one."""
@@ -30,6 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stash(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into Parquet, where later steps can read just the columns they need."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return read_parquet(frame.sparkSession, path, frame.schema)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
