@@ -45,7 +45,7 @@ _SHAPES = [
     ("card", r"[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     ("ssn", r"\d{3}-\d\d-\d{4}"),
     ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"),
-    ("phone", r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"),
+    ("phone", r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}(?![.-]\d)"),
     ("ip", r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)"),
     *[("date", layout) for layout in _DATE_LAYOUTS],
 ]
