@@ -32,8 +32,10 @@ DISCOUNT = 0.75
 KEPT_PAIR_COUNT = 5
 # An expression leans toxic if its odds are shown to exceed the usual ones by this factor...
 LEAN_ODDS = 4.0
-# ...by a likelihood-ratio test with at least this statistic, the 0.001 point of chi-squared.
-LEAN_EVIDENCE = 10.83
+# ...by a likelihood-ratio test with at least this statistic, the 0.01 point of chi-squared.
+LEAN_EVIDENCE = 6.63
+# Margins of toxic texts span orders of magnitude, so beyond this one they count by their logarithm.
+MARGIN_UNIT = 0.01
 SHARD_ENTRIES = 250_000
 REJECTION_SCORE = 0.7
 
@@ -77,8 +79,9 @@ class _Scorer:
 class ToxicityModel:
     shards: ModelShards
     scorer: _Scorer
-    slope: float
-    intercept: float
+    usual_margin: float = 0.0
+    slope: float = 0.0
+    intercept: float = 0.0
 
     @classmethod
     def train(
@@ -87,17 +90,19 @@ class ToxicityModel:
         """Fit both models to whole texts of ``(doc_id, text)`` by labels ``(doc_id, toxic)``.
 
         At most ``max_examples`` labelled documents of each class are used, drawn by a hash of the
-        id. Labels with a null or without a document are ignored, an id is toxic if any of its labels
-        is positive, and of several texts under one id the least is used. Without examples of both
-        classes nothing can be learned, and every text scores 0.5.
+        id. Labels with a null or without a document are ignored, an id is toxic if any of its
+        labels is positive, and of several texts under one id the least is used. Without examples
+        of both classes nothing can be learned, and every text scores 0.5.
         """
         examples, class_sizes = _examples(documents, labels, max_examples)
         shards, scorer = _fit(_pair_counts(examples))
         if not all(class_sizes):
-            return cls(shards, scorer, 0.0, 0.0)
+            return cls(shards, scorer)
         scored = shards.score(examples, scorer, ["toxic"]).select("toxic", _margin())
         toxic, margins = np.array(sorted(scored.collect())).T
-        return cls(shards, scorer, *_calibrate(toxic > 0, margins, class_sizes))
+        usual = float(np.median(margins[toxic == 0]))
+        excess = np.arcsinh((margins - usual) / MARGIN_UNIT)
+        return cls(shards, scorer, usual, *_calibrate(toxic > 0, excess, class_sizes))
 
     def score(self, documents: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """For each row: ``carry``, ``n_tokens``, both mean log-likelihoods and ``score``.
@@ -106,7 +111,7 @@ class ToxicityModel:
         and nothing else. A null text is empty and has one token, its end. Null and repeated ids
         pass through, and other columns are ignored.
         """
-        odds = self.slope * _margin() + self.intercept
+        odds = self.slope * F.asinh((_margin() - self.usual_margin) / MARGIN_UNIT) + self.intercept
         scored = self.shards.score(documents, self.scorer, carry)
         return scored.withColumn("score", 1 / (1 + F.exp(-odds)))
 
@@ -161,7 +166,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> tuple[DataF
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
-    """``(history, word, toxic, ordinary)``: the distinct passages of each class that a pair opens."""
+    """``(history, word, toxic, ordinary)``: per class, the distinct passages that a pair opens."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -204,7 +209,7 @@ def _trust(usual_share: Column) -> Column:
 
 
 def _class_counts(pairs: DataFrame) -> DataFrame:
-    """Each pair's count in either model, on the scale of the shared count, and its released part."""
+    """Each pair's count in either model, scaled like the shared count, and its released part."""
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     toxic, ordinary = (count or 0 for count in pairs.agg(*sums).first())
     overall = F.lit((toxic + 1) / (toxic + ordinary + 2))
@@ -278,7 +283,7 @@ def _sharded(entries: DataFrame, count: int) -> ModelShards:
 
 
 def _calibrate(toxic: np.ndarray, margins: np.ndarray, sizes: list[int]) -> tuple[float, float]:
-    """The slope and intercept of Platt's sigmoid, with classes weighted back to their real sizes."""
+    """The slope and intercept of Platt's sigmoid, with classes weighted by their real sizes."""
     drawn = toxic.sum(), (~toxic).sum()
     targets = np.where(toxic, (drawn[0] + 1) / (drawn[0] + 2), 1 / (drawn[1] + 2))
     weights = np.where(toxic, sizes[0] / drawn[0], sizes[1] / drawn[1]) / sum(sizes)
