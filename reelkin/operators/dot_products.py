@@ -8,7 +8,6 @@ bound, or a count. Tiles are of equal size whatever the popularity of an index o
 equal vectors.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelkin.functions.ordering import PLACES, best_first, score_key
+from reelkin.functions.ordering import PLACES, best_first
 from reelkin.operators import tiles
 from reelkin.operators.grid import Grid
 from reelkin.operators.ranking import rank_rows, top_per_group
@@ -44,8 +43,6 @@ class DotProducts:
     rules: Rules = Rules()
 
     def __post_init__(self) -> None:
-        if self.right is not None and self.left.parts != self.right.parts:
-            raise ValueError("left and right vectors must belong to the same space")
         if self.pairs is not None and (self.right is None or self._group):
             raise ValueError("pairs can be listed only between two ungrouped sides")
 
@@ -53,6 +50,10 @@ class DotProducts:
         """Leave out pairs of equal ids."""
         return replace(self, rules=self.rules._replace(skip_self=True))
 
+    def with_exact_zeros(self) -> "DotProducts":
+        """Report 0 where products of either sign cancel to within their own float error."""
+        return replace(self, rules=self.rules._replace(exact_zeros=True))
+
     def first_meeting_only(self) -> "DotProducts":
         """Subtract 1 for each value that two vectors' ``met`` columns have in common."""
         return replace(self, rules=self.rules._replace(penalize_met=True))
@@ -74,25 +75,12 @@ class DotProducts:
 
     def above(self, bound: float = 0.0) -> DataFrame:
         """``(left_id, right_id, dot)`` of all pairs whose dot product exceeds the bound."""
-        if self._whole:
-            return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS, lists_pairs=True)
-        shares = tiles.nonzero_pairs if bound >= 0 else partial(tiles.pairs_above, bound=-math.inf)
-        return (
-            self._reduce(shares, _PAIRS, lists_pairs=True)
-            .groupBy(*self._group, "left_id", "right_id")
-            .agg(F.sum("dot").alias("dot"))
-            .where(F.col("dot") > bound)
-        )
+        return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS, lists_pairs=True)
 
     def shortlist(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """Unranked pairs above the bound, among which are the ``k`` best of each left vector."""
-        if self._whole:
-            reducer = tiles.best_of_both if self.right is None else tiles.best_per_left
-            return self._reduce(partial(reducer, k=k, bound=bound, places=places), _PAIRS)
-        if self.right is None:
-            both_ways = "stack(2, left_id, right_id, right_id, left_id) as (left_id, right_id)"
-            return self.above(bound).selectExpr(*self._group, both_ways, "dot")
-        return self.above(bound)
+        reducer = tiles.best_of_both if self.right is None else tiles.best_per_left
+        return self._reduce(partial(reducer, k=k, bound=bound, places=places), _PAIRS)
 
     def best(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """``(left_id, right_id, dot, rank)`` of each left vector's ``k`` best pairs.
@@ -113,7 +101,7 @@ class DotProducts:
     def best_per_right(self, k: int) -> DataFrame:
         """``(left_id, right_id, dot, rank)`` of each right vector's ``k`` best positive pairs."""
         reducer = partial(tiles.best_per_right, k=k, bound=0.0, places=PLACES)
-        shortlist = self._reduce(reducer, _PAIRS) if self._whole else self.above()
+        shortlist = self._reduce(reducer, _PAIRS)
         return top_per_group(shortlist, [*self._group, "right_id"], best_first("dot", "left_id"), k)
 
     def tally(self) -> DataFrame:
@@ -123,27 +111,17 @@ class DotProducts:
         of such a dot product and right id are counted. Vectors without any match may be absent.
         """
         owner = [*self._group, "left_id"]
-        if self._whole:
-            columns = "left_id bigint, matches bigint, dot double"
-            counted = self._reduce(partial(tiles.tally, places=PLACES), columns)
-        else:
-            counted = self.above().withColumn("matches", F.lit(1))
-            if "mark" in self.left.rows.columns:
-                lead = score_key("dot") - score_key("mark")
-                ahead = (lead > 0) | ((lead == 0) & (F.col("right_id") < F.col("mark_id")))
-                counted = counted.join(self._left_columns("mark", "mark_id"), owner).where(ahead)
+        columns = "left_id bigint, matches bigint, dot double"
+        counted = self._reduce(partial(tiles.tally, places=PLACES), columns)
         return counted.groupBy(owner).agg(
             F.sum("matches").alias("matches"), F.sum("dot").alias("total")
         )
 
     def count_above(self, bounds: Sequence[float]) -> DataFrame:
         """``(position, pairs)``: how many pairs exceed each of some non-negative bounds."""
-        if self._whole:
-            reducer = partial(tiles.count_above, bounds=bounds)
-            counts = self._reduce(reducer, "position bigint, pairs bigint")
-            return counts.groupBy("position").agg(F.sum("pairs").alias("pairs"))
-        counts = F.array(*[F.count_if(F.col("dot") > bound) for bound in bounds])
-        return self.above().select(F.posexplode(counts).alias("position", "pairs"))
+        reducer = partial(tiles.count_above, bounds=bounds)
+        counts = self._reduce(reducer, "position bigint, pairs bigint")
+        return counts.groupBy("position").agg(F.sum("pairs").alias("pairs"))
 
     def links(self, bound: float) -> DataFrame:
         """``(left_id, right_id)`` links that connect the same ids as all pairs above the bound.
@@ -151,15 +129,8 @@ class DotProducts:
         Each tile reports a spanning forest, so a crowd of near-equal vectors costs one link per
         vector and tile rather than one per pair.
         """
-        if self._whole:
-            reducer = partial(tiles.spanning_links, bound=bound)
-            return self._reduce(reducer, "left_id bigint, right_id bigint")
-        return self.above(bound).drop("dot")
-
-    @property
-    def _whole(self) -> bool:
-        """Whether a tile sees whole vectors. If not, Spark adds up the parts before it reduces."""
-        return self.left.parts == 1
+        reducer = partial(tiles.spanning_links, bound=bound)
+        return self._reduce(reducer, "left_id bigint, right_id bigint")
 
     @property
     def _group(self) -> list[str]:

@@ -46,10 +46,10 @@ class Grid:
         if right is None:
             rows = columns = _triangle_side(left, most_pairs)
             # A triangle of few tiles is cut to fill two waves, which it does more evenly than one.
-            tasks = math.comb(rows + 1, 2) * left.parts / 2
+            tasks = math.comb(rows + 1, 2) / 2
         else:
             rows, columns = _rectangle_sides(left, right, most_pairs)
-            tasks = rows * columns * left.parts
+            tasks = rows * columns
         counts = ["0L as group", f"{rows} as left_blocks", f"{columns} as right_blocks"]
         tasks = min(full_waves(left.rows.sparkSession, tasks), MAX_TASKS)
         return cls(lambda frame: frame.selectExpr("*", *counts), tasks, columns, rows)
@@ -72,7 +72,7 @@ class Grid:
         def annotate(frame: DataFrame) -> DataFrame:
             return frame.join(hot, "group", "left").fillna(1, ["left_blocks", "right_blocks"])
 
-        ordinary = sum(_block_count(side) * side.parts for side in (left, right) if side)
+        ordinary = sum(_block_count(side) for side in (left, right) if side)
         tasks = ordinary + measured["tiles"] / HOT_TILES_PER_TASK
         return cls(annotate, min(full_waves(hot.sparkSession, tasks), MAX_TASKS))
 
@@ -97,14 +97,12 @@ class Grid:
         right_rows = right_rows.withColumn("left_block", _each_in_range(*left_blocks))
         if pairs is not None:
             # The arrays are empty rather than null: Arrow is very slow to write runs of null lists.
-            listed = (
-                self._in_blocks(pairs, left="id", right="partner")
-                .selectExpr("*", "array() as indices", "array() as values")
-                .withColumn("part", _each_in_range(0, left.parts))
+            listed = self._in_blocks(pairs, left="id", right="partner").selectExpr(
+                "*", "array() as indices", "array() as values"
             )
             left_rows = left_rows.unionByName(listed, allowMissingColumns=True)
 
-        number = f"({tiles_before} + left_block) * {left.parts} + part"
+        number = f"{tiles_before} + left_block"
         return self._by_tile(left_rows, number).cogroup(self._by_tile(right_rows, number))
 
     def _in_blocks(self, rows: DataFrame, **id_columns: str) -> DataFrame:
@@ -121,26 +119,26 @@ class Grid:
         # Aliases give the columns an identity of their own when both sides come from one table.
         carried = [f"`{name}` as `{name}`" for name in rows.columns if not name.endswith("_blocks")]
         placed = rows.selectExpr(*carried, task).repartitionById(self.tasks, "task")
-        return placed.groupBy("task", "group", "part", "left_block", "right_block")
+        return placed.groupBy("task", "group", "left_block", "right_block")
 
 
 def _triangle_side(vectors: Vectors, most_pairs: float) -> int:
     cores = full_waves(vectors.rows.sparkSession, 1)
-    for_cores = (math.isqrt(1 + 16 * cores // vectors.parts) - 1) // 2
-    for_output = math.ceil(vectors.row_count / vectors.parts / math.sqrt(most_pairs))
+    for_cores = (math.isqrt(1 + 16 * cores) - 1) // 2
+    for_output = math.ceil(vectors.row_count / math.sqrt(most_pairs))
     return max(_block_count(vectors), for_cores, for_output)
 
 
 def _rectangle_sides(left: Vectors, right: Vectors, most_pairs: float) -> tuple[int, int]:
     """Further cuts go to the side with the larger blocks, so the lighter side is copied more."""
-    rows, columns, parts = _block_count(left), _block_count(right), left.parts
+    rows, columns = _block_count(left), _block_count(right)
 
     def left_is_larger() -> bool:
         return left.entry_count / rows > right.entry_count / columns
 
-    while left.row_count * right.row_count > rows * columns * parts**2 * most_pairs:
+    while left.row_count * right.row_count > rows * columns * most_pairs:
         rows, columns = (rows + 1, columns) if left_is_larger() else (rows, columns + 1)
-    tiles = full_waves(left.rows.sparkSession, rows * columns * parts) // parts
+    tiles = full_waves(left.rows.sparkSession, rows * columns)
     return (tiles // columns, columns) if left_is_larger() else (rows, tiles // rows)
 
 
@@ -148,13 +146,13 @@ def _spread(vectors: Vectors, copies: int) -> DataFrame:
     """The rows in enough partitions that no task has to write too many of their copies."""
     if copies <= COPIES_PER_TASK:
         return vectors.rows
-    writers = math.ceil(_block_count(vectors) * vectors.parts * copies / COPIES_PER_TASK)
+    writers = math.ceil(_block_count(vectors) * copies / COPIES_PER_TASK)
     return vectors.rows.repartition(min(writers, MAX_TASKS), "id")
 
 
 def _block_count(vectors: Vectors) -> int:
     load = max(vectors.entry_count / BLOCK_ENTRIES, vectors.row_count / BLOCK_VECTORS)
-    return max(1, math.ceil(load / vectors.parts))
+    return max(1, math.ceil(load))
 
 
 def _blocks_per_group(vectors: Vectors, name: str) -> DataFrame:

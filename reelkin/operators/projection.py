@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.blocks import Block, block_of, locate
-from reelkin.operators.vectors import PART_WIDTH, Vectors
+from reelkin.operators.vectors import Vectors
 
 Response = Callable[[np.ndarray], np.ndarray]
 
@@ -18,13 +18,11 @@ class Projector:
     """The non-zero vectors of a table as the rows of a matrix ``X``.
 
     A basis has one row for each of ``indices``, the indices in use. It is broadcast and results of
-    its shape are collected, so the space must not be wider than one part.
+    its shape are collected, so the feature count bounds both, whatever the number of vectors.
     """
 
     def __init__(self, vectors: Vectors):
-        if vectors.parts > 1:
-            raise ValueError(f"hash to at most {PART_WIDTH} features before projecting")
-        self.rows = vectors.rows.where(F.size("indices") > 0).select("id", "indices", "values")
+        self.rows = vectors.whole_rows().where(F.size("indices") > 0)
         used = vectors.entries().select("index").distinct().toArrow()
         self.indices = np.sort(used["index"].to_numpy())
 

@@ -30,6 +30,8 @@ Reducer = Callable[["Tile"], Columns]
 LEFT_OUT = -np.inf
 # A difference this small, relative to what was subtracted, may be nothing but float error.
 _CANCELLATION = 1e-9
+# The float error of a dot product, relative to the sum of its absolute products.
+_ROUNDING = 1e-14
 
 
 class Rules(NamedTuple):
@@ -38,6 +40,7 @@ class Rules(NamedTuple):
     listed: PairRule | None = None
     skip_self: bool = False
     penalize_met: bool = False
+    exact_zeros: bool = False
 
 
 @dataclass
@@ -59,7 +62,11 @@ class Tile:
         left, right = self._left_block, self._right_block
         if self.rules.penalize_met:
             left, right = _with_markers(left, self.left, 1), _with_markers(right, self.right, -1)
-        for slab in multiply(left, right.transposed()):
+        slabs = multiply(left, right.transposed())
+        if self.rules.exact_zeros and any((side.values < 0).any() for side in (left, right)):
+            left, right = (side._replace(values=np.abs(side.values)) for side in (left, right))
+            slabs = map(_without_noise, slabs, multiply(left, right.transposed()))
+        for slab in slabs:
             if self.rules.listed:
                 self._apply_listed(slab)
             if self.mirrored and not both_orders:
@@ -114,7 +121,10 @@ class Tile:
         for pair in np.flatnonzero(np.abs(rest) < _CANCELLATION * shares):
             own_indices, own = _vector(self.left, listed.rows[pair])
             indices, values = _vector(self.right, listed.cols[pair])
-            rest[pair] = own @ (values[locate(indices, own_indices)] - listed.values[pair] * own)
+            others = -listed.values[pair] * own
+            _, here, there = np.intersect1d(own_indices, indices, return_indices=True)
+            others[here] += values[there]
+            rest[pair] = own @ others
         return rest
 
 
@@ -124,15 +134,15 @@ def tile_function(
     """The function that Spark calls with the rows of each tile."""
 
     def reduce_tile(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        _, group, _, left_block, right_block = (value.as_py() for value in key)
+        _, group, left_block, right_block = (value.as_py() for value in key)
         pairs = None
         if rules.listed:
             is_pair = left["partner"].is_valid()
             pairs, left = left.filter(is_pair), left.filter(pc.invert(is_pair))
         if rules.listed == "only":
             left = left.filter(pc.is_in(left["id"], pairs["id"]))
-        left = left.sort_by("id")
-        right = left if one_sided and left_block == right_block else right.sort_by("id")
+        left = _whole_vectors(left)
+        right = left if one_sided and left_block == right_block else _whole_vectors(right)
         if not len(left) or not len(right):
             return schema.empty_table()
         kept = reducer(Tile(left, right, pairs, rules))
@@ -142,6 +152,25 @@ def tile_function(
     return reduce_tile
 
 
+def _whole_vectors(parts: pa.Table) -> pa.Table:
+    """One row per id, in ascending order, with the entries of all its parts."""
+    parts = parts.sort_by("id")
+    _, firsts = np.unique(parts["id"].to_numpy(), return_index=True)
+    if len(firsts) == len(parts):
+        return parts
+    vectors = parts.drop(["indices", "values"]).take(firsts)
+    for name in ("indices", "values"):
+        lists = parts[name].combine_chunks()
+        offsets = lists.offsets.take(np.append(firsts, len(parts)))
+        vectors = vectors.append_column(name, pa.ListArray.from_arrays(offsets, lists.values))
+    return vectors
+
+
+def _without_noise(slab: Slab, magnitudes: Slab) -> Slab:
+    slab.values[np.abs(slab.values) <= _ROUNDING * magnitudes.values] = 0
+    return slab
+
+
 def _block(vectors: pa.Table) -> Block:
     lists = (vectors[name].combine_chunks() for name in ("indices", "values"))
     return block_of(vectors["id"].to_numpy(), *lists)
@@ -175,12 +204,6 @@ def pairs_above(tile: Tile, bound: float) -> Columns:
         yield _cells(slab, *cells_where(slab.values > bound))
 
 
-def nonzero_pairs(tile: Tile) -> Columns:
-    """Left id, right id and dot product of the pairs that are not orthogonal."""
-    for slab in tile.slabs():
-        yield _cells(slab, *cells_where((slab.values != 0) & (slab.values > LEFT_OUT)))
-
-
 def best_per_left(tile: Tile, k: int | str, bound: float, places: int) -> Columns:
     """The best pairs of each left vector: ``k`` of them, or as many as its column ``k`` says."""
     wanted = tile.left[k].to_numpy() if isinstance(k, str) else np.full(len(tile.left), k)

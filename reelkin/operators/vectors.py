@@ -12,6 +12,8 @@ from reelkin.sources.scratch import materialize_measured
 # The most distinct indices that one row is planned to hold.
 PART_WIDTH = 1 << 17
 
+_SQUARE = "aggregate(values, 0d, (total, entry) -> total + entry * entry)"
+
 
 def _part_count(dimension: int) -> int:
     return max(1, math.ceil(dimension / PART_WIDTH))
@@ -23,7 +25,7 @@ class Vectors:
 
     ``dimension`` bounds the number of distinct indices in use. A space wider than ``PART_WIDTH``
     is split into parts by a hash of the index and a vector takes one row per part, so that no row
-    grows with the data. Vectors that are combined must have the same dimension.
+    grows with the data.
     """
 
     rows: DataFrame
@@ -91,11 +93,22 @@ class Vectors:
         complete = f"size(indices) = {self.dimension}"
         return self.rows.selectExpr("id", f"if({complete}, values, {filled}) as values")
 
+    def whole_rows(self) -> DataFrame:
+        """``(id, indices, values)`` with all parts of a vector in one row."""
+        if self.parts == 1:
+            return self.rows.select("id", "indices", "values")
+        parts = F.collect_list(F.struct("indices", "values"))
+        joined = [F.flatten(parts[name]).alias(name) for name in ("indices", "values")]
+        return self.rows.groupBy("id").agg(*joined)
+
+    def lengths(self) -> DataFrame:
+        """``(id, length)``: the Euclidean length of each vector."""
+        return self.rows.groupBy("id").agg(F.expr(f"sqrt(sum({_SQUARE})) as length"))
+
     def at_unit_length(self) -> "Vectors":
         """The same vectors scaled to length 1. Empty ones stay as they are."""
-        square = "aggregate(values, 0d, (total, entry) -> total + entry * entry)"
         scaled = F.expr("transform(values, entry -> entry / sqrt(square))")
-        measured = self.rows.selectExpr("*", f"sum({square}) over (partition by id) as square")
+        measured = self.rows.selectExpr("*", f"sum({_SQUARE}) over (partition by id) as square")
         return self.with_rows(measured.withColumn("values", scaled).drop("square"))
 
     def pick(self, chosen: DataFrame) -> "Vectors":

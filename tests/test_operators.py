@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelkin.operators import blocks, factorization, grid
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.projection import Projector
 from reelkin.operators.ranking import running_totals, top_per_group
 from reelkin.operators.similarity_join import pairs_in_groups, prefix_groups
 from reelkin.operators.vector_sums import sum_vectors
@@ -141,6 +142,15 @@ class TestSeveralParts:
         expected = [(0, (dots > 0).sum()), (1, (dots > 5).sum())]
         assert rows_of(products.count_above([0, 5])) == expected
 
+    def test_tiles_still_reduce_what_they_compute(self, spark):
+        crowd = DotProducts(vectors_of(spark, np.ones((200, 30)), unit=True))
+        assert crowd.links(0.5).count() < 5 * 200 and crowd.shortlist(1).count() < 5 * 200
+
+    def test_projections(self, spark):
+        matrix, basis = random_matrix(20, 30, 0.8, 9), random_matrix(30, 2, 1, 10)
+        projected = rows_of(Projector(vectors_of(spark, matrix)).project(basis))
+        assert projected == list(enumerate((matrix @ basis).tolist()))
+
 
 def test_factors_of_ids_too_hot_for_one_task_solve_the_same_problem(spark, monkeypatch):
     monkeypatch.setattr(factorization, "BLOCK_CELLS", 10)

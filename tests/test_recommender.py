@@ -161,3 +161,15 @@ class TestSparkMl:
         vectors = [MlVectors.dense([3e200, 0, 4e200]), MlVectors.sparse(9, {0: 3e-200, 2: 4e-200})]
         frame = spark.createDataFrame(list(enumerate(vectors)), ["user_id", "features"])
         assert rows_of(neighbours.all_pairs(ml_exchange.unit_vectors(frame))) == [(0, 1, 1.0)]
+
+    def test_orthogonal_vectors_are_no_neighbours_but_barely_alike_ones_are(self, spark):
+        pairs = [([1, 1, 2], [-4 * n, 6 * n - 2, 1 - n]) for n in range(1, 31)]
+        pairs.append(([1, 1e-10, 0], [0, 1e-10, -1]))
+        vectors = [
+            MlVectors.sparse(99, range(3 * number, 3 * number + 3), values)
+            for number, pair in enumerate(pairs)
+            for values in pair
+        ]
+        frame = spark.createDataFrame(list(enumerate(vectors)), ["user_id", "features"])
+        found = neighbours.nearest_neighbours(ml_exchange.unit_vectors(frame), 5)
+        assert rows_of(found) == [(60, 61, 0.0, 1), (61, 60, 0.0, 1)]
