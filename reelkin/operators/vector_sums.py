@@ -28,6 +28,8 @@ from reelkin.sources.scratch import materialize
 SUM_CELLS = 1 << 24
 # The number of vector entries that stream through one task.
 SHARD_ENTRIES = 1 << 26
+# Idle cores get shards of their own as long as each has at least this many.
+LEAST_SHARD_ENTRIES = 1 << 18
 
 _SCHEMA = "id bigint, part int, indices array<bigint>, values array<double>"
 _Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -46,14 +48,15 @@ def sum_vectors(
     A join and a grouped sum would shuffle one row per weight and vector entry. Instead, targets
     are hashed into blocks whose sums fit in memory and ids into shards, and each task adds one
     shard to one block. A target with a third of all weights is thus spread over all shards, and
-    so is an id over all blocks. ``target_count`` is needed only for this sizing.
+    so is an id over all blocks. A vector is copied once per block, so there are only as many of
+    those as memory requires. ``target_count`` is needed only for this sizing.
 
     A finished sum keeps its non-zero entries, or only its ``top`` positive ones, or only those
     ``above`` a bound.
     """
     spark, parts = weights.sparkSession, vectors.parts
     cells = target_count * min(vectors.dimension / parts, vectors.entry_count)
-    blocks = full_waves(spark, max(1, math.ceil(cells / SUM_CELLS)) * parts) // parts
+    blocks = max(1, math.ceil(cells / SUM_CELLS))
     keep = partial(_select, top=top, above=above)
 
     use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
@@ -65,11 +68,13 @@ def sum_vectors(
         .agg(F.collect_list(use).alias("uses"))
         .selectExpr("id", "block", "uses.target as targets", "uses.weight as weights")
     )
-    shards = 1
+    for_cores = full_waves(spark, 1) // (blocks * parts)
+    shards = max(1, min(for_cores, vectors.entry_count // LEAST_SHARD_ENTRIES))
     if vectors.entry_count > SHARD_ENTRIES:
         uses = materialize(uses)
         most_ids = uses.groupBy("block").count().agg(F.max("count")).first()[0] or 1
-        shards = math.ceil(most_ids * vectors.entry_count / vectors.row_count / SHARD_ENTRIES)
+        most_entries = most_ids * vectors.entry_count / vectors.row_count
+        shards = max(shards, math.ceil(most_entries / SHARD_ENTRIES))
     terms = uses.join(vectors.rows, "id")
     if shards == 1:
         return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, vectors, keep))
