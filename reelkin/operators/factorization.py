@@ -1,57 +1,52 @@
-"""Matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008)."""
+"""Matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008), by Spark's ALS."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.hashing import lot_of
+from reelkin.functions.hashing import shard_of
 from reelkin.operators.joins import broadcast_if_small
-from reelkin.operators.ranking import rank_rows
-from reelkin.operators.vector_sums import sum_vectors
-from reelkin.operators.vectors import Vectors
+from reelkin.operators.ranking import running_totals
 from reelkin.session import full_waves, run_together
 from reelkin.sources.scratch import materialize, materialize_measured
 
 # The number of observed cells in one of the blocks that Spark's ALS solves in one task.
 BLOCK_CELLS = 5_000_000
+# The most cells that one row or column of the fitted matrix is planned to have.
+STAND_IN_CELLS = 5_000_000
 
 _SCHEMA = "id bigint, factors array<double>"
 
 
 @dataclass(frozen=True)
 class _Side:
-    """The distinct ``ids`` of the rows or the columns, each with its number of ``cells``."""
+    """The rows or the columns: each ``id`` has ``stand_ins`` numbers that end at ``last``."""
 
     ids: DataFrame
-    id_count: int
     cell_count: int
-    most_cells: int
 
     @classmethod
     def of(cls, cells: DataFrame, key: str) -> "_Side":
-        ids, sizes = materialize_measured(
-            cells.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("cells")),
-            id_count=F.count("*"),
-            cell_count=F.sum("cells"),
-            most_cells=F.max("cells"),
+        counts, sizes = materialize_measured(
+            cells.groupBy(F.col(key).alias("id")).count(), ids=F.count("*"), cells=F.sum("count")
+        )
+        split = counts.select("id", F.ceil(F.col("count") / STAND_IN_CELLS).alias("stand_ins"))
+        last = {"last": F.col("stand_ins")}
+        numbered = materialize(running_totals(split, [], [F.col("id")], last, sizes["ids"]))
+        return cls(broadcast_if_small(numbered, sizes["ids"]), sizes["cells"])
+
+    def named(self, factors: DataFrame, rank: int) -> DataFrame:
+        """``(id, factors)``, as the mean of the factors of the id's stand-ins."""
+        numbers = F.sequence(F.col("last") - F.col("stand_ins") + 1, F.col("last"))
+        mean = F.array(*[F.avg(F.col("features")[place]) for place in range(rank)])
+        return (
+            self.ids.withColumn("number", F.explode(numbers))
+            .join(factors.withColumnRenamed("id", "number"), "number")
+            .groupBy("id")
+            .agg(mean.alias("factors"))
         )
-        return cls(ids, **sizes)
-
-    @property
-    def fits_blocks(self) -> bool:
-        return self.most_cells <= BLOCK_CELLS and self.id_count < 2**31
-
-    def numbered(self) -> DataFrame:
-        """``(id, number)`` with the 32-bit numbers that Spark's ALS needs."""
-        ranked = rank_rows(self.ids, [], [F.col("id")], "number", self.id_count)
-        numbers = materialize(ranked.select("id", F.col("number").cast("int")))
-        return broadcast_if_small(numbers, self.id_count)
 
 
 @dataclass(frozen=True)
@@ -67,34 +62,32 @@ class Factorization:
     def fit(self, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``(id, factors)`` of the rows and of the columns of (row, column, weight) cells.
 
-        Spark's ALS brings all cells of an id into one task. If some id has too many for that, the
-        same least-squares problems are set up from sums that are split over many tasks.
+        Spark's ALS brings all cells of an id into one task, so every id deals its cells out among
+        as many stand-ins as that takes: one, for all but the hottest. Each stand-in is a random
+        share of the id, and its cells count that many times more, so that it fits like the whole.
         """
-        spark, cells = cells.sparkSession, cells.toDF("row", "column", "rating")
+        spark, cells = cells.sparkSession, cells.toDF("row", "column", "weight")
         rows, columns = run_together(
             spark, lambda: _Side.of(cells, "row"), lambda: _Side.of(cells, "column")
         )
         if not rows.cell_count:
             return spark.createDataFrame([], _SCHEMA), spark.createDataFrame([], _SCHEMA)
-        if rows.fits_blocks and columns.fits_blocks:
-            return self._fit_in_blocks(cells, rows, columns)
-        return self._fit_by_sums(cells, rows, columns)
-
-    def _fit_in_blocks(
-        self, cells: DataFrame, rows: _Side, columns: _Side
-    ) -> tuple[DataFrame, DataFrame]:
-        row_numbers, column_numbers = run_together(
-            cells.sparkSession, rows.numbered, columns.numbered
-        )
+
+        def stand_in(own: str, other: str) -> Column:
+            return (F.col(f"{own}_last") - shard_of(other, F.col(f"{own}_count"))).cast("int")
+
+        shares = F.col("row_count") * F.col("column_count")
+        extra_weight = (1 + self.confidence * F.col("weight")) * shares - 1
         ratings = (
-            cells.join(row_numbers.toDF("row", "user"), "row")
-            .join(column_numbers.toDF("column", "item"), "column")
-            .select("user", "item", "rating")
+            cells.join(rows.ids.toDF("row", "row_count", "row_last"), "row")
+            .join(columns.ids.toDF("column", "column_count", "column_last"), "column")
+            .select(stand_in("row", "column"), stand_in("column", "row"), extra_weight)
+            .toDF("user", "item", "rating")
         )
-        blocks = full_waves(cells.sparkSession, rows.cell_count / BLOCK_CELLS)
+        blocks = full_waves(spark, rows.cell_count / BLOCK_CELLS)
         fitted = ALS(
             rank=self.rank,
-            alpha=self.confidence,
+            alpha=1.0,
             regParam=self.regularization,
             maxIter=self.passes,
             seed=self.seed,
@@ -103,55 +96,5 @@ class Factorization:
             numItemBlocks=blocks,
             checkpointInterval=4,
         ).fit(ratings)
-
-        def named(factors: DataFrame, numbers: DataFrame) -> DataFrame:
-            joined = numbers.join(factors.toDF("number", "factors"), "number")
-            return joined.select("id", F.col("factors").cast("array<double>"))
-
-        return named(fitted.userFactors, row_numbers), named(fitted.itemFactors, column_numbers)
-
-    def _fit_by_sums(
-        self, cells: DataFrame, rows: _Side, columns: _Side
-    ) -> tuple[DataFrame, DataFrame]:
-        start = [lot_of("id", self.seed + position) - 0.5 for position in range(self.rank)]
-        column_factors = columns.ids.select("id", F.array(*start).alias("factors"))
-        transposed = cells.select("column", "row", "rating")
-        for _ in range(self.passes):
-            row_factors = self._best_factors(cells, rows, column_factors)
-            column_factors = self._best_factors(transposed, columns, row_factors)
-        return row_factors, column_factors
-
-    def _best_factors(self, cells: DataFrame, side: _Side, fixed: DataFrame) -> DataFrame:
-        """The factors of the cells' first ids that fit best, given those of their second ids."""
-        outer = "flatten(transform(factors, one -> transform(factors, other -> one * other)))"
-        squares = Vectors.dense(fixed.selectExpr("id", outer), self.rank**2)
-        own, other, _ = cells.columns
-
-        def summed(vectors: Vectors, base: float, name: str) -> DataFrame:
-            weights = cells.select(own, other, base + self.confidence * F.col("rating"))
-            return sum_vectors(weights, vectors, side.id_count).as_arrays().toDF("id", name)
-
-        def over_all_fixed() -> list[float]:
-            return sum_vectors(fixed.selectExpr("0", "id", "1"), squares, 1).as_arrays().first()[1]
-
-        matrices, targets, background = run_together(
-            cells.sparkSession,
-            lambda: summed(squares, 0.0, "matrix"),
-            lambda: summed(Vectors.dense(fixed, self.rank), 1.0, "target"),
-            over_all_fixed,
-        )
-        solve = partial(_solve, background=np.array(background), penalty=self.regularization)
-        equations = side.ids.join(matrices, "id").join(targets, "id")
-        return materialize(equations.mapInArrow(solve, _SCHEMA))
-
-
-def _solve(
-    batches: Iterator[pa.RecordBatch], background: np.ndarray, penalty: float
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        targets = batch["target"].flatten().to_numpy().reshape(len(batch), -1, 1)
-        rank = targets.shape[1]
-        matrices = batch["matrix"].flatten().to_numpy().reshape(len(batch), -1) + background
-        matrices += penalty * np.outer(batch["cells"], np.eye(rank))
-        factors = np.linalg.solve(matrices.reshape(-1, rank, rank), targets)
-        yield pa.record_batch({"id": batch["id"], "factors": list(factors[:, :, 0])})
+        sides = (rows, fitted.userFactors), (columns, fitted.itemFactors)
+        return tuple(side.named(factors, self.rank) for side, factors in sides)

@@ -86,13 +86,6 @@ class Vectors:
         cells = F.inline(F.arrays_zip("indices", "values")).alias("index", "value")
         return self.rows.select("id", cells)
 
-    def as_arrays(self) -> DataFrame:
-        """The inverse of :meth:`dense`: ``(id, values)`` with the zeros filled in."""
-        value = "zeroifnull(get(values, int(array_position(indices, index)) - 1))"
-        filled = f"transform(sequence(0L, {self.dimension - 1}L), index -> {value})"
-        complete = f"size(indices) = {self.dimension}"
-        return self.rows.selectExpr("id", f"if({complete}, values, {filled}) as values")
-
     def whole_rows(self) -> DataFrame:
         """``(id, indices, values)`` with all parts of a vector in one row."""
         if self.parts == 1:

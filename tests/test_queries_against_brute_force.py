@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelkin.operators import factorization
 from reelkin.plans.catalogue import sql_of
 from tests.brute_force import Dense, buckets_of, read_watches, split_watches
 from tests.datasets import CUTOFF
@@ -272,3 +273,10 @@ class TestQueries:
     @pytest.mark.parametrize("data", ["empty"])
     def test_no_input_gives_no_rows(self, results, name, data):
         assert results[name, data].result().empty
+
+
+@pytest.mark.parametrize("name", ["learn_taste_factors", "recommend_by_taste_factors"])
+def test_factors_are_as_good_when_hot_ids_need_stand_ins(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(factorization, "STAND_IN_CELLS", 250)
+    assert read_watches(data_dirs["sf0.1"]).groupby("movie_id").user_id.nunique().max() > 1000
+    CHECKS[name](QUERIES[name](spark, data_dirs["sf0.1"]).toPandas(), data_dirs["sf0.1"])
