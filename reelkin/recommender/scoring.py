@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelkin.functions.hashing import shard_of
 from reelkin.functions.ordering import best_first
 from reelkin.operators.dot_products import DotProducts
-from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows, top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
@@ -55,28 +54,6 @@ def recommend_one_user(model: Model, user_id: int, k: int = LIST_LENGTH) -> Data
     return top_movies(score_movies(neighbours, model.matrix.cells), k)
 
 
-def recommend_niche_users(model: Model, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The lists of users who hold few or rare buckets, from those buckets' profile cells alone."""
-    cells = model.matrix.cells
-    units = model.user_vectors.entries().toDF("user_id", "bucket", "unit")
-    own = materialize(units.join(users, "user_id", "left_semi"))
-    buckets = broadcast_if_small(own.select("bucket").distinct(), model.feature_count)
-    profile_cells = (
-        units.join(buckets, "bucket")
-        .join(cells, "user_id")
-        .groupBy("bucket", "movie_id")
-        .agg(F.sum(F.col("unit") * F.col("weight")).alias("total"))
-    )
-    from_others = F.col("total") - F.col("unit") * F.zeroifnull("weight")
-    scores = (
-        own.join(profile_cells, "bucket")
-        .join(cells, PAIR, "left")
-        .groupBy(PAIR)
-        .agg(F.sum(F.col("unit") * from_others).alias("score"))
-    )
-    return top_movies(scores.where(F.col("score") > 0), k)
-
-
 def user_scores(model: Model, targets: Vectors, own_cells: DataFrame) -> DotProducts:
     """The scores of stored users, none of whom counts as their own neighbour."""
     return DotProducts(targets, model.movie_profiles).discounting(own_cells.select(CELL))

@@ -69,7 +69,6 @@ def test_every_route_gives_the_same_lists(model):
     by_pairs = neighbours.neighbours_in(neighbours.all_pairs(model.user_vectors), everybody)
     for lists in (
         scoring.recommend_users(model),
-        scoring.recommend_niche_users(model, everybody),
         scoring.top_movies(scoring.score_movies(by_pairs, model.matrix.cells)),
         scoring.recommend_from_neighbours(model.matrix, by_pairs),
     ):
