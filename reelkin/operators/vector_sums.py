@@ -20,7 +20,7 @@ from reelkin.operators.blocks import (
     locate,
     steps,
 )
-from reelkin.operators.vectors import Vectors
+from reelkin.operators.vectors import ROWS_SCHEMA, Vectors
 from reelkin.session import MAX_TASKS, full_waves
 from reelkin.sources.scratch import materialize
 
@@ -31,7 +31,6 @@ SHARD_ENTRIES = 1 << 26
 # Idle cores get shards of their own as long as each has at least this many.
 LEAST_SHARD_ENTRIES = 1 << 18
 
-_SCHEMA = "id bigint, part int, indices array<bigint>, values array<double>"
 _Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -42,6 +41,7 @@ def sum_vectors(
     *,
     top: int | None = None,
     above: float | None = None,
+    path: str | None = None,
 ) -> Vectors:
     """For each target, the sum of ``weight * vector`` over three columns (target, id, weight).
 
@@ -52,7 +52,7 @@ def sum_vectors(
     those as memory requires. ``target_count`` is needed only for this sizing.
 
     A finished sum keeps its non-zero entries, or only its ``top`` positive ones, or only those
-    ``above`` a bound.
+    ``above`` a bound. With a ``path``, the sums are stored there.
     """
     spark, parts = weights.sparkSession, vectors.parts
     cells = target_count * min(vectors.dimension / parts, vectors.entry_count)
@@ -77,7 +77,7 @@ def sum_vectors(
         shards = max(shards, math.ceil(most_entries / SHARD_ENTRIES))
     terms = uses.join(vectors.rows, "id")
     if shards == 1:
-        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, vectors, keep))
+        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, vectors, keep), path)
 
     tile = F.col("block").cast("long") * shards + shard_of("id", shards)
     partial_sums = _sum_tiles(terms, tile, blocks * shards, vectors, _select).selectExpr(
@@ -85,7 +85,7 @@ def sum_vectors(
     )
     mergers = full_waves(spark, max(blocks, cells * shards / SHARD_ENTRIES))
     merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, vectors, keep)
-    return vectors.with_rows(merged)
+    return vectors.with_rows(merged, path)
 
 
 def _sum_tiles(
@@ -104,7 +104,7 @@ def _sum_tiles(
         .selectExpr("*", f"int(tile % {tasks}) as task")
         .repartitionById(tasks, "task")
         .groupBy("task", "tile")
-        .applyInArrow(sum_tile, _SCHEMA)
+        .applyInArrow(sum_tile, ROWS_SCHEMA)
     )
 
 

@@ -3,14 +3,16 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
-from reelkin.sources.scratch import materialize_measured
+from reelkin.sources.parquet import store_parquet
+from reelkin.sources.scratch import materialize
 
 # The most distinct indices that one row is planned to hold.
 PART_WIDTH = 1 << 17
+ROWS_SCHEMA = "id bigint, part int, indices array<bigint>, values array<double>"
 
 _SQUARE = "aggregate(values, 0d, (total, entry) -> total + entry * entry)"
 
@@ -34,12 +36,13 @@ class Vectors:
     entry_count: int
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, dimension: int) -> "Vectors":
-        """Materialize and measure rows that are already in the packed layout."""
-        stored, sizes = materialize_measured(
-            rows, row_count=F.count("*"), entry_count=F.sum(F.size("indices"))
-        )
-        return cls(stored, dimension, **sizes)
+    def from_rows(cls, rows: DataFrame, dimension: int, path: str | None = None) -> "Vectors":
+        """Materialize and measure rows in the packed layout, as a table at ``path`` if given."""
+        sizes = Observation()
+        entries = F.sum(F.size("indices")).alias("entries")
+        watched = rows.observe(sizes, F.count("*").alias("rows"), entries)
+        stored = materialize(watched) if path is None else store_parquet(watched, path)
+        return cls(stored, dimension, *[sizes.get.get(name) or 0 for name in ("rows", "entries")])
 
     @classmethod
     def dense(cls, arrays: DataFrame, length: int) -> "Vectors":
@@ -48,7 +51,9 @@ class Vectors:
         return cls.from_rows(arrays.toDF("id", "values").selectExpr("*", *layout), length)
 
     @classmethod
-    def pack(cls, entries: DataFrame, dimension: int, unit: bool = False) -> "Vectors":
+    def pack(
+        cls, entries: DataFrame, dimension: int, unit: bool = False, path: str | None = None
+    ) -> "Vectors":
         """Gather three columns (id, index, value), unique in id and index, into vectors.
 
         Zeros are dropped, but an id that has only zeros stays as an empty vector. With ``unit``,
@@ -74,7 +79,12 @@ class Vectors:
                 packed = packed.withColumn("square", F.sum("square").over(Window.partitionBy("id")))
             values = "transform(cells.value, entry -> entry / sqrt(square))"
         rows = packed.selectExpr("id", "part", "cells.index as indices", f"{values} as values")
-        return cls.from_rows(rows, dimension)
+        return cls.from_rows(rows, dimension, path)
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        """What has to be recorded beside stored rows in order to use them again."""
+        return {name: getattr(self, name) for name in ("dimension", "row_count", "entry_count")}
 
     @property
     def parts(self) -> int:
@@ -108,6 +118,6 @@ class Vectors:
         """One copy of a vector for each row of ``chosen`` with its ``id``, plus those columns."""
         return self.with_rows(self.rows.join(chosen, "id"))
 
-    def with_rows(self, rows: DataFrame) -> "Vectors":
+    def with_rows(self, rows: DataFrame, path: str | None = None) -> "Vectors":
         """Other vectors in the same space."""
-        return Vectors.from_rows(rows, self.dimension)
+        return Vectors.from_rows(rows, self.dimension, path)

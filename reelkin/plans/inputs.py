@@ -10,7 +10,7 @@ from reelkin.operators.vectors import Vectors
 from reelkin.recommender.features import Idf, fit_features, term_frequencies
 from reelkin.recommender.matrix import WatchedMatrix, matrix_cells, watch_entries
 from reelkin.recommender.model import Model
-from reelkin.recommender.store import save_model
+from reelkin.recommender.store import fit_and_save
 from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.tables import read_table
 from reelkin.sources.text_log import write_lines
@@ -50,10 +50,10 @@ class Inputs:
     def model(self) -> Model:
         return Model.train(self.table("watches"))
 
-    def model_folder(self) -> str:
+    def model_folder(self, for_scoring: bool = True) -> str:
         """Train on all watches and store the model in a new folder."""
         folder = scratch_folder(self.spark, "model")
-        save_model(self.model(), folder)
+        fit_and_save(self.cells(), folder, for_scoring=for_scoring)
         return folder
 
     def log_folder(self) -> str:

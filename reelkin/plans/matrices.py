@@ -183,7 +183,8 @@ def encode_new_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     A bucket that training never saw gets the highest weight there is.
     """
     inputs = Inputs(spark, data_dir)
-    return load_model(spark, inputs.model_folder()).encode(inputs.table("new_baskets"))
+    model = load_model(spark, inputs.model_folder(for_scoring=False))
+    return model.encode(inputs.table("new_baskets"))
 
 
 ENCODE_NEW_BASKETS_SQL = f"WITH {sql.BASKET_SCORES} FROM basket_features"

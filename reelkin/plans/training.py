@@ -7,14 +7,20 @@ from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import CUTOFF, Inputs
 from reelkin.recommender import jobs
 from reelkin.recommender.inspection import check_model, describe_users
-from reelkin.recommender.model import Model
-from reelkin.recommender.store import load_model, save_model
+from reelkin.recommender.matrix import matrix_cells
+from reelkin.recommender.store import fit_and_save, load_model
 from reelkin.recommender.updates import merge_watches, replace_baskets
 from reelkin.settings import Settings
 from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.text_log import bad_lines
 
 
+def _from_text_log(spark: SparkSession, data_dir: str) -> Settings:
+    """Settings for a model that scores one user at most, and so needs no movie profiles."""
+    log_folder = Inputs(spark, data_dir).log_folder()
+    return Settings(log_folder, scratch_folder(spark, "model"), for_scoring=False)
+
+
 def ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and movie of every well-formed line of the text log, stored as Parquet.
 
@@ -44,8 +50,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the job behind all scoring. Weights are left unnormalised, and zeros stay.
     """
-    log_folder = Inputs(spark, data_dir).log_folder()
-    return jobs.train(spark, log_folder, scratch_folder(spark, "model")).features
+    return jobs.train(spark, settings=_from_text_log(spark, data_dir)).features
 
 
 TRAIN_MODEL_SQL = f"WITH {sql.PARSED_LINES}, {sql.model('valid_lines')} FROM features"
@@ -56,8 +61,8 @@ def train_and_recommend_random_user(spark: SparkSession, data_dir: str) -> DataF
 
     It serves as a smoke test of a whole deployment.
     """
-    settings = Settings(Inputs(spark, data_dir).log_folder(), scratch_folder(spark, "model"))
-    return jobs.train_and_score(spark, settings).select("rank", "user_id", "movie_id", "score")
+    lists = jobs.train_and_score(spark, _from_text_log(spark, data_dir))
+    return lists.select("rank", "user_id", "movie_id", "score")
 
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +70,10 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show that nothing of the predecessor is left in the folder.
     """
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "model")
-    jobs.train(spark, inputs.log_folder(), folder)
-    save_model(inputs.model(), folder)
-    return describe_users(load_model(spark, folder))
+    settings = _from_text_log(spark, data_dir)
+    jobs.train(spark, settings=settings)
+    fit_and_save(Inputs(spark, data_dir).cells(), settings.model_folder)
+    return describe_users(load_model(spark, settings.model_folder))
 
 
 RETRAIN_MODEL_SQL = f"""
@@ -107,7 +112,7 @@ def merge_new_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     watches, folder = Inputs(spark, data_dir).table("watches"), scratch_folder(spark, "model")
     earlier = F.col("received_at") < CUTOFF
-    save_model(Model.train(watches.where(earlier)), folder)
+    fit_and_save(matrix_cells(watches.where(earlier)), folder)
     return merge_watches(folder, watches.where(~earlier), batch=f"since-{CUTOFF:%F}").features
 
 

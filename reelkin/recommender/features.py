@@ -60,10 +60,12 @@ class Idf:
         """Add ``weight = tf * idf``. A bucket unseen in training gets the highest IDF there is."""
         return self._look_up(tf).select(*tf.columns, (F.col("tf") * F.col("idf")).alias("weight"))
 
-    def unit_vectors(self, features: DataFrame, owner: str = "user_id") -> Vectors:
+    def unit_vectors(
+        self, features: DataFrame, owner: str = "user_id", path: str | None = None
+    ) -> Vectors:
         """Weighted features as vectors of unit length, whose dot products are cosines."""
         entries = features.select(owner, "bucket", "weight")
-        return Vectors.pack(entries, self.used_buckets, unit=True)
+        return Vectors.pack(entries, self.used_buckets, unit=True, path=path)
 
     def store(self, path: str) -> DataFrame:
         """Write a row for every bucket, used or not, over any earlier output and read them back."""

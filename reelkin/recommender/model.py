@@ -21,6 +21,8 @@ class Model:
     """The watched matrix, the fitted IDF and the ``(user_id, bucket, tf, weight)`` features.
 
     ``version`` identifies the content, and ``batches`` names the updates merged since training.
+    ``changes`` tells how far a change feed has got with each user. ``prepared`` has the user
+    vectors and movie profiles of a model that was stored with them.
     """
 
     matrix: WatchedMatrix
@@ -28,6 +30,8 @@ class Model:
     features: DataFrame
     version: str = field(default_factory=lambda: uuid.uuid4().hex)
     batches: tuple[str, ...] = ()
+    changes: DataFrame | None = None
+    prepared: dict[str, Vectors] = field(default_factory=dict)
 
     @classmethod
     def train(cls, watches: DataFrame, feature_count: int = DEFAULT_FEATURE_COUNT) -> "Model":
@@ -63,7 +67,7 @@ class Model:
     @cached_property
     def user_vectors(self) -> Vectors:
         """Every user's TF-IDF vector at unit length, so that a dot product is a cosine."""
-        return self.idf.unit_vectors(self.features)
+        return self.prepared.get("user_vectors") or self.idf.unit_vectors(self.features)
 
     @cached_property
     def movie_profiles(self) -> Vectors:
@@ -73,12 +77,12 @@ class Model:
         product with its profile. Scoring therefore never compares users with each other, and its
         cost per user does not depend on the size of the audience.
         """
-        return self.profiles_from(self.matrix.cells)
+        return self.prepared.get("movie_profiles") or self.profiles_from(self.matrix.cells)
 
-    def profiles_from(self, cells: DataFrame) -> Vectors:
+    def profiles_from(self, cells: DataFrame, path: str | None = None) -> Vectors:
         """The profiles of only those movies whose matrix cells are given."""
         watches = cells.select("movie_id", "user_id", "weight")
-        return sum_vectors(watches, self.user_vectors, self.matrix.movie_count)
+        return sum_vectors(watches, self.user_vectors, self.matrix.movie_count, path=path)
 
     def vectors_of(self, users: DataFrame | None) -> Vectors:
         """The unit vectors of the stored users named in a ``user_id`` column, or of everybody."""

@@ -11,34 +11,42 @@ from reelkin.recommender.model import Model
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists, user_scores
 from reelkin.sources import files
 from reelkin.sources.keyed_table import KeyedTable
-from reelkin.sources.parquet import store_parquet
+from reelkin.sources.parquet import read_parquet, store_parquet
 from reelkin.sources.scratch import materialize, materialize_measured
+from reelkin.sources.slots import Slots
 
 LISTS_SCHEMA = "user_id bigint, movie_id bigint, score double, rank int"
-# The most users whose scoring is lost if the application stops.
-BATCH_USERS = 50_000_000
+# A stop loses one batch. Batches are planned for this many users, within these counts.
+BATCH_USERS = 1_000_000
+FEWEST_BATCHES, MOST_BATCHES = 2, 200
 
 
-def publish_audience(
-    model: Model, folder: str, k: int = LIST_LENGTH, batch_users: int = BATCH_USERS
-) -> DataFrame:
-    """Write every user's list to ``<folder>/lists`` in place of earlier output, and return it.
+def publish_audience(model: Model, folder: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Publish every user's list in place of earlier output, and return the published table.
 
     Users are scored in batches, and each finished batch gets a receipt. Another attempt with the
-    same model and settings keeps those batches and computes the others.
+    same model and ``k`` keeps those batches and computes the others. Readers get the earlier table
+    until all batches are there, and no row is written twice.
     """
-    spark = model.spark
-    count = max(1, math.ceil(model.matrix.user_count / batch_users))
+    spark, slots = model.spark, Slots.of(model.spark, folder)
+    count = min(max(math.ceil(model.matrix.user_count / BATCH_USERS), FEWEST_BATCHES), MOST_BATCHES)
     receipt = {"model": model.version, "k": k, "batches": count}
-    batches = [f"{folder}/batches/{number}" for number in range(count)]
-    for number, batch in enumerate(batches):
+    for number in range(count):
+        batch = f"{slots.spare}/batch={number}"
         receipt_file = f"{batch}/_receipt.json"
         if files.exists(spark, receipt_file) and files.read_json(spark, receipt_file) == receipt:
             continue
+        if number == 0:
+            slots.empty_spare()
         store_parquet(_score_batch(model, number, count, k), batch, LISTS_SCHEMA)
         files.create_json(spark, receipt_file, receipt)
-    lists = spark.read.schema(LISTS_SCHEMA).parquet(*batches)
-    return store_parquet(lists, f"{folder}/lists", LISTS_SCHEMA)
+    slots.commit(receipt)
+    return published_audience(spark, folder)
+
+
+def published_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`publish_audience` last finished."""
+    return read_parquet(spark, Slots.of(spark, folder).live, LISTS_SCHEMA).drop("batch")
 
 
 def _score_batch(model: Model, number: int, count: int, k: int) -> DataFrame:
@@ -46,7 +54,7 @@ def _score_batch(model: Model, number: int, count: int, k: int) -> DataFrame:
         return rows.where(F.pmod(F.hash(user), F.lit(count)) == number)
 
     users = model.user_vectors
-    targets = users.with_rows(members(users.rows, "id")) if count > 1 else users
+    targets = users.with_rows(members(users.rows, "id"))
     return as_lists(user_scores(model, targets, members(model.matrix.cells, "user_id")).best(k))
 
 

@@ -1,25 +1,27 @@
 """Saving and loading models.
 
-A model folder holds one Parquet table per artifact and numbered manifests. The newest manifest
-says where the artifacts are and which files they consist of. It is created only after all of them
-are written, so a half-written or mixed model never loads.
+A model folder has two slots, each with one Parquet table per artifact. A new model is written once,
+to the slot that is not in use. Only then does a manifest say which files it consists of, so a
+half-written or mixed model never loads. The earlier model's slot is emptied afterwards.
 """
 
 import hashlib
 import posixpath
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from reelkin.recommender.features import Idf
+from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
+from reelkin.operators.vectors import ROWS_SCHEMA, Vectors
+from reelkin.recommender.features import Idf, term_frequencies
 from reelkin.recommender.matrix import CELLS_SCHEMA, WatchedMatrix
 from reelkin.recommender.model import Model
 from reelkin.session import run_together
-from reelkin.sources import files
 from reelkin.sources.parquet import read_parquet, store_parquet
-from reelkin.sources.scratch import scratch_folder
+from reelkin.sources.slots import Slots
 
 ARTIFACT_SCHEMAS = {
     "matrix": CELLS_SCHEMA,
@@ -27,40 +29,72 @@ ARTIFACT_SCHEMAS = {
     "idf": "bucket int, doc_freq bigint, idf double",
     "features": "user_id bigint, bucket int, tf bigint, weight double",
 }
+CHANGES_SCHEMA = "user_digest string, changed_at timestamp, change_id bigint"
+
+_SCHEMAS = ARTIFACT_SCHEMAS | {
+    "user_vectors": ROWS_SCHEMA,
+    "movie_profiles": ROWS_SCHEMA,
+    "changes": CHANGES_SCHEMA,
+}
 
 
 class ModelError(RuntimeError):
     """A stored model is missing, incomplete, damaged or inconsistent."""
 
 
-def save_model(model: Model, folder: str) -> Model:
+def save_model(model: Model, folder: str, for_scoring: bool = True) -> Model:
     """Store a model in place of whatever the folder held, and return the stored copy.
 
-    An earlier model is not overwritten while the manifest points to it. The new one is first
-    published from the shared scratch folder, and only then copied home. Wherever the job stops,
-    one whole model loads, and once it has finished no data of the earlier one is left.
+    Wherever the job stops, one whole model loads, and once it has finished no data of the earlier
+    one is left. With ``for_scoring``, the unit vectors and movie profiles are stored as well, so
+    that no scoring job has to work them out.
     """
-    if _manifests(model.spark, folder) and not _is_staged(model.spark, folder):
-        model = _publish(model, folder, staging=scratch_folder(model.spark, "staged-model"))
-    return _publish(model, folder, staging=None)
-
-
-def finish_save(spark: SparkSession, folder: str) -> Model:
-    """Load a model, first copying it home if a save stopped before that step."""
-    model = load_model(spark, folder)
-    return _publish(model, folder, staging=None) if _is_staged(spark, folder) else model
+    slots = _opened(model.spark, folder)
+    return _finish(replace(model, matrix=_store_matrix(model, slots)), slots, for_scoring)
+
+
+def fit_and_save(
+    cells: DataFrame,
+    folder: str,
+    feature_count: int = DEFAULT_FEATURE_COUNT,
+    for_scoring: bool = True,
+    tf: DataFrame | None = None,
+    **history,
+) -> Model:
+    """Like :func:`save_model` for the model of some matrix cells, without any copy in between.
+
+    The term frequencies follow from the cells unless given. ``history`` sets the model's
+    ``batches`` and ``changes``.
+    """
+    slots = _opened(cells.sparkSession, folder)
+    cells = _store(slots, "matrix", cells)
+    tf = term_frequencies(cells, feature_count) if tf is None else tf
+    matrix, idf = run_together(
+        slots.spark, lambda: WatchedMatrix.over(cells), lambda: Idf.fit(tf, feature_count)
+    )
+    return _finish(Model(matrix, idf, idf.weigh(tf), **history), slots, for_scoring)
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load all artifacts with their schemas, raising a :class:`ModelError` that names a bad one."""
-    manifest = _newest_manifest(spark, folder)
-    tables = {name: _load_artifact(spark, folder, manifest, name) for name in ARTIFACT_SCHEMAS}
+    slots = Slots.of(spark, folder)
+    manifest = slots.manifest()
+    if manifest is None:
+        raise ModelError(f"no finished model in {folder}: its manifest is missing")
+    tables = {name: _load(slots, name, record) for name, record in manifest["artifacts"].items()}
     settings = first_row("hashing", tables["hashing"])
     if settings is None or settings.feature_count != manifest["feature_count"]:
         raise ModelError(f"artifact 'hashing' in {folder} has the wrong feature count")
     return _assemble(manifest, tables)
 
 
+def load_for_update(spark: SparkSession, folder: str) -> Model:
+    """Load a model, and clear away what a save that stopped may have left beside it."""
+    model = load_model(spark, folder)
+    _opened(spark, folder)
+    return model
+
+
 def first_row(artifact: str, frame: DataFrame) -> Row | None:
     """Run a query on an artifact, blaming that artifact if its files cannot be read."""
     try:
@@ -69,20 +103,50 @@ def first_row(artifact: str, frame: DataFrame) -> Row | None:
         raise ModelError(f"artifact '{artifact}' is unreadable") from error
 
 
-def _publish(model: Model, folder: str, staging: str | None) -> Model:
-    spark = model.spark
+def read_artifact(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """Read a table, naming the artifact if it is missing."""
+    try:
+        return read_parquet(spark, path, schema)
+    except FileNotFoundError as error:
+        raise ModelError(f"artifact '{name}' is missing from {path}") from error
+
+
+def _opened(spark: SparkSession, folder: str) -> Slots:
+    slots = Slots.of(spark, folder)
+    slots.empty_spare()
+    return slots
+
+
+def _store(slots: Slots, name: str, frame: DataFrame) -> DataFrame:
+    return store_parquet(frame, f"{slots.spare}/{name}", _SCHEMAS[name])
+
+
+def _store_matrix(model: Model, slots: Slots) -> WatchedMatrix:
+    return replace(model.matrix, cells=_store(slots, "matrix", model.matrix.cells))
+
+
+def _store_vectors(model: Model, slots: Slots) -> dict[str, Vectors]:
+    users = model.idf.unit_vectors(model.features, path=f"{slots.spare}/user_vectors")
+    prepared = replace(model, prepared={"user_vectors": users})
+    profiles = prepared.profiles_from(model.matrix.cells, f"{slots.spare}/movie_profiles")
+    return {"user_vectors": users, "movie_profiles": profiles}
+
+
+def _finish(model: Model, slots: Slots, for_scoring: bool) -> Model:
+    """Write the other artifacts of a model whose matrix is in the spare slot, and commit."""
     frames = {
-        "matrix": model.matrix.cells,
-        "hashing": spark.sql("SELECT ? AS feature_count", [model.feature_count]),
+        "hashing": model.spark.sql("SELECT ? AS feature_count", [model.feature_count]),
         "idf": model.idf.buckets,
         "features": model.features,
+        **({} if model.changes is None else {"changes": model.changes}),
     }
-    number = 1 + max(_manifests(spark, folder), default=0)
-    writes = [
-        partial(store_parquet, frame, f"{staging or folder}/{name}", ARTIFACT_SCHEMAS[name])
-        for name, frame in frames.items()
-    ]
-    tables = dict(zip(frames, run_together(spark, *writes)))
+    vectors, *written = run_together(
+        model.spark,
+        lambda: _store_vectors(model, slots) if for_scoring else {},
+        *[partial(_store, slots, name, frame) for name, frame in frames.items()],
+    )
+    tables = {"matrix": model.matrix.cells, **dict(zip(frames, written))}
+    tables |= {name: stored.rows for name, stored in vectors.items()}
     manifest = {
         "version": model.version,
         "batches": model.batches,
@@ -90,12 +154,12 @@ def _publish(model: Model, folder: str, staging: str | None) -> Model:
         "user_count": model.matrix.user_count,
         "movie_count": model.matrix.movie_count,
         "used_buckets": model.idf.used_buckets,
-        "staging": staging,
+        "vectors": {name: stored.sizes for name, stored in vectors.items()},
         "artifacts": {
             name: {"location": name, "files": _fingerprint(table)} for name, table in tables.items()
         },
     }
-    files.create_json(spark, f"{folder}/manifests/{number:08}.json", manifest)
+    slots.commit(manifest)
     return _assemble(manifest, tables)
 
 
@@ -107,16 +171,14 @@ def _assemble(manifest: dict, tables: dict[str, DataFrame]) -> Model:
         tables["features"],
         manifest["version"],
         tuple(manifest["batches"]),
+        tables.get("changes"),
+        {name: Vectors(tables[name], **sizes) for name, sizes in manifest["vectors"].items()},
     )
 
 
-def _load_artifact(spark: SparkSession, folder: str, manifest: dict, name: str) -> DataFrame:
-    record = manifest["artifacts"][name]
-    path = f"{manifest['staging'] or folder}/{record['location']}"
-    try:
-        table = read_parquet(spark, path, ARTIFACT_SCHEMAS[name])
-    except FileNotFoundError as error:
-        raise ModelError(f"artifact '{name}' is missing from {path}") from error
+def _load(slots: Slots, name: str, record: dict) -> DataFrame:
+    path = f"{slots.live}/{record['location']}"
+    table = read_artifact(slots.spark, name, path, _SCHEMAS[name])
     if _fingerprint(table) != record["files"]:
         raise ModelError(f"artifact '{name}' at {path} is incomplete or from another model")
     return table
@@ -126,19 +188,3 @@ def _fingerprint(table: DataFrame) -> str:
     """A digest of a table's file names, which Spark makes unique to the job that wrote them."""
     names = sorted(map(posixpath.basename, table.inputFiles()))
     return hashlib.sha256("\n".join(names).encode()).hexdigest()
-
-
-def _manifests(spark: SparkSession, folder: str) -> dict[int, str]:
-    paths = files.matching(spark, f"{folder}/manifests/*.json")
-    return {int(posixpath.basename(path).removesuffix(".json")): path for path in paths}
-
-
-def _newest_manifest(spark: SparkSession, folder: str) -> dict:
-    manifests = _manifests(spark, folder)
-    if not manifests:
-        raise ModelError(f"no finished model in {folder}: its manifest is missing")
-    return files.read_json(spark, manifests[max(manifests)])
-
-
-def _is_staged(spark: SparkSession, folder: str) -> bool:
-    return _newest_manifest(spark, folder)["staging"] is not None

@@ -1,7 +1,5 @@
 """Bringing a stored model up to date without the log that it was trained on."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from reelkin.operators.ranking import top_per_group
 from reelkin.recommender.features import term_frequencies
 from reelkin.recommender.matrix import basket_entries, matrix_cells
 from reelkin.recommender.model import Model
-from reelkin.recommender.store import finish_save, save_model
+from reelkin.recommender.store import fit_and_save, load_for_update
 from reelkin.sources.scratch import materialize
 
 
@@ -19,38 +17,39 @@ def merge_watches(folder: str, watches: DataFrame, batch: str) -> Model:
     The name of the ``batch`` is recorded together with the result, so that a batch that has been
     merged already is skipped.
     """
-    model = finish_save(watches.sparkSession, folder)
+    model = load_for_update(watches.sparkSession, folder)
     if batch in model.batches:
         return model
     arrived = materialize(matrix_cells(watches))
     cells = _added(model.matrix.cells, arrived, "weight")
     tf = _added(model.features.drop("weight"), term_frequencies(arrived, model.feature_count), "tf")
-    return _refit(replace(model, batches=(*model.batches, batch)), cells, tf, folder)
+    return _refit(model, cells, tf, folder, batches=(*model.batches, batch), changes=model.changes)
 
 
 def replace_baskets(folder: str, changes: DataFrame) -> Model:
     """Give each user in a change feed the basket of their latest change, erasing them if empty.
 
-    The model keeps no record of who changed or when, so that an erased user leaves no trace. A
-    feed that brings a late change must therefore bring that user's newer ones again.
+    The time and number of each user's latest change are stored with the model, so that an older
+    one in a later feed has no effect. They are filed under a digest of the user's id, and are all
+    that stays of an erased user. Ties in time go to the highest ``change_id``.
     """
-    model = finish_save(changes.sparkSession, folder)
-    latest = materialize(latest_changes(changes))
-    new_cells = matrix_cells(basket_entries(latest, "user_id"))
+    model = load_for_update(changes.sparkSession, folder)
+    named = changes.where(F.col("user_id").isNotNull())
+    known = named.withColumn("user_digest", F.sha2(F.col("user_id").cast("string"), 256))
+    if model.changes is not None:
+        known = known.unionByName(model.changes, allowMissingColumns=True)
+    # A stored change has no user id, and wins against its own redelivery.
+    newest_first = [F.desc("changed_at"), F.desc("change_id"), F.asc_nulls_first("user_id")]
+    latest = materialize(top_per_group(known, ["user_digest"], newest_first, 1))
+    fresh = latest.where(F.col("user_id").isNotNull())
+    new_cells = matrix_cells(basket_entries(fresh, "user_id"))
 
     def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(latest, "user_id", "left_anti").unionByName(new)
+        return stored.join(fresh, "user_id", "left_anti").unionByName(new)
 
     cells = replaced(model.matrix.cells, new_cells)
     tf = replaced(model.features.drop("weight"), term_frequencies(new_cells, model.feature_count))
-    return _refit(model, cells, tf, folder)
-
-
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """``(user_id, movie_ids)`` of each user's latest change, ties to the highest ``change_id``."""
-    newest_first = [F.desc("changed_at"), F.desc("change_id")]
-    named = changes.where(F.col("user_id").isNotNull())
-    return top_per_group(named, ["user_id"], newest_first, 1).select("user_id", "movie_ids")
+    return _refit(model, cells, tf, folder, batches=model.batches, changes=latest)
 
 
 def _added(stored: DataFrame, new: DataFrame, amount: str) -> DataFrame:
@@ -58,6 +57,5 @@ def _added(stored: DataFrame, new: DataFrame, amount: str) -> DataFrame:
     return stored.unionByName(new).groupBy(key).agg(F.sum(amount).alias(amount))
 
 
-def _refit(model: Model, cells: DataFrame, tf: DataFrame, folder: str) -> Model:
-    fitted = Model.from_counts(materialize(cells), tf, model.feature_count)
-    return save_model(replace(fitted, batches=model.batches), folder)
+def _refit(model: Model, cells: DataFrame, tf: DataFrame, folder: str, **history) -> Model:
+    return fit_and_save(cells, folder, model.feature_count, bool(model.prepared), tf, **history)

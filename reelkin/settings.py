@@ -17,6 +17,7 @@ class Settings:
     partitions: int | None = None
     strict: bool = False
     spark_options: dict[str, str] = field(default_factory=dict)
+    for_scoring: bool = True
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":

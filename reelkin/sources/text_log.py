@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.log_lines import fault_of, ids_of
 from reelkin.sources import files
-from reelkin.sources.parquet import store_parquet
+from reelkin.sources.parquet import read_parquet, store_parquet
+from reelkin.sources.scratch import materialize
 
 PAIRS_SCHEMA = "user_id bigint, movie_id bigint"
 QUARANTINE_SCHEMA = "file_name string, line string, reason string"
@@ -40,22 +41,44 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("reason").isNotNull()).drop("user_id", "movie_id")
 
 
-def read_log(
-    spark: SparkSession,
-    path: str,
-    quarantine: str,
-    *,
-    strict: bool = False,
-    partitions: int | None = None,
-) -> DataFrame:
-    """The ``(user_id, movie_id)`` pair of every valid line, repeats included.
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines with their ``outcome``, "pairs" or "quarantine". Only bad ones keep text."""
+    bad = F.col("reason").isNotNull()
+    origin = {name: F.when(bad, F.col(name)) for name in ("file_name", "line")}
+    outcome = F.when(bad, "quarantine").otherwise("pairs")
+    return parse_lines(lines).withColumns({**origin, "outcome": outcome})
 
-    The bad lines replace the ``quarantine`` table. If there is any, a strict read raises a
-    :class:`BadLineError` that quotes one instead.
-    """
-    lines = read_lines(spark, path, partitions)
-    rejected = bad_lines(lines)
-    if strict and (bad := rejected.first()):
+
+def refuse_bad_lines(rejected: DataFrame) -> None:
+    """Raise a :class:`BadLineError` that quotes one of some bad lines, if there is any."""
+    if bad := rejected.first():
         raise BadLineError(f"bad line ({bad.reason}) in {bad.file_name}: {bad.line!r}")
-    store_parquet(rejected.limit(0) if strict else rejected, quarantine, QUARANTINE_SCHEMA)
-    return parse_lines(lines).where(F.col("reason").isNull()).select("user_id", "movie_id")
+
+
+def store_log(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Write pairs and bad lines as two partitions of one table, in one pass. Returns the pairs.
+
+    A strict run looks for a bad line first, so that earlier output survives if it finds one.
+    """
+    if strict:
+        refuse_bad_lines(bad_lines(lines))
+    sorted_lines = sort_lines(lines)
+    sorted_lines.write.parquet(folder, "overwrite", partitionBy="outcome")
+    stored = read_parquet(lines.sparkSession, folder, sorted_lines.schema)
+    return stored.where(F.col("outcome") == "pairs").select("user_id", "movie_id")
+
+
+def count_log(lines: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+    """``(user_id, movie_id, weight)``, counting the valid lines of each pair, in one pass.
+
+    The bad lines replace the ``quarantine`` table. If there is any, a strict run raises instead.
+    """
+    weight, bad = F.count("*").cast("double").alias("weight"), F.col("outcome") == "quarantine"
+    # Equal bad lines are counted per task, which bounds how many one row has to spell out again.
+    sorted_lines = sort_lines(lines).withColumn("task", F.when(bad, F.spark_partition_id()))
+    counts = materialize(sorted_lines.groupBy(sorted_lines.columns).agg(weight))
+    if strict:
+        refuse_bad_lines(counts.where(bad))
+    repeats = F.explode(F.sequence(F.lit(1), F.col("weight").cast("int")))
+    store_parquet(counts.where(bad).select("*", repeats), quarantine, QUARANTINE_SCHEMA)
+    return counts.where(~bad).select("user_id", "movie_id", "weight")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelkin.sources.parquet import read_parquet
-from reelkin.sources.text_log import PAIRS_SCHEMA, QUARANTINE_SCHEMA, parse_lines
+from reelkin.sources.text_log import PAIRS_SCHEMA, QUARANTINE_SCHEMA, sort_lines
 from reelkin.streaming.job import StreamJob
 
 _SCHEMA = f"line_id bigint, {PAIRS_SCHEMA}, {QUARANTINE_SCHEMA}, outcome string"
@@ -18,14 +18,7 @@ class LogIngestion(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        bad = F.col("reason").isNotNull()
-        sorted_lines = parse_lines(stream).withColumns(
-            {
-                "outcome": F.when(bad, "quarantine").otherwise("pairs"),
-                "line": F.when(bad, F.col("line")),
-            }
-        )
-        writer = sorted_lines.writeStream.format("parquet").partitionBy("outcome")
+        writer = sort_lines(stream).writeStream.format("parquet").partitionBy("outcome")
         return writer.option("path", f"{self.folder}/lines")
 
     def result(self) -> DataFrame:

@@ -43,7 +43,7 @@ def test_a_model_is_maintained_and_served(run, data_dirs, tmp_path):
     run("merge", "--input", f"{tables}/watches.parquet", "--batch", "spring")
     run("change", "--input", f"{tables}/basket_changes.parquet")
     run("publish", "--folder", tmp_path / "published", "--count", 2)
-    published = pd.read_parquet(tmp_path / "published/lists")
+    published = pd.read_parquet(tmp_path / "published/slot-1")
     assert 800 in published.user_id.values and 0 not in published.user_id.values
     assert not run("requests", "--input", f"{tables}/rec_requests.parquet", output=True).empty
     assert not run("baskets", "--input", f"{tables}/new_baskets.parquet", output=True).empty
@@ -51,7 +51,7 @@ def test_a_model_is_maintained_and_served(run, data_dirs, tmp_path):
 
 def test_ingestion_and_named_queries(run, data_dirs, tmp_path):
     run("ingest", "--folder", tmp_path / "ingested", "--strict")
-    assert len(pd.read_parquet(tmp_path / "ingested/pairs")) == 6
+    assert len(pd.read_parquet(tmp_path / "ingested/lines/outcome=pairs")) == 6
     drawn = run("query", "--name", "sample_users", "--data", data_dirs["awkward"], output=True)
     assert len(drawn) == 10
 

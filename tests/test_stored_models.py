@@ -3,16 +3,17 @@
 import shutil
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from itertools import count
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.recommender import publishing, scoring
+from reelkin.recommender import jobs, publishing, scoring
 from reelkin.recommender.features import read_features, write_features
 from reelkin.recommender.inspection import check_model
-from reelkin.recommender.matrix import read_matrix, write_matrix
+from reelkin.recommender.matrix import baskets_from_rows, read_matrix, write_matrix
 from reelkin.recommender.model import Model
 from reelkin.recommender.store import ARTIFACT_SCHEMAS, ModelError, load_model, save_model
 from reelkin.recommender.updates import merge_watches, replace_baskets
@@ -30,13 +31,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_commit(number: int):
-    """Stop the job just as it is about to create its n-th manifest, receipt or marker."""
-    commits, create_json = count(1), files.create_json
+    """Stop the job at the n-th of the moments just before and after it creates a small file."""
+    moments, create_json = count(1), files.create_json
 
     def create_or_stop(*arguments):
-        if next(commits) == number:
+        if next(moments) == number:
             raise Stopped
         create_json(*arguments)
+        if next(moments) == number:
+            raise Stopped
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "create_json", create_or_stop)
@@ -48,8 +51,11 @@ def content(model: Model) -> list:
 
 
 def users_on_disk(folder) -> set[int]:
-    tables = [pd.read_parquet(file) for file in folder.rglob("*.parquet")]
-    return {user for table in tables for user in table.get("user_id", [])}
+    users = set()
+    for file in folder.rglob("*.parquet"):
+        column = "id" if file.parent.name == "user_vectors" else "user_id"
+        users.update(pd.read_parquet(file).get(column, []))
+    return users
 
 
 @pytest.fixture(scope="module")
@@ -95,13 +101,13 @@ class TestDamage:
         with pytest.raises(ModelError, match=f"'{artifact}' is missing"):
             load_model(spark, str(copy))
         save_model(new, str(tmp_path / "other"))
-        shutil.copytree(tmp_path / "other" / artifact, copy / artifact)
+        shutil.copytree(tmp_path / "other/slot-1" / artifact, copy / "slot-1" / artifact)
         with pytest.raises(ModelError, match=f"'{artifact}' .* from another model"):
             load_model(spark, str(copy))
 
     def test_an_unreadable_artifact_is_named(self, spark, folder, artifact):
         # Deliberately corrupted for the test.
-        next((folder / artifact).glob("*.parquet")).write_bytes(b"not a table")
+        next((folder / "slot-1" / artifact).glob("*.parquet")).write_bytes(b"not a table")
         with pytest.raises(ModelError, match=f"'{artifact}' is unreadable"):
             check_model(load_model(spark, str(folder)))
 
@@ -162,14 +168,41 @@ def test_an_erased_user_leaves_no_trace_and_a_feed_can_be_repeated(spark, folder
     assert content(replace_baskets(str(folder), feed)) == expected
 
 
-def test_publishing_resumes_but_never_mixes_models(old, new, tmp_path):
-    with stopping_at_commit(2):
-        publishing.publish_audience(old, str(tmp_path), batch_users=2)
-    finished = set((tmp_path / "batches/0").iterdir())
-    for model in (old, new):
-        lists = publishing.publish_audience(model, str(tmp_path), batch_users=2)
-        assert rows_of(lists) == rows_of(scoring.recommend_users(model))
-        assert (set((tmp_path / "batches/0").iterdir()) == finished) == (model is old)
+def test_a_late_change_does_not_undo_an_erasure_but_a_newer_one_does(spark, folder):
+    def users_after(*change):
+        replace_baskets(str(folder), spark.createDataFrame(as_table("basket_changes", [change])))
+        return users_on_disk(folder)
+
+    assert 666 not in users_after(5, 666, None, START)
+    merged = merge_watches(str(folder), watches_of(spark, {1: [4]}), "july")
+    profiles = Model.train(watches_of(spark, OLD | {1: [1, 2, 4], 666: []})).movie_profiles
+    assert rows_of(merged.prepared["movie_profiles"].entries()) == rows_of(profiles.entries())
+    assert 666 not in users_after(6, 666, [1], START - timedelta(days=1))
+    assert 666 in users_after(7, 666, [1], START)
+
+
+def test_scoring_a_stored_model_neither_sums_profiles_nor_writes(spark, old, folder, monkeypatch):
+    baskets, stored = baskets_from_rows(spark, [(0, [1, 3])]), set(folder.rglob("*"))
+    expected = rows_of(scoring.recommend_baskets(old, baskets))
+    monkeypatch.delattr("reelkin.recommender.model.sum_vectors")
+    assert rows_of(jobs.score_baskets(str(folder), baskets)) == expected
+    assert set(folder.rglob("*")) == stored
+
+
+def test_publishing_resumes_and_readers_keep_the_earlier_table_meanwhile(spark, old, new, tmp_path):
+    folder, earlier = str(tmp_path), rows_of(scoring.recommend_users(old))
+    with stopping_at_commit(3):
+        publishing.publish_audience(new, folder)
+    assert rows_of(publishing.publish_audience(old, folder)) == earlier
+    with stopping_at_commit(3):
+        publishing.publish_audience(new, folder)
+    assert rows_of(publishing.published_audience(spark, folder)) == earlier
+
+    finished = set((tmp_path / "slot-0/batch=0").iterdir())
+    lists = publishing.publish_audience(new, folder)
+    assert rows_of(lists) == rows_of(scoring.recommend_users(new))
+    assert set((tmp_path / "slot-0/batch=0").iterdir()) == finished
+    assert users_on_disk(tmp_path) == set(NEW)
 
 
 def test_merging_lists_leaves_exactly_the_new_ones_and_can_be_repeated(spark, tmp_path):

@@ -3,6 +3,7 @@
 import pytest
 
 from reelkin.recommender import jobs
+from reelkin.settings import Settings
 from reelkin.sources.text_log import BadLineError, read_lines
 from tests.datasets import BAD_LINES, GOOD_LINES
 from tests.helpers import rows_of
@@ -19,7 +20,7 @@ def test_every_line_is_either_a_pair_or_quarantined_unchanged(spark, tmp_path):
     log = write_log(tmp_path / "log", [*BAD_LINES, *GOOD_LINES], list(GOOD_LINES))
     pairs = jobs.ingest(spark, log, str(tmp_path / "out"), partitions=4)
     assert rows_of(pairs) == sorted(2 * list(GOOD_LINES.values()))
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "out/lines/outcome=quarantine"))
     assert rows_of(quarantine.select("line", "reason")) == sorted(BAD_LINES.items())
     assert quarantine.first().file_name.endswith("/log/0.csv")
 
@@ -29,7 +30,7 @@ def test_strict_mode_quotes_the_line_and_keeps_earlier_output(spark, tmp_path):
     jobs.ingest(spark, write_log(tmp_path / "clean", ["1 2"]), out, strict=True)
     with pytest.raises(BadLineError, match=r"not_integer.*0\.csv: '3 four'"):
         jobs.ingest(spark, write_log(tmp_path / "dirty", ["5 6", "3 four"]), out, strict=True)
-    assert rows_of(spark.read.parquet(f"{out}/pairs")) == [(1, 2)]
+    assert rows_of(spark.read.parquet(f"{out}/lines").select("user_id", "movie_id")) == [(1, 2)]
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -38,7 +39,7 @@ def test_ingesting_again_replaces_pairs_and_quarantine(spark, tmp_path, strict):
     jobs.ingest(spark, write_log(tmp_path / "first", ["1 2", "oops"]), out)
     pairs = jobs.ingest(spark, write_log(tmp_path / "second", ["3 4"]), out, strict=strict)
     assert rows_of(pairs) == [(3, 4)]
-    assert spark.read.parquet(f"{out}/quarantine").isEmpty()
+    assert spark.read.parquet(f"{out}/lines").count() == 1
 
 
 def test_partitions_can_be_set(spark, tmp_path):
@@ -50,3 +51,11 @@ def test_a_missing_log_or_a_folder_without_files_fails(spark, tmp_path):
     for path in (str(tmp_path / "nowhere"), write_log(tmp_path / "no-files")):
         with pytest.raises(FileNotFoundError, match="no viewing log"):
             jobs.train(spark, path, str(tmp_path / "model"))
+
+
+def test_training_quarantines_every_bad_line_or_refuses_the_log(spark, tmp_path):
+    log, model = write_log(tmp_path / "log", ["1 2", "oops", "oops", "1 2"]), f"{tmp_path}/model"
+    assert rows_of(jobs.train(spark, log, model).matrix.cells) == [(1, 2, 2.0)]
+    assert rows_of(spark.read.parquet(f"{model}-quarantine").select("line")) == [("oops",)] * 2
+    with pytest.raises(BadLineError, match="'oops'"):
+        jobs.train(spark, log, model, settings=Settings(strict=True))
