@@ -60,7 +60,7 @@ def _score_batch(model: Model, number: int, count: int, k: int) -> DataFrame:
 
 def published_lists(spark: SparkSession, folder: str) -> KeyedTable:
     """The serving table that :func:`merge_lists` maintains."""
-    return KeyedTable(spark, folder, LISTS_SCHEMA, PAIR)
+    return KeyedTable(spark, folder, LISTS_SCHEMA, PAIR, shard_by=["user_id"])
 
 
 def merge_lists(table: KeyedTable, lists: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching(spark, path))
 
 
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that readers see either whole or not at all."""
+def _draft(spark: SparkSession, path: str, content: dict):
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
@@ -31,10 +30,26 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
+    return system, draft, location
+
+
+def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file that readers see either whole or not at all."""
+    system, draft, location = _draft(spark, path, content)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def replace_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Like :func:`create_json`, but in place of any earlier content."""
+    system, draft, location = _draft(spark, path, content)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, location, options)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file written by :func:`create_json`."""
     system, location = _locate(spark, path)

@@ -1,57 +1,53 @@
-"""Upserts and deletes on plain Parquet, safe to repeat after a stop."""
+"""Upserts and deletes on partitioned Parquet, safe to repeat after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.sources import files
-
-_MARKER = "_version-"
+from reelkin.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that changes in numbered versions, each of which writes only its changed rows.
+    """A table that changes in numbered versions, which read and write only the shards they touch.
+
+    A row's shard follows from a hash of the key columns in ``shard_by``, and from ``period``, an
+    SQL expression of key columns. There are as many hashes as shuffle partitions at version 0.
 
-    Readers take the newest row of each key. Every ``snapshot_every`` versions the whole table is
-    written instead, which bounds what a read has to merge, and folders are reused in rotation,
-    which bounds the space taken. A version counts only once its marker file exists, and it is
-    computed from earlier versions alone, so writing it again changes nothing.
+    Readers take the newest row of each key. Every ``snapshot_every`` writes to a shard, it is
+    written whole, and its folders are reused in rotation. A version counts only once its marker is
+    written, and it is computed from earlier versions alone, so writing it again changes nothing.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    shard_by: Sequence[str] = ()
+    period: str = "0"
     snapshot_every: int = 16
 
     def next_version(self) -> int:
         """The number of the first version that has not been written."""
-        markers = files.matching(self.spark, f"{self.folder}/*/{_MARKER}*")
-        return 1 + max((int(path.rpartition(_MARKER)[2]) for path in markers), default=-1)
+        return 1 + max(self._markers(), default=-1)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that version ``before`` started from.
 
-        ``matching`` holds some of the key columns and narrows the read before anything is merged.
+        ``matching`` holds key columns, among them those that decide the shard, to narrow it.
         """
-        end = self.next_version() if before is None else before
-        if end == 0:
-            fields = StructType.fromDDL(self.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(nulls).limit(0)
-        versions = range(end - 1 - (end - 1) % self.snapshot_every, end)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        rows = reader.parquet(*map(self._slot, versions))
+        rows = self._stored(before, matching)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
-        return rows.select(self._columns)
+        return self._current(rows)
+
+    def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows of the shards that some rows belong to."""
+        return self._current(self._stored(before, rows))
 
     def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add the stored columns to rows that have all key columns, as nulls for a new key."""
@@ -78,19 +74,66 @@ class KeyedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _slot(self, version: int) -> str:
-        return f"{self.folder}/slot-{version % (2 * self.snapshot_every)}"
+    @property
+    def _layout(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, _deleted boolean, _version bigint")
+
+    def _markers(self) -> dict[int, dict]:
+        paths = files.matching(self.spark, f"{self.folder}/_version-*.json")
+        markers = [files.read_json(self.spark, path) for path in paths]
+        return {marker["version"]: marker for marker in markers}
+
+    def _shard(self, hashes: int) -> Column:
+        hashed = F.xxhash64(F.lit(0), *[F.col(name).cast("long") for name in self.shard_by])
+        return F.concat_ws("_", F.expr(self.period), F.pmod(hashed, F.lit(hashes))).alias("shard")
+
+    def _stored(self, before: int | None, near: DataFrame | None) -> DataFrame:
+        markers = {-1: {"writes": {}}} | self._markers()
+        marker = markers[max(markers) if before is None else before - 1]
+        shards = marker["writes"]
+        if shards and near is not None:
+            shards = near.agg(F.collect_set(self._shard(marker["hashes"]))).first()[0]
+        return self._scan(marker["writes"], shards)
+
+    def _scan(self, writes: dict[str, int], shards: Iterable[str]) -> DataFrame:
+        """All rows of some shards since their last snapshots."""
+        every = self.snapshot_every
+        folders = [
+            f"{self.folder}/shard={shard}/slot={write % (2 * every)}"
+            for shard in writes.keys() & shards
+            for write in range((writes[shard] - 1) // every * every, writes[shard])
+        ]
+        rows = self.spark.read.schema(self._layout).parquet(*folders)
+        return rows if folders else rows.limit(0)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where(~F.col("_deleted")).select(self._columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _write(self, version: int, changes: DataFrame) -> None:
         expected = self.next_version()
         if version not in (expected - 1, expected):
             raise ValueError(f"{self.folder} expects version {expected}, not {version}")
-        if version % self.snapshot_every == 0:
-            untouched = self.read(before=version).join(changes, list(self.key), "left_anti")
-            changes = changes.where(~F.col("_deleted")).unionByName(
-                untouched.withColumn("_deleted", F.lit(False))
-            )
-        typed = changes.to(StructType.fromDDL(f"{self.schema}, _deleted boolean"))
-        slot = self._slot(version)
-        typed.withColumn("_version", F.lit(version).cast("long")).write.parquet(slot, "overwrite")
-        files.create_json(self.spark, f"{slot}/{_MARKER}{version}", {"version": version})
+        partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        marker = self._markers()[version - 1] if version else {"hashes": partitions, "writes": {}}
+        writes, shard, every = marker["writes"], self._shard(marker["hashes"]), self.snapshot_every
+        rows, touched = materialize_measured(
+            changes.withColumn("_version", F.lit(version)).to(self._layout),
+            shards=F.collect_set(shard),
+        )
+        earlier = {name: writes.get(name, 0) for name in touched["shards"] or []}
+        if due := [name for name, count in earlier.items() if count and count % every == 0]:
+            # Fresh deletions stay, so that even an emptied shard has rows to replace its slot with.
+            merged = self._newest(rows.union(self._scan(writes, due)))
+            rows = merged.where(~F.col("_deleted") | (F.col("_version") == version))
+        if earlier:
+            slots = ",".join(f"{name}:{count % (2 * every)}" for name, count in earlier.items())
+            placed = rows.select("*", shard, F.str_to_map(F.lit(slots))[shard].alias("slot"))
+            writer = placed.hint("rebalance", "shard").write.partitionBy("shard", "slot")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
+        writes |= {name: count + 1 for name, count in earlier.items()}
+        marker_file = f"{self.folder}/_version-{version % 3}.json"
+        files.replace_json(self.spark, marker_file, marker | {"version": version})

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.utc import micros, slot_of
 from reelkin.recommender.matrix import timed_watches
-from reelkin.sources.parquet import read_parquet, store_parquet
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize
 from reelkin.streaming.job import UpsertJob
 
 _EVENTS_SCHEMA = "user_id bigint, at bigint, request_id bigint, watch_id bigint, movie_id bigint"
+_EVENT = ["user_id", "at", "request_id", "watch_id", "movie_id"]
 _SLOT = ["user_id", "slot"]
+# The number of consecutive time slots whose events share a shard.
+_PERIOD_SLOTS = 1000
 
 
 def as_events(requests: DataFrame, watches: DataFrame) -> DataFrame:
@@ -27,22 +30,27 @@ def as_events(requests: DataFrame, watches: DataFrame) -> DataFrame:
 class FollowUps(UpsertJob):
     """Keeps one outcome per request in a stream of :func:`as_events`, whichever side comes first.
 
-    Events are kept, and each batch redoes the requests in the time slots that it touches.
+    Events are kept in shards by user and period, and each batch redoes the requests in the time
+    slots that it touches. A late event therefore costs one shard, however late it is.
     """
 
     table_name = "outcomes"
     schema = "request_id bigint, plays bigint, first_watched_at timestamp, first_movie_id bigint"
-    key = ("request_id",)
+    key = shard_by = ("request_id",)
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.horizon = horizon
+        period = f"at div {_PERIOD_SLOTS * micros(horizon)}"
+        self.events = KeyedTable(
+            spark, f"{folder}/events", _EVENTS_SCHEMA, _EVENT, ["user_id"], period
+        )
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        store_parquet(batch, f"{self.folder}/events/batch={version}", _EVENTS_SCHEMA)
+        self.events.upsert(version, batch)
         history = self._events_around(batch)
         touched = self._requests(batch).select(_SLOT).union(self._watches(batch).select(_SLOT))
         requests = materialize(self._requests(history).join(touched.distinct(), _SLOT))
@@ -52,11 +60,10 @@ class FollowUps(UpsertJob):
         self.table.upsert(version, outcomes.unionByName(anonymous, allowMissingColumns=True))
 
     def _events_around(self, batch: DataFrame) -> DataFrame:
-        """The kept events near enough in time to matter. Parquet statistics skip the others."""
-        first, last = batch.agg(F.min("at"), F.max("at")).fillna(0).first()
-        margin = 2 * micros(self.horizon)
-        events = read_parquet(self.spark, f"{self.folder}/events", _EVENTS_SCHEMA)
-        return events.where(F.col("at").between(first - margin, last + margin))
+        """The kept events in the shards that are near enough in time to matter."""
+        at, margin = F.col("at"), 2 * micros(self.horizon)
+        ends = batch.select("user_id", F.explode(F.array(at - margin, at + margin)).alias("at"))
+        return self.events.read_around(ends)
 
     def _requests(self, events: DataFrame) -> DataFrame:
         slot = slot_of(F.col("at"), self.horizon)

@@ -37,7 +37,7 @@ class StreamJob(ABC):
     def start(
         self, stream: DataFrame, state_partitions: int | None = None, **trigger
     ) -> StreamingQuery:
-        """Start or resume. Spark fixes the number of state partitions at the very first start."""
+        """Start or resume. State partitions and table shards are fixed at the very first start."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         options = dict(_STATE_OPTIONS)
         if state_partitions:
@@ -60,10 +60,13 @@ class UpsertJob(StreamJob):
     table_name: str
     schema: str
     key: tuple[str, ...]
+    shard_by: tuple[str, ...] = ("user_id",)
+    period: str = "0"
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{self.table_name}", self.schema, self.key)
+        folder = f"{self.folder}/{self.table_name}"
+        return KeyedTable(self.spark, folder, self.schema, self.key, self.shard_by, self.period)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Aggregates pass on only the rows that changed."""

@@ -1,7 +1,4 @@
-"""Scoring baskets and requests against a frozen model as they arrive.
-
-The model's movie profiles are computed for the first batch and serve all later ones.
-"""
+"""Scoring baskets and requests against a frozen model as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelkin.recommender.scoring import LIST_LENGTH, answer_requests, recommend_baskets
 from reelkin.recommender.store import load_model
 from reelkin.sources.parquet import read_parquet, store_parquet
-from reelkin.sources.scratch import materialize
 from reelkin.streaming.job import StreamJob, UpsertJob
 
 
@@ -53,4 +49,4 @@ class RequestAnswering(UpsertJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         old = self.table.read(before=version, matching=batch.select("user_id"))
-        self.table.replace(version, old, materialize(answer_requests(self.model, batch)))
+        self.table.replace(version, old, answer_requests(self.model, batch))

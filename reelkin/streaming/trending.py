@@ -1,6 +1,7 @@
 """The most widely watched movies of every sliding week."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,16 @@ class TrendingChart(UpsertJob):
     table_name = "chart"
     schema = "window_start timestamp, movie_id bigint, viewers bigint, rank int"
     key = ("window_start", "movie_id")
+    shard_by = ()
+    period = f"unix_micros(window_start) div {micros(_SPAN * _DAY)}"
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = 5):
         super().__init__(spark, folder)
         self.days = days
         self.k = k
-        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN_SCHEMA, [*_SPAN_KEY, "user_id"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, _SPAN_KEY)
+        by_span = partial(KeyedTable, spark, period="span")
+        self.seen = by_span(f"{folder}/seen", _SEEN_SCHEMA, [*_SPAN_KEY, "user_id"], ["user_id"])
+        self.counts = by_span(f"{folder}/counts", _COUNTS_SCHEMA, _SPAN_KEY)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         day = slot_of(F.unix_micros("watched_at"), _DAY)
@@ -73,9 +77,9 @@ class TrendingChart(UpsertJob):
         risen = (
             counts.select("*", F.posexplode("gains").alias("offset", "gain"))
             .where(F.col("gain") > 0)
-            .select(window_start, "movie_id", F.get("viewers", "offset"))
+            .select(window_start.alias("window_start"), "movie_id", F.get("viewers", "offset"))
         )
-        old = self.table.read(before=version)
+        old = self.table.read(before=version, matching=risen.select("window_start").distinct())
         contenders = old.drop("rank").union(risen)
         latest = contenders.groupBy(*self.key).agg(F.max("viewers").alias("viewers"))
         order = [F.desc("viewers"), F.col("movie_id")]

@@ -9,7 +9,7 @@ SCHEMA = "id bigint, amount bigint"
 
 
 def test_it_behaves_like_a_dictionary_through_snapshots_and_repeated_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], period="id div 7", snapshot_every=3)
     chance, expected = random.Random(1), {}
     for version in range(8):
         touched = chance.sample(range(8), 4)
@@ -20,13 +20,14 @@ def test_it_behaves_like_a_dictionary_through_snapshots_and_repeated_versions(sp
             old = table.read(before=version, matching=keys)
             table.replace(version, old, spark.createDataFrame(list(new.items()), SCHEMA))
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(list(tmp_path.iterdir())) == 6
+    assert len(list(tmp_path.glob("shard=0_*/*"))) == 6
 
 
 def test_a_version_without_its_marker_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(0, spark.createDataFrame([(1, 1)], SCHEMA))
-    spark.createDataFrame([(1, 2)], SCHEMA).write.parquet(str(tmp_path / "slot-1"))
+    (shard,) = tmp_path.glob("shard=*")
+    spark.createDataFrame([(1, 2)], SCHEMA).write.parquet(f"{shard}/slot=1")
     assert rows_of(table.read()) == [(1, 1)]
 
 
@@ -34,3 +35,10 @@ def test_versions_cannot_be_skipped(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     with pytest.raises(ValueError, match="expects version 0"):
         table.upsert(2, spark.createDataFrame([], SCHEMA))
+
+
+def test_an_emptied_shard_stays_empty_when_its_folders_are_reused(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every=1)
+    for version, rows in enumerate([[(1, 1)], [(1, 2)], [], []]):
+        table.replace(version, table.read(before=version), spark.createDataFrame(rows, SCHEMA))
+        assert rows_of(table.read()) == rows

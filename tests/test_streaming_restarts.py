@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelkin.plans import streams
 from reelkin.plans.inputs import Inputs
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.streaming.baskets import RecentBaskets, SessionBaskets
 from reelkin.streaming.follow_ups import FollowUps, as_events
 from reelkin.streaming.ingest import LogIngestion
@@ -94,6 +95,31 @@ class TestRestart:
         assert_same_table(results[case,].result(), run_sql(case.sql, data_dirs["awkward"]))
 
 
+@pytest.mark.parametrize("case", CASES[:-1], ids=lambda case: case.job.__name__)
+def test_a_batch_of_one_row_touches_few_files(spark, data_dirs, tmp_path, monkeypatch, case):
+    data_dir, folder, scanned = data_dirs["sf0.01"], tmp_path / "job", set()
+    models = [Inputs(spark, data_dir).model_folder()] if case.job is RequestAnswering else []
+    inputs = [read_stream(spark, land(data_dir, name, tmp_path, [0]), name) for name in case.tables]
+
+    def files_after_catching_up():
+        stream = as_events(*inputs) if case.job is FollowUps else inputs[0]
+        case.job(spark, str(folder), *models).catch_up(stream)
+        return set(folder.rglob("*.parquet"))
+
+    def recording_scan(*arguments, scan=KeyedTable._scan):
+        rows = scan(*arguments)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    stored = files_after_catching_up()
+    landing = tmp_path / case.tables[-1]
+    pq.write_table(pq.read_table(landing / "0.parquet").drop_null()[:1], landing / "1.parquet")
+    monkeypatch.setattr(KeyedTable, "_scan", recording_scan)
+    monkeypatch.setattr(case.job, "result", lambda job: None)
+    written = files_after_catching_up() - stored
+    assert max(len(scanned), len(written)) <= len(stored) / 4
+
+
 def test_ingestion_resumes_and_quarantines_each_bad_line_once(spark, data_dirs, tmp_path):
     data_dir = data_dirs["awkward"]
     for numbers in (range(2), range(2, FILES), range(0)):
