@@ -32,10 +32,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stash(frame: DataFrame, purpose: str) -> DataFrame:
+def stash(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute a frame once into Parquet, where later steps can read just the columns they need."""
     path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 

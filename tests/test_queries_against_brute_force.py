@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelkin.analysis import graph
 from reelkin.operators import factorization
 from reelkin.plans.catalogue import sql_of
 from tests.brute_force import Dense, buckets_of, read_watches, split_watches
@@ -280,3 +281,9 @@ def test_factors_are_as_good_when_hot_ids_need_stand_ins(spark, data_dirs, monke
     monkeypatch.setattr(factorization, "STAND_IN_CELLS", 250)
     assert read_watches(data_dirs["sf0.1"]).groupby("movie_id").user_id.nunique().max() > 1000
     CHECKS[name](QUERIES[name](spark, data_dirs["sf0.1"]).toPandas(), data_dirs["sf0.1"])
+
+
+def test_the_dense_core_is_the_same_from_many_shards(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(graph, "SHARD_ENDS", 200)
+    rows = QUERIES["dense_watch_core"](spark, data_dirs["sf0.001"]).toPandas()
+    dense_watch_core(rows, data_dirs["sf0.001"])
