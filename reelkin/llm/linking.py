@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import whole_groups, with_group_totals
+from reelkin.llm.frames import whole_groups
 from reelkin.llm.words import runs
 from reelkin.operators.components import connected_components, unite
-from reelkin.operators.joins import broadcast_if_small
+from reelkin.operators.joins import broadcast_if_small, with_group_totals
 from reelkin.sources.scratch import materialize, materialize_counted
 
 # The items, and the bytes of their data, that a block is sized for.

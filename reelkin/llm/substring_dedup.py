@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.frames import spare_name, whole_groups, with_computed, with_group_totals
+from reelkin.llm.frames import spare_name, whole_groups, with_computed
 from reelkin.llm.words import (
     Words,
     binary_column,
@@ -30,7 +30,7 @@ from reelkin.llm.words import (
     ranges,
     run_starts,
 )
-from reelkin.operators.joins import broadcast_if_small
+from reelkin.operators.joins import broadcast_if_small, with_group_totals
 from reelkin.sources.scratch import materialize_measured, stash
 
 # Long enough that documents seldom share a minimiser by chance.

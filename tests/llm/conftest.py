@@ -1,6 +1,6 @@
 import pytest
 
-from reelkin.llm import bloom_lm, frames, linking, model_shards, substring_dedup, toxicity
+from reelkin.llm import bloom_lm, linking, model_shards, substring_dedup, toxicity
 from reelkin.operators import joins
 
 
@@ -10,7 +10,7 @@ def shrink_limits(monkeypatch):
 
     def shrink() -> None:
         monkeypatch.setattr(bloom_lm, "PENDING_COUNTS", 50)
-        monkeypatch.setattr(frames, "HOT_ROWS", 3)
+        monkeypatch.setattr(joins, "HOT_ROWS", 3)
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 40)
         monkeypatch.setattr(linking, "BLOCK_ITEMS", 6)
         monkeypatch.setattr(model_shards, "BROADCAST_BYTES", -1)
