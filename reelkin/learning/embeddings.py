@@ -1,8 +1,8 @@
 """Dense movie vectors learned from the order in which users watch.
 
-Two movies are context for each other when a user first sees them within a few steps. Factorising
-those counts plays the part of skip-gram training (Levy and Goldberg, 2014), but the model stays
-distributed and the log is read only once.
+A movie's context is what its viewers play within the next few steps. Factorising those counts plays
+the part of skip-gram training (Levy and Goldberg, 2014), but the model stays distributed and the
+log is read only once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,46 +13,43 @@ from reelkin.operators.factorization import Factorization
 from reelkin.operators.ranking import rank_rows
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import timed_watches
-from reelkin.sources.scratch import materialize, materialize_counted
+from reelkin.sources.scratch import materialize
 
 EMBEDDING_METHOD = Factorization(rank=24, confidence=20.0, regularization=0.5, passes=5)
 
 
-def context_counts(first_watches: DataFrame, reach: int, movie_count: int) -> DataFrame:
-    """``(movie_id, context_id, weight)``, adding ``1 / steps`` for every close occurrence."""
-    order = [F.col("first_watched_at"), F.col("movie_id")]
-    history = materialize(
-        rank_rows(first_watches, ["user_id"], order, "position", largest_group=movie_count)
-    ).select("user_id", "position", "movie_id")
+def context_counts(watches: DataFrame, reach: int) -> DataFrame:
+    """``(movie_id, next_id, weight)``, adding ``1 / steps`` whenever one play follows another.
+
+    Rewatches are steps like any other, but a play that is delivered twice is one. Each movie also
+    follows itself once, so that one never watched with another still gets vectors.
+    """
+    plays = timed_watches(watches).select("user_id", "watched_at", "movie_id").distinct()
+    order = [F.col("watched_at"), F.col("movie_id")]
+    history = materialize(rank_rows(plays, ["user_id"], order, "position").drop("watched_at"))
     ahead = history.withColumn("steps", F.explode(F.lit(list(range(1, reach + 1)))))
     ahead = ahead.withColumn("position", F.col("position") + F.col("steps"))
     return (
         ahead.join(history.withColumnRenamed("movie_id", "next_id"), ["user_id", "position"])
-        .selectExpr("stack(2, movie_id, next_id, next_id, movie_id) as (one, other)", "steps")
-        .groupBy("one", "other")
-        .agg(F.sum(1 / F.col("steps")))
-        .toDF("movie_id", "context_id", "weight")
+        .select("movie_id", "next_id", "steps")
+        .union(history.select("movie_id").distinct().select("movie_id", "movie_id", F.lit(1)))
+        .groupBy("movie_id", "next_id")
+        .agg(F.sum(1 / F.col("steps")).alias("weight"))
     )
 
 
 def learn_embeddings(
     watches: DataFrame, method: Factorization = EMBEDDING_METHOD, reach: int = 3
 ) -> DataFrame:
-    """``(movie_id, embedding)`` at unit length, for every movie with a timed watch."""
-    first_watches = materialize(
-        timed_watches(watches)
-        .groupBy("user_id", "movie_id")
-        .agg(F.min("watched_at").alias("first_watched_at"))
-    )
-    watched, movie_count = materialize_counted(first_watches.select("movie_id").distinct())
-    # A movie is its own context too, so that one never watched with another still gets a vector.
-    own_context = watched.select("movie_id", "movie_id", F.lit(1.0))
-    counts = materialize(context_counts(first_watches, reach, movie_count).union(own_context))
-    as_movie, as_context = method.fit(counts)
-    # The counts are symmetric, so both factors estimate the same thing and their sum is steadier.
-    both = F.zip_with(_at_unit_length("factors"), _at_unit_length("context"), lambda a, b: a + b)
-    sides = as_movie.join(as_context.withColumnRenamed("factors", "context"), "id")
-    return sides.select(F.col("id").alias("movie_id"), _at_unit_length(both).alias("embedding"))
+    """``(movie_id, embedding, leads, follows)`` for every movie with a timed watch.
+
+    One movie's ``leads`` times another's ``follows`` tells how likely that one is played next. The
+    ``embedding``, for similarity, joins the directions of both at unit length.
+    """
+    leads, follows = method.fit(materialize(context_counts(watches, reach)))
+    sides = leads.toDF("movie_id", "leads").join(follows.toDF("movie_id", "follows"), "movie_id")
+    both = F.zip_with(_at_unit_length("leads"), _at_unit_length("follows"), lambda a, b: a + b)
+    return sides.select("movie_id", _at_unit_length(both).alias("embedding"), "leads", "follows")
 
 
 def _at_unit_length(vector: Column | str) -> Column:
@@ -63,15 +60,17 @@ def _at_unit_length(vector: Column | str) -> Column:
 
 
 def with_watch_next(embeddings: DataFrame, rank: int, k: int) -> DataFrame:
-    """Add ``watch_next``: the ``k`` movies with the closest embeddings, closest first."""
-    vectors = Vectors.dense(embeddings, rank)
-    closest = F.sort_array(F.collect_list(F.struct("rank", "right_id")))["right_id"]
+    """``(movie_id, embedding, watch_next)``: the ``k`` other movies likeliest to be played next."""
+    leads = Vectors.dense(embeddings.select("movie_id", _at_unit_length("leads")), rank)
+    follows = Vectors.dense(embeddings.select("movie_id", "follows"), rank)
+    likeliest = F.sort_array(F.collect_list(F.struct("rank", "right_id")))["right_id"]
     lists = (
-        DotProducts(vectors)
+        DotProducts(leads, follows)
+        .without_self()
         .best(k)
         .groupBy(F.col("left_id").alias("movie_id"))
-        .agg(closest.alias("watch_next"))
+        .agg(likeliest.alias("watch_next"))
     )
-    return embeddings.join(lists, "movie_id", "left").withColumn(
-        "watch_next", F.coalesce("watch_next", F.array())
+    return embeddings.join(lists, "movie_id", "left").select(
+        "movie_id", "embedding", F.coalesce("watch_next", F.array()).alias("watch_next")
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, ranking_quality
 from reelkin.learning.directions import Directions
-from reelkin.learning.embeddings import learn_embeddings
+from reelkin.learning.embeddings import EMBEDDING_METHOD, learn_embeddings, with_watch_next
 from reelkin.learning.reranker import Blend, candidate_signals
 from reelkin.learning.segments import Segments
 from reelkin.plans.inputs import CUTOFF, Inputs
 from reelkin.recommender.content import synopsis_vectors
 from reelkin.recommender.model import Model
-from tests.brute_force import Dense, read_watches
+from reelkin.sources.scratch import materialize
+from tests.brute_force import Dense, popularity_hits, read_watches, split_watches
 from tests.helpers import rows_of, watches_of
 
 
@@ -52,9 +53,26 @@ def test_equal_users_share_a_segment_whose_centre_is_their_vector(three_crowds):
     assert rows_of(segments.centre_entries().select("weight")) == [(0.5,)] * 12
 
 
-def test_embeddings_are_closer_for_movies_later_watched_in_a_row(spark, data_dirs):
+@pytest.fixture(scope="module")
+def embedded_at_cutoff(spark, data_dirs):
     earlier = Inputs(spark, data_dirs["sf0.1"]).table("watches").where(F.col("watched_at") < CUTOFF)
-    embeddings = learn_embeddings(earlier).toArrow().to_pandas().set_index("movie_id").embedding
+    listed = with_watch_next(materialize(learn_embeddings(earlier)), EMBEDDING_METHOD.rank, 5)
+    return listed.toArrow().to_pandas().set_index("movie_id")
+
+
+def test_watch_next_foretells_later_steps_better_than_popularity(embedded_at_cutoff, data_dirs):
+    watches = read_watches(data_dirs["sf0.1"]).sort_values("watched_at")
+    popular = watches[watches.watched_at < CUTOFF].movie_id.value_counts().index[:5]
+    later = watches[watches.watched_at >= CUTOFF]
+    steps = later.assign(next_id=later.groupby("user_id").movie_id.shift(-1)).dropna()
+    steps = steps[steps.movie_id != steps.next_id]
+    lists = embedded_at_cutoff.watch_next.to_dict()
+    hits = sum(then in lists.get(now, []) for now, then in zip(steps.movie_id, steps.next_id))
+    assert hits > 1.1 * steps.next_id.isin(popular).sum()
+
+
+def test_embeddings_are_closer_for_movies_later_watched_in_a_row(embedded_at_cutoff, data_dirs):
+    embeddings = embedded_at_cutoff.embedding
     watches = read_watches(data_dirs["sf0.1"]).sort_values("watched_at")
     watches = watches.drop_duplicates(["user_id", "movie_id"])
     later = watches[(watches.watched_at >= CUTOFF) & watches.movie_id.isin(embeddings.index)]
@@ -64,7 +82,7 @@ def test_embeddings_are_closer_for_movies_later_watched_in_a_row(spark, data_dir
     assert np.mean((now * then).sum(axis=1) > (now * by_chance).sum(axis=1)) > 0.65
 
 
-def test_the_blend_helps_users_that_it_did_not_learn_from(spark, data_dirs):
+def test_the_blend_helps_users_that_it_did_not_learn_from(spark, data_dirs, tmp_path):
     inputs = Inputs(spark, data_dirs["sf0.1"])
     holdout = Holdout.at(inputs.table("watches"), CUTOFF)
     synopses = synopsis_vectors(inputs.table("movies"))
@@ -75,4 +93,8 @@ def test_the_blend_helps_users_that_it_did_not_learn_from(spark, data_dirs):
         quality = ranking_quality(blend.rerank(signals), holdout.relevant.where(held_out))
         return quality.agg(F.sum("hits")).first()[0]
 
-    assert hits(Blend.fit(signals.where(~held_out), holdout.relevant)) > hits(Blend())
+    Blend.fit(signals.where(~held_out), holdout.relevant).save(spark, f"{tmp_path}/blend.json")
+    training, later = split_watches(data_dirs["sf0.1"], CUTOFF)
+    by_popularity = popularity_hits(training, {pair for pair in later if pair[0] % 2 == 0})
+    blended = hits(Blend.load(spark, f"{tmp_path}/blend.json"))
+    assert blended > max(hits(Blend()), 1.2 * by_popularity)
