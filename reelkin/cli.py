@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.plans.catalogue import all_queries
-from reelkin.recommender import jobs
+from reelkin.recommender import jobs, neighbours
 from reelkin.recommender.inspection import check_model
+from reelkin.recommender.matrix import write_matrix
+from reelkin.recommender.portable import publish_portable
 from reelkin.recommender.publishing import publish_audience
-from reelkin.recommender.scoring import LIST_LENGTH, recommend_one_user
+from reelkin.recommender.scoring import LIST_LENGTH, rank_basket_movies, recommend_one_user
 from reelkin.recommender.store import load_model
 from reelkin.recommender.updates import merge_watches, replace_baskets
 from reelkin.session import build_session
@@ -28,6 +30,9 @@ _OPTIONS = {
     "input": {"required": True, "help": "Parquet table to read"},
     "output": {"help": "Parquet table to write; without it the first rows are printed"},
     "folder": {"required": True, "help": "folder for the job's tables"},
+    "matrix": {"required": True, "help": "Parquet table of matrix entries (i, j, value)"},
+    "vectors": {"required": True, "help": "Parquet table of (user_id, features)"},
+    "of": {"choices": ["movies", "users"], "default": "movies", "help": "what to rank"},
     "batch": {"required": True, "help": "name under which these watches are merged just once"},
     "count": {"type": int, "default": LIST_LENGTH, "help": "movies per list"},
     "user": {"type": int, "help": "stored user; without it one is drawn at random"},
@@ -49,6 +54,11 @@ class Commands:
         "run": "log model feature-count strict partitions seed count output",
         "requests": "model input output",
         "baskets": "model input count output",
+        "ranking": "model input of output",
+        "imported": "matrix vectors input count output",
+        "similarities": "model folder",
+        "lookup": "folder input count output",
+        "export": "model folder",
         "publish": "model folder count",
         "merge": "model input batch",
         "change": "model input",
@@ -97,6 +107,32 @@ class Commands:
         """Recommend for a table of new baskets."""
         return jobs.score_baskets(self._model_folder, self._input("new_baskets"), self.args.count)
 
+    def ranking(self) -> DataFrame:
+        """Rank all movies, or all stored users, for a table of new baskets."""
+        rank = rank_basket_movies if self.args.of == "movies" else neighbours.rank_basket_users
+        return rank(load_model(self.spark, self._model_folder), self._input("new_baskets"))
+
+    def imported(self) -> DataFrame:
+        """Recommend for the users in a table of requests from another job's matrix and vectors."""
+        args, requests = self.args, self._input("rec_requests")
+        return jobs.score_imported(args.matrix, args.vectors, requests, args.count)
+
+    def similarities(self) -> None:
+        """Store the cosines of all pairs of users, together with the watched matrix."""
+        model = load_model(self.spark, self._model_folder)
+        neighbours.store_all_pairs(model.user_vectors, f"{self.args.folder}/pairs")
+        write_matrix(model.matrix.cells, f"{self.args.folder}/matrix")
+
+    def lookup(self) -> DataFrame:
+        """Recommend for the users in a table of requests from stored similarities."""
+        pairs, matrix = (f"{self.args.folder}/{table}" for table in ("pairs", "matrix"))
+        return jobs.score_from_pairs(pairs, matrix, self._input("rec_requests"), self.args.count)
+
+    def export(self) -> None:
+        """Write the stored model in Spark ML's formats, for jobs that lack this library."""
+        model = load_model(self.spark, self._model_folder)
+        publish_portable(model.matrix.cells, self.args.folder, model.feature_count)
+
     def publish(self) -> None:
         """Write every user's list, resuming an unfinished attempt."""
         model = load_model(self.spark, self._model_folder)

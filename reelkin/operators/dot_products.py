@@ -8,6 +8,7 @@ bound, or a count. Tiles are of equal size whatever the popularity of an index o
 equal vectors.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -77,6 +78,11 @@ class DotProducts:
         """``(left_id, right_id, dot)`` of all pairs whose dot product exceeds the bound."""
         return self._reduce(partial(tiles.pairs_above, bound=bound), _PAIRS, lists_pairs=True)
 
+    def ranked(self, bound: float = -math.inf) -> DataFrame:
+        """``(left_id, right_id, dot, rank)`` of all pairs of two sides that exceed the bound."""
+        owner, order = [*self._group, "left_id"], best_first("dot", "right_id")
+        return rank_rows(self.above(bound), owner, order, largest_group=self.right.row_count)
+
     def shortlist(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """Unranked pairs above the bound, among which are the ``k`` best of each left vector."""
         reducer = tiles.best_of_both if self.right is None else tiles.best_per_left

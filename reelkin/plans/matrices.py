@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
 from reelkin.plans import sql_parts as sql
 from reelkin.plans.inputs import Inputs
-from reelkin.recommender import features, matrix
+from reelkin.recommender import features, matrix, portable
 from reelkin.recommender.ml_exchange import export_features, vectors_to_entries
 from reelkin.recommender.store import load_model
 from reelkin.sources.scratch import scratch_folder
@@ -177,6 +177,27 @@ EXPORT_ML_FEATURES_SQL = f"""
 WITH {sql.model()} SELECT user_id, bucket AS feature_index, weight FROM units"""
 
 
+def export_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new baskets as sparse vectors, encoded by a model published in Spark ML's formats.
+
+    It shows that a job without this library gets the same features from the published copy.
+    """
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "portable-model")
+    portable.publish_portable(inputs.cells(), folder)
+    return portable.encode_portably(folder, inputs.table("new_baskets"))
+
+
+EXPORT_PORTABLE_MODEL_SQL = f"""
+WITH {sql.BASKET_SCORES},
+lists AS (
+    SELECT basket_id, list(bucket ORDER BY bucket) AS buckets,
+        list(tf::DOUBLE ORDER BY bucket) AS tfs, list(weight ORDER BY bucket) AS weights
+    FROM basket_features GROUP BY 1)
+SELECT basket_id, 10000 AS vector_size, coalesce(buckets, []) AS buckets,
+    coalesce(tfs, []) AS tfs, coalesce(weights, []) AS weights
+FROM new_baskets LEFT JOIN lists USING (basket_id)"""
+
+
 def encode_new_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new baskets as features in the space of a saved model, which stays frozen.
 

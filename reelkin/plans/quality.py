@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.analysis import diagnostics, evaluation
+from reelkin.analysis.backtest import backtest
 from reelkin.analysis.evaluation import Holdout
 from reelkin.functions.hashing import DEFAULT_FEATURE_COUNT
 from reelkin.plans import sql_parts as sql
@@ -77,6 +78,43 @@ SELECT user_id, movie_id, coalesce(score, 0) AS score, rank
 FROM hidden LEFT JOIN {sql.ranked(sql.UNSEEN, k=None)} USING (user_id, movie_id)"""
 
 
+def backtest_monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past request's five movies by its month's model, and which were played within a week.
+
+    A model knows only what had arrived when it was trained, so this is how serving would have done.
+    """
+    inputs = Inputs(spark, data_dir)
+    return backtest(inputs.table("watches"), inputs.table("rec_requests"))
+
+
+BACKTEST_MONTHLY_RETRAINING_SQL = f"""
+WITH asked AS (
+    SELECT *, date_trunc('month', timezone('UTC', requested_at)) AS era FROM rec_requests),
+cells AS (
+    SELECT era, user_id, movie_id, count(*) AS plays
+    FROM (SELECT DISTINCT era FROM asked) JOIN {sql.COUNTED} ON timezone('UTC', received_at) < era
+    GROUP BY ALL),
+tf AS (
+    SELECT era, user_id, bucket, sum(plays) AS tf
+    FROM cells JOIN {sql.buckets("cells")} USING (movie_id) GROUP BY ALL),
+features AS (
+    SELECT *, tf * ln((count(DISTINCT user_id) OVER (PARTITION BY era) + 1)
+        / (count(*) OVER (PARTITION BY era, bucket) + 1)) AS weight
+    FROM tf),
+units AS {sql.unit_length("features", "era, user_id")},
+cosines AS (
+    SELECT era, a.user_id AS asker, b.user_id, sum(a.unit * b.unit) AS cosine
+    FROM (FROM units SEMI JOIN asked USING (era, user_id)) a JOIN units b USING (era, bucket)
+    WHERE a.user_id <> b.user_id GROUP BY ALL),
+scores AS (
+    SELECT era, asker AS user_id, movie_id, sum(cosine * plays) AS score
+    FROM cosines JOIN cells USING (era, user_id) GROUP BY ALL)
+SELECT request_id, a.user_id, top.movie_id, score, rank, EXISTS (
+    FROM watches w WHERE w.user_id = a.user_id AND w.movie_id = top.movie_id
+        AND watched_at BETWEEN requested_at AND requested_at + INTERVAL 168 HOURS) AS played
+FROM asked a JOIN {sql.ranked(owner="era, user_id")} top USING (era, user_id)"""
+
+
 def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, its viewers next to the users to whom it is offered, and to how many it is new.
 

@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 
 from reelkin.functions.ml_vectors import is_usable, nonzero_cells, sparse_layout
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender.features import feature_vectors, term_frequencies
+from reelkin.recommender.features import feature_vectors
+from reelkin.recommender.matrix import CELL, WatchedMatrix
 from reelkin.recommender.model import Model
 from reelkin.sources.parquet import read_parquet, store_parquet
-from reelkin.sources.scratch import materialize, materialize_measured
+from reelkin.sources.scratch import materialize_measured
 
+COORDINATES_SCHEMA = "i bigint, j bigint, value double"
 ML_FEATURES_SCHEMA = (
     StructType().add("user_id", "long").add("tf", VectorUDT()).add("features", VectorUDT())
 )
@@ -53,8 +55,17 @@ def export_features(features: DataFrame, feature_count: int, path: str) -> DataF
     return read_parquet(features.sparkSession, path, ML_FEATURES_SCHEMA)
 
 
+def write_coordinates(entries: DataFrame, path: str) -> DataFrame:
+    """Store ``(user_id, movie_id, weight)`` rows as they are, as a coordinate matrix's entries."""
+    return store_parquet(entries.select(CELL).toDF("i", "j", "value"), path, COORDINATES_SCHEMA)
+
+
+def matrix_from_coordinates(entries: DataFrame) -> WatchedMatrix:
+    """The matrix of entries ``(i, j, value)``. Repeated cells add up, and nulls are ignored."""
+    cells = entries.select("i", "j", "value").dropna().groupBy("i", "j").sum("value")
+    return WatchedMatrix.from_cells(cells.toDF(*CELL))
+
+
 def model_from_coordinates(entries: DataFrame, feature_count: int) -> Model:
-    """The model of a coordinate matrix with entries ``(i, j, value)``. Repeated cells add up."""
-    coordinates = F.col("i").alias("user_id"), F.col("j").alias("movie_id")
-    cells = materialize(entries.groupBy(*coordinates).agg(F.sum("value").alias("weight")))
-    return Model.from_counts(cells, term_frequencies(cells, feature_count), feature_count)
+    """The model that is trained on a coordinate matrix."""
+    return Model.from_matrix(matrix_from_coordinates(entries), feature_count)

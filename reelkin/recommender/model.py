@@ -96,5 +96,6 @@ class Model:
         return self.idf.weigh(tf)
 
     def basket_vectors(self, baskets: DataFrame) -> Vectors:
-        """The unit vectors of ``(basket_id, movie_ids)`` rows."""
-        return self.idf.unit_vectors(self.encode(baskets), "basket_id")
+        """The unit vectors of ``(basket_id, movie_ids)`` rows, empty for those without movies."""
+        zeros = baskets.select("basket_id", F.lit(0), F.lit(0), F.lit(0.0))
+        return self.idf.unit_vectors(self.encode(baskets).union(zeros), "basket_id")

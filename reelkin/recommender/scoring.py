@@ -1,14 +1,12 @@
 """Exact recommendations. A movie's score sums the cosine of the user behind each of its watches."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
-from reelkin.functions.ordering import best_first
+from reelkin.functions.ordering import PLACES, best_first, just_below
 from reelkin.operators.dot_products import DotProducts
-from reelkin.operators.ranking import rank_rows, top_per_group
+from reelkin.operators.ranking import top_per_group
 from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix, audiences
@@ -100,8 +98,27 @@ def best_audiences(model: Model, k: int) -> DataFrame:
 def rank_movies(model: Model, users: DataFrame) -> DataFrame:
     """Every known movie in order of score for each of the users, zero scores included."""
     scores = user_scores(model, model.vectors_of(users), model.matrix.cells_of(users))
-    order, movie_count = best_first("dot", "right_id"), model.matrix.movie_count
-    return as_lists(rank_rows(scores.above(-math.inf), ["left_id"], order, "rank", movie_count))
+    return as_lists(scores.ranked())
+
+
+def rank_basket_movies(model: Model, baskets: DataFrame) -> DataFrame:
+    """Every known movie in order of score for each basket, zero scores included."""
+    scores = DotProducts(model.basket_vectors(baskets), model.movie_profiles)
+    return as_lists(scores.ranked(), "basket_id")
+
+
+def recommend_by_vectors(
+    matrix: WatchedMatrix, vectors: Vectors, users: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The users' lists by the cosines of any unit vectors, negative ones included.
+
+    Scores may then cancel out, so one counts as positive only if it still is once rounded.
+    """
+    watches = matrix.cells.select("movie_id", "user_id", "weight")
+    profiles = sum_vectors(watches, vectors, matrix.movie_count)
+    targets = vectors.pick(users.select(F.col("user_id").alias("id")).distinct())
+    scores = DotProducts(targets, profiles).discounting(matrix.cells_of(users).select(CELL))
+    return as_lists(scores.best(k, bound=just_below(10.0**-PLACES)))
 
 
 def answer_requests(model: Model, requests: DataFrame) -> DataFrame:

@@ -49,6 +49,24 @@ def test_a_model_is_maintained_and_served(run, data_dirs, tmp_path):
     assert not run("baskets", "--input", f"{tables}/new_baskets.parquet", output=True).empty
 
 
+def test_exported_models_and_stored_similarities_give_the_same_lists(run, data_dirs, tmp_path):
+    requests, exported = tmp_path / "requests.parquet", tmp_path / "exported"
+    pd.DataFrame({"request_id": [7], "user_id": [1]}).to_parquet(requests)
+    run("train")
+    run("export", "--folder", exported)
+    run("similarities", "--folder", tmp_path / "similar")
+    for command in (
+        ("imported", "--matrix", exported / "matrix", "--vectors", exported / "features"),
+        ("lookup", "--folder", tmp_path / "similar"),
+    ):
+        lists = run(*command, "--input", requests, output=True).sort_values("rank")
+        assert lists.movie_id.tolist() == [5, 3, 4]
+        assert lists.score.tolist() == pytest.approx([1, 0.5, 0.5])
+    baskets = f"{data_dirs['awkward']}/new_baskets.parquet"
+    ranked = run("ranking", "--of", "users", "--input", baskets, output=True)
+    assert len(ranked) == 3 * len(pd.read_parquet(baskets))
+
+
 def test_ingestion_and_named_queries(run, data_dirs, tmp_path):
     run("ingest", "--folder", tmp_path / "ingested", "--strict")
     assert len(pd.read_parquet(tmp_path / "ingested/lines/outcome=pairs")) == 6

@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.recommender import jobs, publishing, scoring
+from reelkin.recommender import jobs, portable, publishing, scoring
 from reelkin.recommender.features import read_features, write_features
 from reelkin.recommender.inspection import check_model
 from reelkin.recommender.matrix import baskets_from_rows, read_matrix, write_matrix
+from reelkin.recommender.ml_exchange import vectors_to_entries
 from reelkin.recommender.model import Model
 from reelkin.recommender.store import ARTIFACT_SCHEMAS, ModelError, load_model, save_model
 from reelkin.recommender.updates import merge_watches, replace_baskets
@@ -205,6 +206,22 @@ def test_publishing_resumes_and_readers_keep_the_earlier_table_meanwhile(spark,
     assert users_on_disk(tmp_path) == set(NEW)
 
 
+def test_a_portable_model_replaces_the_earlier_one_and_names_what_is_missing(old, new, tmp_path):
+    spark, folder = new.spark, tmp_path / "portable"
+    for model in (old, new):
+        portable.publish_portable(model.matrix.cells, str(folder), model.feature_count)
+    assert rows_of(spark.read.parquet(f"{folder}/matrix")) == rows_of(new.matrix.cells)
+    users = spark.read.parquet(f"{folder}/features")
+    assert users.columns == ["user_id", "movie_ids", "rawFeatures", "features"]
+    assert rows_of(vectors_to_entries(users)) == rows_of(new.features.drop("tf"))
+    for name in portable.ARTIFACTS:
+        copy = shutil.copytree(folder, tmp_path / name, ignore=shutil.ignore_patterns(name))
+        with pytest.raises(ModelError, match=f"'{name}' is missing"):
+            portable.load_encoders(spark, str(copy))
+    with pytest.raises(ModelError, match="'vectors' is missing"):
+        jobs.score_imported(f"{folder}/matrix", f"{folder}/nowhere", users)
+
+
 def test_merging_lists_leaves_exactly_the_new_ones_and_can_be_repeated(spark, tmp_path):
     table = publishing.published_lists(spark, str(tmp_path))
 
