@@ -34,11 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Table folders by name. A test that asks for given tables is skipped if there are none."""
+
+    def __missing__(self, name: str) -> str:
+        given = os.environ.get("TEST_DATA_DIR")
+        if not given or not (Path(given) / name).is_dir():
+            pytest.skip(f"TEST_DATA_DIR does not name a folder that holds {name}")
+        return str(Path(given) / name)
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """The folders of the given tables by scale, and of the ones that the tests make up."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {scale: str(given / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """The folders of the given tables, and of the ones that the tests make up."""
+    folders = DataDirs()
     made_up = dict(awkward=datasets.awkward_tables(), lonely=datasets.lonely_tables(), empty={})
     for name, tables in made_up.items():
         folders[name] = datasets.write_tables(tmp_path_factory.mktemp(name), tables)

@@ -253,7 +253,7 @@ def results(request, spark, data_dirs):
 
 @pytest.mark.parametrize("name", CHECKS)
 class TestQueries:
-    @pytest.mark.parametrize("data", ["awkward", "sf0.001", "sf0.1"])
+    @pytest.mark.parametrize("data", ["awkward", "odd", "sf0.001", "sf0.1"])
     def test_result(self, results, data_dirs, name, data):
         CHECKS[name](results[name, data].result(), data_dirs[data])
 

@@ -44,7 +44,7 @@ def check(request, spark, data_dirs):
     return compare
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sf0.001", "odd", "awkward", "empty"])
 class TestUsualLimits:
     @pytest.mark.parametrize("name", STATED)
     def test_rows(self, check, name, data):
