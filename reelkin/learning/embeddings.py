@@ -15,7 +15,7 @@ from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import timed_watches
 from reelkin.sources.scratch import materialize
 
-EMBEDDING_METHOD = Factorization(rank=24, confidence=20.0, regularization=0.5, passes=5)
+EMBEDDING_METHOD = Factorization(rank=24, confidence=3.0, regularization=0.6, passes=5)
 
 
 def context_counts(watches: DataFrame, reach: int) -> DataFrame:
