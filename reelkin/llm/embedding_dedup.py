@@ -121,9 +121,8 @@ def embedding_components(
     dtype = "float32" if single else "float64"
     index = HyperplaneTables.sized_for(items.count(), threshold, miss_rate, dtype, seed)
     buckets = items.mapInArrow(index.buckets, "id bigint, size int, table int, code bigint")
-    found = link_within_groups(
-        stash(buckets, "buckets"), ["code", "table", "size"], items, index.verified, index.within_half
-    )
+    buckets, bucket = stash(buckets, "buckets"), ["code", "table", "size"]
+    found = link_within_groups(buckets, bucket, items, index.verified, index.within_half)
     return linked_classes(members, found).select(
         F.col("id").alias("vec_id"),
         "n_links",

@@ -158,7 +158,8 @@ class TreeBuilder:
         parent, place = self._stack[-1], len(self._stack)
         style = self._style(tag, attributes) if self._rules or "style" in attributes else {}
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        display = style.get("display", "none" if hidden else "block" if tag in _BLOCKS else "inline")
+        usual = "none" if hidden else "block" if tag in _BLOCKS else "inline"
+        display = style.get("display", usual)
         shown = parent.displayed and (tag == "summary" or not parent.folded)
         element = _Element(
             tag,
@@ -182,9 +183,10 @@ class TreeBuilder:
 
         if not element.displayed or tag in _SECTIONS:
             return
+        inline = display.startswith(("inline", "contents"))
         if tag == "br":
             element.box.children.append(Verbatim("\n"))
-        elif tag == "table" or tag in _TABLE_PARTS or not display.startswith(("inline", "contents")):
+        elif tag == "table" or tag in _TABLE_PARTS or not inline:
             self._add_box(element, Box(tag, attributes, []))
 
     @staticmethod

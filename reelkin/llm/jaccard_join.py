@@ -188,7 +188,8 @@ def jaccard_classes(
         texts, matcher.sign, "worded boolean, data binary, bands array<bigint>", text=F.col("text")
     )
     digest = F.when(F.col("worded"), _digest()).alias("digest")
-    members, leaders = collapse_copies(stash(signed.select("id", digest, "data", "bands"), "signed"))
+    sketches = stash(signed.select("id", digest, "data", "bands"), "signatures")
+    members, leaders = collapse_copies(sketches)
     leaders = stash(leaders, "distinct-texts")
 
     plausible = link_within_groups(

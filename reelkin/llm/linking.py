@@ -55,7 +55,7 @@ def link_within_groups(
     links_among: Callable[[pa.RecordBatch, Pairs], Pairs],
     clings: Callable[[bytes, bytes], bool],
 ) -> DataFrame:
-    """Stored rows of ``(id, root, links)``: an item, one it is connected to, and copies it links to.
+    """``(id, root, links)``: an item, one that it is connected to, and the copies it links to.
 
     ``memberships`` is a stored table of the numeric ``group`` columns, ``id`` and the ``size`` of
     the item's data. ``items`` is a stored table of ``(id, copies, data)``. ``links_among`` picks
@@ -88,20 +88,18 @@ def link_within_groups(
 
 def linked_classes(members: DataFrame, found: DataFrame) -> DataFrame:
     """``(id, n_rows, n_links, class_id)`` for all members, given the links of their leaders."""
-    roots = connected_components(found.select("id", "root"))
+    roots = connected_components(found.select("id", "root")).toDF("id", "root")
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     # Only leaders are joined to their results. Their copies get them as totals of the group.
     led = F.col("leader").isNotNull()
-    marked = materialize(
-        members.join(degrees, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
-    )
+    marked = materialize(members.join(degrees, "id", "left").join(roots, "id", "left"))
     spread = with_group_totals(
         marked.where(led), "leader", outer_links=F.max("links"), lowest=F.min("root")
     )
     links = F.coalesce("outer_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    return spread.unionByName(marked.where(~led), allowMissingColumns=True).select(
-        "id", "n_rows", links.alias("n_links"), F.coalesce("lowest", "leader", "id").alias("class_id")
-    )
+    class_id = F.coalesce("lowest", "leader", "id").alias("class_id")
+    everybody = spread.unionByName(marked.where(~led), allowMissingColumns=True)
+    return everybody.select("id", "n_rows", links.alias("n_links"), class_id)
 
 
 def _cliques(

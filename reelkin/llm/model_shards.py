@@ -54,7 +54,7 @@ def dealt(keys: np.ndarray, shard_count: int, **values: np.ndarray) -> dict[str,
 
 
 def find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of those keys that are among the ascending ``known``, and their places there."""
+    """The positions of the keys that are among the ascending ``known``, and their places there."""
     places = np.searchsorted(known, keys)
     found = np.flatnonzero(places < len(known))
     found = found[known[places[found]] == keys[found]]

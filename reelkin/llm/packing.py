@@ -20,6 +20,7 @@ from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows
 from reelkin.sources.scratch import stash
 
+PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The segments that are handed to the tokenizer in one call.
 SEGMENTS_PER_CALL = 256
 
@@ -61,7 +62,7 @@ def cut_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, PIECES_SCHEMA)
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -102,6 +103,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 def assemble(placed: DataFrame) -> DataFrame:
     """``(sequence_id, doc_ids, offsets, ids)``: the training sequences that packed pieces make."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
@@ -109,7 +111,7 @@ def assemble(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

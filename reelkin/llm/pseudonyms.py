@@ -185,7 +185,8 @@ def _phone(match: re.Match, cipher: Feistel) -> str | None:
     # A plus sign or brackets mark even a number outside the plan as a phone number.
     if range(2) in choices and not set(match[0]) & set("+("):
         return None
-    return _laid_out(match[0], digits[:-10] + _permute_among(digits[-10:], choices, cipher, "phone"))
+    number = _permute_among(digits[-10:], choices, cipher, "phone")
+    return _laid_out(match[0], digits[:-10] + number)
 
 
 def _ip(match: re.Match, cipher: Feistel) -> str | None:

@@ -86,7 +86,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at 0.8 Jaccard similarity on five-word shingles."""
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_classes(read_corpus(spark, data_dir)).drop("n_rows")
 
 
@@ -129,7 +129,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words lost to 50-word passages of earlier ones, and a digest of the rest."""
+    """The words that each text loses to earlier 50-word passages, and a digest of the rest."""
     documents = remove_repeats(read_corpus(spark, data_dir))
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")

@@ -9,9 +9,9 @@ Only runs whose minimiser occurs in several documents travel at all. A bucket wi
 split into parts, and the earliest occurrences in each part then meet by their SHA-256.
 """
 
-import functools
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +84,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         _shared_runs(texts, window)
         .repartition("minimiser", "part")
         .sortWithinPartitions("minimiser", "part")
-        .mapInArrow(functools.partial(_judge, window=window), _VERDICT_SCHEMA),
+        .mapInArrow(partial(_judge, window=window), _VERDICT_SCHEMA),
         "window-verdicts",
     )
     pending = F.col("digest").isNotNull()
@@ -95,7 +95,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     """The packed runs of minimisers that several documents have. Part 0 is a whole bucket."""
-    runs = stash(texts.mapInArrow(functools.partial(_find_runs, window=window), _RUN_SCHEMA), "runs")
+    runs = stash(texts.mapInArrow(partial(_find_runs, window=window), _RUN_SCHEMA), "runs")
     sized = with_group_totals(
         runs, "minimiser", runs=F.count("*"), first=F.min("doc_id"), last=F.max("doc_id")
     )
@@ -157,7 +157,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = chunk["runs"].flatten()
         rows = np.repeat(np.arange(len(chunk)), chunk["runs"].value_lengths())
         offsets, sizes = (runs.field(name).to_numpy().tolist() for name in ("offset", "size"))
-        packed = [texts[row][at : at + size] for row, at, size in zip(rows.tolist(), offsets, sizes)]
+        packed = [texts[row][at : at + size] for row, at, size in zip(rows, offsets, sizes)]
         yield pa.record_batch(
             {name: chunk[name].take(rows) for name in _TEXT}
             | {name: runs.field(name) for name in ("minimiser", "part", "start")}

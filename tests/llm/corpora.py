@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "  MiXed   Case ÉÀ ß İ ΟΔΟΣ  ",
-    "no break   wide　space\u0085next \x1c\x00 nul",
-    "日本語のテキスト 🙂🙃 é ́x ՘a",
+    "no\u00a0break \u2003 wide\u3000space\u0085next \x1c\x00 nul",
+    "日本語のテキスト 🙂🙃 e\u0301 \u0301x \u0558a",
     "it's they'll 'S 12345 3.14 a--b\n\n\nend \n",
     "a  <|endoftext|> b<|endoftext|><|startoftext|> <|endof",
     "x" * 30_000,

@@ -27,7 +27,8 @@ def folder(spark, tmp_path_factory):
     for words in texts:
         chance.shuffle(words)
     texts += [texts[1], edited(chance, texts[2], 1), [*texts[3][:60], "own", "ending", ADDRESS]]
-    rows = [*enumerate([*map(" ".join, texts), *ODD_TEXTS]), (4, " ".join(texts[4])), (None, "no id")]
+    texts = [*map(" ".join, texts), *ODD_TEXTS]
+    rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
     documents = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows]
     labels = [(number, 1, int(number % 5 == 0)) for number in range(200)]
     for name, table in dict(documents=documents, labels=labels).items():

@@ -1,4 +1,5 @@
 import math
+from itertools import compress
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ def brute_force(ids, vectors):
     units = np.array(vectors, np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     close = units @ units.T >= 0.9
-    return classes_of({own: set(np.array(ids)[row].tolist()) - {own} for own, row in zip(ids, close)})
+    return classes_of({own: set(compress(ids, row)) - {own} for own, row in zip(ids, close)})
 
 
 def test_crowds_copies_and_chains_equal_brute_force(spark, any_limits):
@@ -39,7 +40,8 @@ def test_crowds_copies_and_chains_equal_brute_force(spark, any_limits):
         ]
     )
     ids = (chance.permutation(len(vectors)) * 2**33 - 5).tolist()
-    assert components(spark, zip(ids, vectors.tolist()), miss_rate=1e-7) == brute_force(ids, vectors)
+    found = components(spark, zip(ids, vectors.tolist()), miss_rate=1e-7)
+    assert found == brute_force(ids, vectors)
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):

@@ -116,6 +116,7 @@ def test_the_query_packs_the_ids_of_the_library_almost_perfectly(spark, data_dir
     table = pq.read_table(f"{data_dirs['sf0.01']}/documents.parquet").to_pydict()
     pieces = library_pieces(zip(table["doc_id"], table["text"]), 4096)
     placed = queries.packed_pieces(spark, data_dirs["sf0.01"]).collect()
-    assert sorted(row[:5] for row in placed) == sorted((*key, zlib.crc32(ids)) for *key, ids in pieces)
+    expected = [(*key, zlib.crc32(ids)) for *key, ids in pieces]
+    assert sorted(row[:5] for row in placed) == sorted(expected)
     least = math.ceil(sum(row.length for row in placed) / 4096)
     assert len(gapless_sequences(placed, 4096)) <= least + 1

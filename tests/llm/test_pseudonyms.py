@@ -128,7 +128,8 @@ def test_the_query_uses_the_key_of_the_session_and_can_be_undone(spark, data_dir
     rows = changed.collect()
     assert {item.kind for row in rows for item in row.replaced} >= {"card", "email", "ip", "phone"}
     assert all((row.text != texts[row.doc_id]) == (row.n_replaced > 0) for row in rows)
-    assert dict(pseudonymise(changed, KEY, restore=True).select("doc_id", "text").collect()) == texts
+    restored = pseudonymise(changed, KEY, restore=True)
+    assert dict(restored.select("doc_id", "text").collect()) == texts
 
 
 def test_a_missing_key_is_warned_about(spark):

@@ -14,7 +14,8 @@ def brute_force(rows, window):
         return [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
 
     earliest = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    named = [row for row in rows if row[0] is not None]
+    for doc_id, text in sorted(named, key=lambda row: -row[0]):
         earliest |= dict.fromkeys(windows(text), doc_id)
     for doc_id, text in rows:
         words, gone = words_of(text), set()
@@ -46,7 +47,8 @@ def test_shared_passages_and_odd_rows_equal_brute_force(spark, any_limits):
     for _ in range(80):
         words = prose(chance, chance.randrange(40))
         for passage in chance.sample(passages, 2):
-            words += edited(chance, passage, chance.randrange(2)) + prose(chance, chance.randrange(9))
+            words += edited(chance, passage, chance.randrange(2))
+            words += prose(chance, chance.randrange(9))
         texts.append("".join(word + chance.choice([" ", " ", "\n", " \t"]) for word in words))
     texts += ODD_TEXTS * 2
     rows = list(zip(chance.sample(range(-(2**40), 2**40), len(texts)), texts))
@@ -62,9 +64,9 @@ def test_texts_of_two_words_equal_brute_force(spark, shrink_limits, window):
 
 
 def test_spacing_and_other_columns_survive(spark):
-    texts = ["a b c", "é\n\na b c  y\tz\n", "x  a b c\n", "a b c\nw", "a  b c", None, "p q r p q r"]
+    texts = ["a b c", "é\n\na b c  y\tz\n", "x  a b c\n", "a b c\nw", "a  b c", None, "p p p p"]
     rows = sorted(remove_repeats(documents_of(spark, enumerate(texts)), window=3).collect())
-    assert [row.text for row in rows] == ["a b c", "é\n\ny\tz\n", "x", "w", "", None, "p q r p q r"]
+    assert [row.text for row in rows] == ["a b c", "é\n\ny\tz\n", "x", "w", "", None, "p p p p"]
     assert {(row.repeats, row.spans, row["a.b"]) for row in rows} == {("extra",) * 3}
 
 

@@ -35,7 +35,8 @@ def train(spark, rows, labels=None, **settings):
 
 
 def scores_of(spark, model, texts):
-    return [row.score for row in sorted(model.score(documents_of(spark, enumerate(texts))).collect())]
+    scored = model.score(documents_of(spark, enumerate(texts)))
+    return [row.score for row in sorted(scored.collect())]
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from reelkin.llm.segments import SegmentEncoder, tokenizer_file
 from reelkin.llm.trie_bpe import TrieBpe
 from tests.llm.corpora import ODD_TEXTS, documents_of
 
-FRAGMENTS = [*"aeist'0=-.é \n\t\xa0　", "  ", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"aeist'0=-.é \n\t\xa0\u3000", "  ", "the", "ing", "<|endoftext|>"]
 
 
 @functools.cache
@@ -51,7 +51,7 @@ def test_odd_rows_encode_and_come_back(spark):
     own, _ = tokenizers()
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     found = own.decode(own.encode(documents_of(spark, rows)), into="again").collect()
-    assert [(row.doc_id, row.text, row["a.b"]) for row in found] == [(*row, "extra") for row in rows]
+    assert [row[:2] for row in found] == rows and {row["a.b"] for row in found} == {"extra"}
     for row in found:
         assert (row.ids, row.again) == (library_ids(row.text), row.text or "")
 
