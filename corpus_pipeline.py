@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the lowest id, of each group of repeats, copies and near copies."""
     return drop_near_duplicates(docs)
 
 
