@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.sources.scratch import materialize_counted
-
 # The most narrow rows that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is hot: its rows are not brought together.
@@ -29,9 +27,10 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     bar = max(HOT_ROWS, rows.count() // max(BROADCAST_ROWS, 1))
     named = [total.alias(name) for name, total in totals.items()]
     sized = rows.groupBy(key).agg(*named, F.count("*").alias("_rows"))
-    hot, hot_keys = materialize_counted(sized.where(F.col("_rows") > bar).drop("_rows"))
+    hot_totals = sized.where(F.col("_rows") > bar).drop("_rows").toArrow()
     windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    if not hot_keys:
+    if not hot_totals.num_rows:
         return rows.withColumns(windowed)
-    cold = rows.join(F.broadcast(hot), key, "left_anti").withColumns(windowed)
-    return cold.unionByName(rows.join(F.broadcast(hot), key))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_totals))
+    cold = rows.join(hot, key, "left_anti").withColumns(windowed)
+    return cold.unionByName(rows.join(hot, key))
