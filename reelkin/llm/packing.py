@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelkin.llm.packing_plan import Slot, plan_slots
-from reelkin.llm.segments import SegmentEncoder
+from reelkin.llm.segments import SegmentEncoder, per_worker
 from reelkin.llm.words import binary_column, chunks, ranges
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows
@@ -31,8 +31,9 @@ def cut_pieces(
     """``(doc_id, piece, start, length, ids)`` for each row of ``(doc_id, text)``.
 
     A document is the ids that a ``tokenizers`` file gives its whole text, then ``end_id``. The
-    tokenizer has to split at white space. Only a document longer than ``capacity`` is cut, into
-    pieces of that length and a rest. ``ids`` holds little-endian unsigned 32-bit values.
+    tokenizer has to split words from white space and punctuation. Only a document longer than
+    ``capacity`` is cut, into pieces of that length and a rest. ``ids`` holds little-endian unsigned
+    32-bit values.
 
     A null text is empty and gives one piece, of ``end_id`` alone. Rows are cut on their own, so
     null and repeated ids pass through. Other columns are ignored.
@@ -40,12 +41,11 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = per_worker(documents.sparkSession, lambda: _encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in chunks(batches):
-            encoder = encoder or _encoder(definition)
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = encoder().encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(bounds) + 1
             counts = (sizes - 1) // capacity + 1
@@ -121,15 +121,14 @@ def _encoder(definition: str) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_new(segments: list[str]) -> list[bytes]:
-        encoded = []
+    def encode_new(new: pa.Array) -> pa.Array:
+        segments, encoded = new.to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(segments), SEGMENTS_PER_CALL):
             some = segments[start : start + SEGMENTS_PER_CALL]
             result = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            raw = np.array(result.ids, np.uint32).tobytes()
-            ends = (4 * np.searchsorted(result.word_ids, np.arange(len(some) + 1))).tolist()
-            encoded += [raw[begin:end] for begin, end in zip(ends, ends[1:])]
-        return encoded
+            bounds = np.searchsorted(result.word_ids, np.arange(len(some) + 1))
+            encoded.append(binary_column(np.array(result.ids, np.uint32), bounds))
+        return pa.concat_arrays(encoded)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return SegmentEncoder(encode_new, added)

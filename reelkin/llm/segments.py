@@ -1,7 +1,8 @@
-"""Tokenizing each distinct stretch of text once per task, however often it occurs.
+"""Tokenizing each distinct stretch of text once per worker, however often it occurs.
 
-Texts are cut into segments before the white space that leads a word. Tokenizers that split at white
-space never join anything across such a cut, so a text's ids are those of its segments in a row.
+Texts are cut into segments before the white space that leads a word, and between a letter and a
+full stop or comma. Tokenizers that split words from white space and punctuation never join anything
+across such a cut, so a text's ids are those of its segments in a row.
 """
 
 import os
@@ -10,14 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from reelkin.llm.words import WHITE_SPACE, binary_column, binary_values
 
-# What a task remembers before it starts afresh: segments, and the bytes of their text.
-REMEMBERED_SEGMENTS = 600_000
-REMEMBERED_BYTES = 16_000_000
+# The bytes of segments and their ids that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 48_000_000
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LETTERS = [code for code in range(128) if chr(code).isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,36 +31,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class SegmentEncoder:
     """Encodes texts by ``encode_new``, which gives segments' ids as raw unsigned 32-bit values."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], added: Iterable[str]):
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array], added: Iterable[str]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self._begins_word = ~WHITE_SPACE
-        self._begins_word[_WIDE_SPACE_LEADS] = False
-        for token in added:
+        self._segments = self._ids = pa.array([], pa.binary())
+        # By the values of two bytes: whether a text is cut between them.
+        self._cuts = np.outer(WHITE_SPACE, ~WHITE_SPACE)
+        self._cuts[:, _WIDE_SPACE_LEADS] = False
+        self._cuts[np.ix_(_LETTERS, list(b".,"))] = True
+        for token in map(str.encode, added):
             if token.split() != [token]:
                 raise ValueError(f"the added token {token!r} holds white space")
-            self._begins_word[token.encode()[0]] = False
+            self._cuts[:, token[0]] = False
+            self._cuts[list(token[:-1]), list(token[1:])] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's. A null text has none."""
         data, origins = binary_values(texts.fill_null(""), np.uint8)
+        at = np.flatnonzero(self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = WHITE_SPACE.take(data[:-1]) & self._begins_word.take(data[1:])
-        cut[origins - 1] = False
         cut[origins] = True
+        at = at[~cut[at + 1]]
+        # White space goes with the word that it leads.
+        cut[at + ~WHITE_SPACE[data[at]]] = True
         cuts = np.flatnonzero(cut)
         segments = binary_column(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._encode_distinct(distinct), pa.large_binary())
-        ids, offsets = binary_values(encoded.take(segments.indices), np.uint32)
+        places = self._remember(segments.dictionary)[segments.indices.to_numpy()]
+        ids, offsets = binary_values(self._ids.take(places), np.uint32)
         return ids, offsets[np.searchsorted(cuts, origins)]
 
-    def _encode_distinct(self, segments: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_SEGMENTS or self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [segment for segment in segments if segment not in known]
-        known.update(zip(new, self._encode_new(new), strict=True))
-        self._known_bytes += sum(map(len, new))
-        return [known[segment] for segment in segments]
+    def _remember(self, segments: pa.Array) -> np.ndarray:
+        """The places of distinct segments among those remembered, once the new ones are added."""
+        if self._segments.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._segments = self._ids = pa.array([], pa.binary())
+        wanted = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
+        places, known = np.full(len(segments), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[known]] = known
+        if len(new := segments.filter(places < 0)):
+            places[places < 0] = len(self._segments) + np.arange(len(new))
+            ids = pa.concat_arrays([self._ids, self._encode_new(new.cast(pa.string()))])
+            self._segments, self._ids = pa.concat_arrays([self._segments, new]), ids
+        return places
+
+
+def per_worker(
+    spark: SparkSession, build: Callable[[], SegmentEncoder]
+) -> Callable[[], SegmentEncoder]:
+    """A function that gives all tasks of one job on one worker process the same encoder."""
+    # Each worker loads its own copy of a broadcast, and keeps it for as long as its tasks use it.
+    holder = spark.sparkContext.broadcast([])
+
+    def encoder() -> SegmentEncoder:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return encoder

@@ -13,12 +13,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelkin.llm.frames import with_computed
-from reelkin.llm.segments import SegmentEncoder
+from reelkin.llm.segments import SegmentEncoder, per_worker
 from reelkin.llm.words import binary_values, chunks, offsets_of, runs
 
 # The ids that are decoded at a time.
@@ -29,8 +30,13 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Settings of a tokenizer file that would change the encoding, and that have to be off.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+# Latin and Cyrillic letters after at most one space, which are one word without further ado.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
-_WORD = ""
+_OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+_TO_LATIN = {0x100 + place: byte for place, byte in enumerate(_OTHER_BYTES)}
+# The key under which a node of the trie holds the word that ends there.
+_WORD = -1
 
 
 class TrieBpe:
@@ -40,14 +46,12 @@ class TrieBpe:
         _require_plain_byte_level(definition)
         vocabulary = definition["model"]["vocab"]
         self.added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self.letters = {symbol: token for symbol, token in vocabulary.items() if len(symbol) == 1}
-
-        others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        to_latin = {0x100 + place: byte for place, byte in enumerate(others)}
+        letters = {_bytes_of(name): token for name, token in vocabulary.items() if len(name) == 1}
+        self.letters = [letters[bytes([byte])] for byte in range(256)]
         self.spellings = [b""] * (max([*vocabulary.values(), *self.added.values()]) + 1)
         for symbols, token in vocabulary.items():
             if symbols not in self.added:
-                self.spellings[token] = symbols.translate(to_latin).encode("latin-1")
+                self.spellings[token] = _bytes_of(symbols)
         for content, token in self.added.items():
             self.spellings[token] = content.encode()
 
@@ -55,7 +59,7 @@ class TrieBpe:
         self.ranks = [-1] * len(self.spellings)
         self.rights = [-1] * len(self.spellings)
         self.joins: dict[int, dict[int, int]] = {}
-        made = set(self.letters.values())
+        made = set(self.letters)
         for rank, merge in enumerate(definition["model"]["merges"]):
             parts = merge.split(" ") if isinstance(merge, str) else merge
             left, right, token = (vocabulary[symbols] for symbols in (*parts, "".join(parts)))
@@ -76,11 +80,13 @@ class TrieBpe:
         spelling of a special token in a text becomes that token. A null text has no ids. Rows are
         encoded on their own, so repeated rows and all other columns pass through.
         """
+        encoder = per_worker(
+            documents.sparkSession, lambda: SegmentEncoder(self.encode_segments, self.added)
+        )
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = SegmentEncoder(self.encode_segments, self.added)
             for chunk in chunks(batches):
-                ids, bounds = encoder.encode(chunk["text"])
+                ids, bounds = encoder().encode(chunk["text"])
                 lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
                 yield pa.record_batch({into: lists})
 
@@ -107,54 +113,60 @@ class TrieBpe:
 
         return with_computed(encoded, decode, f"`{into}` string", ids=F.col(ids))
 
-    def encode_segments(self, segments: list[str]) -> list[bytes]:
+    def encode_segments(self, segments: pa.Array) -> pa.Array:
         """Split segments into special tokens and words, and encode all their words together."""
+        plain = pc.match_substring_regex(segments, _PLAIN_WORD)
+        words = segments.filter(plain).cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        divided = list(self._divide(segments.filter(pc.invert(plain)).to_pylist()))
+        special = {token: array("I", [token]).tobytes() for token in self.added.values()}
+        encodings = self.encode_words(set(words).union(*divided) - special.keys()) | special
+        encoded = [encodings[word] for word in words]
+        encoded += [b"".join([encodings[part] for part in parts]) for parts in divided]
+        places = pc.rank(plain, "descending", tiebreaker="first").to_numpy() - 1
+        return pa.array(encoded, pa.binary()).take(places)
+
+    def _divide(self, segments: list[str]) -> Iterator[list[bytes | int]]:
+        """The words of each segment, and between them the ids of its special tokens."""
         split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         longest_first = sorted(self.added, key=len, reverse=True)
         split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        special = {token: array("I", [token]).tobytes() for token in self.added.values()}
-        divided = []
         for segment in segments:
-            words = []
-            for part in split_special(segment):
-                if part in self.added:
-                    words.append(self.added[part])
+            parts = []
+            for text in split_special(segment):
+                if text in self.added:
+                    parts.append(self.added[text])
                 else:
-                    words += [word for word, _ in split_words(part)]
-            divided.append(words)
-        distinct = {word for words in divided for word in words} - special.keys()
-        encodings = self.encode_words(distinct) | special
-        return [b"".join([encodings[word] for word in words]) for words in divided]
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The raw ids of words that are written in the vocabulary's byte symbols."""
+                    parts += [_bytes_of(word) for word, _ in split_words(text)]
+            yield parts
+
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The raw ids of each word."""
         trie: dict = {}
-        for word in words:
+        for word in sorted(words):
             node = trie
-            for symbol in word:
-                child = node.get(symbol)
-                if child is None:
-                    child = node[symbol] = {}
-                node = child
+            for byte in word:
+                if byte not in node:
+                    node[byte] = {}
+                node = node[byte]
             node[_WORD] = word
 
         # By depth on the path to the current node: the last token, and the depth before that token.
         last, before = [-1], [0]
         encodings = {}
-        pending = [(1, symbol, child) for symbol, child in trie.items()]
+        pending = [(1, byte, child) for byte, child in trie.items()]
         while pending:
-            depth, symbol, node = pending.pop()
+            depth, byte, node = pending.pop()
             del last[depth:], before[depth:]
-            self._advance(last, before, self.letters[symbol])
-            for symbol, child in node.items():
-                if symbol != _WORD:
-                    pending.append((depth + 1, symbol, child))
+            self._advance(last, before, self.letters[byte])
+            for byte, child in node.items():
+                if byte != _WORD:
+                    pending.append((depth + 1, byte, child))
                     continue
-                ids, end = array("I"), depth
+                ids, end = [], depth
                 while end:
                     ids.append(last[end])
                     end = before[end]
-                encodings[child] = ids[::-1].tobytes()
+                encodings[child] = array("I", ids[::-1]).tobytes()
         return encodings
 
     def _advance(self, last: list[int], before: list[int], token: int) -> None:
@@ -180,6 +192,10 @@ class TrieBpe:
         before.append(start)
 
 
+def _bytes_of(symbols: str) -> bytes:
+    return symbols.translate(_TO_LATIN).encode("latin-1")
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [

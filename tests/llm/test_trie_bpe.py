@@ -13,7 +13,7 @@ from reelkin.llm.segments import SegmentEncoder, tokenizer_file
 from reelkin.llm.trie_bpe import TrieBpe
 from tests.llm.corpora import ODD_TEXTS, documents_of
 
-FRAGMENTS = [*"aeist'0=-.é \n\t\xa0\u3000", "  ", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"aeist'0=-.,é \n\t\xa0\u3000", "  ", "the", "ing", "<|endoftext|>"]
 
 
 @functools.cache
@@ -40,7 +40,7 @@ def test_any_texts_encode_as_in_the_library(texts):
 
 
 def test_runs_of_one_letter_merge_from_the_left_whatever_is_remembered(monkeypatch):
-    monkeypatch.setattr(segments, "REMEMBERED_SEGMENTS", 100)
+    monkeypatch.setattr(segments, "REMEMBERED_BYTES", 20_000)
     own, _ = tokenizers()
     encoder = SegmentEncoder(own.encode_segments, own.added)
     for unit in [*"a0=-.*_ \né", "ab", "a"]:
