@@ -48,8 +48,8 @@ def sum_vectors(
     A join and a grouped sum would shuffle one row per weight and vector entry. Instead, targets
     are hashed into blocks whose sums fit in memory and ids into shards, and each task adds one
     shard to one block. A target with a third of all weights is thus spread over all shards, and
-    so is an id over all blocks. A vector is copied once per block, so there are only as many of
-    those as memory requires. ``target_count`` is needed only for this sizing.
+    so is an id over all blocks. A vector is copied once per block, so there are at most twice as
+    many as memory requires. ``target_count`` is needed only for this sizing.
 
     A finished sum keeps its non-zero entries, or only its ``top`` positive ones, or only those
     ``above`` a bound. With a ``path``, the sums are stored there.
@@ -57,6 +57,7 @@ def sum_vectors(
     spark, parts = weights.sparkSession, vectors.parts
     cells = target_count * min(vectors.dimension / parts, vectors.entry_count)
     blocks = max(1, math.ceil(cells / SUM_CELLS))
+    blocks = min(full_waves(spark, blocks), 2 * blocks)
     keep = partial(_select, top=top, above=above)
 
     use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")

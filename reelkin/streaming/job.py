@@ -62,6 +62,8 @@ class UpsertJob(StreamJob):
     key: tuple[str, ...]
     shard_by: tuple[str, ...] = ("user_id",)
     period: str = "0"
+    # Whether merging reads a batch more than once, so that it has to be stored first.
+    rereads_batch: bool = True
 
     @property
     def table(self) -> KeyedTable:
@@ -82,7 +84,8 @@ class UpsertJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def apply(batch: DataFrame, version: int) -> None:
-            self.merge(materialize(self.condense(batch)), version)
+            condensed = self.condense(batch)
+            self.merge(materialize(condensed) if self.rereads_batch else condensed, version)
 
         return self.changes(stream).writeStream.outputMode("update").foreachBatch(apply)
 

@@ -19,6 +19,7 @@ class MatrixUpkeep(UpsertJob):
     table_name = "matrix"
     schema = "user_id bigint, movie_id bigint, plays bigint, last_watched_at timestamp"
     key = ("user_id", "movie_id")
+    rereads_batch = False
 
     def changes(self, stream: DataFrame) -> DataFrame:
         watches = counted_watches(stream)
