@@ -264,8 +264,8 @@ class TestQueries:
 
 @pytest.mark.parametrize("name", ["learn_taste_factors", "recommend_by_taste_factors"])
 def test_factors_are_as_good_when_hot_ids_need_stand_ins(spark, data_dirs, monkeypatch, name):
-    monkeypatch.setattr(factorization, "STAND_IN_CELLS", 250)
-    assert read_watches(data_dirs["sf0.1"]).groupby("movie_id").user_id.nunique().max() > 1000
+    monkeypatch.setattr(factorization, "STAND_IN_CELLS", 150)
+    assert read_watches(data_dirs["sf0.1"]).groupby("movie_id").user_id.nunique().max() > 5 * 150
     CHECKS[name](QUERIES[name](spark, data_dirs["sf0.1"]).toPandas(), data_dirs["sf0.1"])
 
 
