@@ -4,7 +4,8 @@ The packing is planned for the whole corpus at once on the histogram of piece le
 most one row per token of capacity. Each piece then finds its place by its rank among its length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelkin.llm.packing_plan import Slot, plan_slots
-from reelkin.llm.segments import SegmentEncoder, per_worker
+from reelkin.llm.segments import SegmentEncoder, per_worker, plain_words_first
 from reelkin.llm.words import binary_column, chunks, ranges
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.operators.ranking import rank_rows
@@ -41,7 +42,7 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(documents.sparkSession, lambda: _encoder(definition))
+    encoder = per_worker(documents.sparkSession, lambda: segment_encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -116,19 +117,35 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(definition: str) -> SegmentEncoder:
+def segment_encoder(definition: str) -> SegmentEncoder:
+    """An encoder that hands new segments to the tokenizer with this JSON definition."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_new(new: pa.Array) -> pa.Array:
-        segments, encoded = new.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(segments), SEGMENTS_PER_CALL):
-            some = segments[start : start + SEGMENTS_PER_CALL]
-            result = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(result.word_ids, np.arange(len(some) + 1))
-            encoded.append(binary_column(np.array(result.ids, np.uint32), bounds))
-        return pa.concat_arrays(encoded)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def one_by_one(segments: Sequence[str]) -> pa.Array:
+        result = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(result.word_ids, np.arange(len(segments) + 1))
+        return binary_column(np.array(result.ids, np.uint32), bounds)
+
+    def as_one_text(words: Sequence[str]) -> pa.Array:
+        """Twice as fast, where the tokens themselves tell which of them end a word."""
+        (result,) = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(result.ids, np.uint32)
+        bounds = np.flatnonzero(np.append(True, ends_word[ids]))
+        return binary_column(ids, bounds) if len(bounds) == len(words) + 1 else one_by_one(words)
+
+    def encode_new(segments: pa.Array) -> pa.Array:
+        words, others, places = plain_words_first(segments)
+        encoded = [
+            *map(as_one_text if suffix else one_by_one, batched(words, SEGMENTS_PER_CALL)),
+            *map(one_by_one, batched(others, SEGMENTS_PER_CALL)),
+        ]
+        return pa.concat_arrays(encoded).take(places)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return SegmentEncoder(encode_new, added)

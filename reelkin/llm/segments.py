@@ -21,6 +21,8 @@ REMEMBERED_BYTES = 48_000_000
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _LETTERS = [code for code in range(128) if chr(code).isalpha()]
+# Latin and Cyrillic letters after at most one space, which are one word without further ado.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -28,6 +30,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def plain_words_first(segments: pa.Array) -> tuple[list[str], list[str], np.ndarray]:
+    """The segments that are one plain word, the others, and each segment's place in that order."""
+    plain = pc.match_substring_regex(segments, _PLAIN_WORD)
+    words, others = (
+        segments.filter(wanted).to_numpy(zero_copy_only=False).tolist()
+        for wanted in (plain, pc.invert(plain))
+    )
+    return words, others, pc.rank(plain, "descending", tiebreaker="first").to_numpy() - 1
+
+
 class SegmentEncoder:
     """Encodes texts by ``encode_new``, which gives segments' ids as raw unsigned 32-bit values."""
 

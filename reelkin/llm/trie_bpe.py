@@ -13,13 +13,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelkin.llm.frames import with_computed
-from reelkin.llm.segments import SegmentEncoder, per_worker
+from reelkin.llm.segments import SegmentEncoder, per_worker, plain_words_first
 from reelkin.llm.words import binary_values, chunks, offsets_of, runs
 
 # The ids that are decoded at a time.
@@ -30,8 +29,6 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Settings of a tokenizer file that would change the encoding, and that have to be off.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-# Latin and Cyrillic letters after at most one space, which are one word without further ado.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
 _TO_LATIN = {0x100 + place: byte for place, byte in enumerate(_OTHER_BYTES)}
@@ -115,14 +112,12 @@ class TrieBpe:
 
     def encode_segments(self, segments: pa.Array) -> pa.Array:
         """Split segments into special tokens and words, and encode all their words together."""
-        plain = pc.match_substring_regex(segments, _PLAIN_WORD)
-        words = segments.filter(plain).cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        divided = list(self._divide(segments.filter(pc.invert(plain)).to_pylist()))
+        plain, others, places = plain_words_first(segments)
+        words, divided = list(map(str.encode, plain)), list(self._divide(others))
         special = {token: array("I", [token]).tobytes() for token in self.added.values()}
         encodings = self.encode_words(set(words).union(*divided) - special.keys()) | special
         encoded = [encodings[word] for word in words]
         encoded += [b"".join([encodings[part] for part in parts]) for parts in divided]
-        places = pc.rank(plain, "descending", tiebreaker="first").to_numpy() - 1
         return pa.array(encoded, pa.binary()).take(places)
 
     def _divide(self, segments: list[str]) -> Iterator[list[bytes | int]]:

@@ -22,6 +22,8 @@ ODD_TEXTS = [
     "x" * 30_000,
     "la " * 5_000,
 ]
+# Bits of text that tokenizers treat in special ways when they meet.
+FRAGMENTS = [*"aeist'0=-.,é \n\t\xa0\u3000", "  ", "the", "ing", "<|endoftext|>"]
 # Names that the operators use for their own working or result columns.
 CLASHING_NAMES = (
     "id count rank row key keys size data digest score carried rejected repeats spans shard toxic "

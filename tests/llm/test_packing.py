@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,10 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelkin.llm import queries
-from reelkin.llm.packing import assemble, cut_pieces, pack
+from reelkin.llm.packing import assemble, cut_pieces, pack, segment_encoder
 from reelkin.llm.packing_plan import best_fit, fix_dominant_sets, plan_slots
 from reelkin.llm.segments import tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, documents_of
+from tests.llm.corpora import FRAGMENTS, ODD_TEXTS, documents_of
 
 
 def fewest_sequences(lengths, capacity):
@@ -32,10 +33,19 @@ def fewest_sequences(lengths, capacity):
     return fewest(0, ())
 
 
+@functools.cache
+def library():
+    return Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+
+
+@functools.cache
+def encoder():
+    return segment_encoder(library().to_str())
+
+
 def library_pieces(rows, capacity):
-    tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
     for doc_id, text in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*library().encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             yield doc_id, piece, start, len(part), part.tobytes()
@@ -89,6 +99,14 @@ def test_the_plan_for_a_trillion_pieces_is_small():
     assert len(slots) < 50_000 and {slot.length: slot.last_rank for slot in slots} == histogram
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)))
+def test_encoding_by_segments_equals_encoding_whole_texts(texts):
+    ids, bounds = encoder().encode(pa.array(texts, pa.string()))
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        assert ids[start:end].tolist() == library().encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark, any_limits):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (20, "a " * 63), (21, "a " * 64)]
     pieces = cut_pieces(documents_of(spark, rows), tokenizer_file("word_bpe_49k.json"), 1, 64)

@@ -11,9 +11,7 @@ from tokenizers import Tokenizer
 from reelkin.llm import queries, segments
 from reelkin.llm.segments import SegmentEncoder, tokenizer_file
 from reelkin.llm.trie_bpe import TrieBpe
-from tests.llm.corpora import ODD_TEXTS, documents_of
-
-FRAGMENTS = [*"aeist'0=-.,é \n\t\xa0\u3000", "  ", "the", "ing", "<|endoftext|>"]
+from tests.llm.corpora import FRAGMENTS, ODD_TEXTS, documents_of
 
 
 @functools.cache
