@@ -21,15 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.frames import spare_name, whole_groups, with_computed
-from reelkin.llm.words import (
-    Words,
-    binary_column,
-    chunks,
-    gram_hashes,
-    offsets_of,
-    ranges,
-    run_starts,
-)
+from reelkin.llm.words import Words, chunks, gram_hashes, offsets_of, ranges, run_starts
 from reelkin.operators.joins import broadcast_if_small, with_group_totals
 from reelkin.sources.scratch import materialize_measured, stash
 
@@ -41,7 +33,7 @@ PART_RUNS = 1000
 _TEXT = ["doc_id", "text_key"]
 _RUN_SCHEMA = "doc_id bigint, text_key bigint, minimiser bigint, start int, offset int, size int"
 _PACKED_SCHEMA = "doc_id bigint, text_key bigint, minimiser bigint, part int, start int, run binary"
-_VERDICT_SCHEMA = "doc_id bigint, text_key bigint, start int, end int, digest binary"
+_FINDING_SCHEMA = "doc_id bigint, text_key bigint, start int, end int, digest binary"
 _RESULT_SCHEMA = (
     "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 )
@@ -80,17 +72,17 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Spans of words, which may overlap, that are covered by windows of earlier documents."""
-    verdicts = stash(
+    findings = stash(
         _shared_runs(texts, window)
         .repartition("minimiser", "part")
         .sortWithinPartitions("minimiser", "part")
-        .mapInArrow(partial(_judge, window=window), _VERDICT_SCHEMA),
-        "window-verdicts",
+        .mapInArrow(partial(_sort_windows, window=window), _FINDING_SCHEMA),
+        "window-findings",
     )
     pending = F.col("digest").isNotNull()
-    rivals = with_group_totals(verdicts.where(pending), "digest", earliest=F.min("doc_id"))
+    rivals = with_group_totals(findings.where(pending), "digest", earliest=F.min("doc_id"))
     beaten = rivals.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
-    return verdicts.where(~pending).unionByName(beaten)
+    return findings.where(~pending).unionByName(beaten)
 
 
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
@@ -165,7 +157,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _sort_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Spans that are repeated for certain, and with a digest the windows that still may be."""
     for batch in whole_groups(chunks(batches, column="run"), ["minimiser", "part"]):
         strings = batch["run"].dictionary_encode()
@@ -186,7 +178,7 @@ def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
 
         edges = run_starts(rows, repeated)
         lengths, at = np.diff(edges, append=len(rows))[repeated[edges]], edges[repeated[edges]]
-        yield _verdicts(batch, rows[at], starts[at], lengths + window - 1, [None] * len(at))
+        yield _findings(batch, rows[at], starts[at], lengths + window - 1, [None] * len(at))
 
         at = np.flatnonzero(~repeated & (batch["part"].to_numpy()[rows] > 0))
         spelled = spelled.to_pylist() if len(at) else []
@@ -194,10 +186,10 @@ def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             hashlib.sha256(b" ".join(spelled[first : first + window])).digest()[:16]
             for first in firsts[windows[at]].tolist()
         ]
-        yield _verdicts(batch, rows[at], starts[at], window, digests)
+        yield _findings(batch, rows[at], starts[at], window, digests)
 
 
-def _verdicts(
+def _findings(
     batch: pa.RecordBatch,
     rows: np.ndarray,
     starts: np.ndarray,
