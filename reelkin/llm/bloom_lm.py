@@ -88,12 +88,13 @@ class _Scorer:
     def answer(self, shard: bytes, keys: np.ndarray) -> np.ndarray:
         answers = np.zeros((len(keys), 2))
         if shard:
-            content = np.frombuffer(shard, np.uint64)
-            size = int(content[0])
-            words, counts, blocks = np.split(content[1:], [size, 2 * size])
+            ends = np.frombuffer(shard, np.int64, 3)
+            content = np.frombuffer(shard, np.uint64, ends[-1], ends.nbytes)
+            blocks, words, counts = np.split(content, ends[:-1])
+            codes = np.frombuffer(shard, _code_type(counts), offset=ends.nbytes + content.nbytes)
             answers[:, 0] = self.bloom.read(blocks, keys)
             found, places = find(words, keys)
-            answers[found, 1] = counts[places]
+            answers[found, 1] = counts[codes[places]]
         return answers
 
     def scores(self, answers: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
@@ -233,13 +234,19 @@ def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Coun
         yield current, _merged(parts)
 
 
+def _code_type(distinct_counts: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(len(distinct_counts))
+
+
 def _shard_row(
     shard: int, keys: np.ndarray, counts: np.ndarray, bloom: LogFrequencyFilter
 ) -> pa.RecordBatch:
-    """The content is the number of words, their keys, their exact counts and then the filter."""
+    """The content: where its parts end, the filter, the words, their counts and who has which."""
     single = keys & 1 == 1
     words, word_counts = keys[single], counts[single]
-    content = [np.int64(len(words)), words, word_counts, bloom.build(keys, counts)]
+    distinct, codes = np.unique(word_counts, return_inverse=True)
+    parts = [bloom.build(keys, counts), words, distinct]
+    content = [np.cumsum(list(map(len, parts))), *parts, codes.astype(_code_type(distinct))]
     return pa.record_batch(
         {
             "shard": pa.array([shard], pa.int32()),

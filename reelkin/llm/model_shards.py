@@ -22,6 +22,8 @@ from reelkin.sources.scratch import stash
 
 # The largest model that every worker is asked to hold.
 BROADCAST_BYTES = 256 << 20
+# The text that a worker scores at a time while it holds a model. The answers take fifty times that.
+SCORING_BYTES = 800_000
 
 
 class Scorer(Protocol):
@@ -101,7 +103,7 @@ class ModelShards:
             return np.concatenate(answers)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_scored(chunk, scorer, look_up) for chunk in chunks(batches))
+            return (_scored(chunk, scorer, look_up) for chunk in chunks(batches, SCORING_BYTES))
 
         return texts.mapInArrow(score, schema)
 
