@@ -3,14 +3,26 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.llm.words import run_starts
+from reelkin.llm.words import CHUNK_BYTES, releasing_memory, run_starts
 
 BatchStream = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send workers one chunk at a time, unless it names a batch size itself.
+
+    Spark's default is some thirty chunks. Each task holds its batch outside the JVM's heap and
+    again in Python, and both count against the executor's memory overhead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
 
 def spare_name(frame: DataFrame, name: str) -> str:
     """A variant of ``name`` that no column of the frame has."""
@@ -44,7 +56,7 @@ def whole_groups(
 ) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by numeric keys, so that no group spans two of them."""
     unfinished = None
-    for batch in batches:
+    for batch in releasing_memory(batches):
         if unfinished is not None:
             batch = pa.concat_batches([unfinished, batch])
         last = int(run_starts(*[batch[key].to_numpy() for key in keys])[-1])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.llm import packing
 from reelkin.llm.bloom_lm import BloomLanguageModel
 from reelkin.llm.embedding_dedup import embedding_components
+from reelkin.llm.frames import use_small_batches
 from reelkin.llm.html_text import render_pages
 from reelkin.llm.jaccard_join import jaccard_classes
 from reelkin.llm.pseudonyms import pseudonymise
@@ -34,7 +35,11 @@ END_OF_DOCUMENT_ID = 1
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
+
+    Rows are wide, so a session without an Arrow batch size of its own gets a small one from now on.
+    """
+    use_small_batches(spark)
     return read_parquet(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
 
 

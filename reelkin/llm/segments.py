@@ -59,7 +59,7 @@ class SegmentEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's. A null text has none."""
         data, origins = binary_values(texts.fill_null(""), np.uint8)
-        at = np.flatnonzero(self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
+        at = np.flatnonzero(self._cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]])
         cut = np.zeros(len(data) + 1, bool)
         cut[origins] = True
         at = at[~cut[at + 1]]

@@ -16,11 +16,27 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, with freed memory given back to the system before and after them.
+
+    Workers are reused, and each would otherwise stay as large as its largest task ever made it.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    # The system pool stands for the C allocator, which NumPy and the tokenizers use too.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into parts with about ``limit`` bytes in ``column``."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(offsets_of(sizes)[:-1] // limit):
             yield batch.slice(start, end - start)
