@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import broadcast_if_small
-from reelkin.sources.scratch import materialize_counted
+from reelkin.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The subsets in a chain. The last one holds about a 4096th of the lexicon.
 CHAIN_LENGTH = 12
@@ -37,10 +37,16 @@ class Lexicon:
         Every row counts, also a repeated one or one with a null text. The upper end bounds the
         lexicon by ``exp(max_idf)`` times the mean number of distinct terms in a text, so it does
         not grow with the corpus.
+
+        A large group of copies or near copies pushes all its shared terms below the lower end. So
+        such a term is left out only if it is that frequent in the other texts as well.
         """
         idf = F.log(F.lit(documents.count()) / F.col("count"))
         holders = documents.select(F.explode(_terms()).alias("term")).groupBy(_key()).count()
-        return cls(*materialize_counted(holders.where(idf.between(min_idf, max_idf)).select("key")))
+        known = materialize(holders.where(idf <= max_idf))
+        filler = _filler(documents, known.where(idf < min_idf), min_idf)
+        terms = known.select("key").join(F.broadcast(filler), "key", "left_anti")
+        return cls(*materialize_counted(terms))
 
     def fingerprint(
         self, documents: DataFrame, keys: Sequence[str] = ("doc_id",), chains: int = 8
@@ -92,6 +98,27 @@ def _key() -> Column:
     return F.xxhash64("term").alias("key")
 
 
+def _filler(documents: DataFrame, frequent: DataFrame, min_idf: float) -> DataFrame:
+    """The frequent terms that stay so without the texts in which most terms are frequent.
+
+    Those texts include the members of every large group, whatever its share of the rows. There
+    are at most ``exp(min_idf)`` times as many frequent terms as a text has terms on average.
+    """
+    listed = F.broadcast(frequent.agg(F.collect_list("key").alias("frequent")))
+    keys = F.coalesce(F.transform(_terms(), lambda term: F.xxhash64(term)), F.array())
+    held = F.array_intersect("keys", "frequent")
+    holders = (
+        documents.select(keys.alias("keys"))
+        .join(listed, 2 * F.size(held) <= F.size("keys"))
+        # Every text also holds a null, whose count is then the number of texts.
+        .select(F.explode(F.array_append(held, F.lit(None).cast("bigint"))).alias("key"))
+        .groupBy("key")
+        .count()
+    )
+    holders, measured = materialize_measured(holders, F.isnotnull("key"), rows=F.max("count"))
+    return holders.where(F.log(F.lit(measured["rows"]) / F.col("count")) < min_idf).select("key")
+
+
 def _digests(terms: Column, chains: int) -> Column:
     """A 64-bit digest of all the sorted terms, then a 32-bit one of those in each subset."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm.imatch import Lexicon, likeness
-from tests.llm.corpora import ODD_TEXTS, documents_of, prose
+from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose
 
 TEXTS = [prose(random.Random(seed), 300, 5000) for seed in range(200)]
 HOLDERS = Counter(word for words in TEXTS for word in set(words))
@@ -54,6 +54,26 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert same == 1 and slight > 0.5 > half > 4 * other
 
 
+@pytest.mark.parametrize("copies", [100, 1800], ids=["a third", "nine tenths"])
+def test_near_copies_stay_alike_whatever_their_share_of_the_rows(spark, copies):
+    chance = random.Random(-1000)
+    original = prose(chance, 300, 5000)
+    group = [edited(chance, original, 3) for _ in range(copies)]
+    lexicon = Lexicon.fit(documents_of(spark, enumerate(map(" ".join, TEXTS + group))))
+    halves = [original[:150] + words[150:] for words in TEXTS[:20]]
+    unfilled = [[word for word in words if HOLDERS[word] < 100] for words in group[:20]]
+    others = group[20:40] + halves + TEXTS[:20] + unfilled
+    found = likenesses(spark, lexicon, zip(group[:20] * 4, others))
+    near, half, other, same = (sum(found[at : at + 20]) / 20 for at in range(0, 80, 20))
+    assert near > 0.5 > half > 4 * other and same == 1
+
+
+def test_near_copies_are_alike_when_there_is_nothing_else(spark):
+    group = [edited(random.Random(seed), TEXTS[0], 3) for seed in range(40)]
+    lexicon = Lexicon.fit(documents_of(spark, enumerate(map(" ".join, group))))
+    assert sum(likenesses(spark, lexicon, zip(group[:20], group[20:]))) / 20 > 0.5
+
+
 def test_texts_without_lexicon_terms_match_only_their_copies(spark, lexicon):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
     found = lexicon.fingerprint(documents_of(spark, rows), ["doc_id", "terms"]).collect()
