@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.sources import files
 from reelkin.sources.scratch import materialize_measured
 
+# The versions that can be read. Each has a marker, and at most one folder per shard.
+_KEPT_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,9 +21,9 @@ class KeyedTable:
     A row's shard follows from a hash of the key columns in ``shard_by``, and from ``period``, an
     SQL expression of key columns. There are as many hashes as shuffle partitions at version 0.
 
-    Readers take the newest row of each key. Every ``snapshot_every`` writes to a shard, it is
-    written whole, and its folders are reused in rotation. A version counts only once its marker is
-    written, and it is computed from earlier versions alone, so writing it again changes nothing.
+    A touched shard is merged with its changes and written whole, as plain rows, to a spare folder.
+    A version counts only once its marker names the folders, and it is computed from earlier
+    versions alone, so writing it again changes nothing. The last three versions can be read.
     """
 
     spark: SparkSession
@@ -29,7 +32,6 @@ class KeyedTable:
     key: Sequence[str]
     shard_by: Sequence[str] = ()
     period: str = "0"
-    snapshot_every: int = 16
 
     def next_version(self) -> int:
         """The number of the first version that has not been written."""
@@ -43,11 +45,11 @@ class KeyedTable:
         rows = self._stored(before, matching)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return self._current(rows)
+        return rows.select(self._columns)
 
     def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the shards that some rows belong to."""
-        return self._current(self._stored(before, rows))
+        return self._stored(before, rows)
 
     def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add the stored columns to rows that have all key columns, as nulls for a new key."""
@@ -74,13 +76,11 @@ class KeyedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def _layout(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, _deleted boolean, _version bigint")
-
     def _markers(self) -> dict[int, dict]:
         paths = files.matching(self.spark, f"{self.folder}/_version-*.json")
         markers = [files.read_json(self.spark, path) for path in paths]
+        if any("slots" not in marker for marker in markers):
+            raise ValueError(f"{self.folder} is stored as deltas and has to be built again")
         return {marker["version"]: marker for marker in markers}
 
     def _shard(self, hashes: int) -> Column:
@@ -88,52 +88,57 @@ class KeyedTable:
         return F.concat_ws("_", F.expr(self.period), F.pmod(hashed, F.lit(hashes))).alias("shard")
 
     def _stored(self, before: int | None, near: DataFrame | None) -> DataFrame:
-        markers = {-1: {"writes": {}}} | self._markers()
+        markers = {-1: {"slots": {}}} | self._markers()
         marker = markers[max(markers) if before is None else before - 1]
-        shards = marker["writes"]
+        shards = marker["slots"]
         if shards and near is not None:
             shards = near.agg(F.collect_set(self._shard(marker["hashes"]))).first()[0]
-        return self._scan(marker["writes"], shards)
-
-    def _scan(self, writes: dict[str, int], shards: Iterable[str]) -> DataFrame:
-        """All rows of some shards since their last snapshots."""
-        every = self.snapshot_every
-        folders = [
-            f"{self.folder}/shard={shard}/slot={write % (2 * every)}"
-            for shard in writes.keys() & shards
-            for write in range((writes[shard] - 1) // every * every, writes[shard])
-        ]
-        rows = self.spark.read.schema(self._layout).parquet(*folders)
-        return rows if folders else rows.limit(0)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return self._newest(rows).where(~F.col("_deleted")).select(self._columns)
+        return self._scan(marker["slots"], shards)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _scan(self, slots: dict[str, int], shards: Iterable[str]) -> DataFrame:
+        """All rows of some shards."""
+        names = slots.keys() & shards
+        folders = [f"{self.folder}/shard={name}/slot={slots[name]}" for name in names]
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows if folders else rows.limit(0)
 
     def _write(self, version: int, changes: DataFrame) -> None:
-        expected = self.next_version()
+        markers = self._markers()
+        expected = 1 + max(markers, default=-1)
         if version not in (expected - 1, expected):
             raise ValueError(f"{self.folder} expects version {expected}, not {version}")
         partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        marker = self._markers()[version - 1] if version else {"hashes": partitions, "writes": {}}
-        writes, shard, every = marker["writes"], self._shard(marker["hashes"]), self.snapshot_every
-        rows, touched = materialize_measured(
-            changes.withColumn("_version", F.lit(version)).to(self._layout),
-            shards=F.collect_set(shard),
+        marker = markers[version - 1] if version else {"hashes": partitions, "slots": {}}
+        slots, shard = marker["slots"], self._shard(marker["hashes"])
+        changes, measured = materialize_measured(
+            changes.to(StructType.fromDDL(f"{self.schema}, _deleted boolean")),
+            touched=F.collect_set(shard),
+            filled=F.collect_set(F.when(~F.col("_deleted"), shard)),
         )
-        earlier = {name: writes.get(name, 0) for name in touched["shards"] or []}
-        if due := [name for name, count in earlier.items() if count and count % every == 0]:
-            # Fresh deletions stay, so that even an emptied shard has rows to replace its slot with.
-            merged = self._newest(rows.union(self._scan(writes, due)))
-            rows = merged.where(~F.col("_deleted") | (F.col("_version") == version))
-        if earlier:
-            slots = ",".join(f"{name}:{count % (2 * every)}" for name, count in earlier.items())
-            placed = rows.select("*", shard, F.str_to_map(F.lit(slots))[shard].alias("slot"))
+        touched, filled = (set(measured[name] or []) for name in ("touched", "filled"))
+        if shrunk := touched - filled:
+            left = self._unchanged(self._scan(slots, shrunk), changes)
+            filled.update(left.agg(F.collect_set(shard)).first()[0])
+        readable = [markers[n] for n in markers if version - _KEPT_VERSIONS < n < version]
+        spare = {name: _spare_slot(name, readable) for name in filled}
+        if spare:
+            fresh = changes.where(~F.col("_deleted")).drop("_deleted")
+            kept = self._unchanged(self._scan(slots, filled), changes)
+            rows = kept.unionByName(fresh.dropDuplicates(list(self.key)))
+            places = F.str_to_map(F.lit(",".join(f"{name}:{slot}" for name, slot in spare.items())))
+            placed = rows.select("*", shard, places[shard].alias("slot"))
             writer = placed.hint("rebalance", "shard").write.partitionBy("shard", "slot")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
-        writes |= {name: count + 1 for name, count in earlier.items()}
-        marker_file = f"{self.folder}/_version-{version % 3}.json"
-        files.replace_json(self.spark, marker_file, marker | {"version": version})
+        slots = {name: slot for name, slot in slots.items() if name not in touched} | spare
+        marker_file = f"{self.folder}/_version-{version % _KEPT_VERSIONS}.json"
+        files.replace_json(self.spark, marker_file, marker | {"version": version, "slots": slots})
+
+    def _unchanged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows whose keys are not among the changes. Nulls in a key are equal."""
+        same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key]
+        return stored.alias("stored").join(changes.alias("changes"), same, "left_anti")
+
+
+def _spare_slot(shard: str, markers: Iterable[dict]) -> int:
+    """A folder number of a shard that none of the markers names."""
+    return min(set(range(_KEPT_VERSIONS)) - {marker["slots"].get(shard) for marker in markers})

@@ -1,5 +1,7 @@
+import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelkin.sources.keyed_table import KeyedTable
@@ -8,8 +10,8 @@ from tests.helpers import rows_of
 SCHEMA = "id bigint, amount bigint"
 
 
-def test_it_behaves_like_a_dictionary_through_snapshots_and_repeated_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], period="id div 7", snapshot_every=3)
+def test_it_behaves_like_a_dictionary_through_reused_folders_and_repeated_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], period="id div 7")
     chance, expected = random.Random(1), {}
     for version in range(8):
         touched = chance.sample(range(8), 4)
@@ -20,7 +22,7 @@ def test_it_behaves_like_a_dictionary_through_snapshots_and_repeated_versions(sp
             old = table.read(before=version, matching=keys)
             table.replace(version, old, spark.createDataFrame(list(new.items()), SCHEMA))
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("shard=0_*/*"))) == 6
+    assert len(list(tmp_path.glob("shard=0_*/*"))) == 3
 
 
 def test_a_version_without_its_marker_is_invisible(spark, tmp_path):
@@ -38,7 +40,31 @@ def test_versions_cannot_be_skipped(spark, tmp_path):
 
 
 def test_an_emptied_shard_stays_empty_when_its_folders_are_reused(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every=1)
-    for version, rows in enumerate([[(1, 1)], [(1, 2)], [], []]):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for version, rows in enumerate([[(1, 1)], [(1, 2)], [(1, 3)], [], [], [(2, 4)]]):
         table.replace(version, table.read(before=version), spark.createDataFrame(rows, SCHEMA))
         assert rows_of(table.read()) == rows
+
+
+def test_a_shard_is_stored_whole_as_plain_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(0, spark.createDataFrame([(1, 1), (2, 2), (3, 3)], SCHEMA))
+    table.replace(1, table.read().where("id > 1"), spark.createDataFrame([(2, 5)], SCHEMA))
+    (newest,) = tmp_path.glob("shard=*/slot=1")
+    stored = pq.read_table(newest, partitioning=None).sort_by("id")
+    assert stored.to_pydict() == {"id": [1, 2], "amount": [1, 5]}
+    assert rows_of(table.read(before=1)) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_null_and_repeated_keys_keep_one_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for version in range(2):
+        table.upsert(version, spark.createDataFrame([(None, version)] * 2, SCHEMA))
+    assert rows_of(table.read()) == [(None, 1)]
+
+
+def test_a_table_stored_as_deltas_is_refused(spark, tmp_path):
+    marker = {"hashes": 8, "writes": {"0_1": 2}, "version": 1}
+    (tmp_path / "_version-1.json").write_text(json.dumps(marker))
+    with pytest.raises(ValueError, match="has to be built again"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).read()
