@@ -1,6 +1,6 @@
 """Sparse matrix arithmetic on the bounded share of the data that one task receives."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -77,11 +77,30 @@ def steps(costs: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(step, prepend=-1)).tolist(), len(costs)])
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the runs that have these starts and lengths."""
+    positions = np.repeat(starts - (lengths.cumsum() - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they have ``size`` bytes."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        held += batch.get_total_buffer_size()
+        if held >= size:
+            joined, waiting, held = pa.concat_batches(waiting), [], 0
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def add_products(into: np.ndarray, left: Block, right: Block, starts: np.ndarray) -> None:
     """Add ``left @ right`` to a dense array. ``right`` is sorted by row, with these ``starts``."""
     lengths = starts[left.cols + 1] - starts[left.cols]
-    picked = np.repeat(starts[left.cols] - (lengths.cumsum() - lengths), lengths)
-    picked += np.arange(len(picked))
+    picked = spans(starts[left.cols], lengths)
     cells = np.repeat(left.rows * into.shape[1], lengths)
     cells += right.cols[picked]
     products = np.repeat(left.values, lengths)
@@ -92,7 +111,8 @@ def add_products(into: np.ndarray, left: Block, right: Block, starts: np.ndarray
 def multiply(left: Block, right: Block) -> Iterator[Slab]:
     """``left @ right`` a few rows at a time, for a ``left`` that is sorted by row."""
     left = left._replace(col_ids=right.row_ids, cols=locate(right.row_ids, left.col_ids)[left.cols])
-    left = left.take(left.cols >= 0)
+    if not (shared := left.cols >= 0).all():
+        left = left.take(shared)
     left_starts, right_starts = left.row_starts(), right.row_starts()
     height, depth, width = len(left.row_ids), len(right.row_ids), len(right.col_ids)
 
@@ -102,9 +122,7 @@ def multiply(left: Block, right: Block) -> Iterator[Slab]:
         dense = np.zeros((depth, width))
         dense[right.rows, right.cols] = right.values
         for first, end in steps(np.full(height, width)):
-            values = np.empty((end - first, width))
-            for row, (start, stop) in enumerate(pairwise(left_starts[first : end + 1].tolist())):
-                np.dot(left.values[start:stop], dense[left.cols[start:stop]], out=values[row])
+            values = _times_dense(left, left_starts[first : end + 1], dense)
             yield Slab(first, left.row_ids[first:end], right.col_ids, values)
     else:
         right = right.sorted_by_row()
@@ -115,6 +133,22 @@ def multiply(left: Block, right: Block) -> Iterator[Slab]:
             yield Slab(first, left.row_ids[first:end], right.col_ids, values)
 
 
+def _times_dense(left: Block, starts: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """``left @ dense`` for the rows with these starts. Rows of equal length are taken together."""
+    lengths, width = np.diff(starts), dense.shape[1]
+    values, order = np.zeros((len(lengths), width)), np.argsort(lengths)
+    cuts = np.flatnonzero(np.diff(lengths[order], prepend=0)).tolist()
+    for first, end in pairwise([*cuts, len(order)]):
+        within = np.arange(lengths[order[first]])
+        at_once = max(1, STEP_VALUES // (4 * len(within) * width))
+        for start in range(first, end, at_once):
+            rows = order[start : min(start + at_once, end)]
+            entries = starts[rows, None] + within
+            met = dense.take(left.cols.take(entries), axis=0)
+            values[rows] = (left.values.take(entries)[:, None] @ met)[:, 0]
+    return values
+
+
 def score_keys(values: np.ndarray, places: int) -> np.ndarray:
     """The NumPy form of :func:`reelkin.functions.ordering.score_key`."""
     return np.floor(values * 10.0**places + 0.5)
@@ -133,16 +167,23 @@ def cells_where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_cells(
-    values: np.ndarray, wanted: np.ndarray, above: float, places: int
+    values: np.ndarray, wanted: np.ndarray, above: float | np.ndarray, places: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the ``wanted[row]`` best values over ``above`` in each dense row."""
-    if not values.size:
-        return cells_where(values > above)
+    eligible = values > np.reshape(above, (-1, 1))
+    if np.count_nonzero(eligible) <= 4 * wanted.clip(0).sum():
+        rows, cols = cells_where(eligible)
+    else:
+        floors = np.maximum(_floors(values, wanted, places), above)
+        rows, cols = cells_where(values > floors[:, None])
+    kept = leaders(rows, values[rows, cols], wanted, places)
+    return rows[kept], cols[kept]
+
+
+def _floors(values: np.ndarray, wanted: np.ndarray, places: int) -> np.ndarray:
     # The k-th largest of a row's stretch maxima is a cheap floor for its k-th largest value.
     stretch = max(1, values.shape[1] // (8 * max(1, int(wanted.max()))))
     peaks = np.maximum.reduceat(values, np.arange(0, values.shape[1], stretch), axis=1)
     peaks = np.sort(np.pad(peaks, ((0, 0), (1, 0)), constant_values=-np.inf), axis=1)
     floors = peaks[np.arange(len(peaks)), -wanted.clip(1, peaks.shape[1])] - 2 * 10.0**-places
-    rows, cols = cells_where(values > np.maximum(np.nextafter(floors, -np.inf), above)[:, None])
-    kept = leaders(rows, values[rows, cols], wanted, places)
-    return rows[kept], cols[kept]
+    return np.nextafter(floors, -np.inf)

@@ -5,7 +5,7 @@ index, and a popular index puts most of those rows on one key. Here whole vector
 into blocks of bounded size instead. Spark brings two blocks together in a task, which multiplies
 the entries with equal indices and hands back only what was asked for: the best few, those above a
 bound, or a count. Tiles are of equal size whatever the popularity of an index or the number of
-equal vectors.
+equal vectors. A few blocks are shuffled to their tiles; many are stored once and read in strips.
 """
 
 import math
@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.functions.ordering import PLACES, best_first
-from reelkin.operators import tiles
+from reelkin.operators import strips, tiles
 from reelkin.operators.grid import Grid
 from reelkin.operators.ranking import rank_rows, top_per_group
-from reelkin.operators.tiles import PairRule, Reducer, Rules
+from reelkin.operators.tiles import Merger, PairRule, Reducer, Rules
 from reelkin.operators.vectors import Vectors
 
 _PAIRS = "left_id bigint, right_id bigint, dot double"
@@ -86,7 +86,9 @@ class DotProducts:
     def shortlist(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """Unranked pairs above the bound, among which are the ``k`` best of each left vector."""
         reducer = tiles.best_of_both if self.right is None else tiles.best_per_left
-        return self._reduce(partial(reducer, k=k, bound=bound, places=places), _PAIRS)
+        reducer = partial(reducer, k=k, bound=bound, places=places)
+        merger = partial(tiles.merge_best, k=k, places=places)
+        return self._reduce(reducer, _PAIRS, merger)
 
     def best(self, k: int | str, bound: float = 0.0, places: int = PLACES) -> DataFrame:
         """``(left_id, right_id, dot, rank)`` of each left vector's ``k`` best pairs.
@@ -149,8 +151,21 @@ class DotProducts:
     def _left_columns(self, *names: str) -> DataFrame:
         return self.left.rows.select(*self._group, F.col("id").alias("left_id"), *names).distinct()
 
-    def _reduce(self, reducer: Reducer, columns: str, lists_pairs: bool = False) -> DataFrame:
+    def _reduce(
+        self,
+        reducer: Reducer,
+        columns: str,
+        merger: Merger | None = None,
+        lists_pairs: bool = False,
+    ) -> DataFrame:
         grid = Grid.plan(self.left, self.right, lists_pairs and self.rules.listed != "only")
+        if not grid.copies_little(self.left, self.right):
+            if self.right is None:
+                blocks = strips.triangle(self.left)
+            else:
+                blocks = strips.rectangle(self.left, self.right, self.pairs)
+            schema = StructType.fromDDL(columns)
+            return strips.reduce_strips(blocks, self.rules, reducer, merger, schema)
         schema = StructType.fromDDL(f"group bigint, {columns}")
         work = tiles.tile_function(reducer, self.rules, self.right is None, to_arrow_schema(schema))
         reduced = grid.tiles(self.left, self.right, self.pairs).applyInArrow(work, schema)

@@ -23,6 +23,8 @@ GROUP_BLOCK_VECTORS = 1 << 11
 HOT_TILES_PER_TASK = 32
 # The most blocks that one task is asked to write when it copies vectors to their tiles.
 COPIES_PER_TASK = 32
+# Copying is cheap as long as it no more than doubles the vectors, give or take this many blocks.
+SPARE_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Grid:
             return cls._per_group(left, right)
         most_pairs = LISTED_PAIRS if lists_pairs else math.inf
         if right is None:
-            rows = columns = _triangle_side(left, most_pairs)
+            rows = columns = triangle_side(left, most_pairs)
             # A triangle of few tiles is cut to fill two waves, which it does more evenly than one.
             tasks = math.comb(rows + 1, 2) / 2
         else:
@@ -72,10 +74,16 @@ class Grid:
         def annotate(frame: DataFrame) -> DataFrame:
             return frame.join(hot, "group", "left").fillna(1, ["left_blocks", "right_blocks"])
 
-        ordinary = sum(_block_count(side) for side in (left, right) if side)
+        ordinary = sum(block_count(side) for side in (left, right) if side)
         tasks = ordinary + measured["tiles"] / HOT_TILES_PER_TASK
         return cls(annotate, min(full_waves(hot.sparkSession, tasks), MAX_TASKS))
 
+    def copies_little(self, left: Vectors, right: Vectors | None) -> bool:
+        """Whether :meth:`tiles` shuffles not much more than the vectors themselves."""
+        sides = (left, self.left_copies), (right, self.right_copies)
+        excess = sum((side.entry_count + side.row_count) * (n - 2) for side, n in sides if side)
+        return excess <= SPARE_BLOCKS * BLOCK_ENTRIES
+
     def tiles(
         self, left: Vectors, right: Vectors | None, pairs: DataFrame | None
     ) -> PandasCogroupedOps:
@@ -122,16 +130,17 @@ class Grid:
         return placed.groupBy("task", "group", "left_block", "right_block")
 
 
-def _triangle_side(vectors: Vectors, most_pairs: float) -> int:
+def triangle_side(vectors: Vectors, most_pairs: float = math.inf) -> int:
+    """The number of blocks in which vectors are compared with one another."""
     cores = full_waves(vectors.rows.sparkSession, 1)
     for_cores = (math.isqrt(1 + 16 * cores) - 1) // 2
     for_output = math.ceil(vectors.row_count / math.sqrt(most_pairs))
-    return max(_block_count(vectors), for_cores, for_output)
+    return max(block_count(vectors), for_cores, for_output)
 
 
 def _rectangle_sides(left: Vectors, right: Vectors, most_pairs: float) -> tuple[int, int]:
     """Further cuts go to the side with the larger blocks, so the lighter side is copied more."""
-    rows, columns = _block_count(left), _block_count(right)
+    rows, columns = block_count(left), block_count(right)
 
     def left_is_larger() -> bool:
         return left.entry_count / rows > right.entry_count / columns
@@ -146,11 +155,12 @@ def _spread(vectors: Vectors, copies: int) -> DataFrame:
     """The rows in enough partitions that no task has to write too many of their copies."""
     if copies <= COPIES_PER_TASK:
         return vectors.rows
-    writers = math.ceil(_block_count(vectors) * copies / COPIES_PER_TASK)
+    writers = math.ceil(block_count(vectors) * copies / COPIES_PER_TASK)
     return vectors.rows.repartition(min(writers, MAX_TASKS), "id")
 
 
-def _block_count(vectors: Vectors) -> int:
+def block_count(vectors: Vectors) -> int:
+    """The fewest blocks that hold the vectors."""
     load = max(vectors.entry_count / BLOCK_ENTRIES, vectors.row_count / BLOCK_VECTORS)
     return max(1, math.ceil(load))
 

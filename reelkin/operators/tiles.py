@@ -25,6 +25,8 @@ from reelkin.operators.components import unite
 PairRule = Literal["skip", "only", "discount"]
 Columns = Iterator[tuple[np.ndarray, ...]]
 Reducer = Callable[["Tile"], Columns]
+# Merges what was kept of several tiles, given the left vectors and the floors that they share.
+Merger = Callable[[Columns, pa.Table, np.ndarray], Columns]
 
 # Marks a pair that is left out. It fails every "greater than" test.
 LEFT_OUT = -np.inf
@@ -32,6 +34,8 @@ LEFT_OUT = -np.inf
 _CANCELLATION = 1e-9
 # The float error of a dot product, relative to the sum of its absolute products.
 _ROUNDING = 1e-14
+# The most best pairs that a task keeps from tile to tile. Longer lists are left to Spark to merge.
+_HELD_PAIRS = 1 << 19
 
 
 class Rules(NamedTuple):
@@ -45,12 +49,21 @@ class Rules(NamedTuple):
 
 @dataclass
 class Tile:
-    """Some left and some right vectors, both sorted by id, and the listed pairs among them."""
+    """Some left and some right vectors, both sorted by id, and the listed pairs among them.
+
+    ``floors`` tells what a pair has to exceed to be among the best of its left vector, as far as
+    earlier tiles have shown.
+    """
 
     left: pa.Table
     right: pa.Table
     pairs: pa.Table | None
     rules: Rules
+    floors: np.ndarray | None = None
+
+    def bounds(self, slab: Slab, bound: float) -> float | np.ndarray:
+        """The bound for each row of a slab, raised to its floor."""
+        return bound if self.floors is None else np.maximum(self.floors[slab.span], bound)
 
     @property
     def mirrored(self) -> bool:
@@ -141,8 +154,8 @@ def tile_function(
             pairs, left = left.filter(is_pair), left.filter(pc.invert(is_pair))
         if rules.listed == "only":
             left = left.filter(pc.is_in(left["id"], pairs["id"]))
-        left = _whole_vectors(left)
-        right = left if one_sided and left_block == right_block else _whole_vectors(right)
+        left = whole_vectors(left)
+        right = left if one_sided and left_block == right_block else whole_vectors(right)
         if not len(left) or not len(right):
             return schema.empty_table()
         kept = reducer(Tile(left, right, pairs, rules))
@@ -152,7 +165,7 @@ def tile_function(
     return reduce_tile
 
 
-def _whole_vectors(parts: pa.Table) -> pa.Table:
+def whole_vectors(parts: pa.Table) -> pa.Table:
     """One row per id, in ascending order, with the entries of all its parts."""
     parts = parts.sort_by("id")
     _, firsts = np.unique(parts["id"].to_numpy(), return_index=True)
@@ -191,7 +204,8 @@ def _with_markers(block: Block, vectors: pa.Table, sign: int) -> Block:
 
 
 def _vector(vectors: pa.Table, row: int) -> list[np.ndarray]:
-    return [vectors[name][row].values.to_numpy() for name in ("indices", "values")]
+    lists = (vectors[name][row].values for name in ("indices", "values"))
+    return [entries.to_numpy(zero_copy_only=False) for entries in lists]
 
 
 def _cells(slab: Slab, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -206,9 +220,47 @@ def pairs_above(tile: Tile, bound: float) -> Columns:
 
 def best_per_left(tile: Tile, k: int | str, bound: float, places: int) -> Columns:
     """The best pairs of each left vector: ``k`` of them, or as many as its column ``k`` says."""
-    wanted = tile.left[k].to_numpy() if isinstance(k, str) else np.full(len(tile.left), k)
+    wanted = _wanted(tile.left, k)
     for slab in tile.slabs():
-        yield _cells(slab, *best_cells(slab.values, wanted[slab.span], bound, places))
+        above = tile.bounds(slab, bound)
+        yield _cells(slab, *best_cells(slab.values, wanted[slab.span], above, places))
+
+
+def _wanted(vectors: pa.Table, k: int | str) -> np.ndarray:
+    return vectors[k].to_numpy() if isinstance(k, str) else np.full(len(vectors), k)
+
+
+def merge_best(
+    found: Columns, left: pa.Table, floors: np.ndarray, k: int | str, places: int
+) -> Columns:
+    """Keep each left vector's best pairs, raising its floor. Pairs of other vectors pass."""
+    ids, wanted = left["id"].to_numpy(), _wanted(left, k)
+    kept, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+
+    def trimmed() -> tuple[np.ndarray, ...]:
+        rows, partners, dots = map(np.concatenate, zip(*kept))
+        order = np.argsort(partners)
+        best = order[leaders(rows[order], dots[order], wanted, places)]
+        rows, partners, dots = rows[best], partners[best], dots[best]
+        last = np.arange(len(rows)) - np.searchsorted(rows, rows) == wanted[rows] - 1
+        floors[rows[last]] = np.nextafter(dots[last] - 2 * 10.0**-places, -np.inf)
+        return rows, partners, dots
+
+    room = min(wanted.sum(), _HELD_PAIRS)
+    for owners, partners, dots in found:
+        rows = locate(ids, owners)
+        own = rows >= 0
+        if not own.all():
+            yield owners[~own], partners[~own], dots[~own]
+        kept.append((rows[own], partners[own], dots[own]))
+        waiting += len(kept[-1][0])
+        if waiting > room // 2:
+            kept, waiting = [trimmed()], 0
+            if len(kept[0][0]) > _HELD_PAIRS:
+                yield ids[kept[0][0]], *kept[0][1:]
+                kept = [tuple(column[:0] for column in kept[0])]
+    rows, partners, dots = trimmed()
+    yield ids[rows], partners, dots
 
 
 def best_per_right(tile: Tile, k: int, bound: float, places: int) -> Columns:
@@ -223,7 +275,8 @@ def best_of_both(tile: Tile, k: int, bound: float, places: int) -> Columns:
     """The ``k`` best pairs of each vector of either side, with that vector's id first."""
     columns = _ColumnLeaders(tile, k, bound, places)
     for slab in tile.slabs(both_orders=True):
-        yield _cells(slab, *best_cells(slab.values, np.full(len(slab.row_ids), k), bound, places))
+        wanted, above = np.full(len(slab.row_ids), k), tile.bounds(slab, bound)
+        yield _cells(slab, *best_cells(slab.values, wanted, above, places))
         if not tile.mirrored:
             columns.offer(slab)
     left_ids, right_ids, dots = columns.pairs()

@@ -1,7 +1,7 @@
 """Tables of sparse vectors, with the sizes needed to plan work on them."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,14 @@ class Vectors:
 
     ``dimension`` bounds the number of distinct indices in use. A space wider than ``PART_WIDTH``
     is split into parts by a hash of the index and a vector takes one row per part, so that no row
-    grows with the data.
+    grows with the data. ``stored_blocks`` keeps the blocks cut from the rows, by their number.
     """
 
     rows: DataFrame
     dimension: int
     row_count: int
     entry_count: int
+    stored_blocks: dict[int, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def from_rows(cls, rows: DataFrame, dimension: int, path: str | None = None) -> "Vectors":

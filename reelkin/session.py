@@ -21,6 +21,8 @@ DEFAULT_OPTIONS = {
 }
 # Where there are more pieces of work than this, a task takes several in turn.
 MAX_TASKS = 100_000
+# The size of the batches in which long rows are sent to Python workers.
+BATCH_BYTES = 2_000_000
 
 _OPTIONS_LOCK = threading.RLock()
 
@@ -37,6 +39,13 @@ def full_waves(spark: SparkSession, tasks: float) -> int:
     return cores * max(1, math.ceil(tasks / cores))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send workers small batches, unless it names a batch size itself."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)
