@@ -1,11 +1,13 @@
 """Disk and memory stay in proportion to the data, and the routes that see to it change no row."""
 
 import math
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelkin.analysis.evaluation import Holdout, hit_rates
 from reelkin.operators import grid, strips, tiles
 from reelkin.operators.dot_products import DotProducts
 from tests.helpers import rows_of
@@ -51,3 +53,15 @@ def test_lists_are_merged_across_tiles_whatever_the_order_of_ids(monkeypatch, he
     merged = tiles.merge_best(found, pa.table({"id": ids}), np.full(6, -math.inf), 3, 6)
     kept = {pair for columns in merged for pair in zip(*columns)}
     assert kept >= {best[:3] for best in best_of(dots, 3)}
+
+
+def test_tuning_copies_no_profiles_and_counts_the_same_hits(spark, request, copies):
+    chance = np.random.default_rng(5)
+    months = [datetime(2025, month, 1, tzinfo=UTC) for month in chance.integers(1, 5, 600)]
+    columns = {"user_id": np.arange(600) % 60, "movie_id": chance.integers(25, size=600)}
+    watches = spark.createDataFrame(pa.table(columns | {"watched_at": months}))
+    holdout = Holdout.at(watches, datetime(2025, 4, 1, tzinfo=UTC))
+    expected = rows_of(hit_rates(holdout, [1000]))
+    request.getfixturevalue("small_blocks")
+    assert rows_of(hit_rates(holdout, [1000])) == expected
+    assert max(copies) <= 2
