@@ -6,10 +6,12 @@ from datetime import UTC, datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, hit_rates
-from reelkin.operators import grid, strips, tiles
+from reelkin.operators import grid, similarity_join, strips, tiles
 from reelkin.operators.dot_products import DotProducts
+from reelkin.operators.vectors import Vectors
 from tests.helpers import rows_of
 from tests.test_operators import best_of, cells_of, entries_of, random_matrix, vectors_of
 
@@ -65,3 +67,39 @@ def test_tuning_copies_no_profiles_and_counts_the_same_hits(spark, request, copi
     request.getfixturevalue("small_blocks")
     assert rows_of(hit_rates(holdout, [1000])) == expected
     assert max(copies) <= 2
+
+
+@pytest.fixture
+def stored_entries(monkeypatch) -> list[int]:
+    """The number of entries in each table of vectors that is stored."""
+    seen, store = [], Vectors.from_rows
+
+    def recorded(*arguments):
+        stored = store(*arguments)
+        seen.append(stored.entry_count)
+        return stored
+
+    monkeypatch.setattr(Vectors, "from_rows", recorded)
+    return seen
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_crowded_groups_give_the_same_pairs_without_copies(spark, stored_entries, monkeypatch):
+    matrix = np.abs(random_matrix(70, 12, 0.7, 6)) + np.eye(12)[np.arange(70) % 12]
+    member = np.abs(random_matrix(70, 5, 0.5, 7))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors, cosines = vectors_of(spark, matrix, unit=True), np.triu(units @ units.T, 1)
+    groups = entries_of(spark, member).where("v != 0").selectExpr("r as id", "c as group")
+    expected = cells_of(cosines, (cosines > 0.61) & (member @ member.T > 0))
+    monkeypatch.setattr(similarity_join, "BUNDLE_VECTORS", 1)
+    monkeypatch.setattr(grid, "GROUP_BLOCK_VECTORS", 10)
+
+    def pairs():
+        found = similarity_join.pairs_in_groups(vectors, groups, 0.61)
+        ends = F.least("left_id", "right_id"), F.greatest("left_id", "right_id")
+        return rows_of(found.select(*ends, "dot"))
+
+    assert pairs() == expected
+    assert max(stored_entries) == vectors.entry_count
+    monkeypatch.setattr(similarity_join, "CROWDED_SHARE", math.inf)
+    assert pairs() == expected
