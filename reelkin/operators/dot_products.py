@@ -116,6 +116,16 @@ class DotProducts:
         shortlist = self._reduce(reducer, _PAIRS)
         return top_per_group(shortlist, [*self._group, "right_id"], best_first("dot", "left_id"), k)
 
+    def best_per_tag(self, k: int) -> DataFrame:
+        """``(left_id, tag, right_id, dot, rank)``: per tag of a left vector, its best ``k`` pairs.
+
+        Both sides have a column of ``tags``. Only right vectors with the same tag count, and a
+        positive dot product is multiplied by that tag's entry in their column of ``weights``.
+        """
+        reducer = partial(tiles.best_per_tag, k=k, places=PLACES)
+        shortlist = self._reduce(reducer, "left_id bigint, tag bigint, right_id bigint, dot double")
+        return top_per_group(shortlist, ["left_id", "tag"], best_first("dot", "right_id"), k)
+
     def tally(self) -> DataFrame:
         """``(left_id, matches, total)``: the number and sum of each one's positive dot products.
 

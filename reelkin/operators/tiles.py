@@ -295,6 +295,28 @@ def best_per_right(tile: Tile, k: int, bound: float, places: int) -> Columns:
     yield columns.pairs()
 
 
+def best_per_tag(tile: Tile, k: int, places: int) -> Columns:
+    """Left id, tag, right id and weighted dot product of the best holders of each left tag."""
+    asked, holders = _tags(tile.left), _tags(tile.right, "weights").transposed().sorted_by_row()
+    cuts = holders.row_starts()[1:-1]
+    cols_of, weights_of = np.split(holders.cols, cuts), np.split(holders.values, cuts)
+    asked = asked._replace(cols=locate(holders.row_ids, asked.col_ids)[asked.cols])
+    asked = asked.take(asked.cols >= 0)
+    starts, wanted = asked.row_starts(), np.full(len(asked.rows), k)
+    for slab in tile.slabs():
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for entry in range(starts[slab.span.start], starts[slab.span.stop]):
+            tag = asked.cols[entry]
+            dots = slab.values[asked.rows[entry] - slab.first].take(cols_of[tag]) * weights_of[tag]
+            last = np.partition(dots, -k)[-k] if len(dots) > k > 0 else 0.0
+            (close,) = (dots > max(last - max(last, 1.0) * 2 * 10.0**-places, 0.0)).nonzero()
+            found.append((np.full(len(close), entry), cols_of[tag][close], dots[close]))
+        entries, cols, dots = map(np.concatenate, zip(*found))
+        kept = leaders(entries, dots, wanted, places)
+        best = asked.take(entries[kept])
+        yield best.row_ids[best.rows], best.values, slab.col_ids[cols[kept]], dots[kept]
+
+
 def best_of_both(tile: Tile, k: int, bound: float, places: int) -> Columns:
     """The ``k`` best pairs of each vector of either side, with that vector's id first."""
     columns = _ColumnLeaders(tile, k, bound, places)

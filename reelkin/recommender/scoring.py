@@ -179,23 +179,27 @@ def recommend_from_neighbours(
 def explain_lists(model: Model, lists: DataFrame, k: int) -> DataFrame:
     """The ``k`` neighbours who contribute most to each movie in the users' lists.
 
-    A user is compared only with the viewers of their own listed movies.
+    Each vector takes part once, tagged with its listed movies, and one cosine serves all the
+    movies that two users have in common.
     """
     users = model.user_vectors
     lists = materialize(lists.withColumnRenamed("rank", "movie_rank"))
-    by_movie = [F.col("user_id").alias("id"), F.col("movie_id").alias("group")]
-    watches = model.matrix.with_movie_columns(lists.select("movie_id").distinct())
-    weighted = users.rows.join(watches.select(*by_movie, "weight"), "id").withColumn(
-        "values", F.transform("values", lambda value: value * F.col("weight"))
+    owner = F.col("user_id").alias("id")
+    listed = lists.groupBy(owner).agg(F.collect_set("movie_id").alias("tags"))
+    watched = (
+        model.matrix.with_movie_columns(lists.select("movie_id").distinct())
+        .groupBy(owner)
+        .agg(F.collect_list(F.struct("movie_id", "weight")).alias("cells"))
+        .selectExpr("id", "cells.movie_id as tags", "cells.weight as weights")
     )
     targets, viewers = run_together(
-        model.spark, lambda: users.pick(lists.select(by_movie)), lambda: users.with_rows(weighted)
+        model.spark, lambda: users.pick(listed), lambda: users.pick(watched)
     )
     contributions = (
         DotProducts(targets, viewers)
         .without_self()
-        .best(k)
-        .toDF("movie_id", "user_id", "neighbour_id", "contribution", "neighbour_rank")
+        .best_per_tag(k)
+        .toDF(*PAIR, "neighbour_id", "contribution", "neighbour_rank")
     )
     return contributions.join(lists, PAIR).select(
         "user_id",

@@ -12,7 +12,9 @@ from reelkin.analysis.evaluation import Holdout, hit_rates
 from reelkin.operators import grid, similarity_join, strips, tiles
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
-from tests.helpers import rows_of
+from reelkin.recommender import scoring
+from reelkin.recommender.model import Model
+from tests.helpers import rows_of, watches_of
 from tests.test_operators import best_of, cells_of, entries_of, random_matrix, vectors_of
 
 
@@ -103,3 +105,12 @@ def test_crowded_groups_give_the_same_pairs_without_copies(spark, stored_entries
     assert max(stored_entries) == vectors.entry_count
     monkeypatch.setattr(similarity_join, "CROWDED_SHARE", math.inf)
     assert pairs() == expected
+
+
+def test_a_viewer_of_many_listed_movies_is_not_copied_for_each(spark, stored_entries):
+    baskets = {user: [(user + step) % 12 for step in range(6)] for user in range(30)}
+    model = Model.train(watches_of(spark, baskets))
+    lists = scoring.recommend_users(model)
+    stored_entries.clear()
+    assert scoring.explain_lists(model, lists, 3).count() == 30 * 5 * 3
+    assert max(stored_entries) == model.user_vectors.entry_count
