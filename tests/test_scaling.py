@@ -114,3 +114,19 @@ def test_a_viewer_of_many_listed_movies_is_not_copied_for_each(spark, stored_ent
     stored_entries.clear()
     assert scoring.explain_lists(model, lists, 3).count() == 30 * 5 * 3
     assert max(stored_entries) == model.user_vectors.entry_count
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("bound", [-math.inf, 0.0])
+def test_whole_rankings_are_not_shuffled_pair_by_pair(spark, capsys, bound):
+    left, right = random_matrix(130, 10, 0.3, 8), random_matrix(50, 10, 0.6, 9)
+    dots = left @ right.T
+    ranked = DotProducts(vectors_of(spark, left), vectors_of(spark, right)).ranked(bound)
+    assert rows_of(ranked) == sorted(
+        (row, column, dots[row, column], rank)
+        for row, order in enumerate(np.argsort(-dots, axis=1, kind="stable"))
+        for rank, column in enumerate(order, start=1)
+        if dots[row, column] > bound
+    )
+    ranked.explain()
+    assert "hashpartitioning(left_id" not in capsys.readouterr().out
