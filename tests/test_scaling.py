@@ -130,3 +130,9 @@ def test_whole_rankings_are_not_shuffled_pair_by_pair(spark, capsys, bound):
     )
     ranked.explain()
     assert "hashpartitioning(left_id" not in capsys.readouterr().out
+
+
+def test_scaling_to_unit_length_stores_no_second_copy(spark, stored_entries):
+    units = vectors_of(spark, np.array([[3.0, 4.0], [0.0, 0.0], [0.0, -2.0]])).at_unit_length()
+    assert rows_of(units.entries()) == [(0, 0, 0.6), (0, 1, 0.8), (2, 1, -1.0)]
+    assert stored_entries == [3]
