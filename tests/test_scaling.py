@@ -136,3 +136,13 @@ def test_scaling_to_unit_length_stores_no_second_copy(spark, stored_entries):
     units = vectors_of(spark, np.array([[3.0, 4.0], [0.0, 0.0], [0.0, -2.0]])).at_unit_length()
     assert rows_of(units.entries()) == [(0, 0, 0.6), (0, 1, 0.8), (2, 1, -1.0)]
     assert stored_entries == [3]
+
+
+def test_scores_from_pairs_shuffle_no_row_per_neighbour_and_movie(spark, capsys):
+    cosines, weights = np.abs(random_matrix(9, 20, 0.5, 10)), np.abs(random_matrix(20, 8, 0.4, 11))
+    neighbours = entries_of(spark, cosines).where("v > 0").toDF("user_id", "neighbour_id", "cosine")
+    cells = entries_of(spark, weights).where("v > 0").toDF("user_id", "movie_id", "weight")
+    scores, expected = scoring.score_movies(neighbours, cells), cosines @ weights
+    assert rows_of(scores) == cells_of(expected, expected > 0)
+    scores.explain()
+    assert "Exchange" not in capsys.readouterr().out
