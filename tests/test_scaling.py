@@ -146,3 +146,14 @@ def test_scores_from_pairs_shuffle_no_row_per_neighbour_and_movie(spark, capsys)
     assert rows_of(scores) == cells_of(expected, expected > 0)
     scores.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("rows", [120, 132])
+def test_a_search_among_many_blocks_hands_back_few_pairs(spark, monkeypatch, rows):
+    monkeypatch.setattr(grid, "BLOCK_ENTRIES", 200)
+    monkeypatch.setattr(grid, "BLOCK_VECTORS", 12)
+    matrix = random_matrix(rows, 12, 0.7, 12)
+    dots = matrix @ matrix.T * (1 - np.eye(rows))
+    products = DotProducts(vectors_of(spark, matrix))
+    assert rows_of(products.best(2)) == best_of(dots, 2)
+    assert products.shortlist(2).count() < 3 * 2 * rows
