@@ -154,7 +154,8 @@ def tile_function(
         pairs = None
         if rules.listed:
             is_pair = left["partner"].is_valid()
-            pairs, left = left.filter(is_pair), left.filter(pc.invert(is_pair))
+            pairs = left.select(["id", "partner", "weight"]).filter(is_pair)
+            left = left.filter(pc.invert(is_pair))
         if rules.listed == "only":
             left = left.filter(pc.is_in(left["id"], pairs["id"]))
         left = whole_vectors(left)

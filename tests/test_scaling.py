@@ -1,6 +1,7 @@
 """Disk and memory stay in proportion to the data, and the routes that see to it change no row."""
 
 import math
+import tracemalloc
 from datetime import UTC, datetime
 
 import numpy as np
@@ -157,3 +158,22 @@ def test_a_search_among_many_blocks_hands_back_few_pairs(spark, monkeypatch, row
     products = DotProducts(vectors_of(spark, matrix))
     assert rows_of(products.best(2)) == best_of(dots, 2)
     assert products.shortlist(2).count() < 3 * 2 * rows
+
+
+def test_a_tile_of_the_largest_planned_size_needs_little_memory():
+    length = grid.BLOCK_ENTRIES // grid.BLOCK_VECTORS
+    offsets = np.arange(0, grid.BLOCK_ENTRIES + 1, length, dtype=np.int32)
+    block = pa.table(
+        {
+            "id": np.arange(grid.BLOCK_VECTORS),
+            "indices": pa.ListArray.from_arrays(offsets, np.arange(grid.BLOCK_ENTRIES) % 9973),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(grid.BLOCK_ENTRIES)),
+        }
+    )
+    tracemalloc.start()
+    try:
+        next(tiles.Tile(block, block.slice(0), None, tiles.Rules()).slabs())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 128 * 2**20
