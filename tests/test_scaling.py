@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, hit_rates
 from reelkin.operators import grid, similarity_join, strips, tiles
+from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender import scoring
@@ -177,3 +178,10 @@ def test_a_tile_of_the_largest_planned_size_needs_little_memory():
     finally:
         tracemalloc.stop()
     assert peak < 128 * 2**20
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_the_links_of_a_strip_are_merged_before_they_leave_it(spark):
+    links = DotProducts(vectors_of(spark, np.ones((120, 3)), unit=True)).links(0.5)
+    assert links.count() < 7 * 120
+    assert rows_of(connected_components(links)) == [(node, 0) for node in range(1, 120)]
