@@ -15,11 +15,13 @@ from reelkin.operators.vector_sums import sum_vectors
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender.matrix import CELL, PAIR, WatchedMatrix, activity, audiences
 from reelkin.recommender.scoring import LIST_LENGTH, as_lists, top_movies
-from reelkin.session import run_together
+from reelkin.session import MAX_TASKS, full_waves, run_together
 from reelkin.sources.scratch import materialize, materialize_counted
 
 # Walk probabilities are too small to be told apart at the usual number of places.
 WALK_PLACES = 12
+# The number of offers of similar movies that one task is planned to add up.
+TASK_OFFERS = 2_000_000
 
 
 def similar_by_audience(matrix: WatchedMatrix, k: int) -> DataFrame:
@@ -89,9 +91,12 @@ def recommend_from_similar(cells: DataFrame, similar: DataFrame, k: int = LIST_L
     offers, offer_count = materialize_counted(
         similar.select(*own.columns, "cosine").unionByName(own, allowMissingColumns=True)
     )
+    per_movie = broadcast_if_small(offers.groupBy("movie_id").count(), offer_count)
+    offered = cells.join(per_movie, "movie_id").agg(F.sum("count")).first()[0] or 0
+    tasks = min(full_waves(cells.sparkSession, offered / TASK_OFFERS), MAX_TASKS)
     # With each user's cells brought together first, their far more numerous offers stay in place.
     scores = (
-        cells.repartition("user_id")
+        cells.repartition(tasks, "user_id")
         .join(broadcast_if_small(offers, offer_count), "movie_id")
         .groupBy("user_id", F.col("similar_id").alias("movie_id"))
         .agg(F.sum("cosine").alias("score"), F.every(F.isnotnull("cosine")).alias("unwatched"))

@@ -14,7 +14,7 @@ from reelkin.operators import grid, similarity_join, strips, tiles
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
-from reelkin.recommender import scoring
+from reelkin.recommender import co_watching, scoring
 from reelkin.recommender.model import Model
 from tests.helpers import rows_of, watches_of
 from tests.test_operators import best_of, cells_of, entries_of, random_matrix, vectors_of
@@ -185,3 +185,13 @@ def test_the_links_of_a_strip_are_merged_before_they_leave_it(spark):
     links = DotProducts(vectors_of(spark, np.ones((120, 3)), unit=True)).links(0.5)
     assert links.count() < 7 * 120
     assert rows_of(connected_components(links)) == [(node, 0) for node in range(1, 120)]
+
+
+def test_offers_of_similar_movies_are_spread_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(co_watching, "TASK_OFFERS", 10)
+    cells = spark.range(50).selectExpr("id as user_id", "0L as movie_id", "1d as weight")
+    similar = spark.range(1, 3).selectExpr("0L as movie_id", "id as similar_id", "1 / id as cosine")
+    lists = co_watching.recommend_from_similar(cells, similar)
+    assert rows_of(lists) == [(user, n, 1 / n, n) for user in range(50) for n in (1, 2)]
+    lists.explain()
+    assert ", 15), REPARTITION_BY_NUM" in capsys.readouterr().out
