@@ -17,11 +17,12 @@ from reelkin.operators.blocks import (
     best_cells,
     block_of,
     cells_where,
+    gathered,
     locate,
     steps,
 )
 from reelkin.operators.vectors import ROWS_SCHEMA, Vectors
-from reelkin.session import MAX_TASKS, full_waves
+from reelkin.session import MAX_TASKS, full_waves, prefer_small_batches
 from reelkin.sources.scratch import materialize
 
 # The size of the running sums that one task holds (128 MB).
@@ -30,6 +31,10 @@ SUM_CELLS = 1 << 24
 SHARD_ENTRIES = 1 << 26
 # Idle cores get shards of their own as long as each has at least this many.
 LEAST_SHARD_ENTRIES = 1 << 18
+# Up to this many blocks and targets, every block can afford to read every stored shard.
+REREAD_BLOCKS, REREAD_TARGETS = 48, 1 << 17
+# Terms are added in batches of at least this size, as each may have to widen the sums.
+TERM_BYTES = 1 << 23
 
 _Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -49,7 +54,8 @@ def sum_vectors(
     are hashed into blocks whose sums fit in memory and ids into shards, and each task adds one
     shard to one block. A target with a third of all weights is thus spread over all shards, and
     so is an id over all blocks. A vector is copied once per block, so there are at most twice as
-    many as memory requires. ``target_count`` is needed only for this sizing.
+    many as memory requires. ``target_count`` is needed only for this sizing. A few blocks that
+    would each get a copy of many vectors read the same stored shards instead.
 
     A finished sum keeps its non-zero entries, or only its ``top`` positive ones, or only those
     ``above`` a bound. With a ``path``, the sums are stored there.
@@ -60,35 +66,63 @@ def sum_vectors(
     blocks = min(full_waves(spark, blocks), 2 * blocks)
     keep = partial(_select, top=top, above=above)
 
-    use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
-    uses = (
-        weights.toDF("target", "id", "weight")
-        .withColumn("block", shard_of("target", blocks))
-        .repartition("id", "block")
-        .groupBy("id", "block")
-        .agg(F.collect_list(use).alias("uses"))
-        .selectExpr("id", "block", "uses.target as targets", "uses.weight as weights")
-    )
+    weights = weights.toDF("target", "id", "weight").withColumn("block", shard_of("target", blocks))
     for_cores = full_waves(spark, 1) // (blocks * parts)
     shards = max(1, min(for_cores, vectors.entry_count // LEAST_SHARD_ENTRIES))
-    if vectors.entry_count > SHARD_ENTRIES:
-        uses = materialize(uses)
-        most_ids = uses.groupBy("block").count().agg(F.max("count")).first()[0] or 1
-        most_entries = most_ids * vectors.entry_count / vectors.row_count
-        shards = max(shards, math.ceil(most_entries / SHARD_ENTRIES))
-    terms = uses.join(vectors.rows, "id")
+    few_targets = parts == 1 and 1 < blocks <= REREAD_BLOCKS and target_count <= REREAD_TARGETS
+    if few_targets and vectors.entry_count * blocks > SHARD_ENTRIES:
+        shards = max(shards, math.ceil(vectors.entry_count / SHARD_ENTRIES))
+        sums = _sum_stored(weights, vectors, blocks, shards, keep if shards == 1 else _select)
+    else:
+        uses = _uses(weights.repartition("id", "block"))
+        if vectors.entry_count > SHARD_ENTRIES:
+            uses = materialize(uses)
+            most_ids = uses.groupBy("block").count().agg(F.max("count")).first()[0] or 1
+            most_entries = most_ids * vectors.entry_count / vectors.row_count
+            shards = max(shards, math.ceil(most_entries / SHARD_ENTRIES))
+        terms = uses.join(vectors.rows, "id")
+        tile = F.col("block").cast("long") * shards + shard_of("id", shards)
+        sums = _sum_tiles(terms, tile, blocks * shards, vectors, keep if shards == 1 else _select)
     if shards == 1:
-        return vectors.with_rows(_sum_tiles(terms, F.col("block"), blocks, vectors, keep), path)
+        return vectors.with_rows(sums, path)
 
-    tile = F.col("block").cast("long") * shards + shard_of("id", shards)
-    partial_sums = _sum_tiles(terms, tile, blocks * shards, vectors, _select).selectExpr(
-        "*", "array(id) as targets", "array(1d) as weights"
-    )
+    partial_sums = sums.selectExpr("*", "array(id) as targets", "array(1d) as weights")
     mergers = full_waves(spark, max(blocks, cells * shards / SHARD_ENTRIES))
     merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, vectors, keep)
     return vectors.with_rows(merged, path)
 
 
+def _uses(weights: DataFrame) -> DataFrame:
+    """``(id, block, targets, weights)``: what each vector adds to each block."""
+    use = F.struct("target", "weight").cast("struct<target: bigint, weight: double>")
+    return (
+        weights.groupBy("id", "block")
+        .agg(F.collect_list(use).alias("uses"))
+        .selectExpr("id", "block", "uses.target as targets", "uses.weight as weights")
+    )
+
+
+def _sum_stored(
+    weights: DataFrame, vectors: Vectors, blocks: int, shards: int, keep: _Selector
+) -> DataFrame:
+    """Store each vector once with all its uses, and have one task per block read each shard."""
+    spark = weights.sparkSession
+    prefer_small_batches(spark)
+    pieces = shards * max(4, math.ceil(full_waves(spark, 1) / shards))
+    by_block = F.expr("map_from_entries(collect_list((block, (targets, weights)))) as uses")
+    uses = _uses(weights.repartition(pieces, "id")).groupBy("id").agg(by_block)
+    terms = materialize(uses.join(vectors.rows.repartition(pieces, "id").hint("merge"), "id"))
+    numbers = spark.range(blocks, numPartitions=blocks).selectExpr("int(id) as block")
+    return (
+        terms.coalesce(shards)
+        .crossJoin(numbers.hint("shuffle_replicate_nl"))
+        .withColumn("use", F.try_element_at("uses", F.col("block")))
+        .where(F.col("use").isNotNull())
+        .select("part", "use.targets", "use.weights", "indices", "values")
+        .mapInArrow(lambda batches: _accumulate(batches, keep), ROWS_SCHEMA)
+    )
+
+
 def _sum_tiles(
     terms: DataFrame, tile: Column, tiles: int, vectors: Vectors, keep: _Selector
 ) -> DataFrame:
@@ -120,7 +154,7 @@ def _select(
 def _accumulate(batches: Iterator[pa.RecordBatch], keep: _Selector) -> Iterator[pa.RecordBatch]:
     no_ids = np.empty(0, np.int64)
     sums, part = Slab(0, no_ids, no_ids, np.zeros((0, 0))), 0
-    for batch in batches:
+    for batch in gathered(batches, TERM_BYTES):
         part = batch["part"][0].as_py()
         sources = np.arange(batch.num_rows)
         weights = block_of(sources, batch["targets"], batch["weights"]).transposed().sorted_by_row()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, hit_rates
-from reelkin.operators import grid, similarity_join, strips, tiles
+from reelkin.operators import grid, similarity_join, strips, tiles, vector_sums
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
@@ -195,3 +195,20 @@ def test_offers_of_similar_movies_are_spread_by_their_number(spark, monkeypatch,
     assert rows_of(lists) == [(user, n, 1 / n, n) for user in range(50) for n in (1, 2)]
     lists.explain()
     assert ", 15), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_vectors_that_every_block_of_sums_needs_are_not_shuffled_to_each(spark, monkeypatch):
+    monkeypatch.setattr(vector_sums, "SUM_CELLS", 50)
+    monkeypatch.setattr(vector_sums, "SHARD_ENTRIES", 1000)
+    shuffled, sum_tiles = [], vector_sums._sum_tiles
+
+    def recorded(terms, *arguments):
+        shuffled.append(terms.count())
+        return sum_tiles(terms, *arguments)
+
+    monkeypatch.setattr(vector_sums, "_sum_tiles", recorded)
+    weights, matrix = random_matrix(25, 300, 0.6, 13), random_matrix(300, 10, 0.6, 14)
+    uses, expected = entries_of(spark, weights).where("v != 0"), weights @ matrix
+    sums = vector_sums.sum_vectors(uses, vectors_of(spark, matrix), 25)
+    assert rows_of(sums.entries()) == cells_of(expected, expected != 0)
+    assert sum(shuffled) < len(matrix)
