@@ -27,8 +27,8 @@ from reelkin.sources.scratch import materialize
 
 # The size of the running sums that one task holds (128 MB).
 SUM_CELLS = 1 << 24
-# The number of vector entries that stream through one task.
-SHARD_ENTRIES = 1 << 26
+# The number of vector entries that stream through one task (256 MB).
+SHARD_ENTRIES = 1 << 24
 # Idle cores get shards of their own as long as each has at least this many.
 LEAST_SHARD_ENTRIES = 1 << 18
 # Up to this many blocks and targets, every block can afford to read every stored shard.

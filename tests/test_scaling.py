@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import numpy as np
@@ -212,3 +213,19 @@ def test_vectors_that_every_block_of_sums_needs_are_not_shuffled_to_each(spark,
     sums = vector_sums.sum_vectors(uses, vectors_of(spark, matrix), 25)
     assert rows_of(sums.entries()) == cells_of(expected, expected != 0)
     assert sum(shuffled) < len(matrix)
+
+
+def test_no_task_adds_up_all_of_twenty_million_entries(spark, monkeypatch):
+    shards, sum_stored = [], vector_sums._sum_stored
+
+    def recorded(weights, vectors, blocks, shard_count, keep):
+        shards.append(shard_count)
+        return sum_stored(weights, vectors, blocks, shard_count, keep)
+
+    monkeypatch.setattr(vector_sums, "_sum_stored", recorded)
+    weights, matrix = random_matrix(8, 30, 0.6, 15), random_matrix(30, 10, 0.6, 16)
+    uses, expected = entries_of(spark, weights).where("v != 0"), weights @ matrix
+    large = replace(vectors_of(spark, matrix), dimension=10_000, entry_count=20_000_000)
+    sums = vector_sums.sum_vectors(uses, large, 5000)
+    assert rows_of(sums.entries()) == cells_of(expected, expected != 0)
+    assert shards == [2]
