@@ -122,7 +122,9 @@ def multiply(left: Block, right: Block) -> Iterator[Slab]:
         dense = np.zeros((depth, width))
         dense[right.rows, right.cols] = right.values
         for first, end in steps(np.full(height, width)):
-            values = _times_dense(left, left_starts[first : end + 1], dense)
+            values = np.empty((end - first, width))
+            for row, (start, stop) in enumerate(pairwise(left_starts[first : end + 1].tolist())):
+                left.values[start:stop].dot(dense.take(left.cols[start:stop], 0), values[row])
             yield Slab(first, left.row_ids[first:end], right.col_ids, values)
     else:
         right = right.sorted_by_row()
@@ -133,22 +135,6 @@ def multiply(left: Block, right: Block) -> Iterator[Slab]:
             yield Slab(first, left.row_ids[first:end], right.col_ids, values)
 
 
-def _times_dense(left: Block, starts: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """``left @ dense`` for the rows with these starts. Rows of equal length are taken together."""
-    lengths, width = np.diff(starts), dense.shape[1]
-    values, order = np.zeros((len(lengths), width)), np.argsort(lengths)
-    cuts = np.flatnonzero(np.diff(lengths[order], prepend=0)).tolist()
-    for first, end in pairwise([*cuts, len(order)]):
-        within = np.arange(lengths[order[first]])
-        at_once = max(1, STEP_VALUES // (4 * len(within) * width))
-        for start in range(first, end, at_once):
-            rows = order[start : min(start + at_once, end)]
-            entries = starts[rows, None] + within
-            met = dense.take(left.cols.take(entries), axis=0)
-            values[rows] = (left.values.take(entries)[:, None] @ met)[:, 0]
-    return values
-
-
 def score_keys(values: np.ndarray, places: int) -> np.ndarray:
     """The NumPy form of :func:`reelkin.functions.ordering.score_key`."""
     return np.floor(values * 10.0**places + 0.5)
