@@ -4,6 +4,7 @@ import math
 import tracemalloc
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -229,3 +230,12 @@ def test_no_task_adds_up_all_of_twenty_million_entries(spark, monkeypatch):
     sums = vector_sums.sum_vectors(uses, large, 5000)
     assert rows_of(sums.entries()) == cells_of(expected, expected != 0)
     assert shards == [2]
+
+
+def test_a_tile_hands_back_its_pairs_in_small_batches():
+    block = pa.table({"id": np.arange(1500), "indices": [[0]] * 1500, "values": [[1.0]] * 1500})
+    schema = pa.schema({"group": "int64", "left_id": "int64", "right_id": "int64", "dot": "double"})
+    work = tiles.tile_function(partial(tiles.pairs_above, bound=0.0), tiles.Rules(), False, schema)
+    pairs = work(tuple(pa.array([0, 7, 0, 0])), block, block)
+    assert pairs.num_rows == 1500**2 and pairs["group"].unique().to_pylist() == [7]
+    assert max(batch.nbytes for batch in pairs.to_batches()) < 12 * 2**20
