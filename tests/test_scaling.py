@@ -1,6 +1,7 @@
 """Disk and memory stay in proportion to the data, and the routes that see to it change no row."""
 
 import math
+import time
 import tracemalloc
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -18,6 +19,8 @@ from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender import co_watching, scoring
 from reelkin.recommender.model import Model
+from reelkin.sources import files
+from reelkin.sources.scratch import scratch_folder
 from tests.helpers import rows_of, watches_of
 from tests.test_operators import best_of, cells_of, entries_of, random_matrix, vectors_of
 
@@ -239,3 +242,21 @@ def test_a_tile_hands_back_its_pairs_in_small_batches():
     pairs = work(tuple(pa.array([0, 7, 0, 0])), block, block)
     assert pairs.num_rows == 1500**2 and pairs["group"].unique().to_pylist() == [7]
     assert max(batch.nbytes for batch in pairs.to_batches()) < 12 * 2**20
+
+
+def test_tuning_keeps_only_the_result_of_each_trial_on_disk(spark, monkeypatch):
+    monkeypatch.setattr("reelkin.operators.vectors.RELEASE_ENTRIES", 1, raising=False)
+    watches = spark.range(200).selectExpr(
+        "id % 20 as user_id", "id % 23 as movie_id", "timestamp_seconds(id) as watched_at"
+    )
+    holdout = Holdout.at(watches, datetime.fromtimestamp(150, UTC))
+
+    def checkpoints() -> set[str]:
+        return set(files.matching(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
+
+    earlier, deadline = checkpoints(), time.monotonic() + 60
+    rates = hit_rates(holdout, [10, 1000])
+    while len(checkpoints() - earlier) > 2 and time.monotonic() < deadline:
+        Vectors.pack(holdout.training.cells, 23, path=scratch_folder(spark, "vectors"))
+    assert len(checkpoints() - earlier) == 2
+    assert [row[:2] for row in rows_of(rates)] == [(10, 20), (1000, 20)]
