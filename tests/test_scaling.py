@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, hit_rates
 from reelkin.operators import grid, similarity_join, strips, tiles, vector_sums
+from reelkin.operators.blocks import Slab
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
@@ -260,3 +261,24 @@ def test_tuning_keeps_only_the_result_of_each_trial_on_disk(spark, monkeypatch):
         Vectors.pack(holdout.training.cells, 23, path=scratch_folder(spark, "vectors"))
     assert len(checkpoints() - earlier) == 2
     assert [row[:2] for row in rows_of(rates)] == [(10, 20), (1000, 20)]
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_running_sums_are_not_held_twice_when_they_widen():
+    known, every = np.arange(1, 3000), np.arange(3001)
+
+    def widen():
+        sums = Slab(0, known, known, np.outer(known, known + 0.5))
+        sums = vector_sums._widened(sums, every, every)
+        assert not sums.values[[0, -1]].any() and not sums.values[:, [0, -1]].any()
+        assert all((sums.values[row, 1:-1] == row * (known + 0.5)).all() for row in known)
+
+    assert peak_bytes(widen) < 1.2 * 8 * len(every) ** 2
