@@ -97,6 +97,23 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.concat_batches(waiting)
 
 
+def releasing(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's results, with freed memory given back to the system before and after its work.
+
+    Workers are reused. NumPy and Arrow each keep what they have freed and cannot use the other's,
+    so a worker would otherwise grow to the sum of their largest needs.
+    """
+    release_memory()
+    yield from results
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. The system pool stands for the C allocator, which NumPy uses."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def add_products(into: np.ndarray, left: Block, right: Block, starts: np.ndarray) -> None:
     """Add ``left @ right`` to a dense array. ``right`` is sorted by row, with these ``starts``."""
     lengths = starts[left.cols + 1] - starts[left.cols]

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.functions.hashing import shard_of
-from reelkin.operators.blocks import spans
+from reelkin.operators.blocks import releasing, spans
 from reelkin.operators.grid import block_count, triangle_side
 from reelkin.operators.tiles import (
     Columns,
@@ -69,7 +69,8 @@ def reduce_strips(
     # All rows of a task have the same left block, which is sent to Python only with the first.
     is_first = F.monotonically_increasing_id() % (1 << 33) == 0
     once = [F.when(is_first, F.col(name)).alias(name) for name in ("left", "pairs")]
-    return strips.select(*once, "right").mapInArrow(reduce_strip, schema)
+    sent = strips.select(*once, "right")
+    return sent.mapInArrow(lambda batches: releasing(reduce_strip(batches)), schema)
 
 
 def rectangle(left: Vectors, right: Vectors, pairs: DataFrame | None) -> DataFrame:

@@ -19,6 +19,7 @@ from reelkin.operators.blocks import (
     cells_where,
     gathered,
     locate,
+    releasing,
     steps,
 )
 from reelkin.operators.vectors import ROWS_SCHEMA, Vectors
@@ -119,7 +120,7 @@ def _sum_stored(
         .withColumn("use", F.try_element_at("uses", F.col("block")))
         .where(F.col("use").isNotNull())
         .select("part", "use.targets", "use.weights", "indices", "values")
-        .mapInArrow(lambda batches: _accumulate(batches, keep), ROWS_SCHEMA)
+        .mapInArrow(lambda batches: releasing(_accumulate(batches, keep)), ROWS_SCHEMA)
     )
 
 
@@ -129,7 +130,7 @@ def _sum_tiles(
     """Sum the terms of each tile. A task takes several tiles if they are sure to be light."""
 
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _accumulate(batches, keep)
+        return releasing(_accumulate(batches, keep))
 
     load = tiles * vectors.parts * min(1, vectors.entry_count / SHARD_ENTRIES)
     tasks = min(full_waves(terms.sparkSession, load), MAX_TASKS)

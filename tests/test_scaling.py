@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkin.analysis.evaluation import Holdout, hit_rates
 from reelkin.operators import grid, similarity_join, strips, tiles, vector_sums
-from reelkin.operators.blocks import Slab
+from reelkin.operators.blocks import Slab, releasing
 from reelkin.operators.components import connected_components
 from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
@@ -282,3 +282,20 @@ def test_running_sums_are_not_held_twice_when_they_widen():
         assert all((sums.values[row, 1:-1] == row * (known + 0.5)).all() for row in known)
 
     assert peak_bytes(widen) < 1.2 * 8 * len(every) ** 2
+
+
+def test_a_worker_gives_memory_back_once_its_work_has_let_go_of_it(monkeypatch):
+    held = []
+    monkeypatch.setattr(
+        "reelkin.operators.blocks.release_memory",
+        lambda: held.append(tracemalloc.get_traced_memory()[0]),
+    )
+
+    def work():
+        sums = np.ones(1 << 22)
+        yield sums.sum()
+
+    results = []
+    assert peak_bytes(lambda: results.extend(releasing(work()))) > 2**25
+    assert results == [1 << 22]
+    assert len(held) == 2 and max(held) < 2**20
