@@ -20,6 +20,7 @@ from reelkin.operators.dot_products import DotProducts
 from reelkin.operators.vectors import Vectors
 from reelkin.recommender import co_watching, scoring
 from reelkin.recommender.model import Model
+from reelkin.session import BATCH_BYTES
 from reelkin.sources import files
 from reelkin.sources.scratch import scratch_folder
 from tests.helpers import rows_of, watches_of
@@ -299,3 +300,16 @@ def test_a_worker_gives_memory_back_once_its_work_has_let_go_of_it(monkeypatch):
     assert peak_bytes(lambda: results.extend(releasing(work()))) > 2**25
     assert results == [1 << 22]
     assert len(held) == 2 and max(held) < 2**20
+
+
+@pytest.fixture
+def batch_bytes(spark):
+    """Reads the size of the batches that workers get, in a session that has not named one."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    return partial(spark.conf.get, setting, None)
+
+
+def test_sums_get_their_terms_in_small_batches_on_every_route(spark, batch_bytes):
+    vector_sums.sum_vectors(entries_of(spark, np.eye(3)), vectors_of(spark, np.eye(3)), 3)
+    assert batch_bytes() == str(BATCH_BYTES)
