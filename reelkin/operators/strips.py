@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.functions.hashing import shard_of
+from reelkin.operators import grid
 from reelkin.operators.blocks import releasing, spans
 from reelkin.operators.grid import block_count, triangle_side
 from reelkin.operators.tiles import (
@@ -36,6 +37,8 @@ from reelkin.sources.scratch import materialize
 
 # The most right blocks that stream through one task.
 STRIP_BLOCKS = 16
+# A task cuts about this many right blocks, so that few of them are only partly filled.
+CUT_BLOCKS = 4
 
 
 def reduce_strips(
@@ -77,7 +80,8 @@ def rectangle(left: Vectors, right: Vectors, pairs: DataFrame | None) -> DataFra
     """One row for each left and right block. Listed pairs travel with their left block."""
     counts = block_count(left), block_count(right)
     held = _stored(left, counts[0]) if pairs is None else _with_pairs(left, counts[0], pairs)
-    return _meetings(held, _stored(right, counts[1]), *counts)
+    streamed = _cut(right, counts[1]) if right.parts == 1 else _stored(right, counts[1])
+    return _meetings(held, streamed, *counts)
 
 
 def triangle(vectors: Vectors, distances: range | None = None) -> DataFrame:
@@ -112,7 +116,7 @@ def _stored(vectors: Vectors, count: int) -> DataFrame:
     """One row and one partition per block."""
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        return _block_row(key, rows, None)
+        return _block_row(key[0].as_py(), rows.drop("block"), None)
 
     if count not in vectors.stored_blocks:
         packed = _by_block(vectors.rows, count).applyInArrow(pack, _BLOCKS)
@@ -120,9 +124,51 @@ def _stored(vectors: Vectors, count: int) -> DataFrame:
     return vectors.stored_blocks[count]
 
 
+def _cut(vectors: Vectors, count: int) -> DataFrame:
+    """Blocks of vectors that have one row each, cut where they lie if their partitions are small.
+
+    Any vector may be in any right block, so these need no shuffle and no numbers.
+    """
+    entries, rows = grid.BLOCK_ENTRIES, grid.BLOCK_VECTORS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _filled(batches, entries, rows):
+            yield from _block_row(None, block, None).to_batches()
+
+    if count in vectors.stored_blocks:
+        return vectors.stored_blocks[count]
+    if None not in vectors.stored_blocks:
+        if vectors.rows.rdd.getNumPartitions() * STRIP_BLOCKS < count:
+            return _stored(vectors, count)
+        prefer_small_batches(vectors.rows.sparkSession)
+        spread = vectors.rows.coalesce(math.ceil(count / CUT_BLOCKS))
+        packed = spread.mapInArrow(lambda batches: releasing(pack(batches)), _BLOCKS)
+        vectors.stored_blocks[None] = materialize(packed)
+    return vectors.stored_blocks[None]
+
+
+def _filled(batches: Iterator[pa.RecordBatch], entries: int, rows: int) -> Iterator[pa.Table]:
+    """The same vectors, in tables that end as soon as they have so many entries or rows."""
+    waiting, held_entries, held_rows = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            totals = held_entries + batch["indices"].value_lengths().to_numpy().cumsum()
+            taken = min(int(np.searchsorted(totals, entries)) + 1, rows - held_rows, len(batch))
+            waiting.append(batch.slice(0, taken))
+            held_entries, held_rows, batch = totals[taken - 1], held_rows + taken, batch[taken:]
+            if held_entries >= entries or held_rows == rows:
+                yield pa.Table.from_batches(waiting)
+                waiting, held_entries, held_rows = [], 0, 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _with_pairs(vectors: Vectors, count: int, pairs: DataFrame) -> DataFrame:
+    def pack(key: tuple, rows: pa.Table, listed: pa.Table) -> pa.Table:
+        return _block_row(key[0].as_py(), rows.drop("block"), listed.drop("block"))
+
     both = _by_block(vectors.rows, count).cogroup(_by_block(pairs.dropna(subset="partner"), count))
-    return materialize(both.applyInArrow(_block_row, _BLOCKS))
+    return materialize(both.applyInArrow(pack, _BLOCKS))
 
 
 def _by_block(rows: DataFrame, count: int) -> GroupedData:
@@ -131,16 +177,16 @@ def _by_block(rows: DataFrame, count: int) -> GroupedData:
     return placed.repartitionById(count, "block").groupBy("block")
 
 
-def _block_row(key: tuple, rows: pa.Table, pairs: pa.Table | None) -> pa.Table:
+def _block_row(number: int | None, rows: pa.Table, pairs: pa.Table | None) -> pa.Table:
     schema = pa.schema({"block": pa.int32(), "vectors": pa.binary(), "pairs": pa.binary()})
     if not len(rows):
         return schema.empty_table()
-    vectors = whole_vectors(rows.drop("block"))
+    vectors = whole_vectors(rows)
     lists = vectors["indices"].combine_chunks()
     coded = pa.ListArray.from_arrays(lists.offsets, lists.values.dictionary_encode())
     vectors = vectors.drop("indices").append_column("indices", coded)
-    listed = None if pairs is None else _packed(pairs.drop("block").sort_by("partner"))
-    return pa.table([[key[0].as_py()], [_packed(vectors)], [listed]], schema=schema)
+    listed = None if pairs is None else _packed(pairs.sort_by("partner"))
+    return pa.table([[number], [_packed(vectors)], [listed]], schema=schema)
 
 
 def _packed(table: pa.Table) -> bytes:

@@ -29,14 +29,17 @@ class Vectors:
 
     ``dimension`` bounds the number of distinct indices in use. A space wider than ``PART_WIDTH``
     is split into parts by a hash of the index and a vector takes one row per part, so that no row
-    grows with the data. ``stored_blocks`` keeps the blocks cut from the rows, by their number.
+    grows with the data. ``stored_blocks`` keeps the blocks cut from the rows, by their number,
+    or under ``None`` if they were cut without a shuffle.
     """
 
     rows: DataFrame
     dimension: int
     row_count: int
     entry_count: int
-    stored_blocks: dict[int, DataFrame] = field(default_factory=dict, init=False, compare=False)
+    stored_blocks: dict[int | None, DataFrame] = field(
+        default_factory=dict, init=False, compare=False
+    )
 
     @classmethod
     def from_rows(cls, rows: DataFrame, dimension: int, path: str | None = None) -> "Vectors":

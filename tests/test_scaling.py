@@ -313,3 +313,24 @@ def batch_bytes(spark):
 def test_sums_get_their_terms_in_small_batches_on_every_route(spark, batch_bytes):
     vector_sums.sum_vectors(entries_of(spark, np.eye(3)), vectors_of(spark, np.eye(3)), 3)
     assert batch_bytes() == str(BATCH_BYTES)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_right_blocks_are_cut_to_size_without_a_shuffle(spark, monkeypatch):
+    left, right = random_matrix(70, 20, 0.4, 17), random_matrix(60, 20, 0.9, 18)
+    right[::3] = 0
+    held, streamed, shuffled = vectors_of(spark, left), vectors_of(spark, right), []
+    by_block = strips._by_block
+
+    def recorded(rows, count):
+        shuffled.append(rows)
+        return by_block(rows, count)
+
+    monkeypatch.setattr(strips, "_by_block", recorded)
+    assert rows_of(DotProducts(held, streamed).best(3)) == best_of(left @ right.T, 3)
+    assert shuffled == [held.rows]
+    (blocks,) = streamed.stored_blocks.values()
+    blocks = [strips._unpacked(packed) for packed in blocks.toArrow()["vectors"]]
+    assert sorted(np.concatenate([block["id"] for block in blocks])) == list(range(60))
+    assert max(map(len, blocks)) <= grid.BLOCK_VECTORS
+    assert max(len(block["values"].chunk(0).values) for block in blocks) < grid.BLOCK_ENTRIES + 20
