@@ -30,6 +30,8 @@ from reelkin.sources.scratch import materialize
 SUM_CELLS = 1 << 24
 # The number of vector entries that stream through one task (256 MB).
 SHARD_ENTRIES = 1 << 24
+# The number of entries that one task fetches in order to store terms or merge sums (32 MB).
+FETCHED_ENTRIES = 1 << 21
 # Idle cores get shards of their own as long as each has at least this many.
 LEAST_SHARD_ENTRIES = 1 << 18
 # Up to this many blocks and targets, every block can afford to read every stored shard.
@@ -89,7 +91,7 @@ def sum_vectors(
         return vectors.with_rows(sums, path)
 
     partial_sums = sums.selectExpr("*", "array(id) as targets", "array(1d) as weights")
-    mergers = full_waves(spark, max(blocks, cells * shards / SHARD_ENTRIES))
+    mergers = full_waves(spark, max(blocks, cells * shards / FETCHED_ENTRIES))
     merged = _sum_tiles(partial_sums, shard_of("id", mergers), mergers, vectors, keep)
     return vectors.with_rows(merged, path)
 

@@ -67,6 +67,7 @@ def tiny_limits():
         (vector_sums, "MAX_TASKS", 4),
         (vector_sums, "SUM_CELLS", 1000),
         (vector_sums, "SHARD_ENTRIES", 60),
+        (vector_sums, "FETCHED_ENTRIES", 60),
         (similarity_join, "BUNDLE_VECTORS", 2),
         (ranking, "TASK_ROWS", 3),
         (joins, "BROADCAST_ROWS", 0),

@@ -334,3 +334,25 @@ def test_right_blocks_are_cut_to_size_without_a_shuffle(spark, monkeypatch):
     assert sorted(np.concatenate([block["id"] for block in blocks])) == list(range(60))
     assert max(map(len, blocks)) <= grid.BLOCK_VECTORS
     assert max(len(block["values"].chunk(0).values) for block in blocks) < grid.BLOCK_ENTRIES + 20
+
+
+def sum_as_if_large(spark, target_count: int) -> None:
+    """Check a few sums that are planned as those of twenty million entries would be."""
+    weights, matrix = random_matrix(8, 30, 0.6, 19), random_matrix(30, 10, 0.6, 20)
+    uses, expected = entries_of(spark, weights).where("v != 0"), weights @ matrix
+    large = replace(vectors_of(spark, matrix), dimension=10_000, entry_count=20_000_000)
+    sums = vector_sums.sum_vectors(uses, large, target_count)
+    assert rows_of(sums.entries()) == cells_of(expected, expected != 0)
+
+
+def test_a_task_merges_about_two_million_entries_of_partial_sums(spark, monkeypatch):
+    mergers, sum_tiles = [], vector_sums._sum_tiles
+
+    def recorded(*arguments):
+        merged = sum_tiles(*arguments)
+        mergers.append(merged.rdd.getNumPartitions())
+        return merged
+
+    monkeypatch.setattr(vector_sums, "_sum_tiles", recorded)
+    sum_as_if_large(spark, 2000)
+    assert 2 * 2000 * 10_000 / mergers[0] < 2_100_000
