@@ -111,7 +111,9 @@ def _sum_stored(
 ) -> DataFrame:
     """Store each vector once with all its uses, and have one task per block read each shard."""
     spark = weights.sparkSession
-    pieces = shards * max(4, math.ceil(full_waves(spark, 1) / shards))
+    # A vector has about as many uses as entries, and both are fetched.
+    tasks = full_waves(spark, 2 * vectors.entry_count / FETCHED_ENTRIES)
+    pieces = shards * max(4, math.ceil(tasks / shards))
     by_block = F.expr("map_from_entries(collect_list((block, (targets, weights)))) as uses")
     uses = _uses(weights.repartition(pieces, "id")).groupBy("id").agg(by_block)
     terms = materialize(uses.join(vectors.rows.repartition(pieces, "id").hint("merge"), "id"))

@@ -356,3 +356,16 @@ def test_a_task_merges_about_two_million_entries_of_partial_sums(spark, monkeypa
     monkeypatch.setattr(vector_sums, "_sum_tiles", recorded)
     sum_as_if_large(spark, 2000)
     assert 2 * 2000 * 10_000 / mergers[0] < 2_100_000
+
+
+def test_a_task_stores_the_terms_of_about_a_million_entries(spark, monkeypatch):
+    pieces, store = [], vector_sums.materialize
+
+    def recorded(terms):
+        stored = store(terms)
+        pieces.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(vector_sums, "materialize", recorded)
+    sum_as_if_large(spark, 2000)
+    assert 20_000_000 / pieces[0] < 1_050_000
