@@ -369,3 +369,34 @@ def test_a_task_stores_the_terms_of_about_a_million_entries(spark, monkeypatch):
     monkeypatch.setattr(vector_sums, "materialize", recorded)
     sum_as_if_large(spark, 2000)
     assert 20_000_000 / pieces[0] < 1_050_000
+
+
+def runs_of(left: np.ndarray, right: np.ndarray, right_ids: np.ndarray) -> pa.Table:
+    """What is shuffled in order to rank the right rows for one run of all left rows."""
+
+    def block(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
+        indices = [np.arange(matrix.shape[1])] * len(ids)
+        return pa.table({"id": ids, "indices": indices, "values": list(matrix)})
+
+    sides = block(np.arange(len(left)), left), block(right_ids, right)
+    pieces = tiles.dense_runs(tiles.Tile(*sides, None, tiles.Rules()), len(left))
+    columns = {"run": "int64", "left_ids": "binary", "right_ids": "binary", "dots": "binary"}
+    return pa.Table.from_batches(tiles.result_batches(pieces, pa.schema(columns)))
+
+
+def assert_ranked_exactly(runs: pa.Table, dots: np.ndarray, right_ids: np.ndarray) -> None:
+    ranked = pa.Table.from_batches(tiles.run_ranker(-math.inf, 6)(iter(runs.to_batches())))
+    assert list(zip(*ranked.to_pydict().values())) == [
+        (row, right_ids[column], dots[row, column], rank)
+        for row, order in enumerate(np.argsort(-dots, axis=1, kind="stable"))
+        for rank, column in enumerate(order, start=1)
+    ]
+
+
+@pytest.mark.parametrize("density", [0, 0.1])
+def test_a_pair_with_nothing_in_common_is_shuffled_as_one_bit(density):
+    left, right = random_matrix(3, 10, 0.4, 21), random_matrix(1001, 10, density, 22)
+    dots, ids = left @ right.T, np.arange(len(right))
+    runs = runs_of(left, right, ids)
+    assert_ranked_exactly(runs, dots, ids)
+    assert runs["dots"].nbytes < 8 * np.count_nonzero(dots) + dots.size / 8 + 16
