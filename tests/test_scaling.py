@@ -400,3 +400,13 @@ def test_a_pair_with_nothing_in_common_is_shuffled_as_one_bit(density):
     runs = runs_of(left, right, ids)
     assert_ranked_exactly(runs, dots, ids)
     assert runs["dots"].nbytes < 8 * np.count_nonzero(dots) + dots.size / 8 + 16
+
+
+def test_the_ids_that_every_run_repeats_take_little_room_in_a_shuffle():
+    spaced = np.random.default_rng(23).integers(1, 600, 5000).cumsum()
+    ids = np.concatenate([[-(2**63)], spaced, 2**32 + spaced, [2**63 - 1]])
+    left, right = random_matrix(3, 4, 0.6, 24), random_matrix(len(ids), 4, 0.2, 25)
+    runs = runs_of(left, right, ids)
+    assert_ranked_exactly(runs, left @ right.T, ids)
+    compressed = [pa.compress(piece.as_buffer(), "lz4") for piece in runs["right_ids"]]
+    assert sum(map(len, compressed)) < 2 * len(ids)
